@@ -25,7 +25,7 @@ def recommend_items(events: DataFrame, last_day: int, model_dir: str, size: int
     """Learn from the days up to ``last_day`` and rank, for each user, the items they haven't met.
 
     The tastes are saved under ``users`` and ``items``. Later days serve only to report the share of
-    users who went on to meet one of their recommended items.
+    hits among the known users who went on to meet a known item.
     """
     spark = events.sparkSession
     first_contacts, seen = materialize_with(
@@ -44,8 +44,8 @@ def recommend_items(events: DataFrame, last_day: int, model_dir: str, size: int
     users, items = (spark.read.parquet(f"{model_dir}/{name}") for name in ("users", "items"))
     ranked = materialize(best_unseen(users, items, links, size))
 
-    later = first_contacts.where("not known").join(ranked, ["uid", "item"], "left")
-    hits = later.groupBy("uid").agg(F.count("place").alias("hits"))
+    testable = first_contacts.where("not known").join(items, "item", "semi").join(users, "uid", "semi")
+    hits = testable.join(ranked, ["uid", "item"], "left").groupBy("uid").agg(F.count("place").alias("hits"))
     report_quality(spark, model_dir, hit_share=share_of(hits, F.col("hits") > 0))
     return ranked
 

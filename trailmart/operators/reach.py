@@ -65,12 +65,14 @@ def rolling_reach(summaries: DataFrame, days: int = 7) -> DataFrame:
 
 def hourly_unique_visitors(events: DataFrame) -> DataFrame:
     """Events with a uid and estimated distinct uids per UTC hour, on a table or a stream."""
+    # The sketch skips empty text, which is a uid like any other here.
+    user = F.concat(F.lit(":"), "uid")
     return (
         events.where("timestamp is not null")
         .groupBy(hour_start(F.col("timestamp")).alias("start_ts"))
         .agg(
             F.count("uid").alias("visitors"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("uid", _HLL_BITS)).alias("unique_visitors"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(user, _HLL_BITS)).alias("unique_visitors"),
         )
     )
 

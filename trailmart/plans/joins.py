@@ -7,6 +7,7 @@ a task (a crawler's uid, the biggest portal) are salted over all partitions.
 
 import re
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from trailmart.plans.lineage import materialize_with
 _ROW_OVERHEAD_BYTES = 16
 _HOT_KEY_CANDIDATES = 100
 _KEYS_TRACKED = 2000
+_PIECES_PER_PARTITION = 32
 
 
 class Lookup:
@@ -68,18 +70,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def _salted_join(facts: DataFrame, on: list[str]) -> Callable[..., DataFrame]:
-    """Spread each key that holds more than one partition's share over all partitions."""
-    salts = shuffle_partitions(facts.sparkSession)
+    """Cut each key that would fill more than one partition into pieces of a fraction of one."""
     key = F.xxhash64(*on)
     heaviest = F.call_function(
         "approx_top_k", key, F.lit(_HOT_KEY_CANDIDATES), F.lit(_KEYS_TRACKED)
     )
     facts, seen = materialize_with(facts, rows=F.count("*"), heaviest=heaviest)
-    hot_keys = [top["item"] for top in seen["heaviest"] if top["count"] * salts > seen["rows"]]
-    if not hot_keys:
+    fair_share = seen["rows"] / shuffle_partitions(facts.sparkSession)
+    salts = {
+        top["item"]: ceil(_PIECES_PER_PARTITION * top["count"] / fair_share)
+        for top in seen["heaviest"]
+        if top["count"] > fair_share
+    }
+    if not salts:
         return lambda table, how="inner": facts.join(table.hint("merge"), on, how)
 
-    spread = F.when(key.isin(hot_keys), salts).otherwise(1)
+    by_key = F.create_map(*[F.lit(number) for entry in salts.items() for number in entry])
+    spread = F.coalesce(F.try_element_at(by_key.cast("map<bigint, int>"), key), F.lit(1))
     # The salt comes from the row's content, so a retried task assigns the same one.
     salted = facts.withColumn("_salt", F.pmod(F.hash(*map(quoted, facts.columns)), spread))
 

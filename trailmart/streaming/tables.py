@@ -2,12 +2,14 @@
 
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailmart.functions.messages import keyed_message
+from trailmart.sources import connectors
 from trailmart.sources.connectors import Endpoint, Location
 from trailmart.sources.filesystem import Folder
 from trailmart.sources.versions import VersionedTable
@@ -19,6 +21,7 @@ DELETED = "_deleted"
 _BATCH = "_batch"
 _KEY_FILE = "_key.json"
 _CHANGES, _SNAPSHOTS = "changes", "snapshots"
+_KEYED_STORES = ("kafka", "cassandra", "elasticsearch")
 
 
 class StreamTable:
@@ -110,19 +113,19 @@ class StreamTable:
 def publish_updates(
     rows: DataFrame, key: Sequence[str], target: Location, schedule: Schedule
 ) -> StreamingQuery:
-    """Publish the rows that each batch changed, to a Kafka topic or to a ``StreamTable``.
+    """Publish the rows that each batch changed, to a ``StreamTable``, a topic or a keyed store.
 
-    A topic gets keyed JSON messages that hold totals. Kafka may repeat one after a restart, which
-    is harmless to consumers that keep the last message of each key.
+    Rows hold totals, not increments. A store may get a batch twice after a restart, which is
+    harmless where the last write of a key wins. A topic gets each row as a keyed JSON message.
     """
     target = Endpoint.of(target)
-    if target.format == "kafka":
-        if rows.columns != ["key", "value"]:
-            name = F.col(key[0]) if len(key) == 1 else F.to_json(F.struct(*key))
-            rows = rows.select(*keyed_message(name, *rows.columns))
-        writer = rows.writeStream.format(target.spark_format).options(**target.resolved_options())
-        return schedule.start(writer.outputMode("update"))
-    if target.format != "parquet":
-        raise ValueError(f"updates go to kafka or to a parquet folder, not to {target.format}")
-    table = StreamTable(rows.sparkSession, target.path)
-    return schedule.each_batch(rows, lambda batch, batch_id: table.upsert(batch, batch_id, key))
+    if target.format == "parquet":
+        table = StreamTable(rows.sparkSession, target.path)
+        return schedule.each_batch(rows, lambda batch, batch_id: table.upsert(batch, batch_id, key))
+    if target.format not in _KEYED_STORES:
+        raise ValueError(f"updates go to parquet, {', '.join(_KEYED_STORES)}; not {target.format}")
+    if target.format == "kafka" and rows.columns != ["key", "value"]:
+        name = F.col(key[0]) if len(key) == 1 else F.to_json(F.struct(*key))
+        rows = rows.select(*keyed_message(name, *rows.columns))
+    store = replace(target, mode="append")
+    return schedule.each_batch(rows, lambda batch, _: connectors.write(batch, store))
