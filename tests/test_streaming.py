@@ -29,7 +29,7 @@ from trailmart.jobs.streams import await_streams
 from trailmart.models.browsing import train_gender_model
 from trailmart.operators.audiences import members
 from trailmart.operators.events import timed_events
-from trailmart.operators.histories import strict_visits
+from trailmart.operators.histories import site_visits
 from trailmart.queries import streams as definitions
 from trailmart.queries.topic import ROUTE_EVENTS_JOB_SQL
 from trailmart.sources.routed import read_routed
@@ -128,12 +128,12 @@ def test_routing_with_one_folder_replayed(spark, tmp_path, awkward_dir):
 def test_documents_score_alike_in_any_batch(spark, tmp_path, awkward_dir):
     histories, model = read_table(spark, awkward_dir, "web_histories"), str(tmp_path / "model")
     clients = read_table(spark, awkward_dir, "client_profiles")
-    train_gender_model(strict_visits(histories), clients, model)
+    train_gender_model(site_visits(histories), clients, model)
     feed = Feed(spark, tmp_path, scoring.start_gender_scoring, model, table="web_histories")
     scores = spark.read.parquet(feed.deliver_roughly(TABLES["web_histories"]).path)
     assert_rows(scores, rows_of(scoring.score_documents(histories, PipelineModel.load(model))))
     assert scores.count() == sum(uid is not None for uid, _ in TABLES["web_histories"])
-    assert scores.agg(F.sum("n_visits")).first()[0] == strict_visits(histories).count()
+    assert scores.agg(F.sum("n_visits")).first()[0] == site_visits(histories).count()
 
 
 def test_a_batch_publishes_only_the_hours_it_touched(spark, tmp_path):

@@ -1,49 +1,52 @@
 """JSON messages of the shop topic: parsing incoming events and encoding keyed results."""
 
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from trailmart.functions.times import in_calendar
 from trailmart.schemas import SHOP_EVENT
 
+_NAME_FIELDS = ("uid", "event_type", "category", "item_id")
+_PRICE_FIELD = "item_price"
+
+# A JSON number with a fraction or an exponent.
+_FRACTION = r"-?(?>0|[1-9][0-9]*)(?=[.eE])(?:\.[0-9]+)?+(?:[eE][-+]?[0-9]+)?+"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",
 }
 
-# A fractional number in a text field. Spark would read it as a double and print that
-# (12.50 as 12.5, 12345678.5 as 1.23456785E7), so it is put in quotes before parsing.
-_FRACTION_IN_TEXT_FIELD = (
-    r'("(?:item_price|item_id|category|event_type|uid)"\s*:\s*)'
-    r"(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)"
-)
-
 
 def parse_event(value: Column) -> Column:
     """The six event fields of a message as a struct; null unless it is one whole JSON object.
 
     Absent fields are null and unknown ones are ignored. A number in a text field is read as its
     text. A timestamp that is no integer within the years 1 to 9999 is null and spoils nothing else.
+
+    A message is first read with the declared schema. Only the few that this rejects, or in which
+    a name may have been a fractional number, go through the slower, tolerant reading.
     """
-    # from_json stops at the end of the first value and hands out the first half of a cut-off
-    # object. Inside an envelope, both a cut and trailing text become syntax errors.
-    envelope = F.concat(
-        F.lit('{"events":['),
-        F.regexp_replace(value, _FRACTION_IN_TEXT_FIELD, '$1"$2"'),
-        F.lit('],"closed":true}'),
-    )
-
-    def settle(typed: Column) -> Column:
-        # Only the few rejected messages are parsed again, to tell bad syntax from a bad timestamp.
-        return F.when(typed["rejected"].isNull(), _only_event(typed, lambda ms: ms)).otherwise(
-            _let(
-                _open(envelope, SHOP_EVENT.replace("bigint", "string")),
-                lambda loose: _only_event(loose, lambda text: _same_integer(typed, text)),
-            )
+
+    def settle(declared: Column) -> Column:
+        event = F.get(declared["events"], 0)
+        names = F.concat_ws("", *[event[field] for field in _NAME_FIELDS])
+        is_usual = declared["rejected"].isNull() & ~names.contains(".")
+        return F.when(is_usual, _only_event(declared, event["timestamp"])).otherwise(
+            _parse_tolerantly(value)
         )
 
-    return _let(_open(envelope, SHOP_EVENT), settle)
+    return _let(_read(value, SHOP_EVENT, verbatim=[_PRICE_FIELD]), settle)
+
+
+def may_be_of_type(value: Column, *event_types: str) -> Column:
+    """Whether a message spells out one of the types or has an escape; far cheaper than parsing."""
+    return reduce(or_, (value.contains(f'"{name}"') for name in event_types)) | value.contains("\\")
 
 
 def keyed_message(key: Column, *fields: str) -> list[Column]:
@@ -52,24 +55,35 @@ def keyed_message(key: Column, *fields: str) -> list[Column]:
     return [key.cast("string").alias("key"), value.alias("value")]
 
 
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with the value computed once, however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
+def _parse_tolerantly(value: Column) -> Column:
+    """With a timestamp of any JSON type, nothing but bad syntax gets a message rejected."""
+
+    def settle(read: Column) -> Column:
+        as_sent = F.to_json(F.get(read["events"], 0)["timestamp"])
+        return _only_event(read, as_sent.try_cast("bigint"))
+
+    fields = SHOP_EVENT.replace("timestamp bigint", "timestamp variant")
+    return _let(_read(value, fields, verbatim=[*_NAME_FIELDS, _PRICE_FIELD, "timestamp"]), settle)
 
 
-def _open(envelope: Column, fields: str) -> Column:
+def _read(value: Column, fields: str, verbatim: Sequence[str]) -> Column:
+    # Spark would read a fraction as a double and print that: 12.50 as 12.5 and 12345678.5 as
+    # 1.23456785E7. In quotes it keeps its text.
+    for field in verbatim:
+        value = F.regexp_replace(value, rf'"{field}"\s*:\s*({_FRACTION})', f'"{field}":"$1"')
+    # from_json stops at the end of the first value and hands out the first half of a cut-off
+    # object. Inside an envelope, both a cut and trailing text become syntax errors.
+    envelope = F.concat(F.lit('{"events":['), value, F.lit('],"closed":true}'))
     schema = f"events array<struct<{fields}>>, closed boolean, rejected string"
     return F.from_json(envelope, schema, _STRICT_JSON)
 
 
-def _only_event(opened: Column, to_millis) -> Column:
-    event = F.get(opened["events"], 0)
-    ms = to_millis(event["timestamp"])
-    whole = opened["rejected"].isNull() & opened["closed"] & (F.array_size(opened["events"]) == 1)
-    return F.when(whole, event.withField("timestamp", F.when(in_calendar(ms), ms)))
+def _only_event(read: Column, ms: Column) -> Column:
+    is_whole = read["rejected"].isNull() & read["closed"] & (F.array_size(read["events"]) == 1)
+    event = F.get(read["events"], 0).withField("timestamp", F.when(in_calendar(ms), ms))
+    return F.when(is_whole, event)
 
 
-def _same_integer(typed: Column, text: Column) -> Column:
-    """The typed timestamp if it is the one that stands last, which matters for repeated fields."""
-    ms = F.get(typed["events"], 0)["timestamp"]
-    return F.when(ms.cast("string") == text, ms)
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 def normalize_name(name: Column | str) -> Column:
     """Lower case, with each dash and space turned into an underscore; nothing is trimmed."""
-    return F.lower(F.translate(name, "- ", "__"))
+    underscore = F.lit("_")
+    return F.lower(F.replace(F.replace(name, F.lit("-"), underscore), F.lit(" "), underscore))
 
 
 def column_name(kind: Column, name: Column | str) -> Column:

@@ -41,7 +41,7 @@ def in_calendar(ms: Column) -> Column:
 
 
 def period_number(ms: Column, length_ms: int) -> Column:
-    """Number of the epoch-aligned period holding a time; rounds down, also before 1970."""
+    """Number of the epoch-aligned period holding a time; negative before 1970."""
     return F.call_function("div", ms, F.lit(length_ms)) - (ms % length_ms < 0).cast("bigint")
 
 

@@ -3,16 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BROKEN_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
+LENIENT, STRICT = "lenient", "strict"
 
-# Scheme, optional userinfo, the host (captured), optional port, end of the authority.
-_HOST = (
-    r"^\s*(?i:(?:url:)?(?:https?|ftp|file))://"
-    r"(?:[^/?#@]*+@)?"
-    r"(\[[^\]/?#@]*\]|[^/?#:@]*+)"
-    r"(?::[0-9]*+)?"
-    r"(?:[/?#]|\z)"
-)
+# Every percent sign is followed by two hex digits. The JVM's decoder alone would accept "%+1".
+_WHOLE_ESCAPES = r"^(?>[^%]*)(?:%\p{XDigit}\p{XDigit}[^%]*)*+\z"
+
+_SCHEME_AND_USER = r"^\s*(?i:(?:url:)?(?:https?|ftp|file))://(?:(?>[^/?#@]*)@)?"
+_WWW = r"(?:www\.)?+"
+_CAPTURED_HOST = r"((?<!\.)\[[^\]/?#@]*\]|(?>[^/?#:@]*))"
+_PORT_AND_END = r"(?::[0-9]*)?(?:[/?#]|\z)"
 
 
 def strip_www(host: Column) -> Column:
@@ -26,15 +25,28 @@ def decoded_host(url: Column) -> Column:
     The URL is decoded once. Null, a broken escape, an unknown scheme and a malformed authority
     all give the empty string.
     """
-    decoded = F.when(~url.rlike(_BROKEN_ESCAPE), F.try_url_decode(url))
-    return F.coalesce(F.regexp_extract(decoded, _HOST, 1), F.lit(""))
+    return _from_decoded(url, _SCHEME_AND_USER + _CAPTURED_HOST + _PORT_AND_END)
 
 
 def decoded_domain(url: Column) -> Column:
-    """The lenient domain, used for log lines and dictionary lookups; '' if unparsable."""
-    return strip_www(decoded_host(url))
+    """The lenient domain, used for log lines and dictionary lookups: the host without ``www.``."""
+    return _from_decoded(url, _SCHEME_AND_USER + _WWW + _CAPTURED_HOST + _PORT_AND_END)
 
 
 def strict_domain(url: Column) -> Column:
     """The lower-cased domain of a valid URI, used for features; null for any other text."""
     return strip_www(F.lower(F.try_parse_url(url, F.lit("HOST"))))
+
+
+def domain_or_null(url: Column, reading: str) -> Column:
+    """The domain in the ``lenient`` or the ``strict`` reading; null where that finds none."""
+    if reading == STRICT:
+        return strict_domain(url)
+    if reading == LENIENT:
+        return F.nullif(decoded_domain(url), F.lit(""))
+    raise ValueError(f"unknown reading {reading!r} of URLs; use {LENIENT} or {STRICT}")
+
+
+def _from_decoded(url: Column, pattern: str) -> Column:
+    decoded = F.when(~url.contains("%") | url.rlike(_WHOLE_ESCAPES), F.try_url_decode(url))
+    return F.coalesce(F.regexp_extract(decoded, pattern, 1), F.lit(""))

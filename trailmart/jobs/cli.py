@@ -39,6 +39,7 @@ JOBS = {
     "filter": routing.route_events,
     "audit_topic": routing.audit_topic,
     "users_items": matrix.store_matrix,
+    "users_items_sparse": matrix.store_sparse_matrix,
     "users_items_window": matrix.store_rolling_matrix,
     "users_items_repair": matrix.store_repaired_matrix,
     "user_features": features.store_user_features,
@@ -54,7 +55,7 @@ JOBS = {
     "query": reports.run_query,
 }
 
-_CONVERTERS = {int: int, int | None: int, date: date.fromisoformat}
+_REPORT_ROWS = 200
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -65,7 +66,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("trailmart").setLevel(logging.INFO)
     report = run_job(session_builder(f"trailmart {name}").getOrCreate(), name, given)
     if isinstance(report, DataFrame):
-        report.show(truncate=False)
+        report.show(_REPORT_ROWS, truncate=False)
     elif report is not None:
         print(report)
 
@@ -77,7 +78,7 @@ def run_job(spark: SparkSession, name: str, given: Mapping[str, str | None]) ->
         spark_property = f"spark.{name}.{setting.name}"
         text = given.get(setting.name) or spark.conf.get(spark_property, None)
         if text is not None:
-            arguments[setting.name] = _CONVERTERS.get(setting.annotation, str)(text)
+            arguments[setting.name] = _convert(text, setting)
         elif setting.default is setting.empty:
             raise ValueError(f"pass {_option(setting)} or set {spark_property}")
     return JOBS[name](spark, **arguments)
@@ -87,6 +88,16 @@ def _settings(name: str) -> list[inspect.Parameter]:
     return list(inspect.signature(JOBS[name]).parameters.values())[1:]
 
 
+def _convert(text: str, setting: inspect.Parameter) -> Any:
+    if setting.annotation is bool:
+        if text not in ("true", "false"):
+            raise ValueError(f"{_option(setting)} must be true or false, not {text!r}")
+        return text == "true"
+    if setting.annotation == Sequence[str]:
+        return text.split(",")
+    return {int: int, int | None: int, date: date.fromisoformat}.get(setting.annotation, str)(text)
+
+
 def _option(setting: inspect.Parameter) -> str:
     return "--" + setting.name.replace("_", "-")
 

@@ -4,8 +4,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailmart.functions.urls import STRICT
 from trailmart.operators.features import sparse_vectors, user_features
-from trailmart.operators.histories import strict_visits
+from trailmart.operators.histories import site_visits
 from trailmart.operators.vocabulary import VOCABULARY_SIZE, build_vocabulary
 from trailmart.sources.files import read_histories
 from trailmart.sources.versions import VersionedTable
@@ -17,12 +18,14 @@ def store_user_features(
     matrix_path: str,
     output_path: str,
     vocabulary_size: int = VOCABULARY_SIZE,
+    url_reading: str = STRICT,
 ) -> None:
     """Join browsing features to the users-by-items matrix and replace the feature table.
 
     ``matrix_path`` is a version folder, or the folder of all versions to take the latest.
+    With ``url_reading`` set to ``lenient``, escaped URLs are decoded instead of skipped.
     """
-    visits = strict_visits(read_histories(spark, histories_path))
+    visits = site_visits(read_histories(spark, histories_path), url_reading)
     features = user_features(visits, _read_matrix(spark, matrix_path), vocabulary_size)
     features.write.parquet(output_path, mode="overwrite")
 
@@ -30,8 +33,8 @@ def store_user_features(
 def store_vocabulary(
     spark: SparkSession, histories_path: str, vocabulary_path: str, size: int = VOCABULARY_SIZE
 ) -> None:
-    """Freeze the domain vocabulary. An existing one is never replaced: stored vectors rely on it."""
-    visits = strict_visits(read_histories(spark, histories_path))
+    """Freeze the domain vocabulary. An existing one is never replaced: vectors rely on it."""
+    visits = site_visits(read_histories(spark, histories_path))
     build_vocabulary(visits, size).write.parquet(vocabulary_path)
 
 
@@ -39,7 +42,7 @@ def store_domain_vectors(
     spark: SparkSession, histories_path: str, vocabulary_path: str, output_path: str
 ) -> None:
     """Turn histories into sparse count vectors over a frozen vocabulary."""
-    visits = strict_visits(read_histories(spark, histories_path))
+    visits = site_visits(read_histories(spark, histories_path))
     vectors = sparse_vectors(visits, spark.read.parquet(vocabulary_path))
     vectors.write.parquet(output_path, mode="overwrite")
 

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from trailmart.functions.times import day_key_of
 from trailmart.operators.events import parse_records
-from trailmart.operators.matrix import count_cells, dated_cells, merge_into_matrix, wide_matrix
+from trailmart.operators.matrix import (
+    count_cells,
+    dated_cells,
+    merge_into_matrix,
+    sparse_matrix,
+    wide_matrix,
+)
 from trailmart.plans.lineage import materialize
 from trailmart.sources.connectors import Location
 from trailmart.sources.routed import read_routed
@@ -32,6 +38,16 @@ def store_matrix(spark: SparkSession, input_dir: str, output_dir: str, update: i
     return step(VersionedTable(spark, output_dir), read_routed(spark, input_dir))
 
 
+def store_sparse_matrix(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Store the matrix of the routed folders as sparse ``rows`` and the list of its ``columns``.
+
+    Unlike the wide form, this one has no limit on the number of items.
+    """
+    columns, rows = sparse_matrix(count_cells(read_routed(spark, input_dir)))
+    columns.write.parquet(f"{output_dir}/columns", mode="overwrite")
+    rows.write.parquet(f"{output_dir}/rows", mode="overwrite")
+
+
 def store_rolling_matrix(
     spark: SparkSession, input_dir: str, output_dir: str, last_day: date, days: int = 14
 ) -> int:

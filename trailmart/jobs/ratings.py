@@ -3,18 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmart.operators.ratings import rating_histogram
+from trailmart.operators.ratings import SCALE, rating_histogram
 from trailmart.plans.lineage import materialize
 from trailmart.sources.files import read_film_ratings, write_report
 
 
 def write_rating_histogram(
-    spark: SparkSession, film_id: int, input_path: str, output_path: str
+    spark: SparkSession,
+    film_id: int,
+    input_path: str,
+    output_path: str,
+    lowest: int = SCALE[0],
+    highest: int = SCALE[-1],
 ) -> DataFrame:
     """Write one JSON document with the rating histograms of a film and of all films.
 
     Returns the two histograms with the number of lines that had no valid rating.
     """
-    histograms = materialize(rating_histogram(read_film_ratings(spark, input_path), film_id))
+    ratings = read_film_ratings(spark, input_path)
+    histograms = materialize(rating_histogram(ratings, film_id, range(lowest, highest + 1)))
     write_report(histograms, F.to_json(F.struct("hist_film", "hist_all")), output_path)
     return histograms

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trailmart.operators.audiences import CAR_OWNERS, members
 from trailmart.operators.relevance import RANKING_SIZE, domain_relevance
-from trailmart.operators.weblogs import log_lines
+from trailmart.operators.weblogs import log_lines, log_visits
 from trailmart.sources import connectors
 from trailmart.sources.connectors import Endpoint
 from trailmart.sources.files import read_audience, read_web_logs, write_report
@@ -18,13 +18,16 @@ def write_domain_ranking(
     output_path: str,
     size: int = RANKING_SIZE,
     audience: str = CAR_OWNERS,
+    drop_empty: bool = False,
 ) -> DataFrame:
     """Write the domains most relevant to an audience to one tab-separated file, in rank order.
 
+    Lines with an unparsable URL rank as the empty domain, unless ``drop_empty`` leaves them out.
     Returns the file's rows.
     """
     listed = members(read_audience(spark, audience_path, audience), audience)
-    ranking = domain_relevance(log_lines(read_web_logs(spark, logs_path)), listed, size)
+    logs = read_web_logs(spark, logs_path)
+    ranking = domain_relevance(log_visits(logs) if drop_empty else log_lines(logs), listed, size)
     result = Endpoint("tsv", output_path, "domain string, relevance double")
     line = F.to_csv(F.struct("domain", "relevance"), result.resolved_options())
     write_report(ranking, line, output_path)

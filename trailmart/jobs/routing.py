@@ -1,8 +1,11 @@
 """Batch jobs on the shop topic."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmart.functions.shop import ROUTED_TYPES
 from trailmart.operators.events import (
     BROKEN_STATUSES,
     message_report,
@@ -23,18 +26,21 @@ def route_events(
     mode: str = "errorifexists",
     brokers: str | None = None,
     partitions: int | None = None,
-) -> None:
+    types: Sequence[str] = ROUTED_TYPES,
+) -> DataFrame:
     """File the topic's views and buys into two JSON folders, partitioned by UTC day.
 
     With ``brokers``, ``topic_name`` is a Kafka topic; without, it is a configured source or the
-    path of a Parquet dump.
+    path of a Parquet dump. Returns, for each partition that had events to file, the offset at which
+    the next run should start.
     """
     source = topic_name
     if brokers:
         options = {"kafka.bootstrap.servers": brokers, "subscribe": topic_name}
         source = Endpoint("kafka", options=options)
     records = read_topic(spark, source, offset, partitions)
-    write_routed(routed_events(records), output_dir_prefix, mode)
+    filed = write_routed(routed_events(records, types), output_dir_prefix, mode, types)
+    return filed.groupBy("topic_partition").agg((F.max("topic_offset") + 1).alias("next_offset"))
 
 
 def audit_topic(spark: SparkSession, topic: Location, quarantine_path: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trailmart.functions.times import HOUR_MS, day_key
 from trailmart.operators.weblogs import OK, load_report, nest_visits, with_load_status
-from trailmart.plans.lineage import materialize
+from trailmart.schemas import LOADED_LOG, REJECTED_LOG
 from trailmart.sources import connectors
 from trailmart.sources.connectors import Endpoint
 from trailmart.sources.files import read_web_logs, write_histories
@@ -16,22 +16,19 @@ def load_web_logs(
 ) -> DataFrame:
     """Load log files into a typed table by day, and put unusable lines into a quarantine.
 
-    Returns the number of lines per status.
+    Returns the number of lines per status, counted in what was written. The files are scanned once
+    for each target, which is cheaper than keeping a parsed copy of all of them.
     """
-    lines = materialize(with_load_status(read_web_logs(spark, input_path)))
-    usable = F.col("status") == OK
-    typed = lines.where(usable).select(
-        "uid",
-        F.timestamp_millis("visit_ms").alias("time"),
-        "url",
-        "domain",
-        day_key(F.col("visit_ms")).alias("p_date"),
-    )
-    rejected = lines.where(~usable).select("uid", "ts", "url", "status")
-    by_day = Endpoint("parquet", output_path, mode="overwrite", partition_by=["p_date"])
-    connectors.write(typed, by_day)
-    connectors.write(rejected, Endpoint("parquet", quarantine_path, mode="overwrite"))
-    return load_report(lines)
+    lines = with_load_status(read_web_logs(spark, input_path))
+    usable, ms = F.col("status") == OK, F.col("visit_ms")
+    time, day = F.timestamp_millis(ms).alias("time"), day_key(ms).alias("p_date")
+    table = Endpoint("parquet", output_path, LOADED_LOG, mode="overwrite", partition_by=["p_date"])
+    quarantine = Endpoint("parquet", quarantine_path, REJECTED_LOG, mode="overwrite")
+    connectors.write(lines.where(usable).select("uid", "ts", "url", time, "domain", day), table)
+    connectors.write(lines.where(~usable).select("uid", "ts", "url", "status"), quarantine)
+
+    loaded = connectors.read(spark, table).select("uid", "ts", "url", F.lit(OK).alias("status"))
+    return load_report(loaded.unionByName(connectors.read(spark, quarantine)))
 
 
 def nest_web_logs(spark: SparkSession, input_path: str, output_path: str, hours: int = 24) -> None:

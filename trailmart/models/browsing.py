@@ -40,7 +40,8 @@ def summarize_browsing(visits: DataFrame, vocabulary_size: int = VOCABULARY_SIZE
     totals = links.groupBy("domain").agg(F.sum("n").alias("n_visits"))
     vocabulary = Lookup(most_visited(totals, vocabulary_size), "domain")
     entry = F.when(F.col("n_visits").isNotNull(), F.struct("domain", "n"))
-    users = vocabulary.join(links, "left").groupBy("uid").agg(F.collect_list(entry).alias("known"))
+    marked = vocabulary.join(links, "left", stored=True)
+    users = marked.groupBy("uid").agg(F.collect_list(entry).alias("known"))
     return Browsing(
         sorted(row.domain for row in vocabulary.table.collect()),
         users.selectExpr("uid", "known.domain as domains", "known.n as counts"),

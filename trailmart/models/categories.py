@@ -1,4 +1,4 @@
-"""Categories for domains that the dictionary lacks, inferred from the interests of their visitors."""
+"""Categories for domains that the dictionary lacks, inferred from their visitors' interests."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,12 +40,15 @@ def predict_categories(
         "domain", "n_users", F.col("known_category").alias("category")
     )
     priors, overall = materialize_with(
-        labelled.groupBy("category").agg(F.count("*").alias("sites"), F.sum("n_users").alias("links")),
+        labelled.groupBy("category").agg(
+            F.count("*").alias("sites"), F.sum("n_users").alias("links")
+        ),
         links=F.sum("links"),
         commonest=F.max(F.struct("sites", "category"))["category"],
     )
 
-    interests = Lookup(labelled, "domain").join(links).groupBy("uid", "category").count()
+    categorized = Lookup(labelled.drop("n_users"), "domain").join(links, stored=True)
+    interests = categorized.groupBy("uid", "category").count()
     usual = smoothing * F.col("links") / F.lit(overall["links"]).cast("double")
     votes = (
         Lookup(priors, "category")

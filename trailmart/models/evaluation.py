@@ -16,7 +16,7 @@ _log = logging.getLogger(__name__)
 
 
 def is_held_out() -> Column:
-    """Whether the user's label is kept from training: a quarter of all UUIDs, the same every run."""
+    """Whether the user's label is kept from training: always the same quarter of all UUIDs."""
     return F.substring("uid", -1, 1).isin(*"0123")
 
 

@@ -1,8 +1,9 @@
 """Film ratings predicted as the overall mean plus a bias of the film and one of the rater."""
 
 import json
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmart.models.evaluation import report_quality
@@ -11,16 +12,65 @@ from trailmart.plans.joins import Lookup
 from trailmart.plans.lineage import materialize_with
 from trailmart.sources.filesystem import Folder
 
+_MEAN_FILE = "mean.json"
 
-def predict_ratings(
-    ratings: DataFrame, split_seconds: int, model_dir: str, damping: float = 3.0, sweeps: int = 2
-) -> DataFrame:
-    """Learn from the ratings before an instant and predict each user's and film's later ones.
 
-    Film and user biases are fitted in turn, each on what the other leaves unexplained. ``damping``
-    is a number of imagined average ratings that pulls thin evidence towards no bias at all, which
-    is also what unseen users and films get.
-    """
+@dataclass(frozen=True)
+class RatingModel:
+    """The mean rating, ``item_bias`` by ``item_id`` and ``user_bias`` by ``user_id``."""
+
+    mean: float
+    films: Lookup
+    users: Lookup
+
+    @classmethod
+    def fit(
+        cls, pairs: DataFrame, mean: float, damping: float = 3.0, sweeps: int = 2
+    ) -> "RatingModel":
+        """Learn from stored pairs of user and film, each with ``n`` ratings that sum to ``points``.
+
+        Film and user biases are fitted in turn, each on what the other leaves unexplained.
+        ``damping`` is a number of imagined average ratings that pulls thin evidence towards 0.
+        """
+
+        def biases(rows: DataFrame, side: str, other: str) -> Lookup:
+            unexplained = F.col("points") - F.col("n") * (mean + F.col(f"{other}_bias"))
+            bias = F.sum(unexplained) / (F.sum("n") + damping)
+            return Lookup(rows.groupBy(f"{side}_id").agg(bias.alias(f"{side}_bias")), f"{side}_id")
+
+        films = biases(pairs.withColumn("user_bias", F.lit(0.0)), "item", "user")
+        users = biases(films.join(pairs, stored=True), "user", "item")
+        for _ in range(sweeps - 1):
+            films = biases(users.join(pairs, stored=True), "item", "user")
+            users = biases(films.join(pairs, stored=True), "user", "item")
+        return cls(mean, films, users)
+
+    @classmethod
+    def load(cls, spark: SparkSession, model_dir: str) -> "RatingModel":
+        """A model that ``save`` wrote."""
+        return cls(
+            json.loads(Folder(spark, model_dir).read_text(_MEAN_FILE)),
+            Lookup(spark.read.parquet(f"{model_dir}/films"), "item_id"),
+            Lookup(spark.read.parquet(f"{model_dir}/users"), "user_id"),
+        )
+
+    def save(self, model_dir: str) -> None:
+        """Write the model, replacing an earlier one."""
+        self.films.table.write.parquet(f"{model_dir}/films", mode="overwrite")
+        self.users.table.write.parquet(f"{model_dir}/users", mode="overwrite")
+        folder = Folder(self.films.table.sparkSession, model_dir)
+        folder.write_text(_MEAN_FILE, json.dumps(self.mean))
+
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """The pairs with a ``predicted`` rating; unseen users and films have no bias."""
+        estimate = self.mean + F.zeroifnull("user_bias") + F.zeroifnull("item_bias")
+        on_scale = F.least(F.greatest(estimate, F.lit(SCALE[0])), F.lit(SCALE[-1]))
+        with_biases = self.users.join(self.films.join(pairs, "left"), "left")
+        return with_biases.select(*pairs.columns, on_scale.alias("predicted"))
+
+
+def predict_ratings(ratings: DataFrame, split_seconds: int, model_dir: str) -> DataFrame:
+    """Learn from the ratings before an instant and predict each user's and film's later ones."""
     usable = ratings.where(is_valid_rating()).na.drop(subset=["user_id", "item_id", "ts"])
     pairs, overall = materialize_with(
         usable.groupBy("user_id", "item_id", (F.col("ts") < split_seconds).alias("past")).agg(
@@ -28,34 +78,14 @@ def predict_ratings(
         ),
         mean=F.expr("try_divide(sum(if(past, points, 0)), sum(if(past, n, 0)))"),
     )
-    mean = overall["mean"] or sum(SCALE) / len(SCALE)
-    training = pairs.where("past")
-
-    def fit(rows: DataFrame, side: str, other: str) -> Lookup:
-        unexplained = F.col("points") - F.col("n") * (mean + F.col(f"{other}_bias"))
-        bias = F.sum(unexplained) / (F.sum("n") + damping)
-        return Lookup(rows.groupBy(f"{side}_id").agg(bias.alias(f"{side}_bias")), f"{side}_id")
+    model = RatingModel.fit(pairs.where("past"), overall["mean"] or sum(SCALE) / len(SCALE))
+    model.save(model_dir)
 
-    films = fit(training.withColumn("user_bias", F.lit(0.0)), "item", "user")
-    users = fit(films.join(training), "user", "item")
-    for _ in range(sweeps - 1):
-        films = fit(users.join(training), "item", "user")
-        users = fit(films.join(training), "user", "item")
-
-    films.table.write.parquet(f"{model_dir}/films", mode="overwrite")
-    users.table.write.parquet(f"{model_dir}/users", mode="overwrite")
-    Folder(ratings.sparkSession, model_dir).write_text("mean.json", json.dumps(mean))
-
-    estimate = mean + F.zeroifnull("user_bias") + F.zeroifnull("item_bias")
+    later = pairs.where("not past").selectExpr("user_id", "item_id", "points / n as actual")
     predictions, error = materialize_with(
-        users.join(films.join(pairs.where("not past"), "left"), "left").select(
-            "user_id",
-            "item_id",
-            F.expr("points / n").alias("actual"),
-            F.least(F.greatest(estimate, F.lit(SCALE[0])), F.lit(SCALE[-1])).alias("predicted"),
-        ),
+        model.predict(later),
         rmse=F.expr("sqrt(avg(pow(predicted - actual, 2)))"),
-        rmse_of_mean=F.sqrt(F.avg(F.pow(F.col("actual") - mean, 2))),
+        rmse_of_mean=F.sqrt(F.avg(F.pow(F.col("actual") - model.mean, 2))),
     )
     report_quality(ratings.sparkSession, model_dir, **error)
     return predictions

@@ -63,7 +63,8 @@ def snapshot(activity: DataFrame, last_day: date) -> DataFrame:
         F.expr("bool_or(not past and buys > 0) as bought"),
         *[F.expr(f"sum(if(past, {term}, 0)) as {name}") for name, term in FEATURES.items()],
     )
-    users, means = materialize_with(users.where("known"), **{name: F.avg(name) for name in FEATURES})
+    averages = {name: F.avg(name) for name in FEATURES}
+    users, means = materialize_with(users.where("known"), **averages)
     relative = [F.log1p(F.col(name) / (means[name] or 1.0)).alias(name) for name in FEATURES]
     return users.select("uid", "bought", *relative)
 

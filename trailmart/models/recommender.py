@@ -2,33 +2,29 @@
 
 from math import ceil
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.models.evaluation import report_quality, share_of
 from trailmart.operators.matrix import item_events
+from trailmart.plans.joins import Lookup
+from trailmart.plans.kernels import by_taste
 from trailmart.plans.lineage import materialize, materialize_with
-from trailmart.plans.ranking import running_total, top_per_group
+from trailmart.plans.ranking import numbered
+from trailmart.plans.scoring import best_unseen
 
-ITEMS_PER_TILE = 20_000
-USERS_PER_SHARD = 100_000
-
-_LINKS_PER_BLOCK = 2_000_000
-_USERS_PER_STEP = 512
+_ITEMS_PER_TILE = 10_000
+_LINKS_PER_BLOCK = 1_000_000
 
 
 def recommend_items(events: DataFrame, last_day: int, model_dir: str, size: int = 10) -> DataFrame:
     """Learn from the days up to ``last_day`` and rank, for each user, the items they haven't met.
 
-    The tastes are saved under ``users`` and ``items``. Later days serve only to report the share of
-    hits among the known users who went on to meet a known item.
+    Later days serve only to report the share of hits among the known users who went on to meet a
+    known item.
     """
-    spark = events.sparkSession
-    first_contacts, seen = materialize_with(
+    first_contacts, measured = materialize_with(
         item_events(events)
         .where("p_date is not null")
         .groupBy("uid", "item")
@@ -36,62 +32,25 @@ def recommend_items(events: DataFrame, last_day: int, model_dir: str, size: int
         links=F.count_if("known"),
     )
     links = first_contacts.where("known").drop("known")
-    if not seen["links"]:
+    if not measured["links"]:
         return links.selectExpr("uid", "1 as place", "item", "0D as score")
 
-    for name, tastes in zip(("users", "items"), _fit_tastes(links, seen["links"])):
-        tastes.write.parquet(f"{model_dir}/{name}", mode="overwrite")
-    users, items = (spark.read.parquet(f"{model_dir}/{name}") for name in ("users", "items"))
-    ranked = materialize(best_unseen(users, items, links, size))
-
-    testable = first_contacts.where("not known").join(items, "item", "semi").join(users, "uid", "semi")
-    hits = testable.join(ranked, ["uid", "item"], "left").groupBy("uid").agg(F.count("place").alias("hits"))
-    report_quality(spark, model_dir, hit_share=share_of(hits, F.col("hits") > 0))
+    save_tastes(links, measured["links"], model_dir)
+    ranked = materialize(rank_by_saved_tastes(links, model_dir, size))
+    hit_share = _hit_share(ranked, links, first_contacts.where("not known"))
+    report_quality(events.sparkSession, model_dir, hit_share=hit_share)
     return ranked
 
 
-def best_unseen(
-    users: DataFrame,
-    items: DataFrame,
-    seen: DataFrame,
-    size: int,
-    items_per_tile: int = ITEMS_PER_TILE,
-    users_per_shard: int = USERS_PER_SHARD,
-) -> DataFrame:
-    """Each user's ``size`` items with the greatest dot product of ``taste``, leaving out ``seen``.
+def save_tastes(links: DataFrame, n_links: int, model_dir: str) -> None:
+    """Fit a ``taste`` to each uid and item of stored links; save them as ``users`` and ``items``.
 
-    A task multiplies one shard of users by one tile of items and returns only each user's best, so
-    scores of all pairs never become rows.
+    Every link weighs the same, however often the user met the item, which tames crawlers.
     """
-    tiles = max(1, ceil(items.count() / items_per_tile))
-    shards = max(1, ceil(users.count() / users_per_shard))
-
-    def own(name: str, parts: int):
-        return F.pmod(F.hash(name), parts)
-
-    def every(parts: int):
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    met = seen.groupBy("uid", own("item", tiles).alias("tile")).agg(F.collect_list("item").alias("met"))
-    user_blocks = (
-        users.withColumn("tile", every(tiles))
-        .join(met, ["uid", "tile"], "left")
-        .withColumn("shard", own("uid", shards))
-    )
-    item_blocks = items.withColumn("tile", own("item", tiles)).withColumn("shard", every(shards))
-    best = (
-        user_blocks.groupBy("shard", "tile")
-        .cogroup(item_blocks.groupBy("shard", "tile"))
-        .applyInArrow(_block_ranker(size), "uid string, item string, score double")
-    )
-    ranked = top_per_group(best, "uid", [F.desc("score"), "item"], size)
-    return ranked.select("uid", "place", "item", "score")
-
-
-def _fit_tastes(links: DataFrame, n_links: int) -> tuple[DataFrame, DataFrame]:
-    """Tastes by ``uid`` and by ``item``. Every contact weighs the same, which tames crawlers."""
-    user_ids, item_ids = _numbered(links, "uid"), _numbered(links, "item")
-    numbered = links.join(user_ids, "uid").join(item_ids, "item").withColumn("rating", F.lit(1.0))
+    # ALS takes only 32-bit ids, and hashes of that size would collide.
+    users = Lookup(numbered(links, "uid", "uid_number"), "uid")
+    items = Lookup(numbered(links, "item", "item_number"), "item")
+    ratings = users.join(items.join(links, stored=True)).withColumn("rating", F.lit(1.0))
     blocks = max(2, ceil(n_links / _LINKS_PER_BLOCK))
     model = ALS(
         userCol="uid_number",
@@ -104,41 +63,34 @@ def _fit_tastes(links: DataFrame, n_links: int) -> tuple[DataFrame, DataFrame]:
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=1,
-    ).fit(numbered)
-    return (
-        user_ids.join(model.userFactors.toDF("uid_number", "taste"), "uid_number").drop("uid_number"),
-        item_ids.join(model.itemFactors.toDF("item_number", "taste"), "item_number").drop("item_number"),
-    )
-
-
-def _numbered(links: DataFrame, name: str) -> DataFrame:
-    """Gapless numbers for a column's values, as ALS takes only 32-bit ids and hashes collide."""
-    values = links.select(name, F.lit(1).alias("one")).distinct()
-    return running_total(values, name, "one", f"{name}_number").drop("one")
-
-
-def _block_ranker(size: int):
-    """The task function. As a closure it is shipped whole; executors don't need this package."""
+    ).fit(ratings)
+    for name, ids, number, factors in [
+        ("users", users, "uid_number", model.userFactors),
+        ("items", items, "item_number", model.itemFactors),
+    ]:
+        tastes = ids.table.join(factors.toDF(number, "taste"), number).drop(number)
+        tastes.write.parquet(f"{model_dir}/{name}", mode="overwrite")
 
-    def tastes(block: pa.Table) -> np.ndarray:
-        values = pc.list_flatten(block["taste"]).to_numpy()
-        return values.astype(np.float64).reshape(len(block), -1)
 
-    def rank(users: pa.Table, items: pa.Table) -> pa.Table:
-        names = items["item"].combine_chunks()
-        found = [pa.table({"uid": names[:0], "item": names[:0], "score": np.empty(0)})]
-        for start in range(0, len(users) if len(items) else 0, _USERS_PER_STEP):
-            step = users.slice(start, _USERS_PER_STEP)
-            scores = tastes(step) @ tastes(items).T
-            n_met = pc.list_value_length(step["met"]).fill_null(0).to_numpy()
-            met = pc.index_in(pc.list_flatten(step["met"]), names).fill_null(-1).to_numpy()
-            scores[np.repeat(np.arange(len(step)), n_met)[met >= 0], met[met >= 0]] = -np.inf
+def rank_by_saved_tastes(links: DataFrame, model_dir: str, size: int = 10) -> DataFrame:
+    """The ``size`` best items of each user of a saved model, leaving out those in ``links``."""
+    read = links.sparkSession.read.parquet
+    users, items = read(f"{model_dir}/users"), read(f"{model_dir}/items")
+    seen = links.groupBy("uid").agg(F.collect_set("item").alias("seen"))
+    ranked = best_unseen(
+        users.join(seen, "uid", "left"),
+        items,
+        by_taste,
+        size,
+        n_users=users.count(),
+        tiles=ceil(items.count() / _ITEMS_PER_TILE),
+    )
+    return ranked.select("uid", "place", "item", "score")
 
-            best = np.argpartition(-scores, min(size, len(names)) - 1, axis=1)[:, :size]
-            user, place = np.isfinite(np.take_along_axis(scores, best, axis=1)).nonzero()
-            item = best[user, place]
-            columns = step["uid"].take(user), names.take(item), scores[user, item]
-            found.append(pa.table(columns, names=["uid", "item", "score"]))
-        return pa.concat_tables(found)
 
-    return rank
+def _hit_share(ranked: DataFrame, links: DataFrame, later: DataFrame) -> float | None:
+    known_items = Lookup(links.select("item").distinct(), "item")
+    offers = ranked.groupBy("uid").agg(F.collect_list("item").alias("offered"))
+    testable = known_items.join(later, "semi", stored=True).join(offers, "uid")
+    users = testable.groupBy("uid").agg(F.expr("bool_or(array_contains(offered, item)) as hit"))
+    return share_of(users, F.col("hit"))

@@ -34,8 +34,8 @@ def segment_users(visits: DataFrame, model_dir: str, segments: int = 8) -> DataF
     assigned = profiles.withColumn("segment", F.lit(0))
     if seen["users"]:
         points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        model = KMeans(k=segments, predictionCol="segment", maxIter=30, tol=1e-3, seed=1).fit(points)
-        assigned = materialize(model.transform(points).drop("features"))
+        learner = KMeans(k=segments, predictionCol="segment", maxIter=30, tol=1e-3, seed=1)
+        assigned = materialize(learner.fit(points).transform(points).drop("features"))
 
     mean_profile = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)})")
     path = f"{model_dir}/segments"

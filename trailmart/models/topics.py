@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from trailmart.models.browsing import summarize_browsing
 from trailmart.plans.joins import shuffle_partitions
-from trailmart.plans.lineage import materialize
+from trailmart.plans.lineage import materialize_with
+
+_USERS_PER_UPDATE = 5000
 
 # A domain counts once per doubling of its visits, or a crawler would get a topic of its own.
 _DAMPED_DOMAINS = (
@@ -17,7 +19,7 @@ _DAMPED_DOMAINS = (
 
 
 def browsing_topics(
-    visits: DataFrame, model_dir: str, topics: int = 12, leading: int = 10, passes: int = 15
+    visits: DataFrame, model_dir: str, topics: int = 12, leading: int = 10, updates: int = 15
 ) -> DataFrame:
     """One row per user and topic, with the user's ``weight`` and the topic's leading domains.
 
@@ -28,11 +30,15 @@ def browsing_topics(
     damped = browsing.users.withColumn("domains", F.expr(_DAMPED_DOMAINS))
     # Inference is far costlier than the rows are large, so they are spread over all partitions.
     spread = damped.repartition(shuffle_partitions(visits.sparkSession), "uid")
-    documents = materialize(vectorizer.transform(spread).select("uid", "features"))
+    documents, measured = materialize_with(
+        vectorizer.transform(spread).select("uid", "features"), users=F.count("*")
+    )
 
-    model = LDA(
-        k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=0.1, seed=1
-    ).fit(documents)
+    # Online LDA learns from mini-batches. Together they make at least one pass over the users, and
+    # more than one only where users are few.
+    batch_share = min(1.0, max(1 / updates, _USERS_PER_UPDATE / max(measured["users"], 1)))
+    learner = LDA(k=topics, maxIter=updates, subsamplingRate=batch_share, learningOffset=0.1)
+    model = learner.setSeed(1).fit(documents)
     PipelineModel([vectorizer, model]).write().overwrite().save(f"{model_dir}/topics")
 
     strongest = (-model.topicsMatrix().toArray()).argsort(axis=0)[:leading].T

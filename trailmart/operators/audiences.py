@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trailmart.functions.names import normalize_name
 from trailmart.functions.shop import is_buy
-from trailmart.plans.cooccurrence import shared_users, with_sizes
+from trailmart.plans.cooccurrence import Links, compare
 from trailmart.plans.joins import Lookup
 
 CAR_OWNERS = "autousers"
@@ -28,20 +28,25 @@ def category_buyers(events: DataFrame) -> DataFrame:
     return buys.select(normalize_name("category").alias("audience"), "uid")
 
 
-def with_membership(rows: DataFrame, member_uids: DataFrame) -> DataFrame:
-    """The rows with ``is_member`` and a weight ``n``; listing a member twice changes nothing."""
-    listed = Lookup(member_uids.select("uid", F.lit(True).alias("is_member")).distinct(), "uid")
-    flagged = listed.join_counted(rows, "left")
+def member_lookup(member_uids: DataFrame) -> Lookup:
+    """An audience prepared for ``with_membership``; listing a member twice changes nothing."""
+    return Lookup(member_uids.select("uid", F.lit(True).alias("is_member")).distinct(), "uid")
+
+
+def with_membership(rows: DataFrame, audience: Lookup) -> DataFrame:
+    """The rows with ``is_member``, and with the weight ``n`` because equal rows may be merged."""
+    flagged = audience.join_counted(rows, "left")
     return flagged.withColumn("is_member", F.col("is_member").isNotNull())
 
 
 def overlap(membership: DataFrame) -> DataFrame:
     """Sizes, common members and Jaccard index of every two audiences, disjoint ones included."""
-    # One extra user who belongs to every audience makes each pair appear; it is taken off again.
-    real = membership.select(F.concat(F.lit("+"), "uid"), "audience")
-    links = real.union(membership.select(F.lit(""), "audience")).toDF("uid", "thing")
+    # Only audiences with a common member meet in the comparison. So all of them get one extra
+    # member, whose id no real one can have, and it is taken off the counts again.
+    real = membership.select(F.concat(F.lit("+"), "uid").alias("uid"), "audience")
+    links = Links(real.union(membership.select(F.lit(""), "audience")), "audience")
     return (
-        with_sizes(shared_users(links))
+        compare(links, links)
         .where("a < b")
         .selectExpr(
             "a as audience_a",

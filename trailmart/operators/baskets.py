@@ -9,32 +9,39 @@ from pyspark.sql import functions as F
 
 from trailmart.functions.shop import is_buy
 from trailmart.operators.matrix import item_events
-from trailmart.plans.cooccurrence import nearest_by_jaccard, shared_users
-from trailmart.plans.joins import Lookup, shuffle_partitions
-from trailmart.plans.lineage import materialize, materialize_with
-from trailmart.plans.ranking import top_per_group
+from trailmart.plans.cooccurrence import Links, nearest_by_jaccard, shared_users
+from trailmart.plans.joins import shuffle_partitions
+from trailmart.plans.kernels import by_companions
+from trailmart.plans.lineage import materialize_with
+from trailmart.plans.scoring import best_unseen
+
+WEIGHTS_PER_TILE = 4_000_000
 
 
 def item_neighbours(events: DataFrame, size: int = 10) -> DataFrame:
     """Each item's most similar items by the users who viewed or bought them."""
-    links = item_events(events).select("uid", F.col("item").alias("thing"))
-    return nearest_by_jaccard(links, "item", size)
+    return nearest_by_jaccard(item_events(events), "item", size)
+
 
+def also_bought(
+    events: DataFrame, size: int = 5, weights_per_tile: int = WEIGHTS_PER_TILE
+) -> DataFrame:
+    """For each buyer, the items they lack that were most often bought along with their own.
 
-def also_bought(events: DataFrame, size: int = 5) -> DataFrame:
-    """For each buyer, the items they lack that were most often bought along with their own."""
-    owned = item_events(events).where(is_buy()).select("uid", F.col("item").alias("thing"))
-    owned = materialize(owned.distinct())
-    weights = Lookup(shared_users(owned).toDF("thing", "item", "weight"), "thing")
-    partitions = shuffle_partitions(events.sparkSession)
-    scores = (
-        weights.join(owned.repartition(partitions, "uid"))
-        .groupBy("uid", "item")
-        .agg(F.sum("weight").alias("score"), F.bool_or(F.expr("item = thing")).alias("owned"))
-        .where("not owned")
-        .drop("owned")
+    Two items weigh as much as they have common buyers, and an item's score for a buyer sums its
+    weights with all that the buyer owns. That is a matrix product, computed block by block.
+    """
+    owned = Links(item_events(events).where(is_buy()), "item")
+    buyers = owned.rows.groupBy("uid").agg(F.collect_list("thing").alias("seen"))
+    items = (
+        shared_users(owned, owned)
+        .groupBy("a")
+        .agg(F.collect_list(F.struct("b", "n_shared")).alias("others"))
+        .selectExpr("a as item", "others.b as companions", "others.n_shared as weights")
     )
-    return top_per_group(scores, "uid", [F.desc("score"), "item"], size)
+    tiles = ceil(owned.about_things**2 / weights_per_tile)
+    best = best_unseen(buyers, items, by_companions, size, n_users=owned.about_users, tiles=tiles)
+    return best.where("score > 0").withColumn("score", F.col("score").cast("bigint"))
 
 
 def frequent_item_sets(
@@ -54,7 +61,7 @@ def frequent_item_sets(
     if needed > total:
         found = baskets.limit(0).withColumn("freq", F.lit(0).cast("bigint"))
     else:
-        # The miner rounds support times baskets up; half a basket of slack makes that exact.
+        # The miner takes the ceiling of support times baskets; half a basket less makes it exact.
         partitions = shuffle_partitions(events.sparkSession)
         miner = FPGrowth(minSupport=(needed - 0.5) / total, numPartitions=partitions)
         found = miner.fit(baskets).freqItemsets

@@ -1,10 +1,10 @@
 """Buyers and what led them to buy: funnels, attribution, value and retention."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.functions.shop import is_buy, is_view, revenue
-from trailmart.functions.times import DAY_MS, HOUR_MS, utc_date, weekday
+from trailmart.functions.times import DAY_MS, HOUR_MS, period_number, utc_date, weekday
 from trailmart.operators.matrix import item_events
 from trailmart.plans.joins import Lookup
 from trailmart.plans.lineage import materialize, materialize_with
@@ -18,8 +18,8 @@ VIEW_WINDOW_MS = HOUR_MS
 def conversion_funnel(events: DataFrame) -> DataFrame:
     """Per item: viewers, buyers, viewers who went on to buy, and how long they took on average."""
     timed = item_events(events).where("timestamp is not null")
-    views = timed.where(is_view()).groupBy("uid", "item").agg(F.min("timestamp").alias("first_view"))
-    first_views = Lookup(views, "uid", "item")
+    views = timed.where(is_view()).groupBy("uid", "item")
+    first_views = Lookup(views.agg(F.min("timestamp").alias("first_view")), "uid", "item")
     buys = timed.where(is_buy()).select("uid", "item", "timestamp")
     wait = F.col("timestamp").cast("double") - F.col("first_view")
     buyers = (
@@ -60,7 +60,48 @@ def attribute_purchases(
         as_of(purchases.where(traceable), touches, ["uid"])
         .unionByName(purchases.where(~traceable), allowMissingColumns=True)
         .groupBy(F.when(in_window, F.col("mark.domain")).alias("domain"))
-        .agg(F.sum("purchases").alias("purchases"), F.sum("revenue").cast("double").alias("revenue"))
+        .agg(
+            F.sum("purchases").alias("purchases"), F.sum("revenue").cast("double").alias("revenue")
+        )
+    )
+
+
+def share_purchases(events: DataFrame, visits: DataFrame, days: int = 7) -> DataFrame:
+    """Purchases and revenue per domain, shared equally by the buyer's visits of the days before.
+
+    Unlike the last visit, this credits the sites that prepare a purchase. Purchases never meet
+    visits one by one: what a visit is worth follows from two windows over the user's daily totals.
+    """
+
+    def day(ms: str) -> Column:
+        return period_number(F.col(ms), DAY_MS).alias("day")
+
+    stays = visits.where("visit_ms is not null").groupBy("uid", day("visit_ms"), "domain")
+    stays = materialize(stays.agg(F.count("*").alias("n_visits")))
+    sales = (
+        _known_purchases(events)
+        .groupBy("uid", day("timestamp"))
+        .agg(F.count("*").alias("purchases"), revenue().cast("double").alias("revenue"))
+    )
+    browsed = stays.groupBy("uid", "day").agg(F.sum("n_visits").alias("n_visits"))
+
+    by_day = Window.partitionBy("uid").orderBy("day")
+    per_visit = [
+        F.sum(F.col(measure) / F.col("sharers")).over(by_day.rangeBetween(1, days)).alias(measure)
+        for measure in ("purchases", "revenue")
+    ]
+    worth = (
+        browsed.unionByName(sales, allowMissingColumns=True)
+        .withColumn("sharers", F.sum("n_visits").over(by_day.rangeBetween(-days, -1)))
+        .select("uid", "day", "n_visits", *per_visit)
+        .where("n_visits is not null and purchases is not null")
+        .drop("n_visits")
+    )
+    credited = Lookup(worth, "uid", "day").join(stays, stored=True)
+    return credited.groupBy("domain").agg(
+        F.sum("n_visits").alias("n_visits"),
+        F.expr("sum(n_visits * purchases) as purchases"),
+        F.expr("sum(n_visits * revenue) as revenue"),
     )
 
 
@@ -114,7 +155,7 @@ def buyer_value(events: DataFrame) -> DataFrame:
     )
     buyers, overall = materialize_with(buyers, buyers=F.count("*"), last_day=F.max("last_day"))
     levels = running_total(buyers.groupBy("revenue").count(), "revenue", "count", "at_most")
-    ranked = Lookup(levels.select("revenue", "at_most"), "revenue").join(buyers)
+    ranked = Lookup(levels.select("revenue", "at_most"), "revenue").join(buyers, stored=True)
     return ranked.select(
         "uid",
         "purchases",

@@ -15,9 +15,9 @@ def entries(domain_cats: DataFrame) -> DataFrame:
 
 
 def categories_by_domain(domain_cats: DataFrame) -> Lookup:
-    """Each domain's distinct categories; ``n_entries`` says how often the dictionary repeats one."""
-    counted = entries(domain_cats).groupBy("domain", "category").agg(F.count("*").alias("n_entries"))
-    return Lookup(counted, "domain")
+    """Each domain's distinct categories; ``n_entries`` says how often the dictionary has one."""
+    counted = entries(domain_cats).groupBy("domain", "category").count()
+    return Lookup(counted.withColumnRenamed("count", "n_entries"), "domain")
 
 
 def missing_domains(visits: DataFrame, domain_cats: DataFrame) -> DataFrame:

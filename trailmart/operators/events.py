@@ -2,34 +2,42 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailmart.functions.messages import parse_event
-from trailmart.functions.shop import is_buy, is_view_or_buy, revenue, total
+from trailmart.functions.messages import may_be_of_type, parse_event
+from trailmart.functions.shop import ROUTED_TYPES, is_buy, is_view_or_buy, revenue, total
 from trailmart.functions.times import MINUTE_MS, day_key, hour_start
 from trailmart.plans.lineage import once
 
 EVENT_FIELDS = ("uid", "event_type", "category", "item_id", "item_price", "timestamp")
+RECORD_KEY = ("topic_partition", "topic_offset")
 BROKEN_STATUSES = ("empty", "malformed", "no_time")
 LATENESS_LIMITS = (1, 10, 60, 120, 1440)
 
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """Every record with its event fields, which are all null where ``is_object`` is false."""
+def parse_records(records: DataFrame, *types: str) -> DataFrame:
+    """Every record with its event fields, which are all null where ``is_object`` is false.
+
+    If ``types`` are given, only events of these are kept, and most others are never parsed.
+    """
+    if types:
+        records = records.where(may_be_of_type(F.col("value"), *types))
     parsed = records.select("*", once(parse_event(F.col("value"))).alias("event"))
-    return parsed.select(*records.columns, F.col("event").isNotNull().alias("is_object"), "event.*")
+    is_object = F.col("event").isNotNull().alias("is_object")
+    events = parsed.select(*records.columns, is_object, "event.*")
+    return events.where(F.col("event_type").isin(*types)) if types else events
 
 
-def timed_events(records: DataFrame) -> DataFrame:
-    """The events of any type that have a usable time."""
-    return parse_records(records).where("timestamp is not null")
+def timed_events(records: DataFrame, *types: str) -> DataFrame:
+    """The events that have a usable time, of the given ``types`` or else of any."""
+    return parse_records(records, *types).where("timestamp is not null")
 
 
-def routed_events(records: DataFrame) -> DataFrame:
-    """Views and buys with their UTC day as text in ``date`` and as a number in ``p_date``."""
-    events = parse_records(records).where(is_view_or_buy())
-    dated = events.select(*EVENT_FIELDS, day_key(F.col("timestamp")).alias("p_date"))
+def routed_events(records: DataFrame, types: Sequence[str] = ROUTED_TYPES) -> DataFrame:
+    """Events of the types with their UTC day, as text in ``date`` and as a number in ``p_date``."""
+    day = day_key(F.col("timestamp")).alias("p_date")
+    dated = parse_records(records, *types).select(*RECORD_KEY, *EVENT_FIELDS, day)
     return dated.withColumn("date", F.lpad(F.col("p_date").cast("string"), 8, "0"))
 
 
@@ -43,9 +51,7 @@ def with_message_status(records: DataFrame) -> DataFrame:
         .when(F.col("uid").isNull(), "anonymous")
         .otherwise("ok")
     )
-    return parse_records(records).select(
-        "topic_partition", "topic_offset", "value", status.alias("status")
-    )
+    return parse_records(records).select(*RECORD_KEY, "value", status.alias("status"))
 
 
 def message_report(checked: DataFrame) -> DataFrame:
@@ -65,7 +71,7 @@ def lateness_profile(events: DataFrame, limits: Sequence[int] = LATENESS_LIMITS)
         hour_start(F.col("timestamp")).alias("hour"), F.array_max(F.array(*exceeded)).alias("over")
     ).agg(F.count("*").alias("n"), F.count_if(is_buy()).alias("buys"), revenue().alias("revenue"))
 
-    def late(limit: int, measure: str):
+    def late(limit: int, measure: str) -> Column:
         return total(F.when(F.col("over") >= limit, F.col(measure))).alias(f"{measure}_{limit}")
 
     # One row per hour and then a global aggregate, which has a row even without any events.

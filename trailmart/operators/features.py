@@ -1,9 +1,10 @@
 """Per-user browsing features from visits: rows of ``uid``, ``visit_ms`` and ``domain``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.functions.times import DAY_NAMES, hour_of_day, weekday
+from trailmart.functions.vectors import densify
 from trailmart.operators.vocabulary import VOCABULARY_SIZE, build_vocabulary
 from trailmart.plans.joins import Lookup
 from trailmart.plans.lineage import materialize
@@ -56,14 +57,6 @@ def sparse_vectors(visits: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def dense_vector() -> Column:
-    """A row of ``sparse_vectors`` as an array of doubles, built from runs of zeros."""
-    zeros_before = "array_repeat(0D, index - coalesce(get(indices, i - 1), -1) - 1)"
-    runs = f"transform(indices, (index, i) -> array_append({zeros_before}, double(counts[i])))"
-    zeros_after = "array_repeat(0D, vector_size - coalesce(array_max(indices), -1) - 1)"
-    return F.expr(f"concat(flatten({runs}), {zeros_after})")
-
-
 def user_features(
     visits: DataFrame, matrix: DataFrame, vocabulary_size: int = VOCABULARY_SIZE
 ) -> DataFrame:
@@ -72,9 +65,10 @@ def user_features(
     vectors = sparse_vectors(visits, build_vocabulary(visits, vocabulary_size))
     # Vectors stay sparse through the joins; the placeholder fixes the dense column's position.
     browsing = time_features(visits).join(vectors, "uid").withColumn("domain_features", F.lit(None))
-    # Spark would judge the matrix by its files, where its zeros take no room, and broadcast it.
+    dense = densify(F.col("indices"), F.col("counts"), F.col("vector_size"))
+    # Spark would size the matrix by its files, where its zeros take no room, and broadcast it.
     return (
         browsing.join(matrix.hint("merge"), "uid")
-        .withColumn("domain_features", dense_vector())
+        .withColumn("domain_features", dense.cast("array<double>"))
         .drop("vector_size", "indices", "counts", "n_unknown")
     )

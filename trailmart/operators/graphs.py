@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.functions.times import HOUR_MS, period_number
-from trailmart.operators.audiences import with_membership
+from trailmart.operators.audiences import member_lookup, with_membership
+from trailmart.operators.dictionary import entries
 from trailmart.operators.sessions import SESSION_GAP_MS
 from trailmart.operators.vocabulary import VOCABULARY_SIZE, most_visited
 from trailmart.plans.components import connected_components
 from trailmart.plans.cooccurrence import nearest_by_jaccard
-from trailmart.plans.joins import Lookup
+from trailmart.plans.joins import Lookup, shuffle_partitions
 from trailmart.plans.lineage import materialize, materialize_with
-from trailmart.plans.similarity import similar_sets
+from trailmart.plans.similarity import SimilarityJoin
 from trailmart.plans.timeline import buckets_reached
 
 MIN_DOMAINS = 8
@@ -26,7 +27,7 @@ def covisited_domains(
     links = materialize(visits.groupBy("uid", "domain").count())
     totals = links.groupBy("domain").agg(F.sum("count").alias("n_visits"))
     vocabulary = Lookup(most_visited(totals, vocabulary_size), "domain")
-    return nearest_by_jaccard(_as_links(vocabulary.join(links, "semi")), "domain", size)
+    return nearest_by_jaccard(vocabulary.join(links, "semi", stored=True), "domain", size)
 
 
 def domain_moves(visits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
@@ -37,8 +38,8 @@ def domain_moves(visits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """
     ms = F.col("visit_ms")
     in_order = Window.partitionBy("uid", "bucket").orderBy("visit_ms", "domain")
-    previous = F.lag("domain").over(in_order)
-    is_move = (F.try_subtract(ms, F.lag(ms).over(in_order)) <= gap_ms) & (previous != F.col("domain"))
+    previous, pause = F.lag("domain").over(in_order), F.try_subtract(ms, F.lag(ms).over(in_order))
+    is_move = (pause <= gap_ms) & (previous != F.col("domain"))
     return (
         visits.where(ms.isNotNull())
         .select("uid", "visit_ms", "domain")
@@ -51,32 +52,47 @@ def domain_moves(visits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     )
 
 
+def category_transitions(moves: DataFrame, domain_cats: DataFrame) -> DataFrame:
+    """The ``domain_moves`` between site categories, and their share of the first category's moves.
+
+    A move counts once for each category of its source combined with each of its target.
+    """
+    categories = Lookup(entries(domain_cats).distinct(), "domain")
+    arrivals = (
+        categories.join(moves.where("source is not null"))
+        .groupBy(F.col("source").alias("domain"), F.col("category").alias("to_category"))
+        .agg(F.sum("weight").alias("weight"))
+    )
+    leaving = F.sum("n_moves").over(Window.partitionBy("from_category"))
+    return (
+        categories.join(arrivals)
+        .groupBy(F.col("category").alias("from_category"), "to_category")
+        .agg(F.sum("weight").alias("n_moves"))
+        .withColumn("share", F.col("n_moves") / leaving)
+    )
+
+
 def pagerank(moves: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank of the domains of ``domain_moves``; dead ends pass their score to all domains."""
     moves = materialize(moves)
-    edges = moves.where("source is not null")
-    ends = moves.selectExpr("domain as source", "0L as weight").union(edges.select("source", "weight"))
-    nodes = Lookup(ends.groupBy("source").agg(F.sum("weight").alias("outflow")), "source")
-    # A loop with share 0 keeps each node in the result, and tells whether it has a way out.
-    flows = nodes.join(edges).selectExpr("source", "domain", "weight / outflow as share")
-    loops = nodes.table.selectExpr("source", "source as domain", "0D as share", "outflow > 0 as open")
-    along_edges = nodes.prepare(materialize(flows.unionByName(loops, allowMissingColumns=True)))
-
-    # A score is what the node received along edges plus ``base``, the part equal for all nodes.
+    # A loop without weight keeps a domain in the result even if no move leads to it.
+    loops = moves.selectExpr("domain as source", "domain", "0L as weight").distinct()
+    edges = materialize(moves.where("source is not null").unionByName(loops))
+    nodes = Lookup(edges.groupBy("source").agg(F.sum("weight").alias("outflow")), "source")
+    share = F.zeroifnull(F.try_divide("weight", "outflow")).alias("share")
+    flows = materialize(nodes.join(edges, stored=True).select("source", "domain", share))
+
     n_nodes = max(nodes.n_rows, 1)
-    received = nodes.table.selectExpr("source", "0D as received", "outflow > 0 as open")
-    base = 1 / n_nodes
-    for _ in range(iterations):
-        scores = received.select("source", (F.col("received") + base).alias("score"), "open")
-        scores, sent = materialize_with(scores, total=F.expr("sum(if(open, score, 0))"))
-        base = (1 - damping * (sent["total"] or 0)) / n_nodes
-        received = (
-            along_edges(scores.drop("open"))
-            .groupBy("domain")
-            .agg(damping * F.expr("sum(score * share)"), F.max("open"))
-            .toDF("source", "received", "open")
-        )
-    return received.select(F.col("source").alias("domain"), (F.col("received") + base).alias("score"))
+    scores = nodes.table.select("source", F.lit(1 / n_nodes).alias("score"))
+    with nodes.repeated_join(flows) as along_edges:
+        for _ in range(iterations):
+            arrivals = along_edges(scores).groupBy(F.col("domain").alias("source"))
+            received = arrivals.agg((damping * F.expr("sum(score * share)")).alias("score"))
+            received, moved = materialize_with(received, total=F.sum("score"))
+            # Whatever didn't travel along an edge, from dead ends or by damping, goes to everyone.
+            rest = (1 - (moved["total"] or 0)) / n_nodes
+            scores = received.withColumn("score", F.col("score") + rest)
+    return scores.withColumnRenamed("source", "domain")
 
 
 def propagate_membership(visits: DataFrame, members: DataFrame, iterations: int = 10) -> DataFrame:
@@ -84,23 +100,25 @@ def propagate_membership(visits: DataFrame, members: DataFrame, iterations: int
 
     What the members give a domain never changes, so only the others' links take part in the loop.
     """
-    flagged = with_membership(visits.select("uid", "domain"), members)
+    flagged = with_membership(visits.select("uid", "domain"), member_lookup(members))
     links = materialize(flagged.select("uid", "domain", "is_member").distinct())
     seeds = links.groupBy("domain").agg(
         F.avg(F.col("is_member").cast("double")).alias("seed"), F.count("*").alias("n_users")
     )
     domains = Lookup(seeds, "domain")
-    others = materialize(domains.join(links.where("not is_member").drop("is_member")))
+    others = materialize(domains.join(links.where("not is_member").drop("is_member"), stored=True))
     users = Lookup(others.groupBy("uid").agg(F.lit(0.0).alias("score")), "uid")
-    from_users = users.prepare(others)
-    from_domains = domains.prepare(others.select("uid", "domain"))
 
     scores = users.table
-    for _ in range(iterations):
-        domain_score = F.expr("max(seed) + sum(score) / max(n_users)").alias("score")
-        domain_scores = from_users(scores).groupBy("domain").agg(domain_score)
-        user_scores = from_domains(domain_scores).groupBy("uid").agg(F.avg("score").alias("score"))
-        scores = materialize(user_scores)
+    domain_score = F.expr("max(seed) + sum(score) / max(n_users)").alias("score")
+    with (
+        users.repeated_join(others) as from_users,
+        domains.repeated_join(others.select("uid", "domain")) as from_domains,
+    ):
+        for _ in range(iterations):
+            by_domain = from_users(scores).groupBy("domain").agg(domain_score)
+            by_user = from_domains(by_domain).groupBy("uid").agg(F.avg("score").alias("score"))
+            scores = materialize(by_user)
     settled = links.where("is_member").selectExpr("uid", "is_member", "1D as score").distinct()
     return settled.unionByName(scores.withColumn("is_member", F.lit(False)))
 
@@ -108,16 +126,23 @@ def propagate_membership(visits: DataFrame, members: DataFrame, iterations: int
 def similar_users(
     visits: DataFrame, threshold: float = 0.5, min_domains: int = MIN_DOMAINS
 ) -> DataFrame:
-    """Every pair of users whose sets of domains have a Jaccard index of at least ``threshold``."""
-    members, pairs = similar_sets(_as_links(visits), threshold, min_domains)
+    """Every pair of users whose sets of domains have a Jaccard index of at least ``threshold``.
+
+    Users with equal sets are compared only once, but each two of them are a row of the result.
+    Where there are large groups of copies, ``twin_groups`` says the same in one row per user.
+    """
+    members, pairs = SimilarityJoin(threshold, min_domains).run(visits, "domain")
     followers = Lookup(members, "leader")
     equal_sets = followers.table.where("uid <> leader").selectExpr(
         "leader as a", "leader as b", "size as n_shared", "1D as jaccard"
     )
-    pairs = pairs.unionByName(equal_sets.distinct())
-    for side in "ab":
-        pairs = followers.join(pairs.withColumn("leader", F.col(side)))
-        pairs = pairs.withColumnRenamed("uid", f"user_{side}").drop("leader", "size")
+
+    def with_users(rows: DataFrame, side: str) -> DataFrame:
+        joined = followers.join(rows.withColumn("leader", F.col(side)))
+        return joined.withColumnRenamed("uid", f"user_{side}").drop("leader", "size")
+
+    pairs = with_users(pairs.unionByName(equal_sets.distinct()), "a")
+    pairs = with_users(pairs.repartition(shuffle_partitions(visits.sparkSession), "user_a"), "b")
     return pairs.where("a <> b or user_a < user_b").selectExpr(
         "least(user_a, user_b) as uid_a", "greatest(user_a, user_b) as uid_b", "n_shared", "jaccard"
     )
@@ -127,15 +152,10 @@ def twin_groups(
     visits: DataFrame, threshold: float = 0.6, min_domains: int = MIN_DOMAINS
 ) -> DataFrame:
     """Groups of user ids that chains of near-identical browsing connect."""
-    members, pairs = similar_sets(_as_links(visits), threshold, min_domains)
+    members, pairs = SimilarityJoin(threshold, min_domains, spanning=True).run(visits, "domain")
     components = Lookup(connected_components(pairs).toDF("leader", "component"), "leader")
-    grouped = materialize(
-        components.join(members, "left").selectExpr("uid", "coalesce(component, leader) as group_uid")
-    )
+    group_uid = F.coalesce("component", "leader").alias("group_uid")
+    grouped = materialize(components.join(members, "left").select("uid", group_uid))
     sizes = grouped.groupBy("group_uid").agg(F.count("*").alias("group_size"))
     groups = Lookup(sizes.where("group_size > 1"), "group_uid")
-    return groups.join(grouped).select("uid", "group_uid", "group_size")
-
-
-def _as_links(visits: DataFrame) -> DataFrame:
-    return visits.select("uid", F.col("domain").alias("thing"))
+    return groups.join(grouped, stored=True).select("uid", "group_uid", "group_size")

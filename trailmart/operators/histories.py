@@ -4,26 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.functions.times import day_name, hour_of_day
-from trailmart.functions.urls import decoded_domain, strict_domain
+from trailmart.functions.urls import STRICT, decoded_domain, strict_domain
+from trailmart.operators.urls import with_domain
 from trailmart.plans.lineage import once
 
 
-def lenient_visits(histories: DataFrame) -> DataFrame:
-    """``uid``, ``visit_index``, ``visit_ms`` and lenient ``domain`` of all known users' visits."""
+def all_visits(histories: DataFrame) -> DataFrame:
+    """``uid``, ``visit_index``, ``visit_ms`` and ``domain`` of every visit of a known user.
+
+    The domain is read leniently, and is '' where the URL has none.
+    """
     domain = once(decoded_domain(F.col("url"))).alias("domain")
     return _elements(histories).select("uid", "visit_index", "visit_ms", domain)
 
 
-def strict_visits(histories: DataFrame) -> DataFrame:
-    """``uid``, ``visit_ms`` and strict ``domain`` of known users' visits to valid URLs."""
-    domain = once(strict_domain(F.col("url"))).alias("domain")
-    return _elements(histories).select("uid", "visit_ms", domain).where("domain is not null")
+def site_visits(histories: DataFrame, reading: str = STRICT) -> DataFrame:
+    """``uid``, ``visit_ms`` and ``domain`` of known users' visits to URLs that have a domain."""
+    visits = with_domain(_elements(histories), "url", reading)
+    return visits.where("domain is not null").select("uid", "visit_ms", "domain")
 
 
 def flatten_visits(histories: DataFrame) -> DataFrame:
     """One row per visit with its domain, UTC weekday and UTC hour."""
     ms = F.col("visit_ms")
-    return lenient_visits(histories).withColumns(
+    return all_visits(histories).withColumns(
         {"day_name": day_name(ms), "hour_of_day": hour_of_day(ms)}
     )
 

@@ -2,14 +2,13 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.functions.names import column_name, normalize_name
 from trailmart.operators.clients import SEGMENT, client_segments
 from trailmart.operators.dictionary import categories_by_domain
-from trailmart.plans.cooccurrence import shared_users
-from trailmart.plans.joins import Lookup
+from trailmart.plans.cooccurrence import Links, compare
 from trailmart.plans.lineage import materialize, materialize_with
 from trailmart.plans.pivot import add_cells, column_names, positive_cells, to_wide
 
@@ -30,11 +29,14 @@ def mart_cells(shop_visits: DataFrame, web_visits: DataFrame, domain_cats: DataF
     return add_cells(shop, web)
 
 
-def client_mart(clients: DataFrame, cells: DataFrame, keep: Collection[str] = ()) -> DataFrame:
+def client_mart(
+    clients: DataFrame, cells: DataFrame, keep: Collection[str] = (), fill_missing: bool = False
+) -> DataFrame:
     """One row per client: attributes, sorted ``shop_`` columns, sorted ``web_`` columns.
 
     Absent cells are 0, but a client unknown to the shop has null in all shop columns, and likewise
-    for the web: "never seen" differs from "seen elsewhere". Columns in ``keep`` exist in any case.
+    for the web: "never seen" differs from "seen elsewhere". ``fill_missing`` makes those 0 as well.
+    Columns in ``keep`` exist in any case.
     """
     cells = materialize(cells)
     names = sorted({*column_names(cells), *keep})
@@ -44,7 +46,7 @@ def client_mart(clients: DataFrame, cells: DataFrame, keep: Collection[str] = ()
         if block:
             counts = to_wide(cells.where(F.col("column_name").startswith(prefix)), block)
             mart = mart.join(counts, "uid", "left")
-    return mart
+    return mart.na.fill(0) if fill_missing else mart
 
 
 def merge_into_mart(mart: DataFrame, clients: DataFrame, cells: DataFrame) -> DataFrame:
@@ -87,23 +89,22 @@ def segment_rollup(clients: DataFrame, cells: DataFrame) -> DataFrame:
 
 def category_affinity(cells: DataFrame) -> DataFrame:
     """Lift between shop and web categories among the users who have both kinds."""
-    # Beside its categories each user gets the nameless one. Its row and column in the table of
-    # shared users are the margins, counted over exactly the users who are on both sides.
-    cells = materialize(cells)
-    thing = F.explode(F.array("column_name", F.lit(""))).alias("thing")
-    shop, web = (
-        cells.where(F.col("column_name").startswith(prefix)).select("uid", thing)
-        for prefix in PREFIXES
+    is_shop = F.col("column_name").startswith("shop_")
+    own_cells = Window.partitionBy("uid")
+    users = cells.select(
+        "uid",
+        "column_name",
+        (F.bool_or(is_shop).over(own_cells) & F.bool_or(~is_shop).over(own_cells)).alias("both"),
+        (F.col("column_name") == F.min("column_name").over(own_cells)).alias("is_first"),
     )
-    shared, totals = materialize_with(shared_users(shop, web), users=F.max("n_shared"))
-    n_shop = Lookup(shared.where("b = ''").selectExpr("a", "n_shared as n_shop"), "a")
-    n_web = Lookup(shared.where("a = ''").selectExpr("b", "n_shared as n_web"), "b")
-    observed = F.col("n_shared") * F.lit(totals["users"]).cast("double")
-    return n_web.join(n_shop.join(shared.where("a <> '' and b <> ''"))).select(
+    users, totals = materialize_with(users.where(F.col("both")), users=F.count_if("is_first"))
+    shop, web = (Links(users.where(side), "column_name") for side in (is_shop, ~is_shop))
+    expected = F.col("n_a").cast("double") * F.col("n_b")
+    return compare(shop, web).select(
         F.regexp_replace("a", "^shop_", "").alias("shop_category"),
         F.regexp_replace("b", "^web_", "").alias("web_category"),
         F.col("n_shared").alias("n_both"),
-        "n_shop",
-        "n_web",
-        (observed / (F.col("n_shop").cast("double") * F.col("n_web"))).alias("lift"),
+        F.col("n_a").alias("n_shop"),
+        F.col("n_b").alias("n_web"),
+        (F.col("n_shared") * float(totals["users"]) / expected).alias("lift"),
     )

@@ -4,13 +4,15 @@ from collections.abc import Mapping
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.functions.names import column_name, normalize_name
-from trailmart.functions.shop import ROUTED_TYPES, VIEW, is_view_or_buy
+from trailmart.functions.shop import BUY, VIEW, is_view_or_buy
+from trailmart.plans.joins import Lookup
 from trailmart.plans.lineage import materialize, materialize_with
-from trailmart.plans.pivot import add_cells, column_names, packed, positive_cells, to_cells, to_wide
+from trailmart.plans.pivot import add_cells, column_names, positive_cells, to_cells, to_wide
+from trailmart.plans.ranking import numbered
 
 
 class DatedCells(NamedTuple):
@@ -20,6 +22,13 @@ class DatedCells(NamedTuple):
     last_day: int | None
 
 
+class SparseMatrix(NamedTuple):
+    """Each ``column_name`` with its ``position``, and each user's ``indices`` and ``counts``."""
+
+    columns: DataFrame
+    rows: DataFrame
+
+
 def user_events(events: DataFrame) -> DataFrame:
     """Known users' views and buys, with the normalized ``item`` and its ``column_name``."""
     names = {
@@ -56,6 +65,20 @@ def wide_matrix(cells: DataFrame) -> DataFrame:
     return to_wide(cells, views_first)
 
 
+def sparse_matrix(cells: DataFrame) -> SparseMatrix:
+    """The matrix with one sparse vector per user, for catalogues too large for the wide form."""
+    cells = materialize(cells)
+    columns = Lookup(numbered(cells, "column_name", "position"), "column_name")
+    rows = (
+        columns.join(cells, stored=True)
+        .groupBy("uid")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "n"))).alias("cells"))
+        .withColumn("vector_size", F.lit(columns.n_rows))
+        .selectExpr("uid", "vector_size", "cells.position as indices", "cells.n as counts")
+    )
+    return SparseMatrix(columns.table, rows)
+
+
 def merge_into_matrix(matrix: DataFrame, changes: DataFrame) -> DataFrame:
     """The matrix plus signed cell counts; users and columns come and go with their counts."""
     return wide_matrix(materialize(add_cells(positive_cells(matrix), changes)))
@@ -77,13 +100,21 @@ def column_totals(matrix: DataFrame) -> DataFrame:
 
 def with_row_totals(table: DataFrame) -> DataFrame:
     """A table that holds matrix columns, with ``n_views``, ``n_buys`` and ``n_cells`` instead."""
-    blocks = {
-        f"{kind}s": [name for name in table.columns if name.startswith(f"{kind}_")]
-        for kind in ROUTED_TYPES
-    }
-    totals = {f"n_{block}": F.expr(f"aggregate({block}, 0L, (sum, n) -> sum + n)") for block in blocks}
-    non_zero = F.array_size(F.array_remove(F.concat(*blocks), 0)).cast("bigint")
-    return packed(table, **blocks).withColumns({**totals, "n_cells": non_zero}).drop(*blocks)
+
+    def counts(kind: str) -> Column:
+        cells = F.array(table.colRegex(f"`(?s){kind}_.*`")).cast("array<bigint>")
+        return F.array_remove(cells, 0).alias(kind)
+
+    def total(kind: str) -> Column:
+        return F.aggregate(kind, F.lit(0).cast("bigint"), lambda so_far, n: so_far + n)
+
+    others = [name for name in table.columns if not name.startswith((f"{VIEW}_", f"{BUY}_"))]
+    return table.select(*others, counts(VIEW), counts(BUY)).select(
+        *others,
+        total(VIEW).alias("n_views"),
+        total(BUY).alias("n_buys"),
+        (F.array_size(VIEW) + F.array_size(BUY)).cast("bigint").alias("n_cells"),
+    )
 
 
 def version_growth(matrices: Mapping[int, DataFrame]) -> DataFrame:

@@ -8,42 +8,42 @@ from pyspark.sql import functions as F
 SCALE = range(1, 6)
 
 
-def is_valid_rating() -> Column:
+def is_valid_rating(scale: range = SCALE) -> Column:
     """Whether ``rating`` is on the scale; false for null."""
-    return F.col("rating").isNotNull() & F.col("rating").between(SCALE[0], SCALE[-1])
+    return F.col("rating").isNotNull() & F.col("rating").between(scale[0], scale[-1])
 
 
-def rating_histogram(ratings: DataFrame, film_id: int) -> DataFrame:
+def rating_histogram(ratings: DataFrame, film_id: int, scale: range = SCALE) -> DataFrame:
     """One row: the histograms of one film and of all films, and the number of invalid ratings."""
     return ratings.agg(
-        _histogram(F.col("item_id") == film_id).alias("hist_film"),
-        _histogram(F.lit(True)).alias("hist_all"),
-        F.count_if(~is_valid_rating()).alias("n_invalid"),
+        _histogram(F.col("item_id") == film_id, scale).alias("hist_film"),
+        _histogram(F.lit(True), scale).alias("hist_all"),
+        F.count_if(~is_valid_rating(scale)).alias("n_invalid"),
     )
 
 
-def film_histograms(ratings: DataFrame) -> DataFrame:
-    """Every film's histogram. Mean and exact median come from the five counts, without a sort."""
+def film_histograms(ratings: DataFrame, scale: range = SCALE) -> DataFrame:
+    """Every film's histogram. Mean and exact median come from its few counts, without a sort."""
     films = (
         ratings.where("item_id is not null")
         .groupBy("item_id")
         .agg(
-            _histogram(F.lit(True)).alias("hist"),
-            F.count_if(is_valid_rating()).alias("n_ratings"),
-            F.count_if(~is_valid_rating()).alias("n_invalid"),
+            _histogram(F.lit(True), scale).alias("hist"),
+            F.count_if(is_valid_rating(scale)).alias("n_ratings"),
+            F.count_if(~is_valid_rating(scale)).alias("n_invalid"),
         )
     )
     n_ratings = F.col("n_ratings")
-    counts = [F.col("hist")[i] for i in range(len(SCALE))]
-    points = sum(rating * count for rating, count in zip(SCALE, counts))
+    counts = [F.col("hist")[i] for i in range(len(scale))]
+    points = sum(rating * count for rating, count in zip(scale, counts))
     bins_below_half = sum((2 * so_far < n_ratings).cast("int") for so_far in accumulate(counts))
     return films.withColumns(
         {
             "mean_rating": F.try_divide(points, n_ratings),
-            "median_rating": F.when(n_ratings > 0, SCALE[0] + bins_below_half),
+            "median_rating": F.when(n_ratings > 0, scale[0] + bins_below_half),
         }
     )
 
 
-def _histogram(included: Column) -> Column:
-    return F.array(*[F.count_if(included & (F.col("rating") == rating)) for rating in SCALE])
+def _histogram(included: Column, scale: range) -> Column:
+    return F.array(*[F.count_if(included & (F.col("rating") == rating)) for rating in scale])

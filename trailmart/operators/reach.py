@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.functions.times import hour_start, utc_date
-from trailmart.operators.audiences import with_membership
+from trailmart.operators.audiences import member_lookup, with_membership
 from trailmart.operators.dictionary import categories_by_domain
 
 # Binary logarithms of the sketch sizes. The standard errors are 0.8% and 1.1%.
@@ -27,7 +27,7 @@ def domain_reach(visits: DataFrame, members: DataFrame) -> DataFrame:
         return F.theta_sketch_estimate(F.theta_sketch_agg(uid, _THETA_BITS))
 
     return (
-        with_membership(visits.select("uid", "domain"), members)
+        with_membership(visits.select("uid", "domain"), member_lookup(members))
         .groupBy("domain")
         .agg(
             F.sum("n").alias("n_rows"),

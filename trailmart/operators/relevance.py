@@ -8,7 +8,7 @@ members' traffic. It lies between 0 and 1.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailmart.operators.audiences import with_membership
+from trailmart.operators.audiences import member_lookup, with_membership
 from trailmart.operators.dictionary import categories_by_domain
 from trailmart.plans.joins import Lookup
 from trailmart.plans.lineage import materialize, materialize_with
@@ -19,12 +19,12 @@ RANKING_SIZE = 200
 
 def domain_relevance(lines: DataFrame, members: DataFrame, size: int = RANKING_SIZE) -> DataFrame:
     """The ``size`` most relevant domains in rank order, from one scan of the log lines."""
-    return rank_domains(member_traffic(lines, members), size)
+    return rank_domains(member_traffic(lines, member_lookup(members)), size)
 
 
-def member_traffic(lines: DataFrame, members: DataFrame) -> DataFrame:
+def member_traffic(lines: DataFrame, audience: Lookup) -> DataFrame:
     """``n_member_rows`` and ``n_rows`` per domain. Counts of different logs can be added up."""
-    return _per_domain(with_membership(lines.select("uid", "domain"), members))
+    return _per_domain(with_membership(lines.select("uid", "domain"), audience))
 
 
 def rank_domains(traffic: DataFrame, size: int = RANKING_SIZE) -> DataFrame:
@@ -51,9 +51,9 @@ def category_profile(lines: DataFrame, memberships: DataFrame, domain_cats: Data
         _audience_traffic(lines, memberships),
         lines=F.sum(F.when(F.col("audience").isNull(), F.col("n"))),
     )
-    categorized = categories_by_domain(domain_cats).join(traffic)
+    categorized = categories_by_domain(domain_cats).join(traffic, stored=True)
     by_category = categorized.groupBy("category", "audience").agg(F.sum("n").alias("n"))
-    lift = F.col("n_member_rows") * F.lit(totals["lines"]).cast("double") / _expected(F.col("total"))
+    lift = F.col("n_member_rows") * float(totals["lines"] or 0) / _expected(F.col("total"))
     return _against_everyone(by_category, traffic, "category").select(
         "audience", "category", "n_member_rows", "n_rows", "relevance", lift.alias("lift")
     )
@@ -61,17 +61,39 @@ def category_profile(lines: DataFrame, memberships: DataFrame, domain_cats: Data
 
 def lookalike_scores(lines: DataFrame, members: DataFrame, size: int = RANKING_SIZE) -> DataFrame:
     """Every non-member with the summed relevance of the top domains that they visited."""
-    flagged = with_membership(lines.select("uid", "domain"), members)
+    flagged = with_membership(lines.select("uid", "domain"), member_lookup(members))
     links = materialize(flagged.groupBy("uid", "domain", "is_member").agg(F.sum("n").alias("n")))
     top = rank_domains(_per_domain(links), size)
     weights = Lookup(top.select("domain", F.zeroifnull("relevance").alias("weight")), "domain")
     return (
-        weights.join(links.where("not is_member").select("uid", "domain"), "left")
+        weights.join(links.where("not is_member").select("uid", "domain"), "left", stored=True)
         .groupBy("uid")
         .agg(F.count("weight").alias("n_domains"), F.zeroifnull(F.sum("weight")).alias("score"))
     )
 
 
+def relevance_without_crawlers(
+    lines: DataFrame, members: DataFrame, size: int = RANKING_SIZE, times_mean: int = 20
+) -> DataFrame:
+    """The ranking without the users who have over ``times_mean`` times the mean user's lines.
+
+    A crawler's lines dilute every domain that it visits, or inflate it if the crawler is listed as
+    a member. ``n_crawler_rows`` says how many of a domain's lines were left out.
+    """
+    links = materialize(lines.groupBy("uid", "domain").agg(F.count("*").alias("n")))
+    users = links.groupBy("uid").agg(F.sum("n").alias("n"))
+    users, measured = materialize_with(users, mean=F.avg("n"))
+    heavy = users.where(F.col("n") > times_mean * (measured["mean"] or 0))
+    crawlers = Lookup(heavy.select("uid", F.lit(True).alias("is_crawler")), "uid")
+    flagged = member_lookup(members).join(crawlers.join(links, "left", stored=True), "left")
+    traffic = flagged.groupBy("domain").agg(
+        F.expr("sum(if(is_crawler is null and is_member, n, 0)) as n_member_rows"),
+        F.expr("sum(if(is_crawler, 0, n)) as n_rows"),
+        F.expr("sum(if(is_crawler, n, 0)) as n_crawler_rows"),
+    )
+    return rank_domains(traffic.where("n_rows > 0"), size)
+
+
 def _per_domain(flagged: DataFrame) -> DataFrame:
     by_members = F.when(F.col("is_member"), F.col("n")).otherwise(0)
     return flagged.groupBy("domain").agg(

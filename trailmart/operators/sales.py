@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from trailmart.functions.names import normalize_name
 from trailmart.functions.shop import average_order_value, is_buy, is_view, price, revenue
-from trailmart.functions.times import HOUR_MS, HOUR_SECONDS, hour_start, utc_date
+from trailmart.functions.times import HOUR_MS, HOUR_SECONDS, period_number, utc_date
 from trailmart.operators.clients import SEGMENT, client_segments
 from trailmart.plans.joins import Lookup
+from trailmart.plans.lineage import materialize
 
 HOURLY_COLUMNS = ("start_ts", "end_ts", "revenue", "visitors", "purchases", "aov")
 SEGMENT_KEY = ("sales_day", "is_client", *SEGMENT)
@@ -15,27 +16,31 @@ SEGMENT_KEY = ("sales_day", "is_client", *SEGMENT)
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def hourly_sales(events: DataFrame) -> DataFrame:
-    """Revenue, visitors, purchases and average order value per UTC hour.
+def hourly_sales(events: DataFrame, window_seconds: int = HOUR_SECONDS) -> DataFrame:
+    """Revenue, visitors, purchases and average order value per UTC hour, or per other window.
 
     ``visitors`` counts events with a uid, not distinct users. An hour that holds nothing but buys
     without a usable price has unknown revenue, which is null.
     """
+    start = period_number(F.col("timestamp"), window_seconds * 1000) * window_seconds
     hours = (
         events.where("timestamp is not null")
-        .groupBy(hour_start(F.col("timestamp")).alias("start_ts"))
+        .groupBy(start.alias("start_ts"))
         .agg(
             F.sum(F.when(is_buy(), price()).otherwise(0)).cast("double").alias("revenue"),
             F.count("uid").alias("visitors"),
             F.count_if(is_buy()).alias("purchases"),
         )
     )
-    derived = {"end_ts": F.col("start_ts") + HOUR_SECONDS, "aov": average_order_value()}
+    derived = {"end_ts": F.col("start_ts") + window_seconds, "aov": average_order_value()}
     return hours.withColumns(derived).select(*HOURLY_COLUMNS)
 
 
 def recent_hourly_sales(
-    events: DataFrame, max_lateness: str = "2 hours", max_lead_ms: int = HOUR_MS
+    events: DataFrame,
+    max_lateness: str = "2 hours",
+    max_lead_ms: int = HOUR_MS,
+    window_seconds: int = HOUR_SECONDS,
 ) -> DataFrame:
     """Hourly sales that, on a stream, forget hours older than ``max_lateness``.
 
@@ -47,7 +52,7 @@ def recent_hourly_sales(
         events.where(lead_micros <= max_lead_ms * 1000)
         .withColumn("event_time", F.timestamp_millis("timestamp"))
         .withWatermark("event_time", max_lateness)
-        .groupBy(F.window("event_time", "1 hour"))
+        .groupBy(F.window("event_time", f"{window_seconds} seconds"))
         .agg(
             revenue().cast("double").alias("revenue"),
             F.count("uid").alias("visitors"),
@@ -75,15 +80,20 @@ def sliding_category_sales(
 
 
 def segment_sales(events: DataFrame, clients: DataFrame) -> DataFrame:
-    """Purchases and exact revenue per UTC day and client segment; results can be added up."""
-    per_buyer = (
+    """Purchases and exact revenue per UTC day and client segment; results can be added up.
+
+    The clients are first cut down to the buyers. For a stream's small batch that is a scan without
+    a shuffle, however many clients there are.
+    """
+    per_buyer = materialize(
         events.where(is_buy())
         .groupBy("uid", utc_date(F.col("timestamp")).alias("sales_day"))
         .agg(F.count("*").alias("purchases"), revenue().alias("revenue"))
     )
-    segments = Lookup(client_segments(clients).withColumn("is_client", F.lit(True)), "uid")
+    buyers = Lookup(per_buyer.select("uid").distinct(), "uid")
+    segments = buyers.join(client_segments(clients), "semi", stored=True)
     return (
-        segments.join(per_buyer, "left")
+        per_buyer.join(segments.withColumn("is_client", F.lit(True)), "uid", "left")
         .withColumn("is_client", F.col("is_client").isNotNull())
         .groupBy(*SEGMENT_KEY)
         .agg(F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue"))

@@ -11,41 +11,30 @@ from trailmart.plans.timeline import buckets_reached, trailing_sum, with_session
 
 SESSION_GAP_MS = 30 * MINUTE_MS
 
+_PERIODS_PER_BLOCK = 12
 _SHOP_COUNTS = ("n_events", "n_views", "purchases")
 
 
 def web_sessions(visits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Browsing sessions with their bounds, size, number of domains and entry and exit domain.
 
-    Visits within one period of the gap's length can't be further apart than the gap, so they share
-    a session. Only these periods are put in order, never a user's visits themselves.
+    Each user's time is cut into blocks of a few hours that are sessionized independently, so even
+    a session that never ends is spread over many tasks. Most sessions lie inside a block and are
+    then finished. Only the pieces at the blocks' edges are shuffled again to be joined up.
     """
-    period = period_number(F.col("visit_ms"), gap_ms).alias("period")
-    stays = materialize(
-        visits.where("visit_ms is not null")
-        .groupBy("uid", period, "domain")
-        .agg(
-            F.min("visit_ms").alias("start_ms"),
-            F.max("visit_ms").alias("end_ms"),
-            F.count("*").alias("n"),
-        )
-    )
-    spans = stays.groupBy("uid", "period").agg(
-        F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms")
-    )
-    session_of = with_session_start(spans, "uid", gap_ms).select("uid", "period", "session_ms")
-    return (
-        Lookup(session_of, "uid", "period")
-        .join(stays)
-        .groupBy("uid", "session_ms")
-        .agg(
-            F.max("end_ms").alias("end_ms"),
-            F.sum("n").alias("n_rows"),
-            F.count_distinct("domain").alias("n_domains"),
-            F.min(F.struct("start_ms", "domain"))["domain"].alias("entry_domain"),
-            F.max(F.struct("end_ms", "domain"))["domain"].alias("exit_domain"),
-        )
-        .withColumnRenamed("session_ms", "start_ms")
+    found = materialize(_sessions_within_blocks(visits, gap_ms))
+    pieces = found.where("domain is not null").withColumnRenamed("session_ms", "start_ms")
+    spans = pieces.groupBy("uid", "start_ms").agg(F.max("exit.end_ms").alias("end_ms"))
+    session_of = Lookup(with_session_start(spans, ["uid"], gap_ms), "uid", "start_ms")
+    joined = _merge_stays(session_of.join(pieces, stored=True))
+    return joined.unionByName(found.where("domain is null").drop("domain")).selectExpr(
+        "uid",
+        "entry.start_ms",
+        "exit.end_ms",
+        "n_rows",
+        "n_domains",
+        "entry.domain as entry_domain",
+        "exit.domain as exit_domain",
     )
 
 
@@ -66,9 +55,9 @@ def shop_spans(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
 
 
 def shop_sessions(spans: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Join spans into sessions. A session is a span too, so stored ones can take in later events."""
+    """Join spans into sessions. A session is a span too, so a stored one can take in events."""
     return (
-        with_session_start(spans, "uid", gap_ms)
+        with_session_start(spans, ["uid"], gap_ms)
         .groupBy("uid", F.col("session_ms").alias("start_ms"))
         .agg(F.max("end_ms").alias("end_ms"), *[F.sum(name).alias(name) for name in _SHOP_COUNTS])
         .withColumn("abandoned", F.expr("n_views > 0 and purchases = 0"))
@@ -101,3 +90,37 @@ def peak_rates(requests: DataFrame, window_ms: int = MINUTE_MS) -> DataFrame:
         F.col("peak.visit_ms").alias("peak_ms"),
         F.col("hours").alias("active_hours"),
     )
+
+
+def _sessions_within_blocks(visits: DataFrame, gap_ms: int) -> DataFrame:
+    """One row per finished session, and one per ``domain`` of each that may go on next door."""
+    # Visits within one period of the gap's length share a session, so they can be merged first.
+    stays = (
+        visits.where("visit_ms is not null")
+        .groupBy("uid", period_number(F.col("visit_ms"), gap_ms).alias("period"), "domain")
+        .agg(
+            F.min("visit_ms").alias("start_ms"),
+            F.max("visit_ms").alias("end_ms"),
+            F.count("*").alias("n_rows"),
+        )
+        .withColumn("block", period_number(F.col("period"), _PERIODS_PER_BLOCK))
+    )
+    at_edge = F.pmod("period", _PERIODS_PER_BLOCK).isin(0, _PERIODS_PER_BLOCK - 1)
+    may_go_on = F.bool_or(at_edge).over(Window.partitionBy("uid", "block", "session_ms"))
+    stays = with_session_start(stays, ["uid", "block"], gap_ms).select(
+        "*",
+        F.struct("start_ms", "domain").alias("entry"),
+        F.struct("end_ms", "domain").alias("exit"),
+        F.when(may_go_on, F.col("domain")).alias("kept_domain"),
+    )
+    merged = _merge_stays(stays, "block", "kept_domain")
+    return merged.drop("block").withColumnRenamed("kept_domain", "domain")
+
+
+def _merge_stays(stays: DataFrame, *further_keys: str) -> DataFrame:
+    return stays.groupBy("uid", "session_ms", *further_keys).agg(
+        F.min("entry").alias("entry"),
+        F.max("exit").alias("exit"),
+        F.sum("n_rows").alias("n_rows"),
+        F.count_distinct("domain").alias("n_domains"),
+    )

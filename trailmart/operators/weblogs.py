@@ -65,9 +65,8 @@ def nest_visits(logs: DataFrame, span_ms: int = DAY_MS) -> DataFrame:
 
 def with_load_status(logs: DataFrame) -> DataFrame:
     """Every line with ``visit_ms``, ``domain`` and ``status``: ``ok`` or its first defect."""
-    parsed = logs.withColumns(
-        {"visit_ms": log_millis(F.col("ts")), "domain": decoded_domain(F.col("url"))}
-    )
+    timed = logs.withColumn("visit_ms", once(log_millis(F.col("ts"))))
+    parsed = timed.withColumn("domain", once(decoded_domain(F.col("url"))))
     status = (
         F.when(~is_given("uid"), "no_uid")
         .when(~is_given("url"), "no_url")

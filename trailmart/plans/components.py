@@ -14,8 +14,8 @@ from trailmart.plans.lineage import materialize
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Rows ``(node, component)`` for edges ``(a, b)``; a component is named by its least node."""
-    proper = edges.where("a <> b")
-    edges = materialize(proper.selectExpr("greatest(a, b) as high", "least(a, b) as low").distinct())
+    ordered = edges.where("a <> b").selectExpr("greatest(a, b) as high", "least(a, b) as low")
+    edges = materialize(ordered.distinct())
     while not _only_stars(edges):
         edges = _small_star(_large_star(edges))
     centres = edges.select("low", "low").distinct()
@@ -35,12 +35,12 @@ def _least_neighbour(edges: DataFrame, key: str) -> Lookup:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to its least neighbour."""
-    moved = _least_neighbour(edges, "low").join(edges, "left")
+    moved = _least_neighbour(edges, "low").join(edges, "left", stored=True)
     return materialize(moved.select("high", F.coalesce("least", "low").alias("low")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node hands its other smaller neighbours to the least one, and keeps only that."""
-    moved = _least_neighbour(edges, "high").join(edges)
+    moved = _least_neighbour(edges, "high").join(edges, stored=True)
     rewired = moved.selectExpr("if(low = least, high, low) as high", "least as low")
     return materialize(rewired.distinct())

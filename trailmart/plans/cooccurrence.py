@@ -7,101 +7,78 @@ returns its sums. A user who touched everything is one row per block like anybod
 
 from math import ceil
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.plans.joins import Lookup, shuffle_partitions
-from trailmart.plans.lineage import materialize, materialize_with
+from trailmart.plans.kernels import count_shared
+from trailmart.plans.lineage import materialize_with
 from trailmart.plans.ranking import top_per_group
 
 TILE_SIZE = 2048
 _MIN_LINKS_PER_BLOCK = 200_000
 _MAX_LINKS_PER_BLOCK = 5_000_000
-_USERS_PER_STEP = 512
 
 
-def shared_users(
-    left: DataFrame, right: DataFrame | None = None, tile_size: int = TILE_SIZE
-) -> DataFrame:
-    """Rows ``(a, b, n_shared)`` for all things a of ``left`` and b of ``right`` with a common user.
+class Links:
+    """The distinct pairs of ``uid`` and ``thing`` in some rows, materialized and measured."""
 
-    Inputs have the columns ``uid`` and ``thing``; repeated rows don't matter. Without ``right``,
-    ``left`` is compared with itself, and the row of a thing with itself counts all its users.
+    def __init__(self, rows: DataFrame, thing: str, tile_size: int = TILE_SIZE):
+        self.rows, measured = materialize_with(
+            rows.select("uid", F.col(thing).alias("thing")).distinct(),
+            links=F.count("*"),
+            users=F.approx_count_distinct("uid"),
+            things=F.approx_count_distinct("thing"),
+        )
+        self.about_users, self.about_things = measured["users"], measured["things"]
+        self.tiles = max(1, ceil(self.about_things / tile_size))
+        self.per_tile = measured["links"] / self.tiles
+
+    def by_tile(self, side: str) -> DataFrame:
+        """Each user's things as one list per tile, in the columns ``tile_<side>`` and ``side``."""
+        tile = F.pmod(F.xxhash64("thing"), self.tiles).alias(f"tile_{side}")
+        return self.rows.groupBy("uid", tile).agg(F.collect_list("thing").alias(side))
+
+    def sizes(self, side: str) -> DataFrame:
+        """Each thing and its number of users, in the columns ``side`` and ``n_<side>``."""
+        return self.rows.groupBy("thing").count().toDF(side, f"n_{side}")
+
+
+def shared_users(left: Links, right: Links) -> DataFrame:
+    """Rows ``(a, b, n_shared)`` for all things a of ``left`` and b of ``right`` that share a user.
+
+    Where links are compared with themselves, the row of a thing with itself counts all its users.
     """
-    blocks, links = _tiles(left, "a", tile_size)
-    if right is None:
-        other = blocks.toDF("uid", "tile_b", "b")
-    else:
-        other, other_links = _tiles(right, "b", tile_size)
-        links = max(links, other_links)
-    wanted = min(shuffle_partitions(left.sparkSession), ceil(links / _MIN_LINKS_PER_BLOCK))
+    links = max(left.per_tile, right.per_tile)
+    partitions = shuffle_partitions(left.rows.sparkSession)
+    wanted = min(partitions, ceil(links / _MIN_LINKS_PER_BLOCK))
     shards = max(1, wanted, ceil(links / _MAX_LINKS_PER_BLOCK))
+    if left is right and left.tiles == 1:
+        users = left.by_tile("a").selectExpr("*", "tile_a as tile_b", "a as b")
+    else:
+        users = left.by_tile("a").join(right.by_tile("b"), "uid")
     return (
-        blocks.join(other, "uid")
-        .select("tile_a", "tile_b", F.pmod(F.xxhash64("uid"), shards).alias("shard"), "a", "b")
+        users.select("tile_a", "tile_b", F.pmod(F.xxhash64("uid"), shards).alias("shard"), "a", "b")
         .groupBy("tile_a", "tile_b", "shard")
-        .applyInArrow(_block_product(), "a string, b string, n bigint")
+        .applyInArrow(count_shared, "a string, b string, n bigint")
         .groupBy("a", "b")
         .agg(F.sum("n").alias("n_shared"))
     )
 
 
-def with_sizes(shared: DataFrame) -> DataFrame:
-    """Pairs of different things from a self-comparison, with ``n_a``, ``n_b`` and ``jaccard``."""
-    shared = materialize(shared)
-    own = shared.where("a = b")
-    pairs = shared.where("a <> b")
-    for side in "ab":
-        pairs = Lookup(own.select(side, F.col("n_shared").alias(f"n_{side}")), side).join(pairs)
-    return pairs.withColumn("jaccard", F.expr("n_shared / (n_a + n_b - n_shared)"))
-
-
-def nearest_by_jaccard(links: DataFrame, name: str, size: int) -> DataFrame:
-    """For each thing, called ``name`` in the result, the others with the most similar users."""
-    pairs = with_sizes(shared_users(links)).select(
-        F.col("a").alias(name), F.col("b").alias("neighbour"), "n_shared", "jaccard"
-    )
-    return top_per_group(pairs, name, [F.desc("jaccard"), "neighbour"], size)
+def compare(left: Links, right: Links) -> DataFrame:
+    """The rows of ``shared_users`` with each thing's users, ``n_a`` and ``n_b``."""
+    pairs = shared_users(left, right)
+    for side, links in {"a": left, "b": right}.items():
+        pairs = Lookup(links.sizes(side), side).join(pairs)
+    return pairs
 
 
-def _tiles(links: DataFrame, side: str, tile_size: int) -> tuple[DataFrame, float]:
-    """Each user's things as one list per tile, and the number of links in an average tile."""
-    links, seen = materialize_with(
-        links.select("uid", "thing").distinct(),
-        links=F.count("*"),
-        things=F.approx_count_distinct("thing"),
+def nearest_by_jaccard(rows: DataFrame, thing: str, size: int) -> DataFrame:
+    """For each value of the column ``thing``, the others with the most similar sets of users."""
+    links = Links(rows, thing)
+    pairs = compare(links, links).where("a <> b")
+    rated = pairs.selectExpr(
+        f"a as {thing}", "b as neighbour", "n_shared", "n_shared / (n_a + n_b - n_shared) jaccard"
     )
-    tiles = max(1, ceil(seen["things"] / tile_size))
-    tile = F.pmod(F.xxhash64("thing"), tiles).alias(f"tile_{side}")
-    lists = links.groupBy("uid", tile).agg(F.collect_list("thing").alias(side))
-    return lists, seen["links"] / tiles
-
-
-def _block_product():
-    """The task function. As a closure it is shipped whole; executors don't need this package."""
-
-    def indicator(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        used, columns = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-        matrix = np.zeros((len(lists), len(used)), dtype=np.float32)
-        matrix[np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), columns] = 1
-        return used, matrix
-
-    def encode(column: pa.ChunkedArray) -> tuple[pa.Array, pa.ListArray]:
-        lists = column.combine_chunks()
-        codes = lists.values.dictionary_encode()
-        return codes.dictionary, pa.ListArray.from_arrays(lists.offsets, codes.indices)
-
-    def multiply(block: pa.Table) -> pa.Table:
-        (names_a, lists_a), (names_b, lists_b) = encode(block["a"]), encode(block["b"])
-        counts = np.zeros((len(names_a), len(names_b)))
-        for start in range(0, len(block), _USERS_PER_STEP):
-            used_a, x = indicator(lists_a.slice(start, _USERS_PER_STEP))
-            used_b, y = indicator(lists_b.slice(start, _USERS_PER_STEP))
-            counts[np.ix_(used_a, used_b)] += x.T @ y
-        a, b = counts.nonzero()
-        n = counts[a, b].astype(np.int64)
-        return pa.table({"a": names_a.take(a), "b": names_b.take(b), "n": n})
-
-    return multiply
+    return top_per_group(rated, thing, [F.desc("jaccard"), "neighbour"], size)

@@ -2,41 +2,56 @@
 
 The table's size is measured, not estimated. Up to ``spark.sql.autoBroadcastJoinThreshold`` it is
 broadcast and the facts never move. Beyond that the join shuffles, and the keys that would overload
-a task (a crawler's uid, the biggest portal) are salted over all partitions.
+a task (a crawler's uid, the biggest portal) are salted over many partitions.
 """
 
 import re
-from collections.abc import Callable
-from math import ceil
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from copy import copy
+from math import ceil, log2
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from trailmart.functions.names import quoted
-from trailmart.plans.lineage import materialize_with
+from trailmart.plans.lineage import materialize, materialize_with
 
-_ROW_OVERHEAD_BYTES = 16
-_HOT_KEY_CANDIDATES = 100
-_KEYS_TRACKED = 2000
-_PIECES_PER_PARTITION = 32
+_SALT = "_salt"
+_ROW_BYTES, _FIELD_BYTES = 16, 8
+_KEY_SAMPLE_SHARE = 0.02
+_PIECES_PER_PARTITION = 16
 
 
 class Lookup:
     """A measured and materialized table, ready to be joined on the key columns ``on``."""
 
     def __init__(self, table: DataFrame, *on: str):
-        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
         self.on = list(on)
-        self.table, measured = materialize_with(table, size=F.sum(row_bytes), rows=F.count("*"))
+        self.table, measured = materialize_with(
+            table, size=F.sum(_row_bytes(table)), rows=F.count("*")
+        )
         self.n_rows = measured["rows"]
         self.fits_broadcast = (measured["size"] or 0) <= broadcast_limit(table.sparkSession)
 
-    def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+    def keyed_by(self, *on: str) -> "Lookup":
+        """The same stored table, to be joined on other columns."""
+        other = copy(self)
+        other.on = list(on)
+        return other
+
+    def join(self, facts: DataFrame, how: str = "inner", stored: bool = False) -> DataFrame:
         """Inner, left, semi or anti join of the facts with the table.
 
-        Equal rows share a salt, so facts with many copies should go through ``join_counted``.
+        A salted join reads the facts twice and so materializes them, unless they are ``stored``
+        already. Equal rows share a salt; facts with many copies go through ``join_counted``.
         """
-        return self.prepare(facts)(self.table, how)
+        if self.fits_broadcast:
+            return facts.join(F.broadcast(self.table), self.on, how)
+        salted, pieces = self._salt(facts if stored else materialize(facts))
+        return self._join_salted(salted, pieces, self.table, how)
 
     def join_counted(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join raw rows, merging equal ones before any shuffle.
@@ -47,14 +62,35 @@ class Lookup:
             return self.join(rows.withColumn("n", F.lit(1).cast("bigint")), how)
         return self.join(rows.groupBy(*rows.columns).agg(F.count("*").alias("n")), how)
 
-    def prepare(self, facts: DataFrame) -> Callable[..., DataFrame]:
-        """A function ``(table, how)`` that joins the facts to any table no larger than this one.
+    @contextmanager
+    def repeated_join(self, facts: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """For loops: a function that joins stored facts to any table no larger than this one.
 
-        Iterative algorithms use it to pay for measuring and salting only once.
+        The facts are salted, shuffled and sorted once and stay cached that way within the block,
+        so each iteration moves only its table. Lost cache is rebuilt from the stored facts.
         """
         if self.fits_broadcast:
-            return lambda table, how="inner": facts.join(F.broadcast(table), self.on, how)
-        return _salted_join(facts, self.on)
+            yield lambda table: facts.join(F.broadcast(table), self.on)
+            return
+        salted, pieces = self._salt(facts)
+        partitions = shuffle_partitions(facts.sparkSession)
+        placed = salted.repartition(partitions, *self.on, _SALT)
+        placed = placed.sortWithinPartitions(*self.on, _SALT).persist()
+        try:
+            yield lambda table: self._join_salted(placed, pieces, table, "inner")
+        finally:
+            placed.unpersist()
+
+    def _salt(self, facts: DataFrame) -> tuple[DataFrame, Column]:
+        pieces = _pieces_per_key(facts, F.xxhash64(*self.on))
+        # The salt comes from the row's content, so a retried task assigns the same one.
+        return facts.withColumn(_SALT, F.pmod(F.hash(*map(quoted, facts.columns)), pieces)), pieces
+
+    def _join_salted(
+        self, salted: DataFrame, pieces: Column, table: DataFrame, how: str
+    ) -> DataFrame:
+        copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return salted.join(copies.hint("merge"), [*self.on, _SALT], how).drop(_SALT)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -69,29 +105,33 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _salted_join(facts: DataFrame, on: list[str]) -> Callable[..., DataFrame]:
-    """Cut each key that would fill more than one partition into pieces of a fraction of one."""
-    key = F.xxhash64(*on)
-    heaviest = F.call_function(
-        "approx_top_k", key, F.lit(_HOT_KEY_CANDIDATES), F.lit(_KEYS_TRACKED)
-    )
-    facts, seen = materialize_with(facts, rows=F.count("*"), heaviest=heaviest)
-    fair_share = seen["rows"] / shuffle_partitions(facts.sparkSession)
-    salts = {
-        top["item"]: ceil(_PIECES_PER_PARTITION * top["count"] / fair_share)
-        for top in seen["heaviest"]
-        if top["count"] > fair_share
-    }
-    if not salts:
-        return lambda table, how="inner": facts.join(table.hint("merge"), on, how)
-
-    by_key = F.create_map(*[F.lit(number) for entry in salts.items() for number in entry])
-    spread = F.coalesce(F.try_element_at(by_key.cast("map<bigint, int>"), key), F.lit(1))
-    # The salt comes from the row's content, so a retried task assigns the same one.
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*map(quoted, facts.columns)), spread))
-
-    def join(table: DataFrame, how: str = "inner") -> DataFrame:
-        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
-        return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
-
-    return join
+def _row_bytes(table: DataFrame) -> Column:
+    """About what a row takes in a hash table: a slot per field, plus text and nested values."""
+    size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns)).cast("bigint")
+    for field in table.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.zeroifnull(F.octet_length(quoted(field.name)))
+        elif not isinstance(field.dataType, AtomicType):
+            size += 2 * F.zeroifnull(F.octet_length(F.to_json(quoted(field.name))))
+    return size
+
+
+def _pieces_per_key(facts: DataFrame, key: Column) -> Column:
+    """Into how many pieces a row's key is cut: 1, unless it would fill over half a partition.
+
+    A sample shows which keys are that heavy, and at most two per partition can be. The sample
+    affects only where rows go, never which rows there are.
+    """
+    partitions = shuffle_partitions(facts.sparkSession)
+    sample = facts.sample(_KEY_SAMPLE_SHARE, seed=0).select(key.alias("key"))
+    counts = sample.rollup("key").count().orderBy(F.desc("count")).take(2 * partitions + 1)
+    heaviest = dict(counts)
+    fair_share = heaviest.pop(None, 0) / partitions
+
+    keys_by_pieces = defaultdict(list)
+    for hashed, count in heaviest.items():
+        if count > fair_share / 2:
+            wanted = _PIECES_PER_PARTITION * count / fair_share
+            keys_by_pieces[2 ** ceil(log2(wanted))].append(hashed)
+    cases = [F.when(key.isin(keys), pieces) for pieces, keys in keys_by_pieces.items()]
+    return F.coalesce(*cases, F.lit(1))

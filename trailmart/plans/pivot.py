@@ -4,13 +4,35 @@ All arithmetic is done on cells, rows of ``(uid, column_name, n)``, where zeros
 tables with different columns merge by a plain union. The wide form exists only at the edges.
 """
 
-import json
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailmart.functions.vectors import densify, literal_array
+from trailmart.plans.lineage import materialize
+
+
+def count_pivot(
+    rows: DataFrame,
+    key: str,
+    name: Column | str,
+    values: Sequence[str] | None = None,
+    null_name: str | None = None,
+) -> DataFrame:
+    """One row per key with the number of its rows of each name, 0 where it has none.
+
+    The columns are ``values``, or else all names that occur, sorted. Rows without a name count in
+    the column ``null_name``, and not at all if that isn't given.
+    """
+    named = rows.select(key, F.coalesce(name, F.lit(null_name))).toDF("uid", "column_name")
+    cells = named.na.drop().groupBy("uid", "column_name").agg(F.count("*").alias("n"))
+    if values is None:
+        cells = materialize(cells)
+        values = column_names(cells)
+    return to_wide(cells, values, key)
+
 
 def column_names(cells: DataFrame) -> list[str]:
     """The cells' distinct column names, sorted; at most ``spark.sql.pivotMaxValues`` of them."""
@@ -40,49 +62,43 @@ def side_by_side(**tables: DataFrame) -> DataFrame:
     return stacked.groupBy("uid", "column_name").agg(*counts)
 
 
-def to_wide(cells: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per uid with a count column for each name, in that order; absent cells are 0."""
-    # Shuffling the narrow cells by uid first keeps wide partial rows off the network. A user
-    # has one cell per column at most, so no user is hot here.
-    by_user = cells.select("uid", "column_name", "n").repartition("uid").groupBy("uid")
-    wide = by_user.pivot("column_name", list(names)).sum("n")
-    return _numbered(wide).na.fill(0).toDF("uid", *names)
+def to_wide(cells: DataFrame, names: Sequence[str], key: str = "uid") -> DataFrame:
+    """One row per uid with a count column for each name, in that order; absent cells are 0.
+
+    ``pivot`` would keep, spill and shuffle a slot for every column of every user. Here only the
+    cells move, and a user has at most one per column, so no user is hot.
+    """
+    one_row_per_name = cells.sparkSession.range(1, numPartitions=1).select(
+        F.posexplode(literal_array(names, "string")).alias("position", "column_name")
+    )
+    entry = F.when(F.col("position").isNotNull(), F.struct("position", "n"))
+    sparse = (
+        cells.join(F.broadcast(one_row_per_name), "column_name", "left")
+        .select("uid", "position", "n")
+        .repartition("uid")
+        .groupBy("uid")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select("uid", "entries.position", "entries.n")
+    )
+    dense = sparse.select("uid", densify(F.col("position"), F.col("n"), len(names)).alias("counts"))
+    columns = [f"get(counts, {position})" for position in range(len(names))]
+    return dense.selectExpr("uid", *columns).toDF(key, *names)
 
 
 def to_cells(wide: DataFrame, attributes: Sequence[str] = ("uid",)) -> DataFrame:
     """Every cell of a wide table, zeros and nulls included.
 
-    All columns but ``attributes`` are counts, wherever they stand. Exploding one array is about
-    three times as fast as ``unpivot``, which plans a projection per column.
+    All columns but ``attributes`` are counts, wherever they stand, and their names are never
+    parsed. Exploding one array is about three times as fast as ``unpivot``, which plans a
+    projection per column.
     """
     names = [name for name in wide.columns if name not in attributes]
-    exploded = packed(wide, counts=names).select(
-        *attributes, F.posexplode("counts").alias("position", "n")
-    )
-    name = F.get(_string_array(names), F.col("position"))
+    counts = F.expr(f"array(* except ({', '.join(attributes)}))").cast("array<bigint>")
+    exploded = wide.select(*attributes, F.posexplode(counts).alias("position", "n"))
+    name = F.get(literal_array(names, "string"), F.col("position"))
     return exploded.select(*attributes, name.alias("column_name"), "n")
 
 
 def positive_cells(wide: DataFrame, attributes: Sequence[str] = ("uid",)) -> DataFrame:
     """The cells of a wide table that hold a count."""
     return to_cells(wide, attributes).where("n > 0")
-
-
-def packed(wide: DataFrame, **blocks: Sequence[str]) -> DataFrame:
-    """The table with each block of count columns turned into one array, named by its keyword."""
-    place = {name: f"c{i}" for i, name in enumerate(wide.columns)}
-    arrays = [
-        f"cast(array({', '.join(map(place.pop, names))}) as array<bigint>)"
-        for names in blocks.values()
-    ]
-    return _numbered(wide).selectExpr(*place.values(), *arrays).toDF(*place, *blocks)
-
-
-def _numbered(wide: DataFrame) -> DataFrame:
-    """The table with columns c0, c1, ..., so that no name from the data is ever parsed."""
-    return wide.toDF(*[f"c{i}" for i in range(len(wide.columns))])
-
-
-def _string_array(values: Sequence[str]) -> Column:
-    """A literal array made in one call to the JVM instead of one per element."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")

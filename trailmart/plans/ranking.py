@@ -1,10 +1,12 @@
 """Ranks and running totals that never sort a whole group or table in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailmart.functions.vectors import literal_array
 from trailmart.plans.lineage import materialize
 
 
@@ -21,25 +23,22 @@ def top_per_group(
 
 
 def running_total(rows: DataFrame, order: str, amount: str, name: str) -> DataFrame:
-    """Add the sum of ``amount`` over all rows up to this one in the unique column ``order``.
+    """Add the sum of the whole numbers ``amount`` up to each row in the unique column ``order``.
 
     The rows are cut into ranges that are summed in parallel. Only one subtotal per range is
     brought together, to give each range the amount that lies before it.
     """
-    ranges = materialize(rows.repartitionByRange(order).withColumn("_range", F.spark_partition_id()))
-    subtotals = ranges.groupBy("_range").agg(F.sum(amount).alias("amount"))
-    in_order = subtotals.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("ranges"))
-    offsets = in_order.selectExpr(
-        "inline(transform(ranges, (r, i) -> struct(r._range, "
-        "aggregate(slice(ranges.amount, 1, i), 0L, (sum, x) -> sum + x) as _before)))"
-    )
-    so_far = (
-        Window.partitionBy("_range")
-        .orderBy(order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        ranges.join(F.broadcast(offsets), "_range")
-        .withColumn(name, F.col("_before") + F.sum(amount).over(so_far))
-        .drop("_range", "_before")
-    )
+    ranges = rows.repartitionByRange(order).withColumn("_range", F.spark_partition_id())
+    ranges = materialize(ranges)
+    subtotals = dict(ranges.groupBy("_range").agg(F.sum(amount)).collect())
+    before = accumulate((subtotals.get(i, 0) for i in range(max(subtotals, default=0))), initial=0)
+    so_far = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    offset = literal_array(before, "bigint")[F.col("_range")]
+    return ranges.withColumn(name, offset + F.sum(amount).over(so_far)).drop("_range")
+
+
+def numbered(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """The column's distinct values with gapless 32-bit numbers from 0, in the values' order."""
+    values = rows.select(column, F.lit(1).alias("_one")).distinct()
+    counted = running_total(values, column, "_one", name)
+    return counted.select(column, (F.col(name) - 1).cast("int").alias(name))

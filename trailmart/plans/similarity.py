@@ -1,29 +1,22 @@
-"""An exact Jaccard similarity join of users' sets that doesn't compare everyone with everyone.
+"""An exact Jaccard similarity join of users' sets.
 
-Things are ordered from rare to common. Two sets that must share k things have their first common
-thing among all but the last k - 1 of either, so only these rare things serve as buckets (Xiao et
-al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Three measures keep that from
-turning quadratic, and none of them loses a pair:
-
-* Users with equal sets are represented by one of them.
-* Sets meet only sets of a comparable size.
-* A crowded bucket is split by the pair's next common thing, again and again while that helps.
+Users with equal sets are represented by one of them, ``candidates`` proposes pairs of the remaining
+sets, and each proposal is checked against the two whole sets.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 from math import floor
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailmart.plans import candidates
+from trailmart.plans.components import connected_components
 from trailmart.plans.joins import Lookup
 from trailmart.plans.lineage import materialize
 
-CROWDED_BUCKET = 256
-LONGEST_ARRAY = 50_000
-
 
 class SimilarSets(NamedTuple):
     """The similar pairs in compact form; its size doesn't grow with the square of the copies."""
@@ -35,168 +28,111 @@ class SimilarSets(NamedTuple):
     """Leaders ``a`` < ``b`` of similar sets, with ``n_shared`` and ``jaccard``."""
 
 
-def similar_sets(
-    links: DataFrame,
-    threshold: float,
-    min_size: int,
-    crowded: int = CROWDED_BUCKET,
-    longest_array: int = LONGEST_ARRAY,
-) -> SimilarSets:
-    """All pairs of sets with at least ``min_size`` things and a Jaccard index of ``threshold``.
-
-    ``links`` has the columns ``uid`` and ``thing``. The last two arguments affect speed only: sets
-    above ``longest_array`` are never gathered into one row but compared link by link.
-    """
-    if not 0 < threshold <= 1 or min_size < 1:
-        raise ValueError("threshold must lie in (0, 1] and min_size must be positive")
-    share = Fraction(threshold).limit_denominator(10_000)
-    links = materialize(links.select("uid", "thing").distinct())
-    sizes = links.groupBy("uid").agg(F.count("*").alias("size"))
-    large = Lookup(sizes.where(F.col("size") >= max(min_size, floor(share * longest_array))), "uid")
-    if not large.n_rows:
-        return _compare_arrays(links, share, min_size, crowded)
-
-    sized = large.join(links, "left")
-    giant = F.coalesce(F.col("size") > longest_array, F.lit(False))
-    ordinary = _compare_arrays(sized.where(~giant).drop("size"), share, min_size, crowded)
-    giants = large.table.where(giant).select("uid", "size", F.col("uid").alias("leader"))
-    giant_pairs = _compare_links(sized.where("size is not null"), share, longest_array)
-    return SimilarSets(
-        ordinary.members.unionByName(giants), ordinary.pairs.unionByName(giant_pairs)
-    )
+@dataclass(frozen=True)
+class SimilarityJoin:
+    """Finds the sets of at least ``min_size`` things whose Jaccard index reaches ``threshold``.
 
+    With ``spanning``, a pair may be left out if a chain of reported pairs connects it anyway. That
+    is all that grouping needs, and it keeps a farm of near copies linear instead of quadratic.
 
-def _compare_arrays(links: DataFrame, share: Fraction, min_size: int, crowded: int) -> SimilarSets:
-    rare_first = links.groupBy("thing").count().orderBy("count", "thing")
-    numbers = Lookup(rare_first.select("thing", F.monotonically_increasing_id().alias("i")), "thing")
-    user_sets = materialize(
-        numbers.join(links)
-        .groupBy("uid")
-        .agg(F.sort_array(F.collect_list("i")).alias("things"), F.count("*").alias("size"))
-        .where(F.col("size") >= min_size)
-    )
-    leaders = Lookup(user_sets.groupBy("things").agg(F.min("uid").alias("leader")), "things")
-    sets = Lookup(leaders.table, "leader")
-
-    pairs = _candidates(_buckets(sets, share, min_size, crowded), share)
-    for side in "ab":
-        pairs = sets.join(pairs.withColumn("leader", F.col(side)))
-        pairs = pairs.withColumnRenamed("things", f"things_{side}").drop("leader")
-    n_shared = F.array_size(F.array_intersect("things_a", "things_b")).cast("bigint")
-    return SimilarSets(
-        leaders.join(user_sets).select("uid", "size", "leader"),
-        _confirmed(pairs.withColumn("n_shared", n_shared), share),
-    )
-
-
-def _compare_links(links: DataFrame, share: Fraction, longest_array: int) -> DataFrame:
-    """Pairs with a giant set. Only the few users of a comparable size take part."""
-    side_a, side_b = (
-        links.select("thing", F.col("uid").alias(side), F.col("size").alias(f"size_{side}"))
-        for side in "ab"
-    )
-    counts = (
-        side_a.join(side_b, "thing")
-        .where((F.col("a") < F.col("b")) & (F.greatest("size_a", "size_b") > longest_array))
-        .where(_suffices(F.least("size_a", "size_b"), share))
-        .groupBy("a", "b", "size_a", "size_b")
-        .agg(F.count("*").alias("n_shared"))
-    )
-    return _confirmed(counts, share)
-
+    The last two settings affect speed only. Sets above ``longest_array`` are never gathered into
+    one row but compared link by link.
+    """
 
-def _buckets(sets: Lookup, share: Fraction, min_size: int, crowded: int) -> DataFrame:
-    """Entries of sets in buckets, such that any two similar sets meet in some bucket."""
-    entries = materialize(_by_next_thing(_by_size_class(sets.table, share, min_size)))
-    settled = []
-    while True:
-        loads = entries.groupBy("bucket").agg(
-            F.count("*").alias("load"), F.bool_and(F.expr("matched < needed")).alias("divisible")
+    threshold: float
+    min_size: int
+    spanning: bool = False
+    bucket_capacity: int = 512
+    longest_array: int = 50_000
+
+    def __post_init__(self):
+        if not 0 < self.threshold <= 1 or self.min_size < 1:
+            raise ValueError("threshold must lie in (0, 1] and min_size must be positive")
+
+    @property
+    def _share(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10_000)
+
+    def run(self, rows: DataFrame, thing: str) -> SimilarSets:
+        """Compare the users of the rows by their sets of values in the column ``thing``."""
+        links = materialize(rows.select("uid", F.col(thing).alias("thing")).distinct())
+        sizes = links.groupBy("uid").agg(F.count("*").alias("size"))
+        comparable_to_giants = max(self.min_size, floor(self._share * self.longest_array))
+        large = Lookup(sizes.where(F.col("size") >= comparable_to_giants), "uid")
+        if not large.n_rows:
+            return self._compare_arrays(links)
+
+        sized = materialize(large.join(links, "left", stored=True))
+        is_giant = F.coalesce(F.col("size") > self.longest_array, F.lit(False))
+        ordinary = self._compare_arrays(sized.where(~is_giant).drop("size"))
+        giants = large.table.where(is_giant).withColumn("leader", F.col("uid"))
+        giant_pairs = self._compare_links(sized.where("size is not null"))
+        return SimilarSets(
+            ordinary.members.unionByName(giants), ordinary.pairs.unionByName(giant_pairs)
         )
-        full = Lookup(loads.where(F.col("divisible") & (F.col("load") > crowded)), "bucket")
-        if not full.n_rows:
-            return reduce(DataFrame.unionByName, settled, entries)
-        finer = materialize(_by_next_thing(sets.join(full.join(entries, "semi"))))
-
-        # Near-equal sets stay together in every part, so splitting them only repeats their pairs.
-        parts = finer.groupBy("parent", "bucket").count()
-        work = parts.groupBy(F.col("parent").alias("bucket")).agg(
-            F.sum(F.pow("count", 2)).alias("work")
+
+    def _compare_arrays(self, links: DataFrame) -> SimilarSets:
+        user_sets = materialize(_rare_first_sets(links).where(F.col("size") >= self.min_size))
+        content = ("things", "size", "signature")
+        leaders = Lookup(user_sets.groupBy(*content).agg(F.min("uid").alias("leader")), *content)
+        sets = leaders.keyed_by("leader")
+
+        buckets = candidates.into_buckets(sets, self._share, self.min_size, self.bucket_capacity)
+        proposed = candidates.within_buckets(buckets.roomy, self._share)
+        if buckets.crowded is not None:
+            proposed = proposed.union(self._propose_in_crowds(buckets.crowded, sets))
+        members = leaders.join(user_sets, stored=True).select("uid", "size", "leader")
+        return SimilarSets(members, self._check(proposed, sets))
+
+    def _propose_in_crowds(self, entries: DataFrame, sets: Lookup) -> DataFrame:
+        if not self.spanning:
+            unconnected = entries.withColumn("component", F.lit(None).cast("string"))
+            return candidates.across_components(unconnected, self._share)
+        # A few comparisons per set connect nearly all of a crowd of near copies.
+        edges = materialize(self._check(candidates.with_pivots(entries, self._share), sets))
+        components = Lookup(connected_components(edges).toDF("leader", "component"), "leader")
+        labelled = components.join(entries, "left", stored=True)
+        return edges.select("a", "b").union(candidates.across_components(labelled, self._share))
+
+    def _check(self, proposed: DataFrame, sets: Lookup) -> DataFrame:
+        pairs = proposed.distinct()
+        for side in "ab":
+            pairs = sets.join(pairs.withColumn("leader", F.col(side))).drop("leader", "signature")
+            pairs = pairs.withColumnsRenamed({"things": f"things_{side}", "size": f"size_{side}"})
+        n_shared = F.array_size(F.array_intersect("things_a", "things_b")).cast("bigint")
+        return self._similar(pairs.withColumn("n_shared", n_shared))
+
+    def _compare_links(self, links: DataFrame) -> DataFrame:
+        """Pairs with a giant set. Only the few users of a comparable size take part."""
+        side_a, side_b = (
+            links.selectExpr("thing", f"uid as {side}", f"size as size_{side}") for side in "ab"
         )
-        split = Lookup(full.join(work).where("work < pow(load, 2) / 2").select("bucket"), "bucket")
-        settled.append(split.join(entries, "anti"))
-        by_parent = finer.withColumns({"part": F.col("bucket"), "bucket": F.col("parent")})
-        entries = materialize(
-            split.join(by_parent, "semi").withColumn("bucket", F.col("part")).drop("part")
+        counts = (
+            side_a.join(side_b.hint("merge"), "thing")
+            .where(F.expr("a < b") & (F.greatest("size_a", "size_b") > self.longest_array))
+            .where(candidates.suffices(F.least("size_a", "size_b"), self._share))
+            .groupBy("a", "b", "size_a", "size_b")
+            .agg(F.count("*").alias("n_shared"))
         )
+        return self._similar(counts)
 
-
-def _by_size_class(sets: DataFrame, share: Fraction, min_size: int) -> DataFrame:
-    """Each set in its own size class and, as a guest, in the one below.
-
-    Classes are so wide that similar sets lie in the same or in adjacent ones. ``needed`` is the
-    fewest things that the set must share with any partner in the class.
-    """
-    floors = [min_size]
-    while floors[-1] < 2**31:
-        floors.append(floor(floors[-1] / share) + 1)
-    reached = f"filter(array({', '.join(map(str, reversed(floors)))}), floor -> floor <= size)"
-    p, q = share.numerator, share.denominator
-    return (
-        sets.withColumn("size", F.array_size("things").cast("bigint"))
-        .selectExpr("*", f"posexplode(slice({reached}, 1, 2)) as (guest, bucket)")
-        .selectExpr(
-            "*",
-            "0 as matched",
-            "0 as passed",
-            f"greatest(ceil({p} * size / {q}), ceil({p} * (size + bucket) / {p + q})) as needed",
+    def _similar(self, pairs: DataFrame) -> DataFrame:
+        return pairs.where(candidates.suffices(F.col("n_shared"), self._share)).selectExpr(
+            "a", "b", "n_shared", "n_shared / (size_a + size_b - n_shared) as jaccard"
         )
-    )
 
 
-def _by_next_thing(entries: DataFrame) -> DataFrame:
-    """One entry for each thing that can be a pair's next common one and still leave enough."""
-    choices = "slice(things, passed + 1, cast(size - passed - (needed - matched) + 1 as int))"
-    return entries.selectExpr("*", f"posexplode({choices}) as (skipped, thing)").selectExpr(
-        "leader",
-        "size",
-        "guest",
-        "needed",
-        "bucket as parent",
-        "xxhash64(bucket, thing) as bucket",
-        "matched + 1 as matched",
-        "passed + skipped + 1 as passed",
-    )
-
-
-def _candidates(entries: DataFrame, share: Fraction) -> DataFrame:
-    side_a, side_b = (
-        entries.selectExpr(
-            "bucket",
-            f"leader as {side}",
-            f"size as size_{side}",
-            f"guest as guest_{side}",
-            f"matched + size - passed as possible_{side}",
-        )
-        for side in "ab"
-    )
+def _rare_first_sets(links: DataFrame) -> DataFrame:
+    """Each user's ``things`` as ascending numbers, where rarer things have smaller numbers."""
+    rare_first = links.groupBy("thing").count().orderBy("count", "thing")
+    numbers = rare_first.select("thing", F.monotonically_increasing_id().alias("number"))
     return (
-        Lookup(side_b, "bucket")
-        .join(side_a)
-        .where("a < b and guest_a + guest_b < 2")
-        .where(_suffices(F.least("possible_a", "possible_b"), share))
-        .select("a", "b", "size_a", "size_b")
-        .distinct()
-    )
-
-
-def _suffices(n_shared: Column, share: Fraction) -> Column:
-    """Whether so many common things reach the threshold, decided in whole numbers."""
-    either = F.col("size_a") + F.col("size_b") - n_shared
-    return n_shared * share.denominator >= either * share.numerator
-
-
-def _confirmed(pairs: DataFrame, share: Fraction) -> DataFrame:
-    return pairs.where(_suffices(F.col("n_shared"), share)).selectExpr(
-        "a", "b", "n_shared", "n_shared / (size_a + size_b - n_shared) as jaccard"
+        Lookup(numbers, "thing")
+        .join(links, stored=True)
+        .groupBy("uid")
+        .agg(
+            F.sort_array(F.collect_list("number")).alias("things"),
+            F.count("*").alias("size"),
+            candidates.signature("number").alias("signature"),
+        )
     )

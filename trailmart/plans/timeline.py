@@ -5,12 +5,16 @@ by key and time bucket, and only what a bucket needs from its past is carried ov
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trailmart.functions.times import HOUR_MS, period_number
 
+_MAX_SCAN_RANGES = 64
+
 
 def buckets_reached(ms: Column, reach_ms: int | Column, bucket_ms: int) -> Column:
     """Generator of the time's own bucket and of the later ones that start within ``reach_ms``.
@@ -32,14 +36,14 @@ def trailing_sum(amount: Column | str, by_time: WindowSpec, length_ms: int) -> C
     return until_now - F.coalesce(expired, F.lit(0))
 
 
-def with_session_start(spans: DataFrame, key: str, gap_ms: int) -> DataFrame:
+def with_session_start(spans: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:
     """Add ``session_ms``, the start of the session that each span belongs to.
 
     Spans are stretches of activity from ``start_ms`` to ``end_ms`` and may overlap. A pause of over
-    ``gap_ms`` separates sessions. Callers first merge events into one span per period of that
-    length, so the number of a key's spans is bound by the calendar and not by its traffic.
+    ``gap_ms`` separates sessions. Callers either put a time bucket among the keys or first merge
+    events into one span per period, so a key's spans are bound by the calendar, not by its traffic.
     """
-    in_order = Window.partitionBy(key).orderBy("start_ms", "end_ms")
+    in_order = Window.partitionBy(*keys).orderBy("start_ms", "end_ms")
     active_until = F.max("end_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.try_subtract(F.col("start_ms"), active_until) <= gap_ms
     latest_opening = F.max("_opening").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
@@ -82,3 +86,19 @@ def as_of(
         .where("_probe")
         .select(*probes.columns, "mark")
     )
+
+
+def near_any(spans: DataFrame, start: str, end: str, period: int, slack: int = 0) -> Column:
+    """A condition on ``start`` and ``end`` that holds for all rows within ``slack`` of any span.
+
+    It is made of a few literal ranges, one per period in which a span starts, so that a scan can
+    skip the files of all other times. If the spans are too scattered for that, it is simply true.
+    """
+    by_period = spans.groupBy(period_number(F.col(start), period)).agg(F.min(start), F.max(end))
+    ranges = by_period.take(_MAX_SCAN_RANGES + 1)
+    if len(ranges) > _MAX_SCAN_RANGES:
+        return F.lit(True)
+    overlaps = (
+        (F.col(end) >= first - slack) & (F.col(start) <= last + slack) for _, first, last in ranges
+    )
+    return reduce(or_, overlaps, F.lit(False))

@@ -19,6 +19,7 @@ _MODULES = (
     "films",
     "graphs",
     "estimates",
+    "monitoring",
     "stores",
     "streams",
     "models",

@@ -29,6 +29,25 @@ def car_owner_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 CAR_OWNER_DOMAINS_SQL = f"with {sql.CAR_OWNER_RANKING} select * from ranking"
 
 
+def relevance_without_crawlers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The car-owner ranking without the users who have over 20 times the mean user's lines."""
+    logs, lists = read_tables(spark, data_dir, "web_logs", "audience_lists")
+    return relevance.relevance_without_crawlers(log_lines(logs), audiences.members(lists))
+
+
+RELEVANCE_WITHOUT_CRAWLERS_SQL = f"""
+with {sql.LOG_LINES}, {sql.CAR_OWNERS},
+flagged as (
+    select domain, uid in (from car_owners) as is_member,
+           count(*) over (partition by uid) > 20 * (count(*) over () / count(distinct uid) over ())
+           as is_crawler
+    from log_lines)
+select domain, count(*) filter (is_member and not is_crawler) as n_member_rows,
+       count(*) filter (not is_crawler) as n_rows, count(*) filter (is_crawler) as n_crawler_rows,
+       n_member_rows * n_member_rows / nullif(n_rows * sum(n_member_rows) over (), 0) as relevance
+from flagged group by domain having n_rows > 0 order by relevance desc, domain limit 200"""
+
+
 def relevance_all_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most relevant domains of every listed audience."""
     logs, lists = read_tables(spark, data_dir, "web_logs", "audience_lists")
@@ -69,7 +88,7 @@ with {sql.LOG_LINES}, {sql.MEMBERSHIPS}, {sql.DOMAIN_CATEGORIES},
 categorized as (select uid, category from log_lines join domain_categories using (domain)),
 by_category as (select category, count(*) as n_rows from categorized group by category),
 by_audience as (
-    select audience, count(*) as total from log_lines join memberships using (uid) group by audience)
+    select audience, count(*) as total from log_lines join memberships using (uid) group by 1)
 select audience, category, count(*) as n_member_rows, n_rows,
        count(*) * count(*) / (n_rows * total) as relevance,
        count(*) * (select count(*) from log_lines) / (n_rows * total) as lift

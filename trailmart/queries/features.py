@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trailmart.functions.times import midnight_ms
 from trailmart.operators import features, vocabulary
-from trailmart.operators.histories import strict_visits
+from trailmart.operators.histories import site_visits
 from trailmart.operators.weblogs import log_visits
 from trailmart.plans.lineage import scratch_folder
 from trailmart.queries import sql
@@ -24,7 +24,7 @@ VISIT_TIME_FEATURES_SQL = f"with {sql.LOG_VISITS} {sql.time_features('log_visits
 
 def top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1000 most visited domains and their positions in the feature vector."""
-    return vocabulary.top_domains(strict_visits(read_table(spark, data_dir, "web_histories")))
+    return vocabulary.top_domains(site_visits(read_table(spark, data_dir, "web_histories")))
 
 
 TOP_DOMAINS_SQL = f"""
@@ -37,8 +37,8 @@ from vocabulary window ranked as (order by n_visits desc, domain)"""
 def domain_vectors_frozen_vocabulary(
     spark: SparkSession, data_dir: str, frozen_on: date = date(2024, 12, 23)
 ) -> DataFrame:
-    """Save the vocabulary of the visits before a day, and turn later visits into vectors with it."""
-    visits = strict_visits(read_table(spark, data_dir, "web_histories"))
+    """Save the vocabulary of the visits before a day, and use it for vectors of the later ones."""
+    visits = site_visits(read_table(spark, data_dir, "web_histories"))
     earlier = F.col("visit_ms") < midnight_ms(frozen_on)
     path = scratch_folder(spark, "vocabulary")
     vocabulary.build_vocabulary(visits.where(earlier)).write.parquet(path)
@@ -65,7 +65,7 @@ def vocabulary_drift(
     spark: SparkSession, data_dir: str, split: date = date(2024, 12, 16)
 ) -> DataFrame:
     """Which feature vector positions would change their meaning between two periods."""
-    visits = strict_visits(read_table(spark, data_dir, "web_histories"))
+    visits = site_visits(read_table(spark, data_dir, "web_histories"))
     return vocabulary.vocabulary_drift(visits, midnight_ms(split))
 
 

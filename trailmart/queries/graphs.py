@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailmart.operators import graphs
 from trailmart.operators.audiences import members
-from trailmart.operators.histories import strict_visits
+from trailmart.operators.histories import site_visits
 from trailmart.operators.weblogs import log_visits
 from trailmart.queries import sql
 from trailmart.sources.tables import read_table, read_tables
@@ -22,7 +22,7 @@ user_pairs as (
 
 def domain_covisitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vocabulary domain, the ten others whose visitors overlap most with its own."""
-    return graphs.covisited_domains(strict_visits(read_table(spark, data_dir, "web_histories")))
+    return graphs.covisited_domains(site_visits(read_table(spark, data_dir, "web_histories")))
 
 
 DOMAIN_COVISITATION_SQL = f"""
@@ -37,9 +37,28 @@ from links a join links b on a.uid = b.uid and a.domain <> b.domain
 group by a.domain, b.domain, a.users, b.users qualify place <= 10"""
 
 
+def web_category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which kinds of site users go on to which, within half an hour."""
+    documents, domain_cats = read_tables(spark, data_dir, "web_histories", "domain_cats")
+    return graphs.category_transitions(graphs.domain_moves(site_visits(documents)), domain_cats)
+
+
+WEB_CATEGORY_TRANSITIONS_SQL = f"""
+with {sql.STRICT_VISITS}, {sql.DOMAIN_CATEGORIES},
+moves as (
+    select domain as target, lag(domain) over in_order as source
+    from strict_visits window in_order as (partition by uid order by ms, domain)
+    qualify source <> target and ms - lag(ms) over in_order <= 1800000)
+select a.category as from_category, b.category as to_category, count(*) as n_moves,
+       count(*) / sum(count(*)) over (partition by a.category) as share
+from moves join domain_categories a on source = a.domain
+           join domain_categories b on target = b.domain
+group by 1, 2"""
+
+
 def domain_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domains ranked by how browsing moves between them."""
-    visits = strict_visits(read_table(spark, data_dir, "web_histories"))
+    visits = site_visits(read_table(spark, data_dir, "web_histories"))
     return graphs.pagerank(graphs.domain_moves(visits))
 
 

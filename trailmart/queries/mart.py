@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmart.functions.names import column_name
 from trailmart.functions.times import midnight_ms
 from trailmart.jobs.mart import merge_increment
 from trailmart.operators import clients, mart, quality
-from trailmart.operators.histories import lenient_visits
+from trailmart.operators.histories import all_visits
 from trailmart.plans.lineage import scratch_folder
-from trailmart.plans.pivot import positive_cells, side_by_side
+from trailmart.plans.pivot import count_pivot, positive_cells, side_by_side
 from trailmart.queries import sql
 from trailmart.sources.tables import read_table, read_tables
 from trailmart.sources.versions import VersionedTable
@@ -36,9 +37,22 @@ select gender, {sql.AGE_CAT} as age_cat, count(*) as n_clients, min(age) as min_
 from client_profiles group by 1, 2"""
 
 
+def shop_category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shop visits per user, with a column for every category that occurs in the data."""
+    shop_visits = read_table(spark, data_dir, "shop_visits")
+    return count_pivot(shop_visits, "uid", column_name(F.lit("shop"), "category"))
+
+
+SHOP_CATEGORY_PIVOT_SQL = f"""
+pivot (select uid, 'shop_' || {sql.normalized("category")} as name
+       from shop_visits where uid is not null and category is not null)
+on name using count(*) group by uid"""
+
+
 def shop_category_pivot_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shop visits per user in a declared list of category columns."""
-    return mart.declared_shop_counts(read_table(spark, data_dir, "shop_visits"), DECLARED_CATEGORIES)
+    shop_visits = read_table(spark, data_dir, "shop_visits")
+    return mart.declared_shop_counts(shop_visits, DECLARED_CATEGORIES)
 
 
 SHOP_CATEGORY_PIVOT_DECLARED_SQL = f"""
@@ -55,7 +69,7 @@ def client_mart_upsert(
     profiles, shop, documents, domain_cats = read_tables(
         spark, data_dir, "client_profiles", "shop_visits", "web_histories", "domain_cats"
     )
-    web = lenient_visits(documents).withColumnRenamed("visit_ms", "timestamp")
+    web = all_visits(documents).withColumnRenamed("visit_ms", "timestamp")
     is_newer = F.coalesce(F.col("timestamp") >= midnight_ms(refreshed_from), F.lit(False))
     revisions = VersionedTable(spark, scratch_folder(spark, "mart"))
 
@@ -88,7 +102,8 @@ def mart_segment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MART_SEGMENT_ROLLUP_SQL = f"""
-with {sql.MART_VISITS}, segments as (select uid, gender, {sql.AGE_CAT} as age_cat from client_profiles)
+with {sql.MART_VISITS},
+segments as (select uid, gender, {sql.AGE_CAT} as age_cat from client_profiles)
 select column_name, ['gender_age', 'gender', 'age', 'all'][grouping(gender, age_cat) + 1] as grain,
        gender, age_cat, count(distinct uid) as n_clients, count(*) as n_visits
 from mart_visits join segments using (uid) group by column_name, cube (gender, age_cat)"""
@@ -101,14 +116,15 @@ def shop_web_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SHOP_WEB_CATEGORY_AFFINITY_SQL = f"""
 with {sql.MART_VISITS},
-shop as (select distinct uid, column_name[6:] as shop_category from mart_visits where side = 'shop'),
-web as (select distinct uid, column_name[5:] as web_category from mart_visits where side = 'web'),
+held as (select distinct uid, side, column_name from mart_visits),
+shop as (select uid, column_name[6:] as shop_category from held where side = 'shop'),
+web as (select uid, column_name[5:] as web_category from held where side = 'web'),
 pairs as (from shop join web using (uid))
 select shop_category, web_category, count(*) as n_both, n_shop, n_web,
        count(*) * (select count(distinct uid) from pairs) / (n_shop * n_web) as lift
 from pairs
-join (select shop_category, count(distinct uid) as n_shop from pairs group by 1) using (shop_category)
-join (select web_category, count(distinct uid) as n_web from pairs group by 1) using (web_category)
+natural join (select shop_category, count(distinct uid) as n_shop from pairs group by 1)
+natural join (select web_category, count(distinct uid) as n_web from pairs group by 1)
 group by shop_category, web_category, n_shop, n_web"""
 
 
@@ -161,4 +177,4 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     shop, documents, domain_cats = read_tables(
         spark, data_dir, "shop_visits", "web_histories", "domain_cats"
     )
-    return mart.mart_cells(shop, lenient_visits(documents), domain_cats)
+    return mart.mart_cells(shop, all_visits(documents), domain_cats)

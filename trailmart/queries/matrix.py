@@ -40,7 +40,8 @@ def users_items_version_history(spark: SparkSession, data_dir: str) -> DataFrame
 USERS_ITEMS_VERSION_HISTORY_SQL = f"""
 with versions as (
     select distinct max(p_date) as version
-    from (select unnest({[*WEEKLY_RUNS, 2**31 - 1]}) as cutoff) join shop_archive on p_date <= cutoff
+    from (select unnest({[*WEEKLY_RUNS, 2**31 - 1]}) as cutoff)
+         join shop_archive on p_date <= cutoff
     where uid is not null and event_type in ('view', 'buy') group by cutoff),
 sizes as (
     select version, count(distinct uid) as n_users, count(distinct column_name) as n_columns,
@@ -119,6 +120,21 @@ select column_name, sum(n)::bigint as total, max(n) as max_cell, count(*) as n_u
 from cells group by column_name"""
 
 
+def users_items_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matrix as one sparse vector per user, over the columns in name order."""
+    cells = matrix.count_cells(read_table(spark, data_dir, "shop_archive"))
+    return matrix.sparse_matrix(cells).rows
+
+
+USERS_ITEMS_SPARSE_SQL = f"""
+with cells as (
+    select uid, (dense_rank() over (order by column_name) - 1)::int as i, count(*) as n
+    from {_ARCHIVED} group by uid, column_name)
+select uid, (select max(i) + 1 from cells) as vector_size, list(i order by i) as indices,
+       list(n order by i) as counts
+from cells group by uid"""
+
+
 def item_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's ten most similar items by the users they share."""
     return baskets.item_neighbours(read_table(spark, data_dir, "shop_archive"))
@@ -126,7 +142,7 @@ def item_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ITEM_NEIGHBOURS_SQL = f"""
 with links as (
-    select uid, item, count(*) over (partition by item) as users from {_ARCHIVED} group by uid, item)
+    select uid, item, count(*) over (partition by item) as users from {_ARCHIVED} group by 1, 2)
 select a.item, b.item as neighbour, count(*) as n_shared,
        count(*) / (a.users + b.users - count(*)) as jaccard,
        (row_number() over (partition by a.item order by jaccard desc, b.item))::int as place

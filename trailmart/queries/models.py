@@ -16,7 +16,7 @@ from trailmart.models import (
     topics,
 )
 from trailmart.operators.audiences import members
-from trailmart.operators.histories import strict_visits
+from trailmart.operators.histories import site_visits
 from trailmart.operators.weblogs import log_visits
 from trailmart.plans.lineage import scratch_folder
 from trailmart.sources.tables import read_table, read_tables
@@ -28,7 +28,7 @@ FIRST_FILM_TEST_DAY = date(2024, 11, 1)
 def gender_age_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Gender and age band, predicted from browsing for every web user."""
     documents, clients = read_tables(spark, data_dir, "web_histories", "client_profiles")
-    visits = strict_visits(documents)
+    visits = site_visits(documents)
     return browsing.predict_gender_and_age(visits, clients, _folder(spark, model_dir))
 
 
@@ -46,7 +46,7 @@ def purchase_propensity_model(
     """Every known shopper's probability of buying in the coming week."""
     archive, documents = read_tables(spark, data_dir, "shop_archive", "web_histories")
     return propensity.predict_purchases(
-        archive, strict_visits(documents), LAST_SHOP_TRAINING_DAY, _folder(spark, model_dir)
+        archive, site_visits(documents), LAST_SHOP_TRAINING_DAY, _folder(spark, model_dir)
     )
 
 
@@ -59,7 +59,9 @@ def item_recommender_model(
     return recommender.recommend_items(archive, last_day, _folder(spark, model_dir))
 
 
-def film_rating_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def film_rating_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The film ratings of the last two months, predicted from the earlier ones."""
     ratings = read_table(spark, data_dir, "film_ratings")
     split_seconds = midnight_ms(FIRST_FILM_TEST_DAY) // 1000
@@ -70,7 +72,7 @@ def user_segments_model(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Users in eight segments by the hours of the day in which they browse."""
-    visits = strict_visits(read_table(spark, data_dir, "web_histories"))
+    visits = site_visits(read_table(spark, data_dir, "web_histories"))
     return segments.segment_users(visits, _folder(spark, model_dir))
 
 
@@ -86,7 +88,7 @@ def browsing_topics_model(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Each user's weights of a few learned interest topics, with each topic's leading domains."""
-    visits = strict_visits(read_table(spark, data_dir, "web_histories"))
+    visits = site_visits(read_table(spark, data_dir, "web_histories"))
     return topics.browsing_topics(visits, _folder(spark, model_dir))
 
 

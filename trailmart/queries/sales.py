@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailmart.functions.shop import BUY
 from trailmart.operators import buyers, sales
 from trailmart.operators.events import EVENT_FIELDS, timed_events
-from trailmart.operators.histories import strict_visits
+from trailmart.operators.histories import site_visits
 from trailmart.queries import sql
 from trailmart.sources.tables import read_table, read_tables
 
@@ -40,11 +41,13 @@ def item_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ITEM_CONVERSION_FUNNEL_SQL = f"""
 with timed as (
-    select *, min(timestamp) filter (event_type = 'view') over (partition by uid, item) as first_view
+    select *,
+           min(timestamp) filter (event_type = 'view') over (partition by uid, item) as first_view
     from {sql.item_events("shop_archive")} where timestamp is not null),
 users as (
     select item, bool_or(event_type = 'view') as viewed, bool_or(event_type = 'buy') as bought,
-           min(timestamp - first_view) filter (event_type = 'buy' and timestamp >= first_view) as wait
+           min(timestamp - first_view) filter (event_type = 'buy' and timestamp >= first_view)
+           as wait
     from timed group by item, uid)
 select item, count(*) filter (viewed) as n_viewers, count(*) filter (bought) as n_buyers,
        count(wait) as n_converted, n_converted / nullif(n_viewers, 0) as conversion,
@@ -55,7 +58,7 @@ from users group by item"""
 def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and revenue per web domain that the buyer last visited in the week before."""
     archive, documents = read_tables(spark, data_dir, "shop_archive", "web_histories")
-    return buyers.attribute_purchases(archive, strict_visits(documents))
+    return buyers.attribute_purchases(archive, site_visits(documents))
 
 
 PURCHASE_ATTRIBUTION_SQL = f"""
@@ -68,6 +71,27 @@ credited as (
 select domain, count(*) as purchases, {sql.REVENUE} as revenue from credited group by domain"""
 
 
+def shared_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and revenue per web domain, shared by all visits of the seven days before."""
+    archive, documents = read_tables(spark, data_dir, "shop_archive", "web_histories")
+    return buyers.share_purchases(archive, site_visits(documents))
+
+
+SHARED_ATTRIBUTION_SQL = f"""
+with {sql.STRICT_VISITS},
+visits as (select *, row_number() over () as visit from strict_visits),
+buys as (
+    select uid, timestamp, coalesce({sql.PRICE}, 0)::double as price, row_number() over () as buy
+    from shop_archive where event_type = 'buy'),
+touches as (
+    select domain, visit, price, 1 / count(*) over (partition by buy) as part
+    from buys join visits using (uid)
+    where {sql.utc("timestamp")}::date - {sql.utc("ms")}::date between 1 and 7)
+select domain, count(distinct visit) as n_visits, sum(part) as purchases,
+       sum(part * price) as revenue
+from touches group by domain"""
+
+
 def buyer_value_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and spending of every buyer, with their standing among all buyers."""
     return buyers.buyer_value(read_table(spark, data_dir, "shop_archive"))
@@ -89,7 +113,7 @@ from buyers"""
 def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly cohorts of first-time buyers, followed across the archive and the live topic."""
     archive, records = read_tables(spark, data_dir, "shop_archive", "shop_topic")
-    live = timed_events(records).select(*EVENT_FIELDS)
+    live = timed_events(records, BUY).select(*EVENT_FIELDS)
     return buyers.cohort_retention(archive.select(*EVENT_FIELDS).union(live))
 
 

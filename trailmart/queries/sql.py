@@ -78,7 +78,8 @@ CAR_OWNERS = f"""{MEMBERSHIPS},
 
 CAR_OWNER_RANKING = f"""{LOG_LINES}, {CAR_OWNERS}, ranking as (
     select domain, count(c.uid) as n_member_rows, count(*) as n_rows,
-           count(c.uid) * count(c.uid) / nullif(count(*) * sum(count(c.uid)) over (), 0) as relevance
+           count(c.uid) * count(c.uid) / nullif(count(*) * sum(count(c.uid)) over (), 0)
+           as relevance
     from log_lines l left join car_owners c on l.uid = c.uid
     group by domain order by relevance desc, domain limit 200)"""
 
@@ -118,7 +119,8 @@ def item_events(source: str) -> str:
     """A subquery of the views and buys that count in a matrix."""
     return f"""(
     select *, {normalized("item_id")} as item, event_type || '_' || item as column_name
-    from {source} where uid is not null and item_id is not null and event_type in ('view', 'buy'))"""
+    from {source}
+    where uid is not null and item_id is not null and event_type in ('view', 'buy'))"""
 
 
 def hourly_sales(source: str) -> str:

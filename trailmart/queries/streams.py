@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trailmart.jobs.streams import await_streams
 from trailmart.models.browsing import train_gender_model
 from trailmart.operators.audiences import members
-from trailmart.operators.histories import strict_visits
+from trailmart.operators.histories import site_visits
 from trailmart.plans.lineage import scratch_folder
 from trailmart.queries import sql
 from trailmart.sources.routed import read_routed
@@ -182,7 +182,7 @@ def gender_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a gender model, then score history documents with the loaded copy as they arrive."""
     documents, clients = read_tables(spark, data_dir, "web_histories", "client_profiles")
     model_path = scratch_folder(spark, "model")
-    train_gender_model(strict_visits(documents), clients, model_path)
+    train_gender_model(site_visits(documents), clients, model_path)
     arriving = stream_table(spark, data_dir, "web_histories")
     return spark.read.parquet(_drain(scoring.start_gender_scoring, arriving, model_path))
 

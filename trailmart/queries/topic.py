@@ -24,7 +24,9 @@ with {sql.ROUTED_EVENTS}
 select event_type, p_date, date, uid, category, item_id, item_price, timestamp from routed_events"""
 
 
-def route_events_from_offset(spark: SparkSession, data_dir: str, offset: Offsets = 100) -> DataFrame:
+def route_events_from_offset(
+    spark: SparkSession, data_dir: str, offset: Offsets = 100
+) -> DataFrame:
     """Restart the routing at an offset, and summarize each folder that it writes."""
     return (
         _routed(spark, data_dir, offset)
@@ -75,7 +77,8 @@ select limit_minutes, count(timestamp) as n_late,
        {sql.PURCHASES} as late_purchases, {sql.REVENUE} as late_revenue,
        count(distinct {sql.hour_start("timestamp")}) as n_hours
 from (select unnest([1, 10, 60, 120, 1440]) as limit_minutes)
-left join timed_events on epoch_us(append_time) - timestamp * 1000 > limit_minutes * 60000000::bigint
+left join timed_events
+       on epoch_us(append_time) - timestamp * 1000 > limit_minutes * 60000000::bigint
 group by limit_minutes"""
 
 

@@ -63,7 +63,7 @@ from log_lines where ms is not null group by 1, 2"""
 def uncategorized_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visited domains that the dictionary misses, with the traffic the mart loses through each."""
     documents, domain_cats = read_tables(spark, data_dir, "web_histories", "domain_cats")
-    return dictionary.missing_domains(histories.lenient_visits(documents), domain_cats)
+    return dictionary.missing_domains(histories.all_visits(documents), domain_cats)
 
 
 UNCATEGORIZED_DOMAINS_SQL = f"""
@@ -71,7 +71,8 @@ with {sql.LENIENT_VISITS},
 entries as (select domain from domain_cats where domain is not null and category is not null)
 select domain, count(*) as n_visits, count(distinct uid) as n_users,
        regexp_replace(lower(trim(domain)), '^www[.]', '') in
-           (select regexp_replace(lower(trim(e.domain)), '^www[.]', '') from entries e) as near_match
+           (select regexp_replace(lower(trim(e.domain)), '^www[.]', '') from entries e)
+       as near_match
 from lenient_visits where domain <> '' and domain not in (from entries) group by domain"""
 
 

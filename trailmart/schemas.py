@@ -4,6 +4,8 @@ Nothing is inferred: inference reads the data once more and lets types change be
 """
 
 WEB_LOG = "uid string, ts string, url string"
+LOADED_LOG = f"{WEB_LOG}, time timestamp, domain string, p_date int"
+REJECTED_LOG = f"{WEB_LOG}, status string"
 WEB_HISTORY = "uid string, visits array<struct<timestamp: bigint, url: string>>"
 AUDIENCE_LIST = "audience string, uids array<string>"
 CLIENT = "uid string, gender string, age int"

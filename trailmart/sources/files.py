@@ -50,7 +50,7 @@ def write_histories(documents: DataFrame, path: str) -> None:
 def read_audience(spark: SparkSession, path: str, audience: str) -> DataFrame:
     """JSON documents of the form ``{"<audience>": [uids]}`` as rows of audience and uids."""
     documents = spark.read.schema(f"{quoted(audience)} array<string>").json(path)
-    return documents.select(F.lit(audience).alias("audience"), F.col(quoted(audience)).alias("uids"))
+    return documents.select(F.lit(audience), quoted(audience)).toDF("audience", "uids")
 
 
 def write_report(report: DataFrame, line: Column, path: str) -> None:

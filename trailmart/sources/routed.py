@@ -1,9 +1,11 @@
 """The routed folders: JSON lines in ``view/p_date=yyyyMMdd`` and ``buy/p_date=yyyyMMdd``."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trailmart.functions.shop import ROUTED_TYPES
 from trailmart.plans.lineage import materialize
@@ -13,24 +15,33 @@ from trailmart.sources.filesystem import Folder
 
 MODES = ("errorifexists", "overwrite", "append")
 
+_STREAM_LOG = "_spark_metadata"
 
-def write_routed(events: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """File dated events by type and day. By default neither folder is written if one exists."""
-    if mode not in MODES:
-        raise ValueError(f"unknown save mode {mode!r}; use one of {', '.join(MODES)}")
-    folder = Folder(events.sparkSession, path)
-    if mode == "errorifexists" and any(map(folder.contains, ROUTED_TYPES)):
-        raise FileExistsError(f"{path} already holds routed events; choose overwrite or append")
 
-    # One snapshot serves both folders: a topic keeps growing, and parsing is the main cost.
+def as_filed(events: DataFrame) -> DataFrame:
+    """The columns of dated events that go into the folders."""
+    return events.select(*StructType.fromDDL(ROUTED_EVENT).names)
+
+
+def write_routed(
+    events: DataFrame, path: str, mode: str = "errorifexists", types: Sequence[str] = ROUTED_TYPES
+) -> DataFrame:
+    """File dated events by type and day, and return the events as they were read.
+
+    By default no folder is written if one of them exists.
+    """
+    folder = Folder(events.sparkSession, path)
+    _check_target(folder, mode, types)
+    # One snapshot serves all folders: a topic keeps growing, and parsing is the main cost.
     snapshot = materialize(gathered_by(events, "event_type", "p_date"))
-    for kind in ROUTED_TYPES:
-        writer = snapshot.where(F.col("event_type") == kind).write.mode(mode)
+    for kind in types:
+        writer = as_filed(snapshot.where(F.col("event_type") == kind)).write.mode(mode)
         writer.partitionBy("p_date").json(f"{folder.path}/{kind}")
+    return snapshot
 
 
-def read_routed(spark: SparkSession, path: str) -> DataFrame:
-    """The events of both folders, typed by the folder they are in; one of the two may be absent.
+def read_routed(spark: SparkSession, path: str, types: Sequence[str] = ROUTED_TYPES) -> DataFrame:
+    """The events of the types' folders, typed by the folder they are in; some may be absent.
 
     Filters on ``p_date`` prune whole day folders.
     """
@@ -39,8 +50,19 @@ def read_routed(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(ROUTED_EVENT)
         .json(f"{folder.path}/{kind}")
         .withColumn("event_type", F.lit(kind))
-        for kind in filter(folder.contains, ROUTED_TYPES)
+        for kind in filter(folder.contains, types)
     ]
     if not by_type:
-        raise FileNotFoundError(f"{path} holds neither a view nor a buy folder")
+        raise FileNotFoundError(f"{path} holds none of the folders {', '.join(types)}")
     return reduce(DataFrame.unionByName, by_type)
+
+
+def _check_target(folder: Folder, mode: str, types: Sequence[str]) -> None:
+    if mode not in MODES:
+        raise ValueError(f"unknown save mode {mode!r}; use one of {', '.join(MODES)}")
+    if not types or not all(kind.isidentifier() for kind in types):
+        raise ValueError(f"event types name folders and must be plain words, not {types!r}")
+    if mode == "errorifexists" and any(map(folder.contains, types)):
+        raise FileExistsError(f"{folder.path} holds routed events; choose overwrite or append")
+    if mode == "append" and any(folder.contains(f"{kind}/{_STREAM_LOG}") for kind in types):
+        raise ValueError(f"{folder.path} belongs to a stream; readers would miss appended files")

@@ -13,7 +13,10 @@ from trailmart.sources import connectors
 from trailmart.sources.connectors import Endpoint, Location
 
 EARLIEST = "earliest"
+
 _KAFKA_EARLIEST = -2
+# Kafka gives one task per partition; with this, a partition that holds much more gets several.
+_KAFKA_DEFAULTS = {"maxRecordsPerPartition": 2_000_000}
 
 Offsets = str | int | Mapping[int | str, int]
 
@@ -38,7 +41,10 @@ def parse_offsets(setting: Offsets) -> dict[int, int]:
 
 
 def read_topic(
-    spark: SparkSession, source: Location, offsets: Offsets = EARLIEST, partitions: int | None = None
+    spark: SparkSession,
+    source: Location,
+    offsets: Offsets = EARLIEST,
+    partitions: int | None = None,
 ) -> DataFrame:
     """The topic's records from the given offsets on, as a batch.
 
@@ -83,7 +89,8 @@ def next_offsets(records: DataFrame) -> dict[int, int]:
 def _records(spark: SparkSession, source: Endpoint, streaming: bool) -> DataFrame:
     if source.format != "kafka":
         return connectors.read(spark, replace(source, schema=TOPIC_RECORD), streaming)
-    return connectors.read(spark, replace(source, schema=None), streaming).select(
+    broker = replace(source, schema=None, options={**_KAFKA_DEFAULTS, **source.options})
+    return connectors.read(spark, broker, streaming).select(
         F.col("offset").alias("topic_offset"),
         F.col("partition").cast("bigint").alias("topic_partition"),
         F.col("timestamp").alias("append_time"),

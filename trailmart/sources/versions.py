@@ -7,11 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailmart.sources.filesystem import Folder
 
-_EIGHT_DIGITS = "[0-9]" * 8
+EIGHT_DIGITS = "[0-9]" * 8
+
 _COMPLETE = "_SUCCESS"
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+def write_complete(rows: DataFrame, path: str) -> None:
+    """Replace a Parquet folder, and mark it as complete once all its files are there."""
+    rows.write.mode("overwrite").option(_WRITE_MARKER, "true").parquet(path)
+
+
+def complete_folders(parent: Folder, glob: str) -> list[str]:
+    """Names of the subfolders that match the glob and were written to the end."""
+    return parent.subfolders_holding(glob, _COMPLETE)
+
+
 class VersionedTable:
     """Versions of a table, numbered by data date, by revision or by stream batch.
 
@@ -29,7 +40,7 @@ class VersionedTable:
 
     def versions(self, before: int | None = None) -> list[int]:
         """The complete versions in ascending order; other entries of the folder are ignored."""
-        numbers = map(int, self._folder.subfolders_holding(_EIGHT_DIGITS, _COMPLETE))
+        numbers = map(int, complete_folders(self._folder, EIGHT_DIGITS))
         return sorted(number for number in numbers if before is None or number < before)
 
     def latest(self, before: int | None = None) -> int | None:
@@ -52,7 +63,7 @@ class VersionedTable:
         """Store a version. Its notes are written first, so a complete version always has them."""
         if notes is not None:
             self._folder.write_text(_notes_file(version), json.dumps(notes))
-        rows.write.mode("overwrite").option(_WRITE_MARKER, "true").parquet(self.path(version))
+        write_complete(rows, self.path(version))
 
     def notes(self, version: int) -> dict[str, Any]:
         """What was noted with the version, such as the input that it already covers."""

@@ -5,18 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailmart.functions.names import normalize_name
-from trailmart.functions.shop import is_view
+from trailmart.functions.shop import ROUTED_TYPES, VIEW
 from trailmart.functions.times import utc_date
 from trailmart.operators.buyers import in_view_buckets, views_before_buys
-from trailmart.operators.events import parse_records, timed_events
+from trailmart.operators.events import RECORD_KEY, parse_records, timed_events
 from trailmart.operators.matrix import item_events
 from trailmart.plans.joins import Lookup
-from trailmart.plans.lineage import materialize_with
+from trailmart.plans.lineage import materialize
 from trailmart.plans.ranking import top_per_group
+from trailmart.plans.timeline import near_any
 from trailmart.sources.connectors import Location
 from trailmart.streaming.schedule import Schedule
 from trailmart.streaming.tables import StreamTable, publish_updates
 
+_VIEW_BUCKET = ("uid", "item", "bucket")
+_VIEW_BUCKETS_PER_DAY = 24
+
 
 def start_item_counts(records: DataFrame, target: Location, schedule: Schedule) -> StreamingQuery:
     """Keep the users-by-items matrix in long form; a batch upserts only the cells it touches."""
@@ -38,8 +42,8 @@ def start_trending_items(
     and the items that the batch touched.
     """
     counts = (
-        timed_events(records)
-        .where(is_view() & F.col("item_id").isNotNull())
+        timed_events(records, VIEW)
+        .where("item_id is not null")
         .groupBy(
             utc_date(F.col("timestamp")).alias("view_day"), normalize_name("item_id").alias("item")
         )
@@ -65,18 +69,21 @@ def start_view_matches(records: DataFrame, path: str, schedule: Schedule) -> Str
     a batch works out again just the buckets of user, item and hour that it touches. A join of two
     streams would instead emit every pair of a view and a purchase.
     """
-    bucket = ("uid", "item", "bucket")
-    past = StreamTable(records.sparkSession, f"{schedule.checkpoint}/events")
+    past = StreamTable(records.sparkSession, f"{schedule.checkpoint}/events", cluster_by="bucket")
     matches = StreamTable(records.sparkSession, path)
 
     def match(events: DataFrame, batch_id: int) -> None:
-        affected, seen = materialize_with(in_view_buckets(events), oldest=F.min("bucket"))
-        past.append(affected, batch_id)
-        earlier = past.before(batch_id)
-        if earlier is not None:
-            touched = Lookup(affected.select(*bucket).distinct(), *bucket)
-            recent = earlier.where(F.col("bucket") >= seen["oldest"])
-            affected = affected.unionByName(touched.join(recent, "semi"))
-        matches.upsert(views_before_buys(affected), batch_id, ["topic_partition", "topic_offset"])
-
-    return schedule.each_batch(timed_events(records).drop("value"), match)
+        arrived = materialize(in_view_buckets(events))
+        past.append(arrived, batch_id)
+        earlier = past.before(batch_id, lambda stored: _in_same_buckets(stored, arrived))
+        affected = arrived if earlier is None else arrived.unionByName(earlier)
+        matches.upsert(views_before_buys(affected), batch_id, RECORD_KEY)
+
+    return schedule.each_batch(timed_events(records, *ROUTED_TYPES).drop("value"), match)
+
+
+def _in_same_buckets(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored events that share a bucket with a new one. Files of other days are not read."""
+    same_days = stored.where(near_any(arrived, "bucket", "bucket", _VIEW_BUCKETS_PER_DAY))
+    touched = Lookup(arrived.select(*_VIEW_BUCKET).distinct(), *_VIEW_BUCKET)
+    return touched.join(same_days, "semi", stored=True)

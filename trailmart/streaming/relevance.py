@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from trailmart.operators.audiences import member_lookup
 from trailmart.operators.relevance import RANKING_SIZE, member_traffic, rank_domains
 from trailmart.operators.weblogs import log_lines
 from trailmart.streaming.schedule import Schedule
@@ -16,11 +17,12 @@ def start_domain_relevance(
 
     Two counts per domain, kept beside the checkpoint, are all that relevance needs of the past.
     """
+    audience = member_lookup(members)
     traffic = StreamTable(logs.sparkSession, f"{schedule.checkpoint}/traffic")
     ranking = StreamTable(logs.sparkSession, path)
 
     def rank(lines: DataFrame, batch_id: int) -> None:
-        traffic.add(member_traffic(lines, members), batch_id, ["domain"])
+        traffic.add(member_traffic(lines, audience), batch_id, ["domain"])
         ranking.replace(rank_domains(traffic.read(), size), batch_id)
 
     return schedule.each_batch(log_lines(logs).select("uid", "domain"), rank)

@@ -1,11 +1,11 @@
 """Continuous routing of views and buys into the daily JSON folders."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailmart.functions.shop import ROUTED_TYPES
 from trailmart.operators.events import routed_events
+from trailmart.sources.routed import as_filed
 from trailmart.streaming.schedule import Schedule
 
 
@@ -17,11 +17,11 @@ def start_routing(records: DataFrame, path: str, schedule: Schedule) -> list[Str
 def start_routing_type(
     records: DataFrame, event_type: str, path: str, schedule: Schedule
 ) -> StreamingQuery:
-    """File the events of one type.
+    """File the events of one type; messages of other types are skipped without being parsed.
 
     Each folder has its own stream, progress and commit log. A stop after one folder was written and
     before the other was therefore doubles nothing, and readers never see an unfinished batch.
     """
-    events = routed_events(records).where(F.col("event_type") == event_type)
+    events = as_filed(routed_events(records, [event_type]))
     writer = events.writeStream.format("json").partitionBy("p_date")
     return schedule.branch(event_type).start(writer.option("path", f"{path}/{event_type}"))

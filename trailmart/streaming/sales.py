@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailmart.functions.messages import keyed_message
-from trailmart.functions.shop import is_buy, revenue
-from trailmart.functions.times import hour_start
+from trailmart.functions.shop import BUY, is_buy, revenue
+from trailmart.functions.times import HOUR_SECONDS, hour_start
 from trailmart.operators import reach, sales
 from trailmart.operators.events import EVENT_FIELDS, timed_events
 from trailmart.sources.connectors import Location
@@ -24,9 +24,11 @@ HOURLY_MESSAGE = {
 }
 
 
-def start_hourly_sales(records: DataFrame, target: Location, schedule: Schedule) -> StreamingQuery:
+def start_hourly_sales(
+    records: DataFrame, target: Location, schedule: Schedule, window_seconds: int = HOUR_SECONDS
+) -> StreamingQuery:
     """Publish a message for every hour that a batch touches; events count however late they are."""
-    hours = sales.hourly_sales(timed_events(records))
+    hours = sales.hourly_sales(timed_events(records), window_seconds)
     messages = hours.select(*keyed_message(F.col("start_ts"), *HOURLY_MESSAGE))
     return publish_updates(messages, ["key"], target, schedule)
 
@@ -50,7 +52,7 @@ def start_sliding_category_sales(
     records: DataFrame, target: Location, schedule: Schedule
 ) -> StreamingQuery:
     """Publish each category's sales in one-hour windows that start every quarter of an hour."""
-    windows = sales.sliding_category_sales(timed_events(records))
+    windows = sales.sliding_category_sales(timed_events(records, BUY))
     return publish_updates(windows, ["start_ts", "category"], target, schedule)
 
 
@@ -101,4 +103,4 @@ def start_segment_sales(
     def add(events: DataFrame, batch_id: int) -> None:
         totals.add(sales.segment_sales(events, clients), batch_id, sales.SEGMENT_KEY)
 
-    return schedule.each_batch(timed_events(records), add)
+    return schedule.each_batch(timed_events(records, BUY).select(*EVENT_FIELDS), add)

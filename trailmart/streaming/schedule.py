@@ -28,7 +28,9 @@ class Schedule:
             writer = writer.trigger(processingTime=self.trigger)
         return writer.option("checkpointLocation", self.checkpoint).start()
 
-    def each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def each_batch(
+        self, rows: DataFrame, handle: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
         """Start a stream that hands each batch's new or changed rows to ``handle``."""
         return self.start(rows.writeStream.outputMode("update").foreachBatch(handle))
 

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trailmart.functions.times import DAY_MS
 from trailmart.operators.events import timed_events
 from trailmart.operators.sessions import SESSION_GAP_MS, shop_sessions, shop_spans
 from trailmart.plans.joins import Lookup
 from trailmart.plans.lineage import materialize
+from trailmart.plans.timeline import near_any
 from trailmart.streaming.schedule import Schedule
 from trailmart.streaming.tables import DELETED, StreamTable
 
@@ -23,23 +25,34 @@ def start_shop_sessions(
     table itself is the state: a batch is merged with the stored sessions that it can reach, the
     outcome is upserted, and the sessions that it swallowed are deleted.
     """
-    table = StreamTable(records.sparkSession, path)
+    table = StreamTable(records.sparkSession, path, cluster_by="end_ms")
 
     def merge(events: DataFrame, batch_id: int) -> None:
-        changes = _session_changes(shop_spans(events, gap_ms), table.before(batch_id), gap_ms)
-        table.upsert(changes, batch_id, _KEY)
+        spans = materialize(shop_spans(events, gap_ms))
+        reopened = table.before(batch_id, lambda stored: _within_reach(stored, spans, gap_ms))
+        table.upsert(_changes(spans, reopened, gap_ms), batch_id, _KEY)
 
-    return schedule.each_batch(timed_events(records).drop("value"), merge)
+    events = timed_events(records).select("uid", "event_type", "timestamp")
+    return schedule.each_batch(events, merge)
 
 
-def _session_changes(spans: DataFrame, stored: DataFrame | None, gap_ms: int) -> DataFrame:
-    if stored is None:
-        return shop_sessions(spans, gap_ms).withColumn(DELETED, F.lit(False))
-    spans = materialize(spans)
-    active = Lookup(spans.groupBy("uid").agg(F.min("start_ms").alias("since")), "uid")
-    reopened = materialize(
-        active.join(stored).where(F.col("end_ms") + gap_ms >= F.col("since")).select(*spans.columns)
+def _within_reach(stored: DataFrame, spans: DataFrame, gap_ms: int) -> DataFrame:
+    """The stored sessions that the spans may extend. Files of other days are not read.
+
+    A session's end only moves on and is kept when it is deleted, so its later versions qualify too.
+    """
+    reach = spans.groupBy("uid").agg(
+        (F.min("start_ms") - gap_ms).alias("since"), (F.max("end_ms") + gap_ms).alias("until")
     )
-    sessions = shop_sessions(spans.unionByName(reopened), gap_ms)
-    either = sessions.join(reopened.select(*_KEY), _KEY, "full")
-    return either.withColumn(DELETED, F.col("end_ms").isNull())
+    same_days = stored.where(near_any(spans, "start_ms", "end_ms", DAY_MS, slack=gap_ms))
+    same_users = Lookup(reach, "uid").join(same_days, stored=True)
+    return same_users.where("end_ms >= since and start_ms <= until").drop("since", "until")
+
+
+def _changes(spans: DataFrame, reopened: DataFrame | None, gap_ms: int) -> DataFrame:
+    if reopened is None:
+        return shop_sessions(spans, gap_ms).withColumn(DELETED, F.lit(False))
+    reopened = materialize(reopened)
+    sessions = shop_sessions(spans.union(reopened.select(*spans.columns)), gap_ms)
+    swallowed = reopened.join(sessions, _KEY, "anti").withColumn(DELETED, F.lit(True))
+    return sessions.withColumn(DELETED, F.lit(False)).unionByName(swallowed)

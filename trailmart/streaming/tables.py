@@ -1,8 +1,10 @@
-"""Where streams put their results: a topic, or a folder of Parquet files."""
+"""Where streams put their results: a topic, a keyed store, or a folder of Parquet files."""
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,46 +14,73 @@ from trailmart.functions.messages import keyed_message
 from trailmart.sources import connectors
 from trailmart.sources.connectors import Endpoint, Location
 from trailmart.sources.filesystem import Folder
-from trailmart.sources.versions import VersionedTable
+from trailmart.sources.versions import EIGHT_DIGITS, complete_folders, write_complete
 from trailmart.streaming.schedule import Schedule
 
-COMPACT_EVERY = 50
+MERGE_EVERY = 16
 DELETED = "_deleted"
 
 _BATCH = "_batch"
 _KEY_FILE = "_key.json"
-_CHANGES, _SNAPSHOTS = "changes", "snapshots"
 _KEYED_STORES = ("kafka", "cassandra", "elasticsearch")
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+class _Part(NamedTuple):
+    """A folder with what the batches ``first`` to ``last`` wrote."""
+
+    first: int
+    last: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.first:08d}-{self.last:08d}"
+
 
 class StreamTable:
     """A table that takes every batch of one stream exactly once.
 
-    Each batch becomes a folder named by its number, so a replayed batch finds its work done and
-    readers see whole batches only. The table is its latest snapshot plus the changes since. An
-    upsert thus costs what the batch costs, and now and then the changes are folded into a snapshot.
+    Each batch becomes a folder named by its number, so a replayed batch finds its work done,
+    readers see whole batches only, and an upsert costs what the batch costs. Every ``merge_every``
+    folders of the same span are merged into one. Their number, and how often a row is rewritten,
+    thus grow only with the logarithm of the stream's age. Merged folders are sorted by the column
+    ``cluster_by``, which lets a filter on it skip most files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, compact_every: int = COMPACT_EVERY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        cluster_by: str | None = None,
+        merge_every: int = MERGE_EVERY,
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._parts = {
-            part: VersionedTable(spark, f"{path}/{part}") for part in (_CHANGES, _SNAPSHOTS)
-        }
-        self._compact_every = compact_every
-        self._made_here: list[tuple[int, Callable[[], None]]] = []
+        self._cluster_by = cluster_by
+        self._merge_every = merge_every
+        self._removers: dict[_Part, Callable[[], None]] = {}
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        rows = self.before(None)
+        rows = self.before(math.inf)
         if rows is None:
             raise FileNotFoundError(f"no batch has been written to {self._folder.path} yet")
         return rows
 
-    def before(self, batch_id: int | None) -> DataFrame | None:
-        """The rows as a batch found them, also when it is replayed; None before the first one."""
-        rows = self._merged(batch_id)
-        return None if rows is None else rows.drop(_BATCH, DELETED)
+    def before(self, batch_id: float, narrow: Narrowing = lambda rows: rows) -> DataFrame | None:
+        """The rows as a batch found them, also when it is replayed; None before the first one.
+
+        ``narrow`` picks rows ahead of the shuffle that finds each key's latest version. Where it
+        keeps one version of a row it must keep the later ones too.
+        """
+        parts = self._parts_before(batch_id)
+        if not parts:
+            return None
+        rows = narrow(self._scan(parts))
+        if len(parts) > 1:
+            rows = self._latest_versions(rows)
+        return _without_deleted(rows).drop(_BATCH, DELETED)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows."""
@@ -59,11 +88,10 @@ class StreamTable:
 
     def upsert(self, rows: DataFrame, batch_id: int, key: Sequence[str]) -> None:
         """Insert or replace rows by key. Rows with a true ``_deleted`` column remove their key."""
-        if self._parts[_CHANGES].latest() is None:
+        if not self._parts_before(math.inf):
             self._folder.write_text(_KEY_FILE, json.dumps(list(key)))
-        self._commit(_CHANGES, rows, batch_id)
-        if (batch_id + 1) % self._compact_every == 0:
-            self.replace(self._merged(batch_id + 1), batch_id)
+        self._commit(_Part(batch_id, batch_id), rows)
+        self._merge_before(batch_id)
 
     def add(self, amounts: DataFrame, batch_id: int, key: Sequence[str]) -> None:
         """Add the batch's amounts, which are all columns but the key, to the running totals."""
@@ -74,40 +102,65 @@ class StreamTable:
         self.replace(amounts, batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Make the rows the whole table.
+        """Make the rows the whole table."""
+        self._commit(_Part(0, batch_id), rows)
 
-        The snapshot before stays for those who are still reading it. Older folders are removed if
-        this run made them.
-        """
-        previous = self._parts[_SNAPSHOTS].latest(before=batch_id)
-        self._commit(_SNAPSHOTS, rows, batch_id)
-        while previous is not None and self._made_here and self._made_here[0][0] < previous:
-            _, remove = self._made_here.pop(0)
-            remove()
-
-    def _commit(self, part: str, rows: DataFrame, batch_id: int) -> None:
-        latest = self._parts[part].latest()
-        if latest is None or latest < batch_id:
-            self._made_here.append((batch_id, self._folder.claim(f"{part}/{batch_id:08d}")))
-            self._parts[part].write(batch_id, rows.withColumn(_BATCH, F.lit(batch_id)))
-        elif latest == batch_id:
+    def _commit(self, part: _Part, rows: DataFrame) -> None:
+        latest = max((stored.last for stored in self._parts_before(math.inf)), default=-1)
+        if latest > part.last:
+            raise RuntimeError(f"{self._folder.path} was written under another checkpoint")
+        if latest == part.last:
             # The rows are stored already, but Spark saves its state only when they are computed.
             rows.write.format("noop").mode("append").save()
         else:
-            raise RuntimeError(f"{self._folder.path} was written under another checkpoint")
-
-    def _merged(self, before: int | None) -> DataFrame | None:
-        changes, snapshots = self._parts[_CHANGES], self._parts[_SNAPSHOTS]
-        base = snapshots.latest(before)
-        paths = [] if base is None else [snapshots.path(base)]
-        paths += [changes.path(n) for n in changes.versions(before) if base is None or n > base]
-        if not paths:
-            return None
-        rows = self._spark.read.parquet(*paths)
-        if len(paths) > 1 and (key := json.loads(self._folder.read_text(_KEY_FILE))):
-            age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(_BATCH)))
-            rows = rows.withColumn("_age", age).where("_age = 1").drop("_age")
-        return rows.where(~F.col(DELETED)) if DELETED in rows.columns else rows
+            self._store(part, rows.withColumn(_BATCH, F.lit(part.last)))
+            self._remove_superseded(part.last - self._merge_every)
+
+    def _store(self, part: _Part, rows: DataFrame) -> None:
+        self._removers[part] = self._folder.claim(part.name)
+        write_complete(rows, f"{self._folder.path}/{part.name}")
+
+    def _merge_before(self, batch_id: int) -> None:
+        """Merge the earlier folders that are due. The running batch may still be replayed."""
+        span = 1
+        while batch_id and batch_id % (span * self._merge_every) == 0:
+            span *= self._merge_every
+        merged = _Part(batch_id - span, batch_id - 1)
+        parts = [part for part in self._parts_before(batch_id) if part.first >= merged.first]
+        if len(parts) < 2:
+            return
+        rows = self._latest_versions(self._scan(parts))
+        if merged.first == 0:
+            rows = _without_deleted(rows)
+        self._store(merged, rows.orderBy(self._cluster_by) if self._cluster_by else rows)
+
+    def _remove_superseded(self, batch_id: int) -> None:
+        """Remove the folders that this run made and that nobody has needed since that batch."""
+        old = [part for part in self._removers if part.last < batch_id]
+        in_use = self._parts_before(batch_id) if old else []
+        for part in old:
+            if part not in in_use:
+                self._removers.pop(part)()
+
+    def _parts_before(self, batch_id: float) -> list[_Part]:
+        """The fewest complete folders that hold all earlier batches."""
+        names = complete_folders(self._folder, f"{EIGHT_DIGITS}-{EIGHT_DIGITS}")
+        complete = (_Part(*map(int, name.split("-"))) for name in names)
+        chosen = []
+        for part in sorted(complete, key=lambda part: (-part.last, part.first)):
+            if part.last < (chosen[-1].first if chosen else batch_id):
+                chosen.append(part)
+        return chosen
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        return self._spark.read.parquet(*[f"{self._folder.path}/{part.name}" for part in parts])
+
+    def _latest_versions(self, rows: DataFrame) -> DataFrame:
+        key = json.loads(self._folder.read_text(_KEY_FILE))
+        if not key:
+            return rows
+        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(_BATCH)))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
 def publish_updates(
@@ -129,3 +182,7 @@ def publish_updates(
         rows = rows.select(*keyed_message(name, *rows.columns))
     store = replace(target, mode="append")
     return schedule.each_batch(rows, lambda batch, _: connectors.write(batch, store))
+
+
+def _without_deleted(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(DELETED)) if DELETED in rows.columns else rows
