@@ -36,7 +36,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
             path = Path(data_dir) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"create view {name} as from '{files}'")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def arrow_table(schema: str, rows) -> pa.Table:

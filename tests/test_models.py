@@ -11,7 +11,6 @@ from tests import awkward_tables
 from tests.support import DAY, MONDAY, assert_rows, frame, rows_of, run_sql, sample_dir
 from trailmart.functions.demographics import AGE_BANDS
 from trailmart.models.evaluation import read_quality
-from trailmart.models.recommender import best_unseen
 from trailmart.models.topics import browsing_topics
 from trailmart.queries import models, sql
 
@@ -93,27 +92,6 @@ def test_recommender_beats_popularity(spark, data_dir, model_dir):
     assert read_quality(spark, model_dir)["hit_share"] == pytest.approx(np.mean(hits))
 
 
-def test_best_unseen_items_across_tiles_and_shards(spark):
-    rng = np.random.default_rng(0)
-    users = {f"u{i}": rng.normal(size=3) for i in range(20)}
-    items = {f"i{i}": rng.normal(size=3) for i in range(9)}
-    seen = [(uid, item) for i, uid in enumerate(users) for item in list(items)[:i]]
-    expected = []
-    for uid, taste in users.items():
-        scores = [(float(taste @ v), item) for item, v in items.items() if (uid, item) not in seen]
-        best = sorted(scores, reverse=True)[:3]
-        expected += [(uid, place, item, score) for place, (score, item) in enumerate(best, 1)]
-    ranked = best_unseen(
-        frame(spark, "uid string, taste array<double>", users.items()),
-        frame(spark, "item string, taste array<double>", items.items()),
-        frame(spark, "uid string, item string", seen),
-        size=3,
-        items_per_tile=2,
-        users_per_shard=6,
-    )
-    assert_rows(ranked, expected)
-
-
 def test_film_ratings(spark, data_dir, model_dir):
     usable = "film_ratings where user_id + item_id is not null and rating between 1 and 5"
     result = models.film_rating_model(spark, data_dir, model_dir)

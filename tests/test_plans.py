@@ -5,17 +5,20 @@ from collections import Counter
 from itertools import accumulate, combinations, product
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, rows_of
 from trailmart.plans import pivot
 from trailmart.plans.components import connected_components
-from trailmart.plans.cooccurrence import shared_users
+from trailmart.plans.cooccurrence import Links, shared_users
 from trailmart.plans.joins import Lookup, broadcast_limit
+from trailmart.plans.kernels import by_taste
 from trailmart.plans.lineage import materialize_with, scratch_folder
 from trailmart.plans.ranking import running_total, top_per_group
-from trailmart.plans.similarity import similar_sets
+from trailmart.plans.scoring import best_unseen
+from trailmart.plans.similarity import SimilarityJoin
 from trailmart.plans.timeline import as_of, with_session_start
 
 LINKS = "uid string, thing string"
@@ -102,7 +105,8 @@ def test_too_many_columns_fail_clearly(spark, set_conf):
 
 def test_sessions_absorb_nested_and_touching_spans(spark):
     spans = [("u", 0, 100), ("u", 5, 6), ("u", 110, 111), ("u", 122, 122), ("v", 112, 113)]
-    labelled = with_session_start(frame(spark, "uid string, start_ms long, end_ms long", spans), "uid", 10)
+    rows = frame(spark, "uid string, start_ms long, end_ms long", spans)
+    labelled = with_session_start(rows, ["uid"], 10)
     assert_rows(labelled, [(*span, start) for span, start in zip(spans, [0, 0, 0, 122, 112])])
 
 
@@ -130,23 +134,53 @@ def test_shared_users_equal_counted_pairs(spark, tile_size):
     sets = {f"u{i}": rng.sample(things, rng.randrange(1, 5)) for i in range(1200)} | {"all": things}
     links = [(uid, thing) for uid, owned in sets.items() for thing in owned]
     counts = Counter(pair for owned in sets.values() for pair in product(owned, owned))
-    shared = shared_users(frame(spark, LINKS, links * 2), tile_size=tile_size)
-    assert_rows(shared, [(*pair, n) for pair, n in counts.items()])
+    owned = Links(frame(spark, LINKS, links * 2), "thing", tile_size)
+    assert_rows(shared_users(owned, owned), [(*pair, n) for pair, n in counts.items()])
+
+
+def test_best_unseen_items_across_tiles_and_shards(spark):
+    rng = np.random.default_rng(0)
+    items = {f"i{i}": rng.normal(size=3) for i in range(9)}
+    users = [(f"u{i}", rng.normal(size=3), list(items)[:i]) for i in range(20)]
+    expected = []
+    for uid, taste, seen in users:
+        scores = [(float(taste @ v), item) for item, v in items.items() if item not in seen]
+        best = sorted(scores, reverse=True)[:3]
+        expected += [(uid, item, score, place) for place, (score, item) in enumerate(best, 1)]
+    ranked = best_unseen(
+        frame(spark, "uid string, taste array<double>, seen array<string>", users),
+        frame(spark, "item string, taste array<double>", items.items()),
+        by_taste,
+        size=3,
+        n_users=len(users),
+        tiles=5,
+        users_per_shard=6,
+    )
+    assert_rows(ranked, expected)
+
+
+def overlapping_sets() -> dict[str, set[int]]:
+    """Random sets, and copies of half of them with up to six changes."""
+    rng = random.Random(3)
+    sets = [set(rng.sample(range(40), rng.randrange(3, 22))) for _ in range(120)]
+    sets += [base ^ set(rng.sample(range(40), rng.randrange(7))) for base in sets[:60] * 2]
+    return {f"u{i:03}": things for i, things in enumerate(sets)}
+
+
+def as_links(spark, sets):
+    return frame(spark, LINKS, [(uid, str(thing)) for uid in sets for thing in sets[uid]])
 
 
 @pytest.mark.parametrize(
     "threshold, limits",
-    [(0.5, {}), (0.6, {"crowded": 3}), (0.5, {"crowded": 10, "longest_array": 12})],
+    [(0.5, {}), (0.6, {"bucket_capacity": 3}), (0.5, {"bucket_capacity": 10, "longest_array": 12})],
 )
 def test_similarity_join_misses_no_pair(spark, threshold, limits):
-    rng = random.Random(3)
-    sets = [set(rng.sample(range(40), rng.randrange(3, 22))) for _ in range(120)]
-    sets += [base ^ set(rng.sample(range(40), rng.randrange(7))) for base in sets[:60] * 2]
-    links = [(f"u{i:03}", str(thing)) for i, things in enumerate(sets) for thing in things]
-    members, pairs = similar_sets(frame(spark, LINKS, links), threshold, 6, **limits)
+    sets = overlapping_sets()
+    members, pairs = SimilarityJoin(threshold, 6, **limits).run(as_links(spark, sets), "thing")
 
     leader_of = {uid: leader for uid, _, leader in rows_of(members)}
-    eligible = {f"u{i:03}": things for i, things in enumerate(sets) if len(things) >= 6}
+    eligible = {uid: things for uid, things in sets.items() if len(things) >= 6}
     assert {uid: eligible[leader] for uid, leader in leader_of.items()} == eligible
     expected = [
         (a, b, len(eligible[a] & eligible[b]), jaccard)
@@ -157,6 +191,21 @@ def test_similarity_join_misses_no_pair(spark, threshold, limits):
     assert_rows(pairs, expected)
 
 
+def test_spanning_pairs_connect_the_same_groups(spark):
+    links = as_links(spark, overlapping_sets())
+    every = SimilarityJoin(0.6, 6).run(links, "thing").pairs
+    spanning = SimilarityJoin(0.6, 6, spanning=True, bucket_capacity=2).run(links, "thing").pairs
+    assert_rows(connected_components(spanning), rows_of(connected_components(every)))
+
+
+def test_a_farm_of_near_copies_is_spanned_by_few_pairs(spark):
+    farm = {f"u{i:03}": {*range(10), 100 + i} for i in range(300)}
+    join = SimilarityJoin(0.6, 8, spanning=True, bucket_capacity=20)
+    pairs = join.run(as_links(spark, farm), "thing").pairs
+    assert pairs.count() < 20 * len(farm)
+    assert_rows(connected_components(pairs), [(uid, "u000") for uid in farm])
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(4).sample(range(60), 60)
     edges = [*zip(chain, chain[1:]), *((150, leaf) for leaf in range(100, 120))]

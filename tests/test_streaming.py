@@ -140,7 +140,7 @@ def test_a_batch_publishes_only_the_hours_it_touched(spark, tmp_path):
     feed = Feed(spark, tmp_path, sales.start_hourly_sales)
     feed.deliver([record(0, message()), record(1, message(timestamp=MONDAY + 99 * HOUR))])
     feed.deliver([record(2, message())])
-    [update] = spark.read.parquet(f"{feed.path}/changes/00000001").collect()
+    [update] = spark.read.parquet(f"{feed.path}/00000001-00000001").collect()
     start = MONDAY // 1000
     assert update.key == str(start)
     assert list(json.loads(update.value).items()) == [
@@ -208,11 +208,12 @@ def test_compaction_keeps_the_rows_and_removes_only_its_own_folders(spark, tmp_p
         table.upsert(rows, batch_id, ["k"])
 
     change(StreamTable(spark, str(tmp_path)), 0, "from an earlier run")
-    table = StreamTable(spark, str(tmp_path), compact_every=2)
+    table = StreamTable(spark, str(tmp_path), merge_every=2)
     for batch_id, key in enumerate(["a", "b", "a", "b", None, None], start=1):
         change(table, batch_id, key, deleted=batch_id == 4)
     assert_rows(table.read(), [("from an earlier run", 0), ("a", 3), (None, 6)])
     assert_rows(table.before(6), [("from an earlier run", 0), ("a", 3), (None, 5)])
-    assert sorted(int(path.name) for path in (tmp_path / "changes").iterdir()) == [0, 3, 4, 5, 6]
+    spans = sorted(tuple(map(int, path.name.split("-"))) for path in tmp_path.glob("[0-9]*"))
+    assert spans == [(0, 0), (0, 3), (4, 4), (4, 5), (5, 5), (6, 6)]
     with pytest.raises(RuntimeError, match="another checkpoint"):
         change(table, 0, "a")

@@ -63,7 +63,8 @@ def into_buckets(sets: Lookup, share: Fraction, min_size: int, capacity: int) ->
             return Buckets(_union([*roomy, entries]), _union(crowded) if crowded else None)
         roomy.append(full.join(entries, "anti", stored=True))
         packed = materialize(full.join(entries, stored=True))
-        finer = materialize(_by_next_thing(sets.join(packed.where("divisible"), stored=True)))
+        divisible = packed.where("divisible").drop("size", "signature")
+        finer = materialize(_by_next_thing(sets.join(divisible, stored=True)))
 
         split = _worth_splitting(full.table, finer)
         if split.n_rows < full.n_rows:
