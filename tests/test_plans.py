@@ -213,3 +213,8 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     nodes = {node for edge in edges for node in edge}
     components = connected_components(frame(spark, "a int, b int", edges))
     assert_rows(components, [(node, node // 100 * 100) for node in nodes])
+
+
+def test_components_of_a_chain_that_takes_many_steps(spark):
+    components = connected_components(spark.range(40_000).selectExpr("id as a", "id + 1 as b"))
+    assert_rows(components.groupBy("component").count(), [(0, 40_001)])

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.plans.joins import Lookup, shuffle_partitions
-from trailmart.plans.lineage import materialize
+from trailmart.plans.lineage import materialize, materialize_as_table
 from trailmart.plans.ranking import top_per_group
 
 _PIVOTS_PER_BUCKET = 4
@@ -70,7 +70,7 @@ def into_buckets(sets: Lookup, share: Fraction, min_size: int, capacity: int) ->
         if split.n_rows < full.n_rows:
             unsplit = split.join(packed.withColumn("parent", F.col("bucket")), "anti", stored=True)
             crowded.append(materialize(unsplit.select(*entries.columns)))
-        entries = materialize(split.join(finer, "semi", stored=True))
+        entries = materialize_as_table(split.join(finer, "semi", stored=True))
 
 
 def within_buckets(roomy: DataFrame, share: Fraction) -> DataFrame:

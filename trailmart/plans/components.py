@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.plans.joins import Lookup
-from trailmart.plans.lineage import materialize
+from trailmart.plans.lineage import materialize, materialize_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,4 +43,4 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Every node hands its other smaller neighbours to the least one, and keeps only that."""
     moved = _least_neighbour(edges, "high").join(edges, stored=True)
     rewired = moved.selectExpr("if(low = least, high, low) as high", "least as low")
-    return materialize(rewired.distinct())
+    return materialize_as_table(rewired.distinct())

@@ -23,6 +23,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Materialize the rows as Parquet, for loops that join a table with something made from it.
+
+    A checkpoint inherits its plan's size estimate. Such a join squares that, so after a dozen
+    iterations the planner would be multiplying numbers of millions of digits. Files have a real
+    size.
+    """
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize the rows and compute whole-table aggregates in the same pass.
 
