@@ -1,23 +1,22 @@
 import pytest
 
 from tests import awkward_tables
-from trailmart.session import session_builder
+from trailmart.session import start_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session whose time zone is half an hour off any UTC hour, which no result may notice."""
     folder = tmp_path_factory.mktemp("spark")
-    session = (
-        session_builder("tests")
-        .master("local[4]")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "4")
-        .config("spark.sql.session.timeZone", "Asia/Kolkata")
-        .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    settings = {
+        "spark.master": "local[4]",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "Asia/Kolkata",
+        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = start_session("tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

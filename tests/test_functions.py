@@ -5,13 +5,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import DAY, frame
+from tests.support import DAY, frame, topic
 from trailmart.functions import times
 from trailmart.functions.demographics import age_band
-from trailmart.functions.messages import parse_event
 from trailmart.functions.names import normalize_name
 from trailmart.functions.shop import price
 from trailmart.functions.urls import decoded_domain, decoded_host, strict_domain
+from trailmart.operators.events import parse_records
+from trailmart.schemas import EVENT_FIELDS
 
 FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
@@ -22,6 +23,15 @@ def evaluate(spark, function, inputs, column="x string"):
     return dict(zip(inputs, results))
 
 
+def events_of(spark, messages):
+    """Each message's six fields, or None if it is no JSON object."""
+    parsed = parse_records(topic(spark, messages)).toArrow().to_pylist()
+    return {
+        row["value"]: {name: row[name] for name in EVENT_FIELDS} if row["is_object"] else None
+        for row in parsed
+    }
+
+
 def test_lenient_host(spark):
     hosts = {
         "http://www.Ex.com/a?b": "www.Ex.com",
@@ -152,21 +162,24 @@ def test_message_fields(spark):
         '{"item_price":12345678.5}': {"item_price": "12345678.5"},
         '{"item_id": "\\"uid\\": 1.0"}': {"item_id": '"uid": 1.0'},
         '{"device": {"uid": "d"}, "UID": "u", "timestamp": -5}': {"timestamp": -5},
+        '{"item_id": 1.50, "category": 1e2}': {"item_id": "1.50", "category": "1e2"},
+        ' {"uid": "}"} ': {"uid": "}"},
+        '{"uid": "a", "rejected": "yes", "closed": false}': {"uid": "a"},
         '{"uid": "a", "uid": "b"}': {"uid": "b"},
         '{"timestamp": "x", "timestamp": 2}': {"timestamp": 2},
         '{"timestamp": 2, "timestamp": "x"}': {},
     }
     for bad_time in ['"5"', "5.0", "true", "[5]", LAST_MS + 1, 10**30]:
         messages[f'{{"timestamp": {bad_time}, "uid": "u"}}'] = {"uid": "u"}
-    parsed = evaluate(spark, parse_event, messages)
+    parsed = events_of(spark, messages)
     filled = {text: {k: v for k, v in event.items() if v} for text, event in parsed.items()}
     assert filled == messages
 
 
 def test_only_whole_json_objects_are_events(spark):
     # Corrupted on purpose, made up for this test.
-    cut = ['{"uid": "a"', '{"uid": "a", "x": {"y": 1}', '{"uid": "a']
-    trailing = ['{"uid": "a"} x', '{"uid": "a"}}', "{}{}", "{},{}", "{}]}"]
+    cut = ['{"uid": "a"', '{"uid": "a", "x": {"y": 1}', '{"uid": "a', '{"uid": "}', "[{}"]
+    trailing = ['{"uid": "a"} x', '{"uid": "a"}}', "{}{}", "{},{}", "{}]}", "null }", "7}"]
     other = [None, "", "null", "7", '[{"uid": "a"}]', "{'uid': 'a'}", '{"item_price": NaN}']
     broken = dict.fromkeys([*cut, *trailing, *other, '{"item_price": 1.}', '{"item_price": 01.5}'])
-    assert evaluate(spark, parse_event, broken) == broken
+    assert events_of(spark, broken) == broken

@@ -1,6 +1,10 @@
-"""JSON messages of the shop topic: parsing incoming events and encoding keyed results."""
+"""JSON messages of the shop topic: parsing incoming events and encoding keyed results.
+
+``from_json`` alone is too forgiving: it stops at the end of the first value, hands out the first
+half of a cut-off object and rewrites numbers. The two readings here close those gaps. The first is
+fast and settles nearly all messages, and the second settles the rest.
+"""
 
-from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -8,10 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from trailmart.functions.times import in_calendar
-from trailmart.schemas import SHOP_EVENT
-
-_NAME_FIELDS = ("uid", "event_type", "category", "item_id")
-_PRICE_FIELD = "item_price"
+from trailmart.schemas import EVENT_FIELDS, SHOP_EVENT
 
 # A JSON number with a fraction or an exponent.
 _FRACTION = r"-?(?>0|[1-9][0-9]*)(?=[.eE])(?:\.[0-9]+)?+(?:[eE][-+]?[0-9]+)?+"
@@ -23,25 +24,40 @@ _STRICT_JSON = {
 }
 
 
-def parse_event(value: Column) -> Column:
-    """The six event fields of a message as a struct; null unless it is one whole JSON object.
+def read_plainly(value: Column) -> Column:
+    """The message read with the declared schema; ``is_plain`` tells whether that can be trusted."""
+    return F.from_json(_quote_fractions(value), f"{SHOP_EVENT}, rejected string", _STRICT_JSON)
+
+
+def is_plain(value: Column, plain: Column) -> Column:
+    """Whether the message fitted the schema and ends at its only closing brace."""
+    fitted = plain.isNotNull() & plain["rejected"].isNull()
+    return fitted & (F.instr(value, "}") == F.length(value))
+
 
-    Absent fields are null and unknown ones are ignored. A number in a text field is read as its
-    text. A timestamp that is no integer within the years 1 to 9999 is null and spoils nothing else.
+def read_carefully(value: Column) -> Column:
+    """The message read inside an envelope, where a cut and trailing text become syntax errors.
 
-    A message is first read with the declared schema. Only the few that this rejects, or in which
-    a name may have been a fractional number, go through the slower, tolerant reading.
+    The timestamp may have any JSON type, so nothing but bad syntax gets a message rejected.
     """
+    envelope = F.concat(F.lit('{"events":['), _quote_fractions(value), F.lit('],"closed":true}'))
+    fields = SHOP_EVENT.replace("timestamp bigint", "timestamp variant")
+    schema = f"events array<struct<{fields}>>, closed boolean, rejected string"
+    return F.from_json(envelope, schema, _STRICT_JSON)
 
-    def settle(declared: Column) -> Column:
-        event = F.get(declared["events"], 0)
-        names = F.concat_ws("", *[event[field] for field in _NAME_FIELDS])
-        is_usual = declared["rejected"].isNull() & ~names.contains(".")
-        return F.when(is_usual, _only_event(declared, event["timestamp"])).otherwise(
-            _parse_tolerantly(value)
-        )
 
-    return _let(_read(value, SHOP_EVENT, verbatim=[_PRICE_FIELD]), settle)
+def event_of(plain: Column, careful: Column) -> Column:
+    """The six event fields as a struct, from the careful reading if there is one.
+
+    It is null unless the message is one whole JSON object. A timestamp that is no integer within
+    the years 1 to 9999 is null and spoils nothing else.
+    """
+    events = careful["events"]
+    only = F.get(events, 0)
+    is_whole = careful["rejected"].isNull() & careful["closed"] & (F.array_size(events) == 1)
+    return F.when(careful.isNull() & plain.isNotNull(), _event(plain, plain["timestamp"])).when(
+        is_whole & only.isNotNull(), _event(only, F.to_json(only["timestamp"]).try_cast("bigint"))
+    )
 
 
 def may_be_of_type(value: Column, *event_types: str) -> Column:
@@ -55,35 +71,12 @@ def keyed_message(key: Column, *fields: str) -> list[Column]:
     return [key.cast("string").alias("key"), value.alias("value")]
 
 
-def _parse_tolerantly(value: Column) -> Column:
-    """With a timestamp of any JSON type, nothing but bad syntax gets a message rejected."""
-
-    def settle(read: Column) -> Column:
-        as_sent = F.to_json(F.get(read["events"], 0)["timestamp"])
-        return _only_event(read, as_sent.try_cast("bigint"))
-
-    fields = SHOP_EVENT.replace("timestamp bigint", "timestamp variant")
-    return _let(_read(value, fields, verbatim=[*_NAME_FIELDS, _PRICE_FIELD, "timestamp"]), settle)
-
-
-def _read(value: Column, fields: str, verbatim: Sequence[str]) -> Column:
-    # Spark would read a fraction as a double and print that: 12.50 as 12.5 and 12345678.5 as
-    # 1.23456785E7. In quotes it keeps its text.
-    for field in verbatim:
-        value = F.regexp_replace(value, rf'"{field}"\s*:\s*({_FRACTION})', f'"{field}":"$1"')
-    # from_json stops at the end of the first value and hands out the first half of a cut-off
-    # object. Inside an envelope, both a cut and trailing text become syntax errors.
-    envelope = F.concat(F.lit('{"events":['), value, F.lit('],"closed":true}'))
-    schema = f"events array<struct<{fields}>>, closed boolean, rejected string"
-    return F.from_json(envelope, schema, _STRICT_JSON)
-
-
-def _only_event(read: Column, ms: Column) -> Column:
-    is_whole = read["rejected"].isNull() & read["closed"] & (F.array_size(read["events"]) == 1)
-    event = F.get(read["events"], 0).withField("timestamp", F.when(in_calendar(ms), ms))
-    return F.when(is_whole, event)
+def _quote_fractions(value: Column) -> Column:
+    """Spark would turn 12.50 into 12.5 and 12345678.5 into 1.23456785E7; in quotes they stay."""
+    field = "|".join(EVENT_FIELDS)
+    return F.regexp_replace(value, rf'("(?:{field})"\s*:\s*)({_FRACTION})', '$1"$2"')
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
+def _event(read: Column, ms: Column) -> Column:
+    texts = [read[name].alias(name) for name in EVENT_FIELDS if name != "timestamp"]
+    return F.struct(*texts, F.when(in_calendar(ms), ms).alias("timestamp"))

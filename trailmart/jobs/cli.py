@@ -6,6 +6,7 @@ from the Spark property ``spark.<job>.<setting>``, so ``spark-submit --conf`` wo
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -26,7 +27,7 @@ from trailmart.jobs import (
     transfer,
     weblogs,
 )
-from trailmart.session import session_builder
+from trailmart.session import start_session
 
 JOBS = {
     "rating_histogram": ratings.write_rating_histogram,
@@ -55,6 +56,7 @@ JOBS = {
     "query": reports.run_query,
 }
 
+_LIST_QUERIES = "queries"
 _REPORT_ROWS = 200
 
 
@@ -62,13 +64,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job named on the command line and print what it reports."""
     given = vars(_parser().parse_args(argv))
     name = given.pop("job")
+    if name == _LIST_QUERIES:
+        print(reports.describe_queries())
+        return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("trailmart").setLevel(logging.INFO)
-    report = run_job(session_builder(f"trailmart {name}").getOrCreate(), name, given)
+    report = run_job(start_session(f"trailmart {name}"), name, given)
     if isinstance(report, DataFrame):
         report.show(_REPORT_ROWS, truncate=False)
     elif report is not None:
-        print(report)
+        print(json.dumps(report))
 
 
 def run_job(spark: SparkSession, name: str, given: Mapping[str, str | None]) -> Any:
@@ -111,4 +116,5 @@ def _parser() -> argparse.ArgumentParser:
         for setting in _settings(name):
             hint = "required" if setting.default is setting.empty else f"default: {setting.default}"
             command.add_argument(_option(setting), help=hint)
+    commands.add_parser(_LIST_QUERIES, help="List the named queries.")
     return parser

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from trailmart.functions.times import day_key_of
 from trailmart.operators.events import parse_records
 from trailmart.operators.matrix import (
+    add_to_matrix,
+    adjust_matrix,
     count_cells,
     dated_cells,
-    merge_into_matrix,
     sparse_matrix,
     wide_matrix,
 )
@@ -78,7 +79,7 @@ def update_matrix(versions: VersionedTable, events: DataFrame) -> int:
     cells, last_day = dated_cells(events.where(F.col("p_date") > latest))
     if last_day is None:
         return latest
-    versions.write(last_day, merge_into_matrix(versions.read(latest), cells))
+    versions.write(last_day, add_to_matrix(versions.read(latest), cells))
     return last_day
 
 
@@ -97,7 +98,7 @@ def roll_matrix(versions: VersionedTable, events: DataFrame, last_day: date, day
         old, new = _within(versions.notes(latest)["window"]), _within(window)
         entering = count_cells(events.where(new & ~old))
         leaving = count_cells(events.where(old & ~new)).withColumn("n", -F.col("n"))
-        matrix = merge_into_matrix(versions.read(latest), entering.union(leaving))
+        matrix = adjust_matrix(versions.read(latest), entering.union(leaving))
     versions.write(window[1], matrix, {"window": window})
     return window[1]
 
@@ -115,12 +116,12 @@ def merge_topic(seed: VersionedTable, revisions: VersionedTable, records: DataFr
             "topic_partition", "topic_offset", "uid", "event_type", "item_id"
         )
     )
-    reached = next_offsets(events)
-    if current and not reached:
+    reached = next_offsets(events, merged)
+    if current and reached == merged:
         return current
     before = revisions.read(current) if current else seed.read()
-    matrix = merge_into_matrix(before, count_cells(events))
-    revisions.write(current + 1, matrix, {"offsets": merged | reached})
+    matrix = add_to_matrix(before, count_cells(events))
+    revisions.write(current + 1, matrix, {"offsets": reached})
     return current + 1
 
 

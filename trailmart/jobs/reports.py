@@ -4,11 +4,17 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmart.queries import find_query
+from trailmart.queries import find_query, named_queries
 from trailmart.sources import connectors
 from trailmart.sources.connectors import Endpoint, Location
 
 
+def describe_queries() -> str:
+    """One line per named query with its purpose."""
+    purposes = {name: inspect.getdoc(query) for name, query in named_queries().items()}
+    return "\n".join(f"{name}: {purposes[name].splitlines()[0]}" for name in sorted(purposes))
+
+
 def run_query(
     spark: SparkSession,
     name: str,

@@ -15,7 +15,7 @@ from trailmart.operators.events import (
 from trailmart.plans.lineage import materialize
 from trailmart.sources.connectors import Endpoint, Location
 from trailmart.sources.routed import write_routed
-from trailmart.sources.topic import EARLIEST, Offsets, read_topic
+from trailmart.sources.topic import EARLIEST, Offsets, next_offsets, parse_offsets, read_topic
 
 
 def route_events(
@@ -27,12 +27,11 @@ def route_events(
     brokers: str | None = None,
     partitions: int | None = None,
     types: Sequence[str] = ROUTED_TYPES,
-) -> DataFrame:
+) -> dict[int, int]:
     """File the topic's views and buys into two JSON folders, partitioned by UTC day.
 
     With ``brokers``, ``topic_name`` is a Kafka topic; without, it is a configured source or the
-    path of a Parquet dump. Returns, for each partition that had events to file, the offset at which
-    the next run should start.
+    path of a Parquet dump. Returns the offsets at which the next run should start.
     """
     source = topic_name
     if brokers:
@@ -40,7 +39,7 @@ def route_events(
         source = Endpoint("kafka", options=options)
     records = read_topic(spark, source, offset, partitions)
     filed = write_routed(routed_events(records, types), output_dir_prefix, mode, types)
-    return filed.groupBy("topic_partition").agg((F.max("topic_offset") + 1).alias("next_offset"))
+    return next_offsets(filed, parse_offsets(offset))
 
 
 def audit_topic(spark: SparkSession, topic: Location, quarantine_path: str) -> DataFrame:

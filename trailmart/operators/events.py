@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailmart.functions.messages import may_be_of_type, parse_event
+from trailmart.functions import messages
 from trailmart.functions.shop import ROUTED_TYPES, is_buy, is_view_or_buy, revenue, total
 from trailmart.functions.times import MINUTE_MS, day_key, hour_start
 from trailmart.plans.lineage import once
+from trailmart.schemas import EVENT_FIELDS
 
-EVENT_FIELDS = ("uid", "event_type", "category", "item_id", "item_price", "timestamp")
 RECORD_KEY = ("topic_partition", "topic_offset")
 BROKEN_STATUSES = ("empty", "malformed", "no_time")
 LATENESS_LIMITS = (1, 10, 60, 120, 1440)
@@ -19,11 +19,18 @@ LATENESS_LIMITS = (1, 10, 60, 120, 1440)
 def parse_records(records: DataFrame, *types: str) -> DataFrame:
     """Every record with its event fields, which are all null where ``is_object`` is false.
 
-    If ``types`` are given, only events of these are kept, and most others are never parsed.
+    Absent fields are null and unknown ones are ignored. A number in a text field is read as its
+    text. If ``types`` are given, only events of these are kept, and most others are never parsed.
     """
+    value, plain = F.col("value"), F.col("plain")
     if types:
-        records = records.where(may_be_of_type(F.col("value"), *types))
-    parsed = records.select("*", once(parse_event(F.col("value"))).alias("event"))
+        records = records.where(messages.may_be_of_type(value, *types))
+    careful = F.when(~messages.is_plain(value, plain), messages.read_carefully(value))
+    parsed = (
+        records.withColumn("plain", messages.read_plainly(value))
+        .withColumn("careful", careful)
+        .withColumn("event", once(messages.event_of(plain, F.col("careful"))))
+    )
     is_object = F.col("event").isNotNull().alias("is_object")
     events = parsed.select(*records.columns, is_object, "event.*")
     return events.where(F.col("event_type").isin(*types)) if types else events

@@ -77,22 +77,25 @@ def pagerank(moves: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     moves = materialize(moves)
     # A loop without weight keeps a domain in the result even if no move leads to it.
     loops = moves.selectExpr("domain as source", "domain", "0L as weight").distinct()
-    edges = materialize(moves.where("source is not null").unionByName(loops))
-    nodes = Lookup(edges.groupBy("source").agg(F.sum("weight").alias("outflow")), "source")
-    share = F.zeroifnull(F.try_divide("weight", "outflow")).alias("share")
-    flows = materialize(nodes.join(edges, stored=True).select("source", "domain", share))
+    edges = moves.where("source is not null").unionByName(loops)
+    outflows = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    nodes = Lookup.with_ids(outflows, "source", "node")
+    leaving = nodes.join(edges).selectExpr(
+        "node as origin", "domain as source", "zeroifnull(try_divide(weight, outflow)) as share"
+    )
+    flows = materialize(nodes.join(leaving).selectExpr("origin as node", "node as target", "share"))
 
     n_nodes = max(nodes.n_rows, 1)
-    scores = nodes.table.select("source", F.lit(1 / n_nodes).alias("score"))
-    with nodes.repeated_join(flows) as along_edges:
+    scores = nodes.table.select("node", F.lit(1 / n_nodes).alias("score"))
+    with nodes.keyed_by("node").repeated_join(flows) as along_edges:
         for _ in range(iterations):
-            arrivals = along_edges(scores).groupBy(F.col("domain").alias("source"))
+            arrivals = along_edges(scores).groupBy(F.col("target").alias("node"))
             received = arrivals.agg((damping * F.expr("sum(score * share)")).alias("score"))
             received, moved = materialize_with(received, total=F.sum("score"))
             # Whatever didn't travel along an edge, from dead ends or by damping, goes to everyone.
             rest = (1 - (moved["total"] or 0)) / n_nodes
             scores = received.withColumn("score", F.col("score") + rest)
-    return scores.withColumnRenamed("source", "domain")
+    return nodes.table.join(scores, "node").selectExpr("source as domain", "score")
 
 
 def propagate_membership(visits: DataFrame, members: DataFrame, iterations: int = 10) -> DataFrame:
@@ -105,22 +108,24 @@ def propagate_membership(visits: DataFrame, members: DataFrame, iterations: int
     seeds = links.groupBy("domain").agg(
         F.avg(F.col("is_member").cast("double")).alias("seed"), F.count("*").alias("n_users")
     )
-    domains = Lookup(seeds, "domain")
-    others = materialize(domains.join(links.where("not is_member").drop("is_member"), stored=True))
-    users = Lookup(others.groupBy("uid").agg(F.lit(0.0).alias("score")), "uid")
-
-    scores = users.table
-    domain_score = F.expr("max(seed) + sum(score) / max(n_users)").alias("score")
+    others = links.where("not is_member")
+    domains = Lookup.with_ids(seeds, "domain", "site")
+    users = Lookup.with_ids(others.select("uid").distinct(), "uid", "visitor")
+    sites = domains.join(others, stored=True).select("uid", "site", "seed", "n_users")
+    edges = materialize(users.join(sites).drop("uid"))
+
+    scores = users.table.select("visitor", F.lit(0.0).alias("score"))
+    site_score = F.expr("max(seed) + sum(score) / max(n_users)").alias("score")
     with (
-        users.repeated_join(others) as from_users,
-        domains.repeated_join(others.select("uid", "domain")) as from_domains,
+        users.keyed_by("visitor").repeated_join(edges) as from_users,
+        domains.keyed_by("site").repeated_join(edges.select("visitor", "site")) as from_sites,
     ):
         for _ in range(iterations):
-            by_domain = from_users(scores).groupBy("domain").agg(domain_score)
-            by_user = from_domains(by_domain).groupBy("uid").agg(F.avg("score").alias("score"))
+            by_site = from_users(scores).groupBy("site").agg(site_score)
+            by_user = from_sites(by_site).groupBy("visitor").agg(F.avg("score").alias("score"))
             scores = materialize(by_user)
     settled = links.where("is_member").selectExpr("uid", "is_member", "1D as score").distinct()
-    return settled.unionByName(scores.withColumn("is_member", F.lit(False)))
+    return settled.union(users.table.join(scores, "visitor").selectExpr("uid", "false", "score"))
 
 
 def similar_users(

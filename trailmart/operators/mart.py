@@ -10,10 +10,10 @@ from trailmart.operators.clients import SEGMENT, client_segments
 from trailmart.operators.dictionary import categories_by_domain
 from trailmart.plans.cooccurrence import Links, compare
 from trailmart.plans.lineage import materialize, materialize_with
-from trailmart.plans.pivot import add_cells, column_names, positive_cells, to_wide
+from trailmart.plans.pivot import add_cells, column_names, count_columns, positive_cells, to_wide
 
 ATTRIBUTES = ("uid", *SEGMENT)
-PREFIXES = ("shop_", "web_")
+SIDES = ("shop", "web")
 
 
 def mart_cells(shop_visits: DataFrame, web_visits: DataFrame, domain_cats: DataFrame) -> DataFrame:
@@ -29,30 +29,22 @@ def mart_cells(shop_visits: DataFrame, web_visits: DataFrame, domain_cats: DataF
     return add_cells(shop, web)
 
 
-def client_mart(
-    clients: DataFrame, cells: DataFrame, keep: Collection[str] = (), fill_missing: bool = False
-) -> DataFrame:
+def client_mart(clients: DataFrame, cells: DataFrame, fill_missing: bool = False) -> DataFrame:
     """One row per client: attributes, sorted ``shop_`` columns, sorted ``web_`` columns.
 
     Absent cells are 0, but a client unknown to the shop has null in all shop columns, and likewise
     for the web: "never seen" differs from "seen elsewhere". ``fill_missing`` makes those 0 as well.
-    Columns in ``keep`` exist in any case.
     """
     cells = materialize(cells)
-    names = sorted({*column_names(cells), *keep})
-    mart = client_segments(clients)
-    for prefix in PREFIXES:
-        block = [name for name in names if name.startswith(prefix)]
-        if block:
-            counts = to_wide(cells.where(F.col("column_name").startswith(prefix)), block)
-            mart = mart.join(counts, "uid", "left")
-    return mart.na.fill(0) if fill_missing else mart
+    return _assemble(clients, cells, column_names(cells), fill_missing)
 
 
-def merge_into_mart(mart: DataFrame, clients: DataFrame, cells: DataFrame) -> DataFrame:
+def add_to_mart(mart: DataFrame, clients: DataFrame, cells: DataFrame) -> DataFrame:
     """The mart with further counts added, over the present list of clients."""
-    merged = add_cells(positive_cells(mart, ATTRIBUTES), cells)
-    return client_mart(clients, merged, keep=mart.columns)
+    cells = materialize(cells)
+    names = column_names(cells, known=count_columns(mart, ATTRIBUTES))
+    stored = positive_cells(mart, ATTRIBUTES).drop(*SEGMENT)
+    return _assemble(clients, stored.unionByName(cells), names, fill_missing=False)
 
 
 def declared_shop_counts(shop_visits: DataFrame, categories: Collection[str]) -> DataFrame:
@@ -108,3 +100,20 @@ def category_affinity(cells: DataFrame) -> DataFrame:
         F.col("n_b").alias("n_web"),
         (F.col("n_shared") * float(totals["users"]) / expected).alias("lift"),
     )
+
+
+def _assemble(
+    clients: DataFrame, cells: DataFrame, names: list[str], fill_missing: bool
+) -> DataFrame:
+    # Names come from the data, so expressions use stand-ins and the names are put on last.
+    stand_ins = {name: f"n_{position}" for position, name in enumerate(names)}
+    mart = client_segments(clients).join(
+        to_wide(cells, names).toDF("uid", *stand_ins.values()), "uid", "left"
+    )
+    counts = []
+    for side in SIDES:
+        block = [stand_ins[name] for name in names if name.startswith(f"{side}_")]
+        seen = "true" if fill_missing else f"array_max(array({', '.join(block)})) > 0"
+        mart = mart.withColumn(side, F.expr(seen))
+        counts += [f"if({side}, zeroifnull({count}), null)" for count in block]
+    return mart.selectExpr(*ATTRIBUTES, *counts).toDF(*ATTRIBUTES, *names)

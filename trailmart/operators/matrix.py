@@ -11,7 +11,14 @@ from trailmart.functions.names import column_name, normalize_name
 from trailmart.functions.shop import BUY, VIEW, is_view_or_buy
 from trailmart.plans.joins import Lookup
 from trailmart.plans.lineage import materialize, materialize_with
-from trailmart.plans.pivot import add_cells, column_names, positive_cells, to_cells, to_wide
+from trailmart.plans.pivot import (
+    add_cells,
+    column_names,
+    count_columns,
+    positive_cells,
+    to_cells,
+    to_wide,
+)
 from trailmart.plans.ranking import numbered
 
 
@@ -61,8 +68,7 @@ def dated_cells(events: DataFrame) -> DatedCells:
 
 def wide_matrix(cells: DataFrame) -> DataFrame:
     """``uid``, sorted ``view_`` columns and sorted ``buy_`` columns. Reads the cells twice."""
-    views_first = sorted(column_names(cells), key=lambda name: not name.startswith(VIEW))
-    return to_wide(cells, views_first)
+    return to_wide(cells, _views_first(column_names(cells)))
 
 
 def sparse_matrix(cells: DataFrame) -> SparseMatrix:
@@ -79,8 +85,14 @@ def sparse_matrix(cells: DataFrame) -> SparseMatrix:
     return SparseMatrix(columns.table, rows)
 
 
-def merge_into_matrix(matrix: DataFrame, changes: DataFrame) -> DataFrame:
-    """The matrix plus signed cell counts; users and columns come and go with their counts."""
+def add_to_matrix(matrix: DataFrame, cells: DataFrame) -> DataFrame:
+    """The matrix plus further counts. Reads the cells twice, but the far larger matrix once."""
+    names = column_names(cells, known=count_columns(matrix))
+    return to_wide(positive_cells(matrix).unionByName(cells), _views_first(names))
+
+
+def adjust_matrix(matrix: DataFrame, changes: DataFrame) -> DataFrame:
+    """The matrix plus signed counts; users and columns come and go with their counts."""
     return wide_matrix(materialize(add_cells(positive_cells(matrix), changes)))
 
 
@@ -145,3 +157,7 @@ def version_growth(matrices: Mapping[int, DataFrame]) -> DataFrame:
     numbers = F.posexplode(F.lit(sorted(matrices))).alias("step", "version")
     versions = sizes.sparkSession.range(1).select(numbers)
     return versions.join(sizes, "step", "left").drop("step").na.fill(0)
+
+
+def _views_first(names: list[str]) -> list[str]:
+    return sorted(names, key=lambda name: not name.startswith(VIEW))

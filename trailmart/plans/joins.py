@@ -36,6 +36,12 @@ class Lookup:
         self.n_rows = measured["rows"]
         self.fits_broadcast = (measured["size"] or 0) <= broadcast_limit(table.sparkSession)
 
+    @classmethod
+    def with_ids(cls, table: DataFrame, key: str, name: str) -> "Lookup":
+        """A lookup whose rows have unique numbers, which are cheaper to join on than text."""
+        # The numbers depend on the order of rows, but are stored before anything uses them.
+        return cls(table.withColumn(name, F.monotonically_increasing_id()), key)
+
     def keyed_by(self, *on: str) -> "Lookup":
         """The same stored table, to be joined on other columns."""
         other = copy(self)
@@ -66,20 +72,17 @@ class Lookup:
     def repeated_join(self, facts: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
         """For loops: a function that joins stored facts to any table no larger than this one.
 
-        The facts are salted, shuffled and sorted once and stay cached that way within the block,
-        so each iteration moves only its table. Lost cache is rebuilt from the stored facts.
+        The facts stay cached within the block, if need be salted, shuffled and sorted, so each
+        iteration moves only its table. Lost cache is rebuilt from the stored facts.
         """
         if self.fits_broadcast:
-            yield lambda table: facts.join(F.broadcast(table), self.on)
+            with _cached(facts):
+                yield lambda table: facts.join(F.broadcast(table), self.on)
             return
         salted, pieces = self._salt(facts)
-        partitions = shuffle_partitions(facts.sparkSession)
-        placed = salted.repartition(partitions, *self.on, _SALT)
-        placed = placed.sortWithinPartitions(*self.on, _SALT).persist()
-        try:
+        spread = salted.repartition(shuffle_partitions(facts.sparkSession), *self.on, _SALT)
+        with _cached(spread.sortWithinPartitions(*self.on, _SALT)) as placed:
             yield lambda table: self._join_salted(placed, pieces, table, "inner")
-        finally:
-            placed.unpersist()
 
     def _salt(self, facts: DataFrame) -> tuple[DataFrame, Column]:
         pieces = _pieces_per_key(facts, F.xxhash64(*self.on))
@@ -105,6 +108,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _row_bytes(table: DataFrame) -> Column:
     """About what a row takes in a hash table: a slot per field, plus text and nested values."""
     size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns)).cast("bigint")

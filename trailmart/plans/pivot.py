@@ -4,7 +4,7 @@ All arithmetic is done on cells, rows of ``(uid, column_name, n)``, where zeros
 tables with different columns merge by a plain union. The wide form exists only at the edges.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -34,16 +34,22 @@ def count_pivot(
     return to_wide(cells, values, key)
 
 
-def column_names(cells: DataFrame) -> list[str]:
-    """The cells' distinct column names, sorted; at most ``spark.sql.pivotMaxValues`` of them."""
+def column_names(cells: DataFrame, known: Iterable[str] = ()) -> list[str]:
+    """The cells' column names and the known ones, sorted; at most ``spark.sql.pivotMaxValues``."""
     limit = int(cells.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     found = cells.select("column_name").distinct().orderBy("column_name").take(limit + 1)
-    if len(found) > limit:
+    names = sorted({*known, *(row.column_name for row in found)})
+    if len(names) > limit:
         raise ValueError(
             f"the wide table would have over {limit} count columns; "
             "raise spark.sql.pivotMaxValues or keep the counts in long form"
         )
-    return [row.column_name for row in found]
+    return names
+
+
+def count_columns(wide: DataFrame, attributes: Sequence[str] = ("uid",)) -> list[str]:
+    """The names of a wide table's count columns, wherever its attributes stand."""
+    return [name for name in wide.columns if name not in attributes]
 
 
 def add_cells(*tables: DataFrame) -> DataFrame:
@@ -66,7 +72,8 @@ def to_wide(cells: DataFrame, names: Sequence[str], key: str = "uid") -> DataFra
     """One row per uid with a count column for each name, in that order; absent cells are 0.
 
     ``pivot`` would keep, spill and shuffle a slot for every column of every user. Here only the
-    cells move, and a user has at most one per column, so no user is hot.
+    cells move, once. They may be the union of a few count tables and are then added up. Each of
+    those has at most one cell per user and column, so no user is hot.
     """
     one_row_per_name = cells.sparkSession.range(1, numPartitions=1).select(
         F.posexplode(literal_array(names, "string")).alias("position", "column_name")
@@ -76,6 +83,8 @@ def to_wide(cells: DataFrame, names: Sequence[str], key: str = "uid") -> DataFra
         cells.join(F.broadcast(one_row_per_name), "column_name", "left")
         .select("uid", "position", "n")
         .repartition("uid")
+        .groupBy("uid", "position")
+        .agg(F.sum("n").alias("n"))
         .groupBy("uid")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .select("uid", "entries.position", "entries.n")
@@ -92,9 +101,11 @@ def to_cells(wide: DataFrame, attributes: Sequence[str] = ("uid",)) -> DataFrame
     parsed. Exploding one array is about three times as fast as ``unpivot``, which plans a
     projection per column.
     """
-    names = [name for name in wide.columns if name not in attributes]
+    names = count_columns(wide, attributes)
     counts = F.expr(f"array(* except ({', '.join(attributes)}))").cast("array<bigint>")
-    exploded = wide.select(*attributes, F.posexplode(counts).alias("position", "n"))
+    # Packed in a step of its own, the row is narrow enough for whole-stage code generation.
+    packed = wide.select(*attributes, counts.alias("_counts"))
+    exploded = packed.select(*attributes, F.posexplode("_counts").alias("position", "n"))
     name = F.get(literal_array(names, "string"), F.col("position"))
     return exploded.select(*attributes, name.alias("column_name"), "n")
 

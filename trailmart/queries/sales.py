@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailmart.functions.shop import BUY
 from trailmart.operators import buyers, sales
-from trailmart.operators.events import EVENT_FIELDS, timed_events
+from trailmart.operators.events import timed_events
 from trailmart.operators.histories import site_visits
 from trailmart.queries import sql
+from trailmart.schemas import EVENT_FIELDS
 from trailmart.sources.tables import read_table, read_tables
 
 

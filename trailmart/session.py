@@ -1,20 +1,31 @@
-"""The Spark session of the command-line jobs."""
+"""The Spark session of the command-line jobs. No result depends on its settings, only speed."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a skewed join even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+_AT_LAUNCH = {
     # Long-running streams checkpoint in every batch; let Spark drop what is no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and loops repeat their plans, whose generated classes outnumber the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_UNLESS_SET = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split a skewed join even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
-def session_builder(app_name: str) -> SparkSession.Builder:
-    """A builder with the recommended settings. No result depends on them, only speed does."""
-    return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings; SQL settings that the cluster has made are kept."""
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**_AT_LAUNCH, **(settings or {})}).getOrCreate()
+    for key, value in _UNLESS_SET.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -80,10 +80,10 @@ def from_offsets(records: DataFrame, first: Mapping[int, int]) -> DataFrame:
     return records.where(start.isNull() | (F.col("topic_offset") >= start))
 
 
-def next_offsets(records: DataFrame) -> dict[int, int]:
-    """For each partition among the records, the offset after its last one."""
+def next_offsets(records: DataFrame, first: Mapping[int, int]) -> dict[int, int]:
+    """Where to go on after records that were read from ``first``; idle partitions stay put."""
     last = records.groupBy("topic_partition").agg(F.max("topic_offset"))
-    return {partition: offset + 1 for partition, offset in last.collect()}
+    return {**first, **{partition: offset + 1 for partition, offset in last.collect()}}
 
 
 def _records(spark: SparkSession, source: Endpoint, streaming: bool) -> DataFrame:

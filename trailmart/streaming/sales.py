@@ -8,9 +8,10 @@ from trailmart.functions.messages import keyed_message
 from trailmart.functions.shop import BUY, is_buy, revenue
 from trailmart.functions.times import HOUR_SECONDS, hour_start
 from trailmart.operators import reach, sales
-from trailmart.operators.events import EVENT_FIELDS, timed_events
+from trailmart.operators.events import timed_events
+from trailmart.schemas import EVENT_FIELDS
 from trailmart.sources.connectors import Location
-from trailmart.streaming.schedule import Schedule
+from trailmart.streaming.schedule import Schedule, state_on_disk
 from trailmart.streaming.tables import StreamTable, publish_updates
 
 # Fields of an hourly message, in the order in which consumers get them.
@@ -91,7 +92,8 @@ def start_deduplicated_hourly_sales(
         )
         totals.add(hours, batch_id, ["start_ts"])
 
-    return schedule.each_batch(fresh, add)
+    with state_on_disk(records.sparkSession):
+        return schedule.each_batch(fresh, add)
 
 
 def start_segment_sales(

@@ -1,14 +1,22 @@
 """When a stream runs its batches and where it remembers its progress."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 EVERY_FIVE_SECONDS = "5 seconds"
 AVAILABLE_NOW = "available-now"
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -37,3 +45,20 @@ class Schedule:
     def branch(self, name: str) -> "Schedule":
         """The schedule for one of several streams that belong to one job."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state in RocksDB, unless the session says otherwise.
+
+    Spark's default holds all state on the executors' heaps, which suits a row per hour but not a
+    row per user or per event.
+    """
+    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_ON_DISK[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
