@@ -154,7 +154,7 @@ def test_best_unseen_items_across_tiles_and_shards(spark):
         size=3,
         n_users=len(users),
         tiles=5,
-        users_per_shard=6,
+        users_per_shard=range(1, 4),
     )
     assert_rows(ranked, expected)
 

@@ -30,9 +30,10 @@ def segment_users(visits: DataFrame, model_dir: str, segments: int = 8) -> DataF
 
     Each segment's mean profile and size are saved under ``segments``.
     """
-    profiles, seen = materialize_with(hour_profiles(visits), users=F.count("*"))
+    differ = F.min("profile") != F.max("profile")
+    profiles, seen = materialize_with(hour_profiles(visits), profiles_differ=differ)
     assigned = profiles.withColumn("segment", F.lit(0))
-    if seen["users"]:
+    if seen["profiles_differ"]:
         points = profiles.withColumn("features", array_to_vector(F.col("profile")))
         learner = KMeans(k=segments, predictionCol="segment", maxIter=30, tol=1e-3, seed=1)
         assigned = materialize(learner.fit(points).transform(points).drop("features"))

@@ -10,6 +10,7 @@ from trailmart.models.browsing import summarize_browsing
 from trailmart.plans.joins import shuffle_partitions
 from trailmart.plans.lineage import materialize_with
 
+_RESULT = "uid string, topic int, weight double, leading_domains array<string>"
 _USERS_PER_UPDATE = 5000
 
 # A domain counts once per doubling of its visits, or a crawler would get a topic of its own.
@@ -33,10 +34,12 @@ def browsing_topics(
     documents, measured = materialize_with(
         vectorizer.transform(spread).select("uid", "features"), users=F.count("*")
     )
+    if not measured["users"]:
+        return visits.sparkSession.createDataFrame([], _RESULT)
 
     # Online LDA learns from mini-batches. Together they make at least one pass over the users, and
     # more than one only where users are few.
-    batch_share = min(1.0, max(1 / updates, _USERS_PER_UPDATE / max(measured["users"], 1)))
+    batch_share = min(1.0, max(1 / updates, _USERS_PER_UPDATE / measured["users"]))
     learner = LDA(k=topics, maxIter=updates, subsamplingRate=batch_share, learningOffset=0.1)
     model = learner.setSeed(1).fit(documents)
     PipelineModel([vectorizer, model]).write().overwrite().save(f"{model_dir}/topics")

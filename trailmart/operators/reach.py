@@ -89,13 +89,11 @@ def heavy_domains(visits: DataFrame, min_share: float = 0.002) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col("domain"), counters).alias("sketch"),
         F.count("*").alias("n"),
     )
-    merged = partial.agg(
+    # Grouped by a constant, because a global aggregate of no sketches at all fails.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("n").alias("n_total"),
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(ceil(2 / min_share)))
-    return (
-        merged.where("n_total > 0")
-        .select(F.inline(top).alias("domain", "n_estimate"), "n_total")
-        .where(F.col("n_estimate") >= 0.75 * min_share * F.col("n_total"))
-    )
+    estimates = merged.select(F.inline(top).alias("domain", "n_estimate"), "n_total")
+    return estimates.where(F.col("n_estimate") >= 0.75 * min_share * F.col("n_total"))

@@ -10,14 +10,14 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmart.plans.joins import Lookup, shuffle_partitions
+from trailmart.plans.blocks import in_blocks, part_of, shard_count
+from trailmart.plans.joins import Lookup
 from trailmart.plans.kernels import count_shared
 from trailmart.plans.lineage import materialize_with
 from trailmart.plans.ranking import top_per_group
 
 TILE_SIZE = 2048
-_MIN_LINKS_PER_BLOCK = 200_000
-_MAX_LINKS_PER_BLOCK = 5_000_000
+_LINKS_PER_BLOCK = range(5_000, 5_000_000)
 
 
 class Links:
@@ -36,7 +36,7 @@ class Links:
 
     def by_tile(self, side: str) -> DataFrame:
         """Each user's things as one list per tile, in the columns ``tile_<side>`` and ``side``."""
-        tile = F.pmod(F.xxhash64("thing"), self.tiles).alias(f"tile_{side}")
+        tile = part_of("thing", self.tiles).alias(f"tile_{side}")
         return self.rows.groupBy("uid", tile).agg(F.collect_list("thing").alias(side))
 
     def sizes(self, side: str) -> DataFrame:
@@ -49,17 +49,16 @@ def shared_users(left: Links, right: Links) -> DataFrame:
 
     Where links are compared with themselves, the row of a thing with itself counts all its users.
     """
-    links = max(left.per_tile, right.per_tile)
-    partitions = shuffle_partitions(left.rows.sparkSession)
-    wanted = min(partitions, ceil(links / _MIN_LINKS_PER_BLOCK))
-    shards = max(1, wanted, ceil(links / _MAX_LINKS_PER_BLOCK))
+    spark, links = left.rows.sparkSession, max(left.per_tile, right.per_tile)
+    shards = shard_count(spark, links, _LINKS_PER_BLOCK)
     if left is right and left.tiles == 1:
         users = left.by_tile("a").selectExpr("*", "tile_a as tile_b", "a as b")
     else:
         users = left.by_tile("a").join(right.by_tile("b"), "uid")
+    tile_pair = F.col("tile_a") * right.tiles + F.col("tile_b")
+    block = tile_pair * shards + part_of("uid", shards)
     return (
-        users.select("tile_a", "tile_b", F.pmod(F.xxhash64("uid"), shards).alias("shard"), "a", "b")
-        .groupBy("tile_a", "tile_b", "shard")
+        in_blocks(users.select(block.alias("block"), "a", "b"), left.tiles * right.tiles * shards)
         .applyInArrow(count_shared, "a string, b string, n bigint")
         .groupBy("a", "b")
         .agg(F.sum("n").alias("n_shared"))

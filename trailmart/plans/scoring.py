@@ -4,15 +4,14 @@ Spark cuts the users into shards and the items into tiles. A task scores one sha
 and returns only each user's best, of which a window then keeps the best overall.
 """
 
-from math import ceil
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailmart.plans.blocks import every_part, in_blocks, part_of, shard_count
 from trailmart.plans.kernels import Scorer, best_items
 from trailmart.plans.ranking import top_per_group
 
-USERS_PER_SHARD = 200_000
+USERS_PER_SHARD = range(500, 200_000)
 
 
 def best_unseen(
@@ -23,30 +22,22 @@ def best_unseen(
     *,
     n_users: int,
     tiles: int,
-    users_per_shard: int = USERS_PER_SHARD,
+    users_per_shard: range = USERS_PER_SHARD,
 ) -> DataFrame:
     """Rows of ``uid``, ``item``, ``score`` and ``place``; ties go to the first item by name.
 
     ``users`` have a ``uid`` and the list ``seen`` of items to leave out, and ``items`` have an
     ``item``. Both also hold what the scorer needs. ``n_users`` may be an estimate.
     """
-    tiles, shards = max(1, tiles), max(1, ceil(n_users / users_per_shard))
-    user_blocks = users.withColumn("shard", _own("uid", shards)).withColumn("tile", _every(tiles))
-    item_blocks = items.withColumn("tile", _own("item", tiles)).withColumn("shard", _every(shards))
-    best = (
-        user_blocks.groupBy("shard", "tile")
-        .cogroup(item_blocks.groupBy("shard", "tile"))
-        .applyInArrow(
-            lambda shard, tile: best_items(shard, tile, scorer, size),
-            "uid string, item string, score double",
-        )
+    tiles, shards = max(1, tiles), shard_count(users.sparkSession, n_users, users_per_shard)
+    users = users.withColumn("shard", part_of("uid", shards)).withColumn("tile", every_part(tiles))
+    items = items.withColumn("tile", part_of("item", tiles)).withColumn("shard", every_part(shards))
+    user_blocks, item_blocks = (
+        in_blocks(rows.withColumn("block", F.col("tile") * shards + F.col("shard")), tiles * shards)
+        for rows in (users, items)
+    )
+    best = user_blocks.cogroup(item_blocks).applyInArrow(
+        lambda shard, tile: best_items(shard, tile, scorer, size),
+        "uid string, item string, score double",
     )
     return top_per_group(best, "uid", [F.desc("score"), "item"], size)
-
-
-def _own(name: str, parts: int) -> Column:
-    return F.pmod(F.hash(name), parts)
-
-
-def _every(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
