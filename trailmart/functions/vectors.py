@@ -15,14 +15,11 @@ def literal_array(values: Iterable, element_type: str) -> Column:
 def densify(indices: Column, values: Column, size: Column | int) -> Column:
     """An array of ``size`` numbers with the values at the ascending indices and zeros elsewhere.
 
-    It is built from runs of zeros, so no function is called for each single zero.
+    It is built from runs of zeros, so no function is called for each single zero. The lambdas use
+    nothing but their arguments: any outer expression would be evaluated anew for every element.
     """
-
-    def zeros(after: Column, until: Column) -> Column:
-        return F.array_repeat(F.lit(0).cast("bigint"), until - F.coalesce(after, F.lit(-1)) - 1)
-
-    def run_up_to(index: Column, i: Column) -> Column:
-        return F.concat(zeros(F.get(indices, i - 1), index), F.array(values[i]))
-
-    runs = F.flatten(F.transform(indices, run_up_to))
-    return F.concat(runs, zeros(F.array_max(indices), F.lit(size)))
+    zero = F.lit(0).cast("bigint")
+    after, until = F.concat(F.array(F.lit(-1)), indices), F.concat(indices, F.array(F.lit(size)))
+    gaps = F.zip_with(after, until, lambda first, last: F.array_repeat(zero, last - first - 1))
+    runs = F.zip_with(gaps, values, lambda zeros, value: F.array(zeros, F.array(value)))
+    return F.slice(F.flatten(F.flatten(runs)), 1, size)
