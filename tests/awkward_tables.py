@@ -73,7 +73,8 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
         return pick([f"{ms / 1000:.3f}"] * 12 + [str(ms // 1000), "5.5", "1.", "1.2345", "-", None])
 
     def visits():
-        listed = [pick([(moment(), url())] * 9 + [None, (None, url())]) for _ in range(pick([1, 12]))]
+        length = pick([1, 12])
+        listed = [pick([(moment(), url())] * 9 + [None, (None, url())]) for _ in range(length)]
         return pick([listed] * 8 + [None, []])
 
     def archived():
@@ -90,7 +91,8 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
         value = json.dumps(fields, ensure_ascii=pick([True, False]), sort_keys=pick([True, False]))
         earlier = pick(sent or [value])
         sent.append(value)
-        return record(offset, pick([value] * 8 + [earlier, pick(BROKEN_MESSAGES)]), offset % 3, arrival)
+        value = pick([value] * 8 + [earlier, pick(BROKEN_MESSAGES)])
+        return record(offset, value, offset % 3, arrival)
 
     any_type, sent = ["view", "view", "view", "buy", "buy", "BUY", "buy ", None], []
     twins = [
@@ -118,7 +120,8 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
             for i, name in enumerate([*USERS[3:], "crawler", "absent", ""])
         ],
         "domain_cats": [
-            (pick([*HOSTS[:12], "", "WWW.msite.example ", None]), pick(CATEGORIES)) for _ in range(40)
+            (pick([*HOSTS[:12], "", "WWW.msite.example ", None]), pick(CATEGORIES))
+            for _ in range(40)
         ]
         + list(zip(HOSTS[14:20], CATEGORIES)),
         "shop_visits": [(f"doc-{i}", *event(any_type, moment())) for i in range(60)],

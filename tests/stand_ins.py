@@ -13,7 +13,7 @@ from pyspark.sql.datasource import (
 
 
 def register(spark, name: str, schema: str, rows: list[tuple], folder: Path) -> None:
-    """Serve the rows under a format name, and record in ``folder`` the options and what is written."""
+    """Serve the rows under a format name, and note options and written rows in ``folder``."""
     folder.mkdir()
 
     def note(kind, value):

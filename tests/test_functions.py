@@ -107,7 +107,8 @@ def test_strict_domain(spark):
         "http://[2001:DB8::7]/": "[2001:db8::7]",
         "http://10.1.2.3/": "10.1.2.3",
     }
-    invalid = [" http://ex.com", "http://a_b.com", "http://под.рф", "http://ex.com/%", "ex.com", None]
+    invalid = [" http://ex.com", "http://a_b.com", "http://под.рф", "http://ex.com/%"]
+    invalid += ["ex.com", None]
     domains |= dict.fromkeys(invalid)
     assert evaluate(spark, strict_domain, domains) == domains
 

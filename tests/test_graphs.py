@@ -54,7 +54,10 @@ def test_frequent_item_sets(spark, awkward_dir):
         where event_type = 'buy' and p_date is not null group by uid, p_date"""
     bought = [items for (items,) in rows_of(run_sql(awkward_dir, statement))]
     counts = Counter(
-        subset for items in bought for n in range(len(items)) for subset in combinations(items, n + 1)
+        subset
+        for items in bought
+        for n in range(len(items))
+        for subset in combinations(items, n + 1)
     )
     expected = [(list(s), len(s), n, n / len(bought)) for s, n in counts.items() if n >= 3]
     assert max(size for _, size, _, _ in expected) > 3
@@ -64,5 +67,6 @@ def test_frequent_item_sets(spark, awkward_dir):
 def test_the_support_threshold_is_inclusive(spark):
     items = ["seven"] * 7 + ["six"] * 6 + [f"single{i}" for i in range(87)]
     events = [(f"u{i}", "buy", None, item, None, None, 1) for i, item in enumerate(items)]
-    found = baskets.frequent_item_sets(frame(spark, schemas.ARCHIVED_EVENT, events), min_support=0.07)
+    archive = frame(spark, schemas.ARCHIVED_EVENT, events)
+    found = baskets.frequent_item_sets(archive, min_support=0.07)
     assert_rows(found, [(["seven"], 1, 7, 0.07)])

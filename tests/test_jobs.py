@@ -78,10 +78,13 @@ def test_domain_ranking_file(spark, tmp_path, out, join_strategy):
     assert only_file(out) == 'cars.example\t0.5\n""\t0.25\nnews.example\t0.125\na.example\t0.0\n'
     nobody = write_domain_ranking(spark, logs, audience, out, size=2, audience="parents")
     assert_rows(nobody, [("", None), ("a.example", None)])
+    parsable = write_domain_ranking(spark, logs, audience, out, size=2, drop_empty=True)
+    assert_rows(parsable, [("cars.example", 2 / 3), ("news.example", 1 / 6)])
 
 
 def test_log_load_and_nesting(spark, tmp_path, out):
-    good = ["u\t86400.5\thttp://b.example", "u\t86400.5\thttp://a.example", "u\t90000\thttp://a.example"]
+    good = ["u\t86400.5\thttp://b.example", "u\t86400.5\thttp://a.example"]
+    good += ["u\t90000\thttp://a.example"]
     logs = write_lines(tmp_path / "logs", *good, "-\t1\tx", "u\tunknown\thttp://a.example")
     report = load_web_logs(spark, logs, out, str(tmp_path / "bad"))
     assert_rows(report, [("ok", 3, 3), ("no_uid", 1, 1), ("bad_time", 1, 1)])
@@ -113,7 +116,8 @@ def mart_sources(spark, tmp_path):
 
 def test_client_mart_is_republished_to_a_database(spark, mart_sources):
     options = {"url": jdbc.in_process_url(spark), "dbtable": "mart"}
-    columns = "uid string, gender string, age_cat string, shop_pet_food long, shop_toys long, web_news long"
+    counts = "shop_pet_food long, shop_toys long, web_news long"
+    columns = f"uid string, gender string, age_cat string, {counts}"
     jdbc.create_keyed_table(spark, options, columns, key="uid")
     for _ in range(2):
         publish_client_mart(spark, **mart_sources, target={"format": "jdbc", "options": options})
@@ -164,6 +168,15 @@ def test_routing_of_an_empty_range_succeeds_and_of_a_bad_one_writes_nothing(spar
     assert read_routed(spark, out).count() == 0
 
 
+def test_routing_goes_on_from_the_offsets_that_it_reports(spark, tmp_path, out):
+    source, offsets = str(tmp_path / "topic"), "earliest"
+    for arrivals in ([record(5, message()), record(0, message(), 1)], [record(6, message())], []):
+        frame(spark, schemas.TOPIC_RECORD, arrivals).write.parquet(source, mode="append")
+        offsets = json.dumps(route_events(spark, source, out, offsets, mode="append"))
+    assert json.loads(offsets) == {"0": 7, "1": 1}
+    assert read_routed(spark, out).count() == 3
+
+
 def test_broken_messages_are_quarantined(spark, tmp_path, out):
     values = [message(), " ", "ping", "{}", message(None), message(event_type="cart")]
     report = audit_topic(spark, stored(topic(spark, values), tmp_path / "topic"), out)
@@ -194,6 +207,15 @@ def test_matrix_is_built_and_updated(spark, tmp_path, out):
     assert_rows(versions.read(20240101), [("a", 1, 2)])
 
 
+def test_sparse_matrix_names_its_positions(spark, tmp_path, out):
+    file_events(tmp_path, "view", 20240101, ("a", "Kite"), ("a", "Kite"), ("b", "Ball"))
+    file_events(tmp_path, "buy", 20240102, ("a", "Kite"))
+    matrix.store_sparse_matrix(spark, str(tmp_path), out)
+    names = ["buy_kite", "view_ball", "view_kite"]
+    assert_rows(spark.read.parquet(f"{out}/columns"), zip(names, range(3)))
+    assert_rows(spark.read.parquet(f"{out}/rows"), [("a", 3, [0, 2], [1, 2]), ("b", 3, [1], [1])])
+
+
 def test_a_filter_on_the_day_prunes_folders(spark, tmp_path):
     file_events(tmp_path, "view", 20240101, ("a", "x"))
     newer = read_routed(spark, str(tmp_path)).where("p_date > 20240101")
@@ -215,7 +237,8 @@ def test_rolling_matrix_retires_users_and_columns(spark, tmp_path, out):
     file_events(tmp_path, "buy", 20250101, ("new", "x"))
     matrix.store_rolling_matrix(spark, str(tmp_path), out, date(2024, 12, 31), days=2)
     file_events(tmp_path, "view", 20241231, ("stays", "a day that stays is not read again"))
-    settings = {"input_dir": str(tmp_path), "output_dir": out, "last_day": "2025-01-01", "days": "2"}
+    settings = {"input_dir": str(tmp_path), "output_dir": out}
+    settings |= {"last_day": "2025-01-01", "days": "2"}
     for _ in range(2):
         assert run_job(spark, "users_items_window", settings) == 20250101
     moved = VersionedTable(spark, out).read()
@@ -275,7 +298,8 @@ def test_vectors_keep_the_frozen_positions(spark, tmp_path, out):
     vocabulary = str(tmp_path / "vocabulary")
     early = write_lines(tmp_path / "early", history("a", *visits("z", "z", "c", "b")))
     features.store_vocabulary(spark, early, vocabulary, size=2)
-    late = write_lines(tmp_path / "late", history("a", *visits("z", "c")), history("b", *visits("c")))
+    documents = [history("a", *visits("z", "c")), history("b", *visits("c"))]
+    late = write_lines(tmp_path / "late", *documents)
     features.store_domain_vectors(spark, late, vocabulary, out)
     assert_rows(spark.read.parquet(out), [("a", 2, [1], [1], 1), ("b", 2, [], [], 1)])
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):

@@ -40,7 +40,8 @@ def test_gender_and_age(spark, data_dir, model_dir):
     assert result.age_cat_predicted.isin(AGE_BANDS).all()
     assert (result.held_out == result.uid.str[-1].isin(list("0123"))).all()
 
-    profiles = run_sql(data_dir, f"select *, {sql.AGE_CAT} as band from client_profiles").to_pandas()
+    banded = f"select *, {sql.AGE_CAT} as band from client_profiles"
+    profiles = run_sql(data_dir, banded).to_pandas()
     known = result.merge(profiles)
     gendered = known[known.held_out & known.gender.isin(["M", "F"])]
     aged = known[known.held_out & known.band.notna()]
@@ -54,7 +55,8 @@ def test_gender_and_age(spark, data_dir, model_dir):
 
 
 def test_audience_lookalikes(spark, data_dir, model_dir):
-    held_out = models.audience_lookalike_model(spark, data_dir, model_dir).where("held_out").toPandas()
+    result = models.audience_lookalike_model(spark, data_dir, model_dir)
+    held_out = result.where("held_out").toPandas()
     measured = auc(held_out.is_member, held_out.p_member)
     assert measured >= 0.65
     assert read_quality(spark, model_dir)["auc"] == pytest.approx(measured, abs=0.01)
@@ -72,11 +74,13 @@ def test_purchase_propensity(spark, data_dir, model_dir):
 
 
 def test_recommender_beats_popularity(spark, data_dir, model_dir):
-    contacts = f"select distinct uid, item, p_date <= 20241215 from {sql.item_events('shop_archive')}"
+    events = sql.item_events("shop_archive")
+    contacts = f"select distinct uid, item, p_date <= 20241215 from {events}"
     seen, later = defaultdict(set), defaultdict(set)
     for uid, item, past in rows_of(run_sql(data_dir, f"{contacts} where p_date is not null")):
         (seen if past else later)[uid].add(item)
-    popular = [item for item, _ in Counter(i for items in seen.values() for i in items).most_common()]
+    n_users = Counter(item for items in seen.values() for item in items)
+    popular = [item for item, _ in n_users.most_common()]
 
     result = models.item_recommender_model(spark, data_dir, model_dir).toPandas()
     assert set(result.uid) == seen.keys()
@@ -99,9 +103,12 @@ def test_film_ratings(spark, data_dir, model_dir):
     assert_rows(result.drop("predicted"), rows_of(run_sql(data_dir, actual)))
     [(mean,)] = rows_of(run_sql(data_dir, f"select avg(rating) from {usable} and ts < 1730419200"))
     pairs = result.toPandas()
-    rmse, rmse_of_mean = (((guess - pairs.actual) ** 2).mean() ** 0.5 for guess in (pairs.predicted, mean))
+    rmse, rmse_of_mean = (
+        ((guess - pairs.actual) ** 2).mean() ** 0.5 for guess in (pairs.predicted, mean)
+    )
     assert pairs.predicted.between(1, 5).all() and rmse <= 0.9 * rmse_of_mean
-    assert read_quality(spark, model_dir) == pytest.approx({"rmse": rmse, "rmse_of_mean": rmse_of_mean})
+    errors = {"rmse": rmse, "rmse_of_mean": rmse_of_mean}
+    assert read_quality(spark, model_dir) == pytest.approx(errors)
 
 
 def test_user_segments(spark, data_dir, model_dir):
@@ -148,7 +155,8 @@ def test_forecast(spark):
     assert list(hours.purchases) == [per_hour[hour] for hour in hours.start_ts]
     mean = np.mean([per_hour[start - 3600 * i] for i in range(1, 505)])
     assert (hours.forecast >= 0).all()
-    assert (hours.forecast - hours.purchases).abs().mean() <= 0.75 * (mean - hours.purchases).abs().mean()
+    error_of_mean = (mean - hours.purchases).abs().mean()
+    assert (hours.forecast - hours.purchases).abs().mean() <= 0.75 * error_of_mean
 
 
 def test_topics_recover_planted_interests(spark, model_dir):
@@ -205,7 +213,9 @@ def other_answers_dir(spark, tmp_path_factory):
         (models.hourly_sales_forecast, ["purchases"]),
     ],
 )
-def test_held_out_answers_change_no_prediction(spark, awkward_dir, other_answers_dir, query, answers):
+def test_held_out_answers_change_no_prediction(
+    spark, awkward_dir, other_answers_dir, query, answers
+):
     expected = rows_of(query(spark, awkward_dir).drop(*answers))
     assert expected and not any(None in row for row in expected)
     assert_rows(query(spark, other_answers_dir).drop(*answers), expected)

@@ -107,6 +107,20 @@ def test_overwrite_replaces_rows_and_keeps_the_key(spark, keyed_table):
         jdbc.replace_rows(frame(spark, "uid string, n int", [("a", 1), ("a", 2)]), keyed_table)
 
 
+def test_a_load_is_repeated_if_a_retried_task_doubled_its_rows(spark, keyed_table, monkeypatch):
+    write, retried = jdbc._write, []
+
+    def write_twice_once(rows, options, mode):
+        write(rows, options, mode)
+        if mode == "append" and not retried:
+            retried.append(write(rows, options, mode))
+
+    monkeypatch.setattr(jdbc, "_write", write_twice_once)
+    jdbc.replace_rows(frame(spark, "uid string, n int", [("new", 2)]), keyed_table)
+    assert retried
+    assert_rows(jdbc.read_in_slices(spark, keyed_table, "uid", []), [("new", 2)])
+
+
 def test_a_load_that_cannot_succeed_leaves_the_table_alone(spark, keyed_table):
     with pytest.raises(ValueError, match="lacks the columns extra"):
         jdbc.replace_rows(frame(spark, "uid string, extra int", [("a", 1)]), keyed_table)
@@ -128,11 +142,10 @@ def broker(spark, tmp_path, monkeypatch):
 
 def test_three_stores_feed_a_topic(spark, tmp_path, broker):
     clients = [("a", "F", 30, "unused")]
-    stand_ins.register(
-        spark, "org.apache.spark.sql.cassandra", f"{schemas.CLIENT}, x string", clients, tmp_path / "c"
-    )
+    cassandra, elasticsearch = "org.apache.spark.sql.cassandra", "org.elasticsearch.spark.sql"
+    stand_ins.register(spark, cassandra, f"{schemas.CLIENT}, x string", clients, tmp_path / "c")
     visits = [("d1", "a", "view", "Toys", "Kite", "1", MONDAY)]
-    stand_ins.register(spark, "org.elasticsearch.spark.sql", schemas.SHOP_VISIT, visits, tmp_path / "e")
+    stand_ins.register(spark, elasticsearch, schemas.SHOP_VISIT, visits, tmp_path / "e")
     publish_client_activity(
         spark,
         clients={"format": "cassandra", "options": {"keyspace": "crm", "table": "clients"}},
@@ -142,7 +155,8 @@ def test_three_stores_feed_a_topic(spark, tmp_path, broker):
     )
     [(key, value)] = stand_ins.noted(broker, "written")
     segment = {"uid": "a", "gender": "F", "age_cat": "25-34"}
-    assert (key, json.loads(value)) == ("a", segment | {"n_visits": 1, "purchases": 1, "revenue": 5})
+    assert key == "a"
+    assert json.loads(value) == segment | {"n_visits": 1, "purchases": 1, "revenue": 5}
     assert stand_ins.noted(tmp_path / "c", "options")[0] == {"keyspace": "crm", "table": "clients"}
     assert stand_ins.noted(tmp_path / "e", "options")[0] == {"path": "visits", "es.port": "9200"}
 

@@ -81,7 +81,9 @@ class Feed:
         rows = StreamTable(self.spark, self.path).read()
         if rows.columns == ["key", "value"]:
             return sales.decode_hourly_messages(rows)
-        return rows.withColumns({c: F.col(c).cast("double") for c in rows.columns if c == "revenue"})
+        if "revenue" in rows.columns:
+            return rows.withColumn("revenue", F.col("revenue").cast("double"))
+        return rows
 
 
 @pytest.mark.parametrize(
@@ -170,6 +172,12 @@ def test_bounded_state_drops_only_late_events(spark, tmp_path, awkward_dir):
     assert at_least <= counted < at_most
 
 
+def test_state_per_user_is_kept_on_disk(spark, tmp_path):
+    stream = Feed(spark, tmp_path, items.start_item_counts).deliver([record(0, message())])
+    assert "rocksdbPutCount" in stream.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
     feed = Feed(spark, tmp_path, sessions.start_shop_sessions)
     feed.deliver([record(0, message()), record(1, message("u", "buy", timestamp=MONDAY + HOUR))])
@@ -198,7 +206,8 @@ def test_jobs_follow_a_topic_dump_and_a_log_folder(spark, tmp_path):
 
     run("follow_topic", source="topic", target="hours", checkpoint="c1")
     assert StreamTable(spark, str(tmp_path / "hours")).read().count() == 1
-    run("follow_web_logs", logs_path="logs", audience_path="audience", output_path="top", checkpoint="c2")
+    inputs = {"logs_path": "logs", "audience_path": "audience"}
+    run("follow_web_logs", **inputs, output_path="top", checkpoint="c2")
     assert_rows(StreamTable(spark, str(tmp_path / "top")).read(), [("a.example", 1, 1, 1.0)])
 
 

@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmart.jobs import (
+    campaigns,
     chain,
     features,
     mart,
@@ -32,6 +33,7 @@ from trailmart.session import start_session
 JOBS = {
     "rating_histogram": ratings.write_rating_histogram,
     "domain_relevance": relevance.write_domain_ranking,
+    "retargeting": campaigns.export_retargeting,
     "load_web_logs": weblogs.load_web_logs,
     "nest_web_logs": weblogs.nest_web_logs,
     "client_mart": mart.publish_client_mart,

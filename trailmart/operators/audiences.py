@@ -7,8 +7,10 @@ from trailmart.functions.names import normalize_name
 from trailmart.functions.shop import is_buy
 from trailmart.plans.cooccurrence import Links, compare
 from trailmart.plans.joins import Lookup
+from trailmart.plans.lineage import materialize
 
 CAR_OWNERS = "autousers"
+LIST_SIZE = 10_000
 
 
 def memberships(audience_lists: DataFrame) -> DataFrame:
@@ -22,6 +24,18 @@ def members(audience_lists: DataFrame, audience: str = CAR_OWNERS) -> DataFrame:
     return memberships(audience_lists.where(F.col("audience") == audience)).select("uid")
 
 
+def as_lists(membership: DataFrame, list_size: int = LIST_SIZE) -> DataFrame:
+    """Rows of ``audience`` and sorted ``uids``; a large audience is cut into lists of that size.
+
+    Members are dealt out by hash, so the size is met on average rather than exactly.
+    """
+    listed = materialize(membership.select("audience", "uid").distinct())
+    sizes = Lookup(listed.groupBy("audience").count(), "audience")
+    part = F.pmod(F.xxhash64("uid"), F.ceil(F.col("count") / list_size))
+    lists = sizes.join(listed, stored=True).groupBy("audience", part)
+    return lists.agg(F.sort_array(F.collect_list("uid")).alias("uids")).select("audience", "uids")
+
+
 def category_buyers(events: DataFrame) -> DataFrame:
     """Memberships in which each shop category is the audience of its buyers."""
     buys = events.where(is_buy()).where("category is not null and uid is not null")

@@ -1,6 +1,8 @@
 """Per-user browsing features from visits: rows of ``uid``, ``visit_ms`` and ``domain``."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.functions.times import DAY_NAMES, hour_of_day, weekday
@@ -13,7 +15,7 @@ from trailmart.plans.lineage import materialize
 DAY_PARTS = {"work": (9, 17), "evening": (18, 23)}
 
 
-def time_features(visits: DataFrame) -> DataFrame:
+def time_features(visits: DataFrame, keys: Sequence[str] = ("uid",)) -> DataFrame:
     """Visits per UTC weekday and hour, and the shares of working and evening hours.
 
     Visits without a time count only towards the shares' denominator. All 33 columns come from one
@@ -26,8 +28,40 @@ def time_features(visits: DataFrame) -> DataFrame:
     ]
     days = [f"count_if(day = {day}) as web_day_{name}" for day, name in enumerate(DAY_NAMES)]
     hours = [f"count_if(hour = {hour}) as web_hour_{hour}" for hour in range(24)]
-    timed = visits.select("uid", weekday(ms).alias("day"), hour_of_day(ms).alias("hour"))
-    return timed.groupBy("uid").agg(*map(F.expr, shares + days + hours))
+    timed = visits.select(*keys, weekday(ms).alias("day"), hour_of_day(ms).alias("hour"))
+    return timed.groupBy(*keys).agg(*map(F.expr, shares + days + hours))
+
+
+def time_feature_drift(visits: DataFrame, split_ms: int, period_ms: int) -> DataFrame:
+    """How each time feature's spread over the users changed from one period to the next.
+
+    ``psi`` is the population stability index, over tenths for the shares and doublings for the
+    counts, with half a user added to each bin. Above 0.25 it is usual to retrain a model. It is
+    null if a period has no users.
+    """
+    ms = F.col("visit_ms")
+    periods = visits.where(ms.between(split_ms - period_ms, split_ms + period_ms - 1))
+    users = time_features(periods.withColumn("is_new", ms >= split_ms), ["uid", "is_new"])
+    bin_of = "floor(if(feature like 'web_fraction%', value * 10, log2(value + 0.5)))"
+    bins = (
+        users.drop("uid")
+        .unpivot("is_new", None, "feature", "value")
+        .groupBy("feature", F.expr(bin_of))
+        .agg(F.expr("count_if(not is_new) as old"), F.expr("count_if(is_new) as new"))
+    )
+    old, new = (
+        (F.col(period) + 0.5) / F.sum(F.col(period) + 0.5).over(Window.partitionBy("feature"))
+        for period in ("old", "new")
+    )
+    return (
+        bins.withColumn("shift", (new - old) * F.log(new / old))
+        .groupBy("feature")
+        .agg(
+            F.sum("old").alias("old_users"),
+            F.sum("new").alias("new_users"),
+            F.expr("if(least(sum(old), sum(new)) > 0, sum(shift), null) as psi"),
+        )
+    )
 
 
 def sparse_vectors(visits: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ _MODULES = (
     "web",
     "features",
     "audiences",
+    "campaigns",
     "mart",
     "topic",
     "sales",

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmart.functions.times import midnight_ms
+from trailmart.functions.times import DAY_MS, midnight_ms
 from trailmart.operators import features, vocabulary
 from trailmart.operators.histories import site_visits
 from trailmart.operators.weblogs import log_visits
@@ -85,3 +85,30 @@ select domain, (max(i) filter (not is_new))::int as old_index,
        coalesce(max(n) filter (is_new), 0) as new_visits,
        if(old_index is null, 'entered', if(new_index is null, 'dropped', 'kept')) as status
 from numbered group by domain having bool_or(listed)"""
+
+
+def time_feature_drift(
+    spark: SparkSession, data_dir: str, split: date = date(2024, 12, 16), days: int = 21
+) -> DataFrame:
+    """Which weekday and hour features shifted between two periods, so that models go stale."""
+    visits = site_visits(read_table(spark, data_dir, "web_histories"))
+    return features.time_feature_drift(visits, midnight_ms(split), days * DAY_MS)
+
+
+TIME_FEATURE_DRIFT_SQL = f"""
+with {sql.STRICT_VISITS},
+dated as (select *, {sql.utc("ms")}::date - date '2024-12-16' as day from strict_visits),
+users as (
+    select false as is_new, * from ({sql.time_features("dated where day between -21 and -1")})
+    union all select true, * from ({sql.time_features("dated where day between 0 and 20")})),
+bins as (
+    select feature, count(*) filter (not is_new) as n_old, count(*) filter (is_new) as n_new,
+           (n_old + 0.5) / sum(n_old + 0.5) over (partition by feature) as p_old,
+           (n_new + 0.5) / sum(n_new + 0.5) over (partition by feature) as p_new
+    from (unpivot users on columns('^web_') into name feature value v)
+    group by feature, case when contains(feature, 'fraction') then floor(v * 10)
+                           else length(ltrim(bin(v::bigint), '0')) end)
+select feature, sum(n_old)::bigint as old_users, sum(n_new)::bigint as new_users,
+       case when old_users > 0 and new_users > 0 then sum((p_new - p_old) * ln(p_new / p_old)) end
+       as psi
+from bins group by feature"""

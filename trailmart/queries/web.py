@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmart.operators import dictionary, histories, sessions, weblogs
+from trailmart.operators import dictionary, histories, sessions, traffic, weblogs
 from trailmart.plans.lineage import scratch_folder
 from trailmart.queries import sql
 from trailmart.schemas import WEB_HISTORY
@@ -94,6 +94,42 @@ select uid, min(ms) as start_ms, max(ms) as end_ms, count(*) as n_rows,
 from numbered group by uid, session"""
 
 
+def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The greatest number of browsing sessions that were open at once in each hour."""
+    return traffic.peak_concurrency(web_sessions(spark, data_dir))
+
+
+CONCURRENT_SESSIONS_SQL = f"""
+with sessions as ({WEB_SESSIONS_SQL}),
+instants as (
+    select start_ms as ms from sessions
+    union select unnest(range(start_ms // 3600000, end_ms // 3600000 + 1)) * 3600000 from sessions),
+levels as (
+    select ms, count(*) as n from instants join sessions on ms between start_ms and end_ms
+    group by ms)
+select {sql.hour_start("ms")} as start_ts, max(n) as peak_sessions,
+       first(ms order by n desc, ms) as peak_ms
+from levels group by 1"""
+
+
+def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact daily and seven-day active users of the logs, with the new and the returned ones."""
+    return traffic.active_users(weblogs.timed_requests(read_table(spark, data_dir, "web_logs")))
+
+
+DAILY_ACTIVE_USERS_SQL = f"""
+with days as (
+    select distinct uid, {sql.utc(f"({sql.LOG_MS})")}::date as log_day
+    from web_logs where uid not in ('', '-') and log_day is not null),
+paused as (
+    select *, log_day - lag(log_day) over (partition by uid order by log_day) as pause from days)
+select log_day, count(*) as n_users, count(*) filter (pause is null) as n_new,
+       count(*) filter (pause > 7) as n_returned,
+       (select count(distinct uid) from days d where p.log_day - d.log_day between 0 and 6)
+       as n_users_7d
+from paused p group by log_day"""
+
+
 def user_peak_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's busiest minute and share of the log, to spot crawlers."""
     return sessions.peak_rates(weblogs.timed_requests(read_table(spark, data_dir, "web_logs")))

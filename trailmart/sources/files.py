@@ -53,6 +53,17 @@ def read_audience(spark: SparkSession, path: str, audience: str) -> DataFrame:
     return documents.select(F.lit(audience), quoted(audience)).toDF("audience", "uids")
 
 
+def read_audiences(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_audience``, but for all audiences that the documents name."""
+    document = F.from_json("value", "map<string, array<string>>")
+    return spark.read.text(path).select(F.explode(document).alias("audience", "uids"))
+
+
+def write_audiences(lists: DataFrame, path: str) -> None:
+    """Replace ``path`` by one JSON document for each row of audience and uids."""
+    lists.select(F.to_json(F.create_map("audience", "uids"))).write.mode("overwrite").text(path)
+
+
 def write_report(report: DataFrame, line: Column, path: str) -> None:
     """Replace ``path`` by a folder with one text file; for results whose size has a fixed bound."""
     report.select(line).coalesce(1).write.mode("overwrite").text(path)
