@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, rows_of
 from trailmart.plans import pivot
+from trailmart.plans.bloom import with_possible_match
 from trailmart.plans.components import connected_components
 from trailmart.plans.cooccurrence import Links, shared_users
 from trailmart.plans.joins import Lookup, broadcast_limit
@@ -49,6 +50,28 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, set_conf):
     assert sum(loads) == 9000 and max(loads) < 1.5 * 9000 / 4
 
 
+def test_a_hot_key_of_another_type_loses_no_rows(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    facts = spark.range(3000).selectExpr("id", "int(id % 2) as key")
+    assert Lookup(spark.range(5).toDF("key"), "key").join(facts).count() == 3000
+
+
+def test_a_bloom_filter_passes_all_keys_and_few_others(spark):
+    rows, table = spark.range(9000), spark.range(1000)
+    flagged = with_possible_match(rows, table, F.xxhash64("id"), 250, "hit")
+    passed = {key for (key,) in rows_of(flagged.where("hit").select("id"))}
+    assert passed >= set(range(1000)) and len(passed) < 1000 + 0.02 * 8000
+
+
+@pytest.mark.parametrize("limit", ["10m", "2k", "-1"], ids=["table", "filter", "nothing"])
+def test_replacing_a_key_whatever_can_be_broadcast(spark, set_conf, limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", limit)
+    rows = spark.range(6000).selectExpr("nullif(id % 3000, 7) as key", "id % 2 as site")
+    table = spark.range(1000).selectExpr("id as key", "id % 3 as kind")
+    replaced = Lookup(table, "key").replace_key(rows).groupBy("site", "kind").sum("n")
+    assert_rows(replaced, rows_of(rows.join(table, "key", "left").groupBy("site", "kind").count()))
+
+
 @pytest.mark.parametrize("setting, size", [("10MB", 10 << 20), ("512b", 512), ("1g", 1 << 30)])
 def test_broadcast_limit(spark, set_conf, setting, size):
     set_conf("spark.sql.autoBroadcastJoinThreshold", setting)

@@ -24,7 +24,7 @@ def domain_relevance(lines: DataFrame, members: DataFrame, size: int = RANKING_S
 
 def member_traffic(lines: DataFrame, audience: Lookup) -> DataFrame:
     """``n_member_rows`` and ``n_rows`` per domain. Counts of different logs can be added up."""
-    return _per_domain(with_membership(lines.select("uid", "domain"), audience))
+    return _per_domain(audience.replace_key(lines.select("uid", "domain")))
 
 
 def rank_domains(traffic: DataFrame, size: int = RANKING_SIZE) -> DataFrame:
@@ -104,7 +104,7 @@ def _per_domain(flagged: DataFrame) -> DataFrame:
 def _audience_traffic(lines: DataFrame, memberships: DataFrame) -> DataFrame:
     """Lines ``n`` per domain and audience, where the null audience stands for everyone."""
     joined = memberships.groupBy("uid").agg(F.collect_set("audience").alias("audiences"))
-    flagged = Lookup(joined, "uid").join_counted(lines.select("uid", "domain"), "left")
+    flagged = Lookup(joined, "uid").replace_key(lines.select("uid", "domain"))
     audience = F.expr("explode(array_append(coalesce(audiences, array()), cast(null as string)))")
     credited = flagged.select("domain", audience.alias("audience"), "n")
     return credited.groupBy("domain", "audience").agg(F.sum("n").alias("n"))

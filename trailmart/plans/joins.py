@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from trailmart.functions.names import quoted
+from trailmart.plans.bloom import KEYS_PER_WORD, with_possible_match
 from trailmart.plans.lineage import materialize, materialize_with
 
 _SALT = "_salt"
@@ -68,6 +69,21 @@ class Lookup:
             return self.join(rows.withColumn("n", F.lit(1).cast("bigint")), how)
         return self.join(rows.groupBy(*rows.columns).agg(F.count("*").alias("n")), how)
 
+    def replace_key(self, rows: DataFrame) -> DataFrame:
+        """A left ``join_counted`` for callers that need the table's columns but not the key.
+
+        If the table is too large to broadcast but a Bloom filter of it is not, rows that surely
+        have no match lose their key at once. They then merge with each other, and little more than
+        the matching rows is shuffled.
+        """
+        affordable = broadcast_limit(rows.sparkSession) // (_ROW_BYTES + 2 * _FIELD_BYTES)
+        n_words = min(affordable, ceil(self.n_rows / KEYS_PER_WORD.start))
+        if not self.fits_broadcast and self.n_rows < n_words * KEYS_PER_WORD.stop:
+            rows = with_possible_match(rows, self.table, self._key_hash(), n_words, "_possible")
+            kept = {name: F.when(F.col("_possible"), F.col(name)) for name in self.on}
+            rows = rows.withColumns(kept).drop("_possible")
+        return self.join_counted(rows, "left").drop(*self.on)
+
     @contextmanager
     def repeated_join(self, facts: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
         """For loops: a function that joins stored facts to any table no larger than this one.
@@ -84,8 +100,13 @@ class Lookup:
         with _cached(spread.sortWithinPartitions(*self.on, _SALT)) as placed:
             yield lambda table: self._join_salted(placed, pieces, table, "inner")
 
+    def _key_hash(self) -> Column:
+        """Equal on both sides, even where the facts hold the key in another type."""
+        fields = (self.table.schema[name] for name in self.on)
+        return F.xxhash64(*[F.col(field.name).try_cast(field.dataType) for field in fields])
+
     def _salt(self, facts: DataFrame) -> tuple[DataFrame, Column]:
-        pieces = _pieces_per_key(facts, F.xxhash64(*self.on))
+        pieces = _pieces_per_key(facts, self._key_hash())
         # The salt comes from the row's content, so a retried task assigns the same one.
         return facts.withColumn(_SALT, F.pmod(F.hash(*map(quoted, facts.columns)), pieces)), pieces
 
