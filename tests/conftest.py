@@ -6,10 +6,10 @@ from trailmart.session import start_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone is half an hour off any UTC hour, which no result may notice."""
+    """A session that retries a failed task, in a time zone that no result may notice."""
     folder = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kolkata",

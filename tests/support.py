@@ -3,7 +3,9 @@
 import json
 import math
 import os
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -73,6 +75,13 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def assert_rows(result: DataFrame | pa.Table, expected) -> None:
     """The result holds exactly these rows, in any order, up to floating-point noise."""
     actual, expected = rows_of(result), sorted(map(tuple, expected), key=_sort_key)

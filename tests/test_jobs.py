@@ -10,7 +10,7 @@ from tests.support import DAY, HOUR, MONDAY, assert_rows, frame, message, record
 from trailmart import schemas
 from trailmart.jobs import features, matrix
 from trailmart.jobs.chain import topic_to_features
-from trailmart.jobs.cli import JOBS, main, run_job
+from trailmart.jobs.cli import JOBS, SettingError, main, run_job
 from trailmart.jobs.mart import publish_client_mart, refresh_client_mart
 from trailmart.jobs.ratings import write_rating_histogram
 from trailmart.jobs.relevance import write_domain_ranking
@@ -333,3 +333,15 @@ def test_every_job_explains_its_settings(job, capsys):
     with pytest.raises(SystemExit):
         main([job, "--help"])
     assert "required" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("setting", [{"size": "ten"}, {"drop_empty": "yes"}])
+def test_unreadable_settings_are_named(spark, setting):
+    paths = dict.fromkeys(["logs_path", "audience_path", "output_path"], "unused")
+    with pytest.raises(SettingError, match="is not a value for --"):
+        run_job(spark, "domain_relevance", paths | setting)
+
+
+def test_queries_are_listed_with_their_purpose(capsys):
+    main(["queries"])
+    assert "web_sessions: Browsing sessions" in capsys.readouterr().out

@@ -1,4 +1,4 @@
-"""Held-out quality on the sample tables, and proof that held-out answers never leak in."""
+"""Held-out quality on sample and planted tables, and proof that held-out answers never leak in."""
 
 from collections import Counter, defaultdict
 
@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
-from tests import awkward_tables
+from tests import awkward_tables, planted_tables
 from tests.support import DAY, MONDAY, assert_rows, frame, rows_of, run_sql, sample_dir
 from trailmart.functions.demographics import AGE_BANDS
 from trailmart.models.evaluation import read_quality
@@ -17,9 +17,14 @@ from trailmart.queries import models, sql
 CUTOFF_MS = MONDAY + 14 * DAY
 
 
-@pytest.fixture
-def data_dir():
-    return sample_dir("sf0.01")
+@pytest.fixture(scope="module")
+def planted_dir(spark, tmp_path_factory):
+    return awkward_tables.write(tmp_path_factory.mktemp("planted"), planted_tables.build())
+
+
+@pytest.fixture(params=["sf0.01", "planted"])
+def data_dir(request, planted_dir):
+    return planted_dir if request.param == "planted" else sample_dir(request.param)
 
 
 @pytest.fixture
@@ -51,7 +56,9 @@ def test_gender_and_age(spark, data_dir, model_dir):
     assert age_accuracy > (aged.band == known[~known.held_out].band.mode()[0]).mean()
     measured = {"gender_auc": gender_auc, "age_accuracy": age_accuracy}
     assert read_quality(spark, model_dir) == pytest.approx(measured, abs=0.01)
-    assert len(PipelineModel.load(f"{model_dir}/age").stages[0].vocabulary) == 1000
+    top = run_sql(data_dir, f"with {sql.STRICT_VISITS}, {sql.VOCABULARY} from vocabulary")
+    saved = PipelineModel.load(f"{model_dir}/age").stages[0].vocabulary
+    assert saved == sorted(top["domain"].to_pylist())
 
 
 def test_audience_lookalikes(spark, data_dir, model_dir):
@@ -145,8 +152,8 @@ def test_domain_categories(spark, data_dir, model_dir):
     assert read_quality(spark, model_dir)["accuracy"] == pytest.approx(accuracy)
 
 
-def test_forecast(spark):
-    data_dir = sample_dir("sf0.1")
+@pytest.mark.parametrize("data_dir", ["sf0.1", "planted"], indirect=True)
+def test_forecast(spark, data_dir):
     buys = f"select {sql.hour_start('timestamp')}, {sql.PURCHASES} from shop_archive group by 1"
     per_hour = Counter(dict(rows_of(run_sql(data_dir, buys))))
     start = CUTOFF_MS // 1000

@@ -7,9 +7,10 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, physical_plan, rows_of
 from trailmart.plans import pivot
 from trailmart.plans.bloom import with_possible_match
 from trailmart.plans.components import connected_components
@@ -26,10 +27,6 @@ LINKS = "uid string, thing string"
 CELLS = "uid string, column_name string, n bigint"
 
 
-def physical_plan(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_equals_a_plain_join(spark, join_strategy, how):
     keys = ["hot"] * 40 + ["a", "b", "unknown", None, None]
@@ -84,6 +81,17 @@ def test_aggregates_come_with_the_materialized_rows(spark):
     assert materialize_with(spark.range(0), total=F.sum("id"))[1] == {"total": None}
 
 
+def test_a_task_that_dies_halfway_is_not_counted_twice(spark):
+    def die_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    flaky = spark.range(100_000).mapInArrow(die_at_first, "id long")
+    rows, seen = materialize_with(flaky, n=F.count("*"))
+    assert rows.count() == seen["n"] == 100_000
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -58,20 +58,37 @@ JOBS = {
     "query": reports.run_query,
 }
 
+# How the text of a setting is read, by the type of its parameter.
+_READERS = {
+    int: int,
+    int | None: int,
+    bool: {"true": True, "false": False}.__getitem__,
+    date: date.fromisoformat,
+    Sequence[str]: lambda text: text.split(","),
+}
+
 _LIST_QUERIES = "queries"
 _REPORT_ROWS = 200
 
 
+class SettingError(ValueError):
+    """A job's setting is missing or can't be read."""
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job named on the command line and print what it reports."""
-    given = vars(_parser().parse_args(argv))
+    parser = _parser()
+    given = vars(parser.parse_args(argv))
     name = given.pop("job")
     if name == _LIST_QUERIES:
         print(reports.describe_queries())
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("trailmart").setLevel(logging.INFO)
-    report = run_job(start_session(f"trailmart {name}"), name, given)
+    try:
+        report = run_job(start_session(f"trailmart {name}"), name, given)
+    except SettingError as error:
+        parser.error(str(error))
     if isinstance(report, DataFrame):
         report.show(_REPORT_ROWS, truncate=False)
     elif report is not None:
@@ -87,7 +104,7 @@ def run_job(spark: SparkSession, name: str, given: Mapping[str, str | None]) ->
         if text is not None:
             arguments[setting.name] = _convert(text, setting)
         elif setting.default is setting.empty:
-            raise ValueError(f"pass {_option(setting)} or set {spark_property}")
+            raise SettingError(f"pass {_option(setting)} or set {spark_property}")
     return JOBS[name](spark, **arguments)
 
 
@@ -96,13 +113,10 @@ def _settings(name: str) -> list[inspect.Parameter]:
 
 
 def _convert(text: str, setting: inspect.Parameter) -> Any:
-    if setting.annotation is bool:
-        if text not in ("true", "false"):
-            raise ValueError(f"{_option(setting)} must be true or false, not {text!r}")
-        return text == "true"
-    if setting.annotation == Sequence[str]:
-        return text.split(",")
-    return {int: int, int | None: int, date: date.fromisoformat}.get(setting.annotation, str)(text)
+    try:
+        return _READERS.get(setting.annotation, str)(text)
+    except (KeyError, ValueError):
+        raise SettingError(f"{text!r} is not a value for {_option(setting)}") from None
 
 
 def _option(setting: inspect.Parameter) -> str:

@@ -1,4 +1,4 @@
-"""Who a user is, judged by the set of vocabulary domains they visit.
+"""Who a user is, told by the set of vocabulary domains they visit.
 
 The classifiers are naive Bayes. It trains in one aggregation, gives the same model however the
 data is partitioned, and on these sparse features does as well as logistic regression. A saved model

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trailmart.models.evaluation import report_quality, share_of
 from trailmart.operators.matrix import item_events
+from trailmart.plans.blocks import shard_count
 from trailmart.plans.joins import Lookup
 from trailmart.plans.kernels import by_taste
 from trailmart.plans.lineage import materialize, materialize_with
@@ -15,7 +16,7 @@ from trailmart.plans.ranking import numbered
 from trailmart.plans.scoring import best_unseen
 
 _ITEMS_PER_TILE = 10_000
-_LINKS_PER_BLOCK = 1_000_000
+_LINKS_PER_BLOCK = range(10_000, 5_000_000)
 
 
 def recommend_items(events: DataFrame, last_day: int, model_dir: str, size: int = 10) -> DataFrame:
@@ -51,7 +52,7 @@ def save_tastes(links: DataFrame, n_links: int, model_dir: str) -> None:
     users = Lookup(numbered(links, "uid", "uid_number"), "uid")
     items = Lookup(numbered(links, "item", "item_number"), "item")
     ratings = users.join(items.join(links, stored=True)).withColumn("rating", F.lit(1.0))
-    blocks = max(2, ceil(n_links / _LINKS_PER_BLOCK))
+    blocks = shard_count(links.sparkSession, n_links, _LINKS_PER_BLOCK)
     model = ALS(
         userCol="uid_number",
         itemCol="item_number",
