@@ -11,6 +11,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
+        # On tables this small, the JVM's optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kolkata",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),

@@ -17,6 +17,7 @@ from trailmart.jobs.relevance import write_domain_ranking
 from trailmart.jobs.routing import audit_topic, route_events
 from trailmart.jobs.weblogs import load_web_logs, nest_web_logs
 from trailmart.sources import jdbc
+from trailmart.sources.files import read_histories
 from trailmart.sources.routed import read_routed
 from trailmart.sources.versions import VersionedTable
 
@@ -93,12 +94,25 @@ def test_log_load_and_nesting(spark, tmp_path, out):
     rejected = [("-", "1", "x", "no_uid"), ("u", "unknown", "http://a.example", "bad_time")]
     assert_rows(spark.read.parquet(str(tmp_path / "bad")), rejected)
 
-    nest_web_logs(spark, logs, str(tmp_path / "nested"), hours=1)
-    documents = sorted(only_file(tmp_path / "nested" / "p_date=19700102").splitlines())
-    assert list(map(json.loads, documents)) == [
-        history("u", (86_400_500, "http://a.example"), (86_400_500, "http://b.example")),
-        history("u", (90_000_000, "http://a.example")),
-    ]
+    nest_web_logs(spark, logs, str(tmp_path / "nested"))
+    assert json.loads(only_file(tmp_path / "nested" / "p_date=19700102")) == history(
+        "u",
+        (86_400_500, "http://a.example"),
+        (86_400_500, "http://b.example"),
+        (90_000_000, "http://a.example"),
+    )
+
+
+def test_a_crawlers_day_is_nested_into_several_documents(spark, tmp_path, out, join_strategy):
+    visits = [("crawler", 1, "same")] * 300 + [("crawler", i, "other") for i in range(300)]
+    visits += [("person", 2, "b"), ("person", 1, "a")]
+    logs = write_lines(tmp_path / "logs", *(f"{uid}\t{ts}\t{url}" for uid, ts, url in visits))
+    nest_web_logs(spark, logs, out, list_size=50)
+    documents = read_histories(spark, out)
+    sizes = rows_of(documents.selectExpr("size(visits)", "uid"))
+    assert max(sizes)[0] < 100 and (2, "person") in sizes
+    flat = documents.selectExpr("uid", "inline(visits)")
+    assert_rows(flat, [(uid, ts * 1000, url) for uid, ts, url in visits])
 
 
 @pytest.fixture

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmart.functions.times import HOUR_MS, day_key
+from trailmart.functions.times import day_key
 from trailmart.operators.weblogs import OK, load_report, nest_visits, with_load_status
 from trailmart.schemas import LOADED_LOG, REJECTED_LOG
 from trailmart.sources import connectors
@@ -31,6 +31,11 @@ def load_web_logs(
     return load_report(loaded.unionByName(connectors.read(spark, quarantine)))
 
 
-def nest_web_logs(spark: SparkSession, input_path: str, output_path: str, hours: int = 24) -> None:
-    """Pack log files into JSON history documents, each covering one user for so many hours."""
-    write_histories(nest_visits(read_web_logs(spark, input_path), hours * HOUR_MS), output_path)
+def nest_web_logs(
+    spark: SparkSession, input_path: str, output_path: str, list_size: int = 100_000
+) -> None:
+    """Pack log files into JSON history documents, one for each user and day.
+
+    A day of over ``list_size`` visits gets several documents.
+    """
+    write_histories(nest_visits(read_web_logs(spark, input_path), list_size), output_path)

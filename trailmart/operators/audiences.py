@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trailmart.functions.names import normalize_name
 from trailmart.functions.shop import is_buy
+from trailmart.plans.blocks import with_part
 from trailmart.plans.cooccurrence import Links, compare
 from trailmart.plans.joins import Lookup
 from trailmart.plans.lineage import materialize
@@ -25,15 +26,10 @@ def members(audience_lists: DataFrame, audience: str = CAR_OWNERS) -> DataFrame:
 
 
 def as_lists(membership: DataFrame, list_size: int = LIST_SIZE) -> DataFrame:
-    """Rows of ``audience`` and sorted ``uids``; a large audience is cut into lists of that size.
-
-    Members are dealt out by hash, so the size is met on average rather than exactly.
-    """
+    """Rows of ``audience`` and sorted ``uids``, in as many lists of about that size as it takes."""
     listed = materialize(membership.select("audience", "uid").distinct())
-    sizes = Lookup(listed.groupBy("audience").count(), "audience")
-    part = F.pmod(F.xxhash64("uid"), F.ceil(F.col("count") / list_size))
-    lists = sizes.join(listed, stored=True).groupBy("audience", part)
-    return lists.agg(F.sort_array(F.collect_list("uid")).alias("uids")).select("audience", "uids")
+    lists = with_part(listed, ["audience"], list_size).groupBy("audience", "part")
+    return lists.agg(F.sort_array(F.collect_list("uid")).alias("uids")).drop("part")
 
 
 def category_buyers(events: DataFrame) -> DataFrame:

@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailmart.functions.times import DAY_MS, day_key, log_millis, period_number
+from trailmart.functions.times import day_key, log_millis
 from trailmart.functions.urls import decoded_domain, decoded_host, strip_www
+from trailmart.plans.blocks import with_part
 from trailmart.plans.lineage import once
 
 OK = "ok"
 
+_USER_DAY = ("uid", "p_date")
+
 
 def is_given(field: str) -> Column:
     """Whether a log field has a value; loggers write nothing or a dash when they have none."""
@@ -47,20 +50,23 @@ def url_hosts(logs: DataFrame) -> DataFrame:
     return hosts.select("url", "host", strip_www(F.col("host")).alias("domain"), "n")
 
 
-def nest_visits(logs: DataFrame, span_ms: int = DAY_MS) -> DataFrame:
-    """History documents: per user and span of time, the visits in order of time and URL.
+def nest_visits(logs: DataFrame, list_size: int | None = None) -> DataFrame:
+    """History documents: per user and UTC day, the visits in order of time and URL.
 
-    A document is a single row, so the busiest user's span must fit into one. Readers pool all
-    documents of a user, so a shorter span, such as an hour, changes nothing for them.
+    A document is a single row, which a crawler's day may not fit into. With ``list_size``, a longer
+    day is dealt out to several documents of about that size, at the price of a second scan. Readers
+    pool all documents of a user, so nothing changes for them.
     """
     ms = F.col("visit_ms")
-    visit = F.struct(ms.alias("timestamp"), "url")
-    return (
-        timed_requests(logs.where(is_given("url")))
-        .groupBy("uid", day_key(ms).alias("p_date"), period_number(ms, span_ms).alias("span"))
-        .agg(F.count("*").alias("n_visits"), F.sort_array(F.collect_list(visit)).alias("visits"))
-        .drop("span")
+    visits = timed_requests(logs.where(is_given("url"))).select(
+        "uid", day_key(ms).alias("p_date"), F.struct(ms.alias("timestamp"), "url").alias("visit")
     )
+    if list_size is None:
+        documents = visits.groupBy(*_USER_DAY)
+    else:
+        documents = with_part(visits, _USER_DAY, list_size).groupBy(*_USER_DAY, "part")
+    in_order = F.sort_array(F.collect_list("visit")).alias("visits")
+    return documents.agg(F.count("*").alias("n_visits"), in_order).drop("part")
 
 
 def with_load_status(logs: DataFrame) -> DataFrame:

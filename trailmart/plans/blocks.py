@@ -1,11 +1,25 @@
-"""Cutting a matrix product into numbered blocks, each small enough for one task."""
+"""Cutting large groups and matrix products into pieces that each fit one task."""
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from trailmart.plans.joins import shuffle_partitions
+from trailmart.plans.joins import Lookup, shuffle_partitions
+
+
+def with_part(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Add ``part``, which cuts each group of over ``size`` rows into parts of about that many.
+
+    Rows are dealt out by their place in the input, so copies of one row are spread as well. They
+    are read twice and must come from files or be materialized, which gives them a fixed place.
+    """
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / size).alias("_parts"))
+    oversized = Lookup(sizes.where("_parts > 1"), *keys)
+    placed = rows.withColumn("part", F.xxhash64(F.monotonically_increasing_id()))
+    sized = oversized.join(placed, "left", stored=True)
+    return sized.withColumn("part", F.zeroifnull(F.pmod("part", "_parts"))).drop("_parts")
 
 
 def shard_count(spark: SparkSession, n_rows: float, rows_per_shard: range) -> int:
