@@ -3,6 +3,9 @@ import pytest
 from tests import awkward_tables
 from trailmart.session import start_session
 
+# On tables this small, the JVM's optimizing compiler costs more time than it saves.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -11,8 +14,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
-        # On tables this small, the JVM's optimizing compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": QUICK_JVM,
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kolkata",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
