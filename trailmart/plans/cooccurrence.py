@@ -17,7 +17,7 @@ from trailmart.plans.lineage import materialize_with
 from trailmart.plans.ranking import top_per_group
 
 TILE_SIZE = 2048
-_LINKS_PER_BLOCK = range(5_000, 5_000_000)
+_LINKS_PER_BLOCK = range(5_000, 2_000_000)
 
 
 class Links:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trailmart.plans import candidates
 from trailmart.plans.components import connected_components
+from trailmart.plans.cooccurrence import Links, compare
 from trailmart.plans.joins import Lookup
 from trailmart.plans.lineage import materialize
 
@@ -103,18 +104,14 @@ class SimilarityJoin:
         return self._similar(pairs.withColumn("n_shared", n_shared))
 
     def _compare_links(self, links: DataFrame) -> DataFrame:
-        """Pairs with a giant set. Only the few users of a comparable size take part."""
-        side_a, side_b = (
-            links.selectExpr("thing", f"uid as {side}", f"size as size_{side}") for side in "ab"
-        )
-        counts = (
-            side_a.join(side_b.hint("merge"), "thing")
-            .where(F.expr("a < b") & (F.greatest("size_a", "size_b") > self.longest_array))
-            .where(candidates.suffices(F.least("size_a", "size_b"), self._share))
-            .groupBy("a", "b", "size_a", "size_b")
-            .agg(F.count("*").alias("n_shared"))
-        )
-        return self._similar(counts)
+        """Pairs with a giant set. Only the few users of a comparable size take part.
+
+        With users and things swapped, that is a count of co-occurrences, which lists no pairs.
+        """
+        swapped = Links(links.selectExpr("thing as uid", "uid as owner"), "owner")
+        pairs = compare(swapped, swapped).withColumnsRenamed({"n_a": "size_a", "n_b": "size_b"})
+        has_giant = F.greatest("size_a", "size_b") > self.longest_array
+        return self._similar(pairs.where(F.expr("a < b") & has_giant))
 
     def _similar(self, pairs: DataFrame) -> DataFrame:
         return pairs.where(candidates.suffices(F.col("n_shared"), self._share)).selectExpr(
