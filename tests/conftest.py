@@ -29,15 +29,18 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def set_conf(spark):
     """Change session properties for one test."""
-    changed = []
+    before = {}
 
     def change(key, value):
-        changed.append(key)
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture(params=["broadcast", "salted"])

@@ -36,6 +36,7 @@ from trailmart.sources.routed import read_routed
 from trailmart.sources.tables import read_table
 from trailmart.streaming import items, relevance, routing, sales, scoring, sessions
 from trailmart.streaming.schedule import AVAILABLE_NOW, Schedule
+from trailmart.streaming.state import FEW_PARTITIONS
 from trailmart.streaming.tables import DELETED, StreamTable
 
 TABLES = awkward_tables.build()
@@ -178,6 +179,13 @@ def test_state_per_user_is_kept_on_disk(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_hourly_state_takes_few_partitions(spark, tmp_path, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "2000")
+    stream = Feed(spark, tmp_path, sales.start_hourly_sales).deliver([record(0, message())])
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == FEW_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
     feed = Feed(spark, tmp_path, sessions.start_shop_sessions)
     feed.deliver([record(0, message()), record(1, message("u", "buy", timestamp=MONDAY + HOUR))])

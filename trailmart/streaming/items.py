@@ -15,7 +15,8 @@ from trailmart.plans.lineage import materialize
 from trailmart.plans.ranking import top_per_group
 from trailmart.plans.timeline import near_any
 from trailmart.sources.connectors import Location
-from trailmart.streaming.schedule import Schedule, state_on_disk
+from trailmart.streaming.schedule import Schedule
+from trailmart.streaming.state import large_state
 from trailmart.streaming.tables import StreamTable, publish_updates
 
 _VIEW_BUCKET = ("uid", "item", "bucket")
@@ -30,7 +31,7 @@ def start_item_counts(records: DataFrame, target: Location, schedule: Schedule)
         .groupBy(*key)
         .agg(F.count("*").alias("n"), F.max("timestamp").alias("last_ms"))
     )
-    with state_on_disk(records.sparkSession):
+    with large_state(records.sparkSession):
         return publish_updates(cells, key, target, schedule)
 
 

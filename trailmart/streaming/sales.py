@@ -11,7 +11,8 @@ from trailmart.operators import reach, sales
 from trailmart.operators.events import timed_events
 from trailmart.schemas import EVENT_FIELDS
 from trailmart.sources.connectors import Location
-from trailmart.streaming.schedule import Schedule, state_on_disk
+from trailmart.streaming.schedule import Schedule
+from trailmart.streaming.state import large_state, small_state
 from trailmart.streaming.tables import StreamTable, publish_updates
 
 # Fields of an hourly message, in the order in which consumers get them.
@@ -31,7 +32,8 @@ def start_hourly_sales(
     """Publish a message for every hour that a batch touches; events count however late they are."""
     hours = sales.hourly_sales(timed_events(records), window_seconds)
     messages = hours.select(*keyed_message(F.col("start_ts"), *HOURLY_MESSAGE))
-    return publish_updates(messages, ["key"], target, schedule)
+    with small_state(records.sparkSession):
+        return publish_updates(messages, ["key"], target, schedule)
 
 
 def decode_hourly_messages(messages: DataFrame) -> DataFrame:
@@ -46,7 +48,8 @@ def start_recent_hourly_sales(
 ) -> StreamingQuery:
     """Publish hourly sales with a few hours of state, at the price of dropping later events."""
     hours = sales.recent_hourly_sales(timed_events(records), max_lateness)
-    return publish_updates(hours, ["start_ts"], target, schedule)
+    with small_state(records.sparkSession):
+        return publish_updates(hours, ["start_ts"], target, schedule)
 
 
 def start_sliding_category_sales(
@@ -54,7 +57,8 @@ def start_sliding_category_sales(
 ) -> StreamingQuery:
     """Publish each category's sales in one-hour windows that start every quarter of an hour."""
     windows = sales.sliding_category_sales(timed_events(records, BUY))
-    return publish_updates(windows, ["start_ts", "category"], target, schedule)
+    with small_state(records.sparkSession):
+        return publish_updates(windows, ["start_ts", "category"], target, schedule)
 
 
 def start_unique_visitors(
@@ -62,7 +66,8 @@ def start_unique_visitors(
 ) -> StreamingQuery:
     """Publish estimated distinct shoppers per hour; an hour's state is one small sketch."""
     hours = reach.hourly_unique_visitors(timed_events(records))
-    return publish_updates(hours, ["start_ts"], target, schedule)
+    with small_state(records.sparkSession):
+        return publish_updates(hours, ["start_ts"], target, schedule)
 
 
 def start_deduplicated_hourly_sales(
@@ -92,7 +97,7 @@ def start_deduplicated_hourly_sales(
         )
         totals.add(hours, batch_id, ["start_ts"])
 
-    with state_on_disk(records.sparkSession):
+    with large_state(records.sparkSession):
         return schedule.each_batch(fresh, add)
 
 
