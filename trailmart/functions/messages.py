@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from trailmart.functions.times import in_calendar
 from trailmart.schemas import EVENT_FIELDS, SHOP_EVENT
 
-# A JSON number with a fraction or an exponent.
-_FRACTION = r"-?(?>0|[1-9][0-9]*)(?=[.eE])(?:\.[0-9]+)?+(?:[eE][-+]?[0-9]+)?+"
+_TEXT_FIELDS = [name for name in EVENT_FIELDS if name != "timestamp"]
+_JSON_NUMBER = r"-?(?>0|[1-9][0-9]*)(?:\.[0-9]+)?+(?:[eE][-+]?[0-9]+)?+"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -26,7 +26,7 @@ _STRICT_JSON = {
 
 def read_plainly(value: Column) -> Column:
     """The message read with the declared schema; ``is_plain`` tells whether that can be trusted."""
-    return F.from_json(_quote_fractions(value), f"{SHOP_EVENT}, rejected string", _STRICT_JSON)
+    return F.from_json(_quote_numbers(value), f"{SHOP_EVENT}, rejected string", _STRICT_JSON)
 
 
 def is_plain(value: Column, plain: Column) -> Column:
@@ -40,7 +40,7 @@ def read_carefully(value: Column) -> Column:
 
     The timestamp may have any JSON type, so nothing but bad syntax gets a message rejected.
     """
-    envelope = F.concat(F.lit('{"events":['), _quote_fractions(value), F.lit('],"closed":true}'))
+    envelope = F.concat(F.lit('{"events":['), _quote_numbers(value), F.lit('],"closed":true}'))
     fields = SHOP_EVENT.replace("timestamp bigint", "timestamp variant")
     schema = f"events array<struct<{fields}>>, closed boolean, rejected string"
     return F.from_json(envelope, schema, _STRICT_JSON)
@@ -55,9 +55,10 @@ def event_of(plain: Column, careful: Column) -> Column:
     events = careful["events"]
     only = F.get(events, 0)
     is_whole = careful["rejected"].isNull() & careful["closed"] & (F.array_size(events) == 1)
-    return F.when(careful.isNull() & plain.isNotNull(), _event(plain, plain["timestamp"])).when(
-        is_whole & only.isNotNull(), _event(only, F.to_json(only["timestamp"]).try_cast("bigint"))
-    )
+    is_integer = F.schema_of_variant(only["timestamp"]) == "BIGINT"
+    ms = F.when(is_integer, only["timestamp"].try_cast("bigint"))
+    plainly = F.when(careful.isNull() & plain.isNotNull(), _event(plain, plain["timestamp"]))
+    return plainly.when(is_whole & only.isNotNull(), _event(only, ms))
 
 
 def may_be_of_type(value: Column, *event_types: str) -> Column:
@@ -71,12 +72,12 @@ def keyed_message(key: Column, *fields: str) -> list[Column]:
     return [key.cast("string").alias("key"), value.alias("value")]
 
 
-def _quote_fractions(value: Column) -> Column:
+def _quote_numbers(value: Column) -> Column:
     """Spark would turn 12.50 into 12.5 and 12345678.5 into 1.23456785E7; in quotes they stay."""
-    field = "|".join(EVENT_FIELDS)
-    return F.regexp_replace(value, rf'("(?:{field})"\s*:\s*)({_FRACTION})', '$1"$2"')
+    field = "|".join(_TEXT_FIELDS)
+    return F.regexp_replace(value, rf'("(?:{field})"\s*:\s*)({_JSON_NUMBER})', '$1"$2"')
 
 
 def _event(read: Column, ms: Column) -> Column:
-    texts = [read[name].alias(name) for name in EVENT_FIELDS if name != "timestamp"]
+    texts = [read[name].alias(name) for name in _TEXT_FIELDS]
     return F.struct(*texts, F.when(in_calendar(ms), ms).alias("timestamp"))
