@@ -15,6 +15,7 @@ An *entry* is a set in a bucket: its ``leader``, ``size`` and ``signature``, and
 that it can ``possibly`` share with a set that it first meets there.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
 from math import floor
@@ -37,6 +38,10 @@ class Buckets(NamedTuple):
     roomy: DataFrame
     crowded: DataFrame | None
 
+    def map(self, change: Callable[[DataFrame], DataFrame]) -> "Buckets":
+        """The same buckets with a change made to all entries."""
+        return Buckets(change(self.roomy), None if self.crowded is None else change(self.crowded))
+
 
 def signature(thing: Column | str) -> Column:
     """Aggregate: 64 bits, each the parity of the set's things that hash to it."""
@@ -73,13 +78,6 @@ def into_buckets(sets: Lookup, share: Fraction, min_size: int, capacity: int) ->
         entries = materialize_as_table(split.join(finer, "semi", stored=True))
 
 
-def within_buckets(roomy: DataFrame, share: Fraction) -> DataFrame:
-    """The plausible pairs ``a`` < ``b`` of buckets whose size is bounded."""
-    placed = roomy.repartition(shuffle_partitions(roomy.sparkSession), "bucket")
-    pairs = _side(placed, "a").join(_side(placed, "b").hint("merge"), "bucket")
-    return _plausible(pairs.where("leader_a < leader_b").where(_may_meet(share)), share)
-
-
 def with_pivots(crowded: DataFrame, share: Fraction) -> DataFrame:
     """The plausible pairs of each entry and a few arbitrary others of its bucket."""
     pivots = top_per_group(crowded, "bucket", [F.xxhash64("bucket", "leader")], _PIVOTS_PER_BUCKET)
@@ -87,8 +85,21 @@ def with_pivots(crowded: DataFrame, share: Fraction) -> DataFrame:
     return _plausible(pairs, share)
 
 
-def across_components(crowded: DataFrame, share: Fraction) -> DataFrame:
-    """The plausible pairs of crowded buckets, except those whose ``component`` is the same.
+def across_components(buckets: Buckets, share: Fraction) -> DataFrame:
+    """The plausible pairs ``a`` < ``b``, except those known to lie in the same ``component``."""
+    pairs = _in_roomy(buckets.roomy, share)
+    return pairs if buckets.crowded is None else pairs.union(_in_crowded(buckets.crowded, share))
+
+
+def _in_roomy(roomy: DataFrame, share: Fraction) -> DataFrame:
+    """Buckets of a bounded size are searched entry by entry."""
+    placed = roomy.repartition(shuffle_partitions(roomy.sparkSession), "bucket")
+    pairs = _side(placed, "a").join(_side(placed, "b").hint("merge"), "bucket")
+    return _plausible(pairs.where("leader_a < leader_b").where(_may_meet(share)), share)
+
+
+def _in_crowded(crowded: DataFrame, share: Fraction) -> DataFrame:
+    """Buckets of any size are searched kind by kind.
 
     Entries that the filters can't tell apart form a kind, and a bucket has few kinds however large
     it is. Of two kinds that may hold a pair, the smaller one is sent to the larger one's entries.
@@ -99,7 +110,6 @@ def across_components(crowded: DataFrame, share: Fraction) -> DataFrame:
         _side(kinds, "a")
         .join(_side(kinds, "b").hint("merge"), "bucket")
         .where("count_a > count_b or (count_a = count_b and kind_a >= kind_b)")
-        .where("(component_a = component_b) is not true")
         .where(_may_meet(share))
         .select("kind_a", "kind_b")
     )
@@ -160,7 +170,8 @@ def _side(entries: DataFrame, side: str) -> DataFrame:
 
 
 def _may_meet(share: Fraction) -> Column:
-    return F.expr("guest_a + guest_b < 2") & suffices(F.least("possibly_a", "possibly_b"), share)
+    eligible = F.expr("guest_a + guest_b < 2 and (component_a = component_b) is not true")
+    return eligible & suffices(F.least("possibly_a", "possibly_b"), share)
 
 
 def _plausible(pairs: DataFrame, share: Fraction) -> DataFrame:

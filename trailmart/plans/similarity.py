@@ -79,20 +79,17 @@ class SimilarityJoin:
         sets = leaders.keyed_by("leader")
 
         buckets = candidates.into_buckets(sets, self._share, self.min_size, self.bucket_capacity)
-        proposed = candidates.within_buckets(buckets.roomy, self._share)
-        if buckets.crowded is not None:
-            proposed = proposed.union(self._propose_in_crowds(buckets.crowded, sets))
         members = leaders.join(user_sets, stored=True).select("uid", "size", "leader")
-        return SimilarSets(members, self._check(proposed, sets))
+        return SimilarSets(members, self._check(self._propose(buckets, sets), sets))
 
-    def _propose_in_crowds(self, entries: DataFrame, sets: Lookup) -> DataFrame:
-        if not self.spanning:
-            unconnected = entries.withColumn("component", F.lit(None).cast("string"))
-            return candidates.across_components(unconnected, self._share)
+    def _propose(self, buckets: candidates.Buckets, sets: Lookup) -> DataFrame:
+        if not self.spanning or buckets.crowded is None:
+            alone = buckets.map(lambda entries: entries.withColumn("component", F.lit(None)))
+            return candidates.across_components(alone, self._share)
         # A few comparisons per set connect nearly all of a crowd of near copies.
-        edges = materialize(self._check(candidates.with_pivots(entries, self._share), sets))
+        edges = materialize(self._check(candidates.with_pivots(buckets.crowded, self._share), sets))
         components = Lookup(connected_components(edges).toDF("leader", "component"), "leader")
-        labelled = components.join(entries, "left", stored=True)
+        labelled = buckets.map(lambda entries: components.join(entries, "left", stored=True))
         return edges.select("a", "b").union(candidates.across_components(labelled, self._share))
 
     def _check(self, proposed: DataFrame, sets: Lookup) -> DataFrame:
