@@ -18,7 +18,7 @@ from trailmart.plans.cooccurrence import Links, shared_users
 from trailmart.plans.joins import Lookup, broadcast_limit
 from trailmart.plans.kernels import by_taste
 from trailmart.plans.lineage import materialize_with, scratch_folder
-from trailmart.plans.ranking import running_total, top_per_group
+from trailmart.plans.ranking import running_total, top_per_group, with_previous
 from trailmart.plans.scoring import best_unseen
 from trailmart.plans.similarity import SimilarityJoin
 from trailmart.plans.timeline import as_of, with_session_start
@@ -113,6 +113,16 @@ def test_running_total_across_ranges(spark, set_conf):
     assert_rows(running_total(rows, "id", "n", "sum"), [(i, i % 7, s) for i, s in enumerate(sums)])
 
 
+@pytest.mark.parametrize("n_rows", [0, 1, 3, 300])
+def test_previous_row_across_ranges(spark, set_conf, n_rows):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = sorted((i % 3, f"{i:03}") for i in range(n_rows))
+    rows = [(None, "first"), (0, None), *rows][:n_rows]
+    linked = with_previous(frame(spark, "key int, v string", rows[::-1] * 2), "before")
+    expected = [(*row, *before) for row, before in zip(rows, [(None, None), *rows])]
+    assert_rows(linked.selectExpr("key", "v", "before.key as k0", "before.v as v0"), expected)
+
+
 def test_wide_form_keeps_any_name(spark, tmp_path):
     names = ["a.b", "`x`", "it's", 'q"', "${v}", "c0", "n", "ü (1), 2%", "back\\slash"]
     cells = [(f"u{i % 2}", name, i + 1) for i, name in enumerate(names)]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trailmart.functions.shop import is_buy, is_view, revenue
 from trailmart.functions.times import DAY_MS, HOUR_MS, period_number, utc_date, weekday
+from trailmart.operators.events import RECORD_KEY
 from trailmart.operators.matrix import item_events
 from trailmart.plans.joins import Lookup
 from trailmart.plans.lineage import materialize, materialize_with
@@ -110,7 +111,7 @@ def in_view_buckets(events: DataFrame, window_ms: int = VIEW_WINDOW_MS) -> DataF
 
     Views of the same instant are merged and counted in ``views``; buys keep their record's place.
     """
-    record = [F.when(is_buy(), F.col(c)).alias(c) for c in ("topic_partition", "topic_offset")]
+    record = [F.when(is_buy(), F.col(c)).alias(c) for c in RECORD_KEY]
     merged = (
         item_events(events)
         .where("timestamp is not null")
@@ -124,19 +125,24 @@ def in_view_buckets(events: DataFrame, window_ms: int = VIEW_WINDOW_MS) -> DataF
 def views_before_buys(bucketed: DataFrame, window_ms: int = VIEW_WINDOW_MS) -> DataFrame:
     """Each buy whose user viewed the item in the window up to it, with the number of such views.
 
-    Running sums replace the interval join, so pairs of views and buys are never formed.
+    Running sums replace the interval join, so pairs of views and buys are never formed. They run
+    over one row per instant, and the buys then look theirs up: a sender that is stuck repeating one
+    purchase overloads no task. The events are read twice.
     """
+    instant = ("uid", "item", "bucket", "timestamp")
     by_time = Window.partitionBy("uid", "item", "bucket").orderBy("timestamp")
     view_ms = F.when(F.col("views") > 0, F.col("timestamp"))
-    return bucketed.select(
-        "topic_partition",
-        "topic_offset",
-        "uid",
-        "item",
-        F.col("timestamp").alias("buy_ms"),
-        trailing_sum("views", by_time, window_ms + 1).alias("n_views"),
-        F.max(view_ms).over(by_time).alias("last_view_ms"),
-    ).where("topic_offset is not null and n_views > 0")
+    matched = (
+        bucketed.groupBy(*instant)
+        .agg(F.sum("views").alias("views"), F.count("topic_offset").alias("buys"))
+        .withColumn("n_views", trailing_sum("views", by_time, window_ms + 1))
+        .withColumn("last_view_ms", F.max(view_ms).over(by_time))
+        .where("buys > 0 and n_views > 0")
+        .drop("views", "buys")
+    )
+    buys = Lookup(matched, *instant).join(bucketed.where("topic_offset is not null"), stored=True)
+    buy_ms = F.col("timestamp").alias("buy_ms")
+    return buys.select(*RECORD_KEY, "uid", "item", buy_ms, "n_views", "last_view_ms")
 
 
 def buyer_value(events: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailmart.functions.times import HOUR_MS, period_number
 from trailmart.operators.audiences import member_lookup, with_membership
 from trailmart.operators.dictionary import entries
 from trailmart.operators.sessions import SESSION_GAP_MS
@@ -12,13 +11,11 @@ from trailmart.plans.components import connected_components
 from trailmart.plans.cooccurrence import nearest_by_jaccard
 from trailmart.plans.joins import Lookup, shuffle_partitions
 from trailmart.plans.lineage import materialize, materialize_with
+from trailmart.plans.ranking import with_previous
 from trailmart.plans.similarity import SimilarityJoin
-from trailmart.plans.timeline import buckets_reached
 
 MIN_DOMAINS = 8
 
-_MOVE_BUCKET_MS = 4 * HOUR_MS
-
 
 def covisited_domains(
     visits: DataFrame, vocabulary_size: int = VOCABULARY_SIZE, size: int = 10
@@ -36,18 +33,15 @@ def domain_moves(visits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     Arrivals from nowhere, or from the same domain, have a null source, so that every domain with a
     timed visit appears.
     """
-    ms = F.col("visit_ms")
-    in_order = Window.partitionBy("uid", "bucket").orderBy("visit_ms", "domain")
-    previous, pause = F.lag("domain").over(in_order), F.try_subtract(ms, F.lag(ms).over(in_order))
-    is_move = (pause <= gap_ms) & (previous != F.col("domain"))
+    timed = visits.where("visit_ms is not null").select("uid", "visit_ms", "domain")
+    is_move = (
+        (F.col("previous.uid") == F.col("uid"))
+        & (F.try_subtract("visit_ms", "previous.visit_ms") <= gap_ms)
+        & (F.col("previous.domain") != F.col("domain"))
+    )
     return (
-        visits.where(ms.isNotNull())
-        .select("uid", "visit_ms", "domain")
-        .distinct()
-        .withColumn("bucket", buckets_reached(ms, gap_ms, _MOVE_BUCKET_MS))
-        .withColumn("source", F.when(is_move, previous))
-        .where(F.col("bucket") == period_number(ms, _MOVE_BUCKET_MS))
-        .groupBy("source", "domain")
+        with_previous(timed, "previous")
+        .groupBy(F.when(is_move, F.col("previous.domain")).alias("source"), "domain")
         .agg(F.count("*").alias("weight"))
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trailmart.functions.shop import is_buy, is_view
 from trailmart.functions.times import HOUR_MS, MINUTE_MS, period_number
-from trailmart.plans.joins import Lookup
+from trailmart.plans.joins import Lookup, pieces_per_key
 from trailmart.plans.lineage import materialize, materialize_with
 from trailmart.plans.timeline import buckets_reached, trailing_sum, with_session_start
 
@@ -20,7 +20,8 @@ def web_sessions(visits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
 
     Each user's time is cut into blocks of a few hours that are sessionized independently, so even
     a session that never ends is spread over many tasks. Most sessions lie inside a block and are
-    then finished. Only the pieces at the blocks' edges are shuffled again to be joined up.
+    then finished. Only the pieces at the blocks' edges are shuffled again to be joined up, along
+    with those of a block so busy that it had to be split by domain.
     """
     found = materialize(_sessions_within_blocks(visits, gap_ms))
     pieces = found.where("domain is not null").withColumnRenamed("session_ms", "start_ms")
@@ -93,9 +94,9 @@ def peak_rates(requests: DataFrame, window_ms: int = MINUTE_MS) -> DataFrame:
 
 
 def _sessions_within_blocks(visits: DataFrame, gap_ms: int) -> DataFrame:
-    """One row per finished session, and one per ``domain`` of each that may go on next door."""
+    """One row per finished session, and one per ``domain`` of each that may go on elsewhere."""
     # Visits within one period of the gap's length share a session, so they can be merged first.
-    stays = (
+    stays = materialize(
         visits.where("visit_ms is not null")
         .groupBy("uid", period_number(F.col("visit_ms"), gap_ms).alias("period"), "domain")
         .agg(
@@ -106,15 +107,18 @@ def _sessions_within_blocks(visits: DataFrame, gap_ms: int) -> DataFrame:
         .withColumn("block", period_number(F.col("period"), _PERIODS_PER_BLOCK))
     )
     at_edge = F.pmod("period", _PERIODS_PER_BLOCK).isin(0, _PERIODS_PER_BLOCK - 1)
-    may_go_on = F.bool_or(at_edge).over(Window.partitionBy("uid", "block", "session_ms"))
-    stays = with_session_start(stays, ["uid", "block"], gap_ms).select(
+    parts = pieces_per_key(stays, F.xxhash64("uid", "block"))
+    split = stays.withColumn("part", F.pmod(F.hash("domain"), parts))
+    session = Window.partitionBy("uid", "block", "part", "session_ms")
+    may_go_on = F.bool_or(at_edge | (parts > 1)).over(session)
+    stays = with_session_start(split, ["uid", "block", "part"], gap_ms).select(
         "*",
         F.struct("start_ms", "domain").alias("entry"),
         F.struct("end_ms", "domain").alias("exit"),
         F.when(may_go_on, F.col("domain")).alias("kept_domain"),
     )
-    merged = _merge_stays(stays, "block", "kept_domain")
-    return merged.drop("block").withColumnRenamed("kept_domain", "domain")
+    merged = _merge_stays(stays, "block", "part", "kept_domain")
+    return merged.drop("block", "part").withColumnRenamed("kept_domain", "domain")
 
 
 def _merge_stays(stays: DataFrame, *further_keys: str) -> DataFrame:

@@ -106,7 +106,7 @@ class Lookup:
         return F.xxhash64(*[F.col(field.name).try_cast(field.dataType) for field in fields])
 
     def _salt(self, facts: DataFrame) -> tuple[DataFrame, Column]:
-        pieces = _pieces_per_key(facts, self._key_hash())
+        pieces = pieces_per_key(facts, self._key_hash())
         # The salt comes from the row's content, so a retried task assigns the same one.
         return facts.withColumn(_SALT, F.pmod(F.hash(*map(quoted, facts.columns)), pieces)), pieces
 
@@ -129,26 +129,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
-def _row_bytes(table: DataFrame) -> Column:
-    """About what a row takes in a hash table: a slot per field, plus text and nested values."""
-    size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns)).cast("bigint")
-    for field in table.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            size += F.zeroifnull(F.octet_length(quoted(field.name)))
-        elif not isinstance(field.dataType, AtomicType):
-            size += 2 * F.zeroifnull(F.octet_length(F.to_json(quoted(field.name))))
-    return size
-
-
-def _pieces_per_key(facts: DataFrame, key: Column) -> Column:
+def pieces_per_key(facts: DataFrame, key: Column) -> Column:
     """Into how many pieces a row's key is cut: 1, unless it would fill over half a partition.
 
     A sample shows which keys are that heavy, and at most two per partition can be. The sample
@@ -167,3 +148,22 @@ def _pieces_per_key(facts: DataFrame, key: Column) -> Column:
             keys_by_pieces[2 ** ceil(log2(wanted))].append(hashed)
     cases = [F.when(key.isin(keys), pieces) for pieces, keys in keys_by_pieces.items()]
     return F.coalesce(*cases, F.lit(1))
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    """About what a row takes in a hash table: a slot per field, plus text and nested values."""
+    size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns)).cast("bigint")
+    for field in table.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.zeroifnull(F.octet_length(quoted(field.name)))
+        elif not isinstance(field.dataType, AtomicType):
+            size += 2 * F.zeroifnull(F.octet_length(F.to_json(quoted(field.name))))
+    return size

@@ -1,13 +1,13 @@
-"""Ranks and running totals that never sort a whole group or table in one task."""
+"""Ranks, running totals and previous rows that never sort a whole group or table in one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.functions.vectors import literal_array
-from trailmart.plans.lineage import materialize
+from trailmart.plans.lineage import materialize_with
 
 
 def top_per_group(
@@ -28,13 +28,35 @@ def running_total(rows: DataFrame, order: str, amount: str, name: str) -> DataFr
     The rows are cut into ranges that are summed in parallel. Only one subtotal per range is
     brought together, to give each range the amount that lies before it.
     """
-    ranges = rows.repartitionByRange(order).withColumn("_range", F.spark_partition_id())
-    ranges = materialize(ranges)
+    ranges, numbers = _in_ranges(rows, order)
     subtotals = dict(ranges.groupBy("_range").agg(F.sum(amount)).collect())
     before = accumulate((subtotals.get(i, 0) for i in range(max(subtotals, default=0))), initial=0)
     so_far = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     offset = literal_array(before, "bigint")[F.col("_range")]
-    return ranges.withColumn(name, offset + F.sum(amount).over(so_far)).drop("_range")
+    dealt = _one_task_each(ranges, numbers)
+    return dealt.withColumn(name, offset + F.sum(amount).over(so_far)).drop("_range")
+
+
+def with_previous(rows: DataFrame, name: str) -> DataFrame:
+    """The distinct rows, each with the struct ``name``: the row before it, by all columns in turn.
+
+    The rows are cut into ranges of equal size, and each range is handed the last row of the one
+    before. Unlike a window per key or time bucket, this stays even however the values crowd.
+    """
+    ranges, numbers = _in_ranges(rows.distinct(), *rows.columns)
+    following = dict(pairwise(numbers))
+    next_range = literal_array(map(following.get, range(numbers[-1])), "int")
+    row = F.struct(*rows.columns)
+    handed_on = (
+        ranges.groupBy("_range")
+        .agg(F.max(row).alias("_last"))
+        .select("_last.*", F.get(next_range, F.col("_range")).alias("_range"))
+        .where("_range is not null")
+    )
+    both = ranges.withColumn("_own", F.lit(True)).unionByName(handed_on, allowMissingColumns=True)
+    previous = F.lag(row).over(Window.partitionBy("_range").orderBy(*rows.columns))
+    linked = _one_task_each(both, numbers).withColumn(name, previous)
+    return linked.where("_own").drop("_own", "_range")
 
 
 def numbered(rows: DataFrame, column: str, name: str) -> DataFrame:
@@ -42,3 +64,15 @@ def numbered(rows: DataFrame, column: str, name: str) -> DataFrame:
     values = rows.select(column, F.lit(1).alias("_one")).distinct()
     counted = running_total(values, column, "_one", name)
     return counted.select(column, (F.col(name) - 1).cast("int").alias(name))
+
+
+def _in_ranges(rows: DataFrame, *order: str) -> tuple[DataFrame, list[int]]:
+    """The rows, materialized with the number of their ``_range``, and the numbers in use."""
+    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranges, seen = materialize_with(ranges, numbers=F.collect_set("_range"))
+    return ranges, sorted(seen["numbers"]) or [0]
+
+
+def _one_task_each(ranges: DataFrame, numbers: Sequence[int]) -> DataFrame:
+    """Hashing the ranges' numbers would give some tasks several ranges and others none."""
+    return ranges.repartitionById(numbers[-1] + 1, "_range")
