@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import stand_ins
-from tests.support import MONDAY, assert_rows, frame, message, record, rows_of
+from tests.support import MONDAY, assert_rows, frame, message, physical_plan, record, rows_of
 from trailmart import schemas
 from trailmart.jobs.routing import route_events
+from trailmart.jobs.streams import follow_topic
 from trailmart.jobs.transfer import copy_table, publish_client_activity
-from trailmart.sources import connectors, jdbc
+from trailmart.sources import connectors, jdbc, routed
 from trailmart.sources.connectors import Endpoint
 from trailmart.sources.files import read_web_logs
 from trailmart.sources.routed import read_routed
@@ -17,6 +18,7 @@ from trailmart.sources.topic import kafka_start, parse_offsets, stream_topic
 from trailmart.sources.versions import VersionedTable
 from trailmart.streaming.sales import start_hourly_sales, start_sliding_category_sales
 from trailmart.streaming.schedule import Schedule
+from trailmart.streaming.tables import StreamTable
 
 KAFKA_RECORD = "offset bigint, partition int, timestamp timestamp, value binary"
 # Host names here are made up and never contacted.
@@ -107,7 +109,9 @@ def test_overwrite_replaces_rows_and_keeps_the_key(spark, keyed_table):
         jdbc.replace_rows(frame(spark, "uid string, n int", [("a", 1), ("a", 2)]), keyed_table)
 
 
-def test_a_load_is_repeated_if_a_retried_task_doubled_its_rows(spark, keyed_table, monkeypatch):
+@pytest.fixture
+def retried(monkeypatch):
+    """The next load writes its rows twice, like a task that is lost just after its commit."""
     write, retried = jdbc._write, []
 
     def write_twice_once(rows, options, mode):
@@ -116,11 +120,36 @@ def test_a_load_is_repeated_if_a_retried_task_doubled_its_rows(spark, keyed_tabl
             retried.append(write(rows, options, mode))
 
     monkeypatch.setattr(jdbc, "_write", write_twice_once)
+    return retried
+
+
+def test_a_load_is_repeated_if_a_retried_task_doubled_its_rows(spark, keyed_table, retried):
     jdbc.replace_rows(frame(spark, "uid string, n int", [("new", 2)]), keyed_table)
     assert retried
     assert_rows(jdbc.read_in_slices(spark, keyed_table, "uid", []), [("new", 2)])
 
 
+def test_a_truncating_load_is_not_doubled_either(spark, retried):
+    table = {"url": jdbc.in_process_url(spark), "dbtable": f"t{uuid.uuid4().hex}"}
+    jdbc.replace_rows(frame(spark, "n int", [(2,)]), table | {"truncate": "true"})
+    assert retried
+    assert_rows(jdbc.read_in_slices(spark, table, "n", []), [(2,)])
+
+
+def test_a_truncating_load_keeps_the_key(spark, keyed_table):
+    truncating = keyed_table | {"truncate": "true"}
+    jdbc.replace_rows(frame(spark, "uid string, n int", [("new", 2)]), truncating)
+    assert_rows(jdbc.read_in_slices(spark, keyed_table, "uid", []), [("new", 2)])
+    with pytest.raises(Exception, match="duplicate key"):
+        jdbc.replace_rows(frame(spark, "uid string, n int", [("a", 1), ("a", 2)]), truncating)
+
+
+def test_the_swap_connects_with_the_same_properties_as_the_load(spark, keyed_table):
+    by_property = keyed_table | {"url": "jdbc:derby:", "databaseName": "memory:trailmart"}
+    jdbc.replace_rows(frame(spark, "uid string, n int", [("new", 2)]), by_property)
+    assert_rows(jdbc.read_in_slices(spark, keyed_table, "uid", []), [("new", 2)])
+
+
 def test_a_load_that_cannot_succeed_leaves_the_table_alone(spark, keyed_table):
     with pytest.raises(ValueError, match="lacks the columns extra"):
         jdbc.replace_rows(frame(spark, "uid string, extra int", [("a", 1)]), keyed_table)
@@ -190,3 +219,31 @@ def test_streams_run_from_topic_to_topic(spark, tmp_path, broker, start, key, n_
     messages = dict(stand_ins.noted(broker, "written"))
     assert len(messages) == n_messages
     assert json.loads(messages[key]).items() >= {"purchases": 2, "revenue": 5, "aov": 2.5}.items()
+
+
+@pytest.fixture
+def dump(spark, tmp_path):
+    path = str(tmp_path / "topic")
+    frame(spark, schemas.TOPIC_RECORD, [record(0, message())]).write.parquet(path)
+    return path
+
+
+def test_routing_stores_the_topic_before_any_shuffle(spark, tmp_path, dump, monkeypatch):
+    plans, materialize = [], routed.materialize
+
+    def noted(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(routed, "materialize", noted)
+    assert route_events(spark, dump, str(tmp_path / "out")) == {0: 1}
+    assert "FileScan" in plans[0] and "Exchange" not in plans[0]
+
+
+def test_a_folder_result_takes_a_configured_folder_but_no_topic(spark, tmp_path, dump):
+    settings = str(tmp_path / "checkpoint"), "trending_items", "available-now"
+    with pytest.raises(ValueError, match="parquet folder"):
+        follow_topic(spark, dump, {"format": "kafka", "options": BROKER}, *settings)
+    target = {"format": "parquet", "path": str(tmp_path / "out")}
+    follow_topic(spark, dump, target, *settings)
+    assert_rows(StreamTable(spark, target["path"]).read().select("item", "place"), [("lamp", 1)])

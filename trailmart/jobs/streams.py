@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trailmart import schemas
 from trailmart.jobs.mart import read_clients
 from trailmart.operators.audiences import CAR_OWNERS, members
-from trailmart.sources.connectors import Location
+from trailmart.sources.connectors import Endpoint, Location
 from trailmart.sources.files import read_audience, split_lines
 from trailmart.sources.topic import stream_topic
 from trailmart.streaming import items, relevance, routing, sales, scoring, sessions
@@ -25,6 +25,15 @@ TOPIC_STREAMS = {
     "routed_events": routing.start_routing,
 }
 
+# The results that can't go to a topic or a store, with the format of their folder.
+_FOLDER_FORMATS = {
+    "deduplicated_hourly_sales": "parquet",
+    "trending_items": "parquet",
+    "view_matches": "parquet",
+    "shop_sessions": "parquet",
+    "routed_events": "json",
+}
+
 _POLL_SECONDS = 5
 
 
@@ -39,6 +48,11 @@ def follow_topic(
     """Keep a result of the shop topic current; by default, publish hourly sales messages."""
     if result not in TOPIC_STREAMS:
         raise ValueError(f"unknown result {result!r}; use one of {', '.join(TOPIC_STREAMS)}")
+    if file_format := _FOLDER_FORMATS.get(result):
+        folder = Endpoint.of(target, format=file_format)
+        if folder.format != file_format:
+            raise ValueError(f"{result} goes to a {file_format} folder, not to {folder.format}")
+        target = folder.path
     start = TOPIC_STREAMS[result]
     await_streams(start(stream_topic(spark, source), target, Schedule(checkpoint, trigger)))
 

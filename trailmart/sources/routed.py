@@ -32,11 +32,12 @@ def write_routed(
     """
     folder = Folder(events.sparkSession, path)
     _check_target(folder, mode, types)
-    # One snapshot serves all folders: a topic keeps growing, and parsing is the main cost.
-    snapshot = materialize(gathered_by(events, "event_type", "p_date"))
+    # One snapshot serves all folders, because a topic keeps growing. It precedes the shuffle: a
+    # lost shuffle file would be rebuilt with newer records, which only some days would then get.
+    snapshot = materialize(events)
     for kind in types:
-        writer = as_filed(snapshot.where(F.col("event_type") == kind)).write.mode(mode)
-        writer.partitionBy("p_date").json(f"{folder.path}/{kind}")
+        by_day = gathered_by(as_filed(snapshot.where(F.col("event_type") == kind)), "p_date")
+        by_day.write.mode(mode).partitionBy("p_date").json(f"{folder.path}/{kind}")
     return snapshot
 
 
