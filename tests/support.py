@@ -34,10 +34,9 @@ def sample_dir(name: str) -> str:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a DuckDB query over a folder's tables."""
     with duckdb.connect() as database:
-        for name in schemas.TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"create view {name} as from '{files}'")
+            database.execute(f"create view {path.stem} as from '{files}'")
         return database.sql(statement).to_arrow_table()
 
 
