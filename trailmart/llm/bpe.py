@@ -2,16 +2,16 @@
 
 import base64
 import hashlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from trailmart.llm.batches import from_utf8, lists, map_texts, offsets_of, slices, structs, utf8
 from trailmart.llm.merging import Merger, token_pairs
@@ -93,28 +93,36 @@ class BytePairCodec:
 def encode_texts(tokens: pa.Array, merger: Merger, texts: pa.Array) -> pa.ListArray:
     """The ids of each text. Each distinct chunk is split once, each distinct piece merged once."""
     chunks, bounds = spaced_chunks(texts)
-    split = _split(chunks.dictionary)
-    pieces = split.flatten().dictionary_encode()
-
+    is_word = pc.match_substring_regex(chunks.dictionary, r"^ ?\pL+$")
+    split = _one_or(pc.if_else(is_word, chunks.dictionary, None), chunks.dictionary, _split)
+    pieces = split.flatten().cast(pa.binary()).dictionary_encode()
     # A piece that is a token stays whole, even where no chain of merges would lead to it.
-    token = pc.index_in(pieces.dictionary, tokens)
-    whole = token.is_valid().to_numpy(zero_copy_only=False)
-    single = lists(np.arange(whole.sum() + 1), token.drop_null())
-    encoded = pa.concat_arrays([single, merger.encode(pieces.dictionary.filter(~whole))])
-    place = np.where(whole, np.cumsum(whole), len(single) + np.cumsum(~whole)) - 1
-
-    by_chunk = _joined(encoded.take(place[pieces.indices.to_numpy()]), _bounds(split))
+    encoded = _one_or(pc.index_in(pieces.dictionary, tokens), pieces.dictionary, merger.encode)
+    by_chunk = _joined(encoded.take(pieces.indices), _bounds(split))
     return _joined(by_chunk.take(chunks.indices), bounds)
 
 
 def _split(chunks: pa.Array) -> pa.ListArray:
-    find, kind = regex.compile(SPLIT_PATTERN).findall, pa.list_(pa.binary())
-    parts = [pa.array([], kind)]
+    """The matches of the pattern in each chunk.
+
+    This engine and tiktoken's agree on what a letter is; the regex module knows newer ones.
+    """
+    find = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+    parts = [pa.array([], pa.list_(pa.string()))]
     for rows in slices(chunks, _SLICE_BYTES, _SPLIT_CHUNKS):
-        parts.append(pa.array(list(map(find, chunks[rows].to_numpy(zero_copy_only=False))), kind))
+        matches = map(find, chunks[rows].to_numpy(zero_copy_only=False))
+        parts.append(pa.array([[piece for piece, _ in own] for own in matches], parts[0].type))
     return pa.concat_arrays(parts)
 
 
+def _one_or(singles: pa.Array, inputs: pa.Array, otherwise: Callable) -> pa.ListArray:
+    """For each input a list: its single value if it has one, or else what ``otherwise`` makes."""
+    known = singles.is_valid().to_numpy(zero_copy_only=False)
+    ready = lists(np.arange(known.sum() + 1), singles.drop_null())
+    place = np.where(known, np.cumsum(known), len(ready) + np.cumsum(~known)) - 1
+    return pa.concat_arrays([ready, otherwise(inputs.filter(~known))]).take(place)
+
+
 def _decode(tokens: pa.Array, rows: pa.ListArray) -> pa.Array:
     ids, bounds = rows.flatten().fill_null(-1).to_numpy(), _bounds(rows)
     spelled = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
