@@ -83,7 +83,9 @@ def test_system_turn_and_history_cross_segments(spark, join_strategy):
     ]
 
 
-@pytest.mark.parametrize("budget", [Budget(), Budget(60, 2, 30, segment_turns=6), Budget(1, 0, 0, 1)])
+@pytest.mark.parametrize(
+    "budget", [Budget(), Budget(60, 2, 30, segment_turns=6), Budget(1, 0, 0, segment_turns=1)]
+)
 def test_awkward_conversations_are_read_back_whole(spark, budget):
     rng, roles = random.Random(1), ["user", "assistant", "assistant", "system", None, "a|>\n<"]
     numbers = [None, -3, 10**15, *range(25)]

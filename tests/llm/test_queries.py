@@ -18,8 +18,8 @@ from trailmart.plans.lineage import scratch_folder
 
 # Names of results and working columns, and some that need quoting.
 CLASHING = """text_hash hash position rank keep kept n_words n_lines n_dropped n_hit n_removed score
-    host words lines content n_tokens group node first digest found kind value cleared replaced count
-    contaminated clean_text of _salt _0 a.b a`b""".split()
+    host words lines content n_tokens group node first digest found kind value cleared replaced
+    count contaminated clean_text of _salt _0 a.b a`b""".split()
 
 PROFILES = {"xx": ["w", " w", *"abcdefghij"]}
 
@@ -58,7 +58,7 @@ def test_extra_columns_change_nothing(spark, operator):
     texts = [text_of(prose(seed, 60)) for seed in (1, 1, 1, 2, 3)]
     docs = frame(spark, TEXTS, list(enumerate([*texts, None])))
     plain = operator(docs)
-    crowded = operator(docs.select("*", *(F.create_map(F.lit(1), "doc_id").alias(n) for n in CLASHING)))
+    crowded = operator(docs.withColumns(dict.fromkeys(CLASHING, F.create_map(F.lit(1), "doc_id"))))
     assert rows_of(crowded.select(plain.columns)) == rows_of(plain) != []
     if "text" in plain.columns:
         assert sorted(crowded.columns) == sorted({*plain.columns, *CLASHING})
@@ -74,7 +74,8 @@ def test_megabyte_texts_and_broken_utf8(spark, operator):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.benchmark_contamination, queries.predicted_languages, queries.encoded_documents]
+    "query",
+    [queries.benchmark_contamination, queries.predicted_languages, queries.encoded_documents],
 )
 def test_one_pass_over_the_texts_without_a_shuffle(spark, awkward_corpus, query):
     plan = physical_plan(query(spark, awkward_corpus).where("doc_id > 3"))
