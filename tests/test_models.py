@@ -10,9 +10,9 @@ from pyspark.ml import PipelineModel
 from tests import awkward_tables, planted_tables
 from tests.support import DAY, MONDAY, assert_rows, frame, rows_of, run_sql, sample_dir
 from trailmart.functions.demographics import AGE_BANDS
-from trailmart.models.evaluation import read_quality
+from trailmart.models.evaluation import area_under_roc, read_quality
 from trailmart.models.topics import browsing_topics
-from trailmart.queries import models, sql
+from trailmart.queries import models, sql, streams
 
 CUTOFF_MS = MONDAY + 14 * DAY
 
@@ -184,6 +184,27 @@ def test_topics_recover_planted_interests(spark, model_dir):
         assert {domain[:4] for domain in leading} == {uid[:4]}
 
 
+def test_topics_are_fitted_to_every_user(spark, model_dir):
+    visits = spark.range(8000).selectExpr("string(id) as uid", "'site' || id % 1000 as domain")
+    browsing_topics(visits, model_dir, topics=2, updates=2)
+    per_domain = PipelineModel.load(f"{model_dir}/topics").stages[1].topicsMatrix().toArray()
+    assert np.allclose(per_domain.sum(axis=1), [8] * 1000)
+
+
+def test_streamed_gender_scores_separate_held_out_users(spark, planted_dir):
+    scores = streams.gender_scoring_stream(spark, planted_dir).toPandas()
+    known = scores.merge(run_sql(planted_dir, "from client_profiles").to_pandas())
+    judged = known[known.held_out & (known.n_visits > 0) & known.gender.isin(["M", "F"])]
+    assert len(judged) >= 100 and auc(judged.gender == "M", judged.p_male) >= 0.7
+
+
+def test_the_area_under_the_curve_tells_saturated_scores_apart(spark):
+    cases = [(1 - 1e-9, True), (1 - 2e-9, False), (0.5, True), (0.5, False), (0.1, None)]
+    rows = frame(spark, "p double, outcome boolean", cases)
+    assert area_under_roc(rows, "p", rows.outcome) == pytest.approx(2.5 / 4)
+    assert area_under_roc(rows.where("outcome"), "p", rows.outcome) is None
+
+
 @pytest.fixture(scope="module")
 def other_answers_dir(spark, tmp_path_factory):
     """The awkward tables with everything changed that the models must not learn from."""

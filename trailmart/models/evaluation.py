@@ -3,6 +3,7 @@
 import json
 import logging
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +11,6 @@ from trailmart.sources.filesystem import Folder
 
 QUALITY_FILE = "quality.json"
 
-_SCORE_DECIMALS = 4
-
 _log = logging.getLogger(__name__)
 
 
@@ -21,19 +20,11 @@ def is_held_out() -> Column:
 
 
 def area_under_roc(rows: DataFrame, score: str, outcome: Column) -> float | None:
-    """Chance that a true case outscores a false one; None unless both occur.
-
-    Scores are probabilities and are compared to four decimals, which bounds the histogram.
-    """
-    histogram = rows.groupBy(F.round(score, _SCORE_DECIMALS)).agg(
-        F.count_if(outcome), F.count_if(~outcome)
-    )
-    wins = positives = negatives = 0
-    for _, true_cases, false_cases in sorted(histogram.collect()):
-        wins += true_cases * (negatives + false_cases / 2)
-        positives += true_cases
-        negatives += false_cases
-    return wins / (positives * negatives) if positives and negatives else None
+    """Chance that a true case outscores a false one, ties counting half; None unless both occur."""
+    cases = rows.select(score, outcome.cast("double").alias("label")).na.drop()
+    if cases.select("label").distinct().count() < 2:
+        return None
+    return BinaryClassificationEvaluator(rawPredictionCol=score, numBins=0).evaluate(cases)
 
 
 def share_of(rows: DataFrame, condition: Column) -> float | None:

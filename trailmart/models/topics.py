@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from trailmart.models.browsing import summarize_browsing
 from trailmart.plans.joins import shuffle_partitions
-from trailmart.plans.lineage import materialize_with
+from trailmart.plans.lineage import materialize
 
 _RESULT = "uid string, topic int, weight double, leading_domains array<string>"
-_USERS_PER_UPDATE = 5000
+
+# Just above 1, the least that the optimizer allows: a user may well have a single interest.
+_SMOOTHING = 1.1
 
 # A domain counts once per doubling of its visits, or a crawler would get a topic of its own.
 _DAMPED_DOMAINS = (
@@ -20,28 +22,24 @@ _DAMPED_DOMAINS = (
 
 
 def browsing_topics(
-    visits: DataFrame, model_dir: str, topics: int = 12, leading: int = 10, updates: int = 15
+    visits: DataFrame, model_dir: str, topics: int = 12, leading: int = 10, updates: int = 30
 ) -> DataFrame:
     """One row per user and topic, with the user's ``weight`` and the topic's leading domains.
 
-    A user's weights sum to 1; they are equal for users who visited no vocabulary domain.
+    A user's weights sum to 1; they are equal for users who visited no vocabulary domain. Every
+    update of the fit reads all users.
     """
     browsing = summarize_browsing(visits)
+    if not browsing.vocabulary:
+        return visits.sparkSession.createDataFrame([], _RESULT)
     vectorizer = browsing.vectorizer(binary=False)
     damped = browsing.users.withColumn("domains", F.expr(_DAMPED_DOMAINS))
     # Inference is far costlier than the rows are large, so they are spread over all partitions.
     spread = damped.repartition(shuffle_partitions(visits.sparkSession), "uid")
-    documents, measured = materialize_with(
-        vectorizer.transform(spread).select("uid", "features"), users=F.count("*")
-    )
-    if not measured["users"]:
-        return visits.sparkSession.createDataFrame([], _RESULT)
+    documents = materialize(vectorizer.transform(spread).select("uid", "features"))
 
-    # Online LDA learns from mini-batches. Together they make at least one pass over the users, and
-    # more than one only where users are few.
-    batch_share = min(1.0, max(1 / updates, _USERS_PER_UPDATE / measured["users"]))
-    learner = LDA(k=topics, maxIter=updates, subsamplingRate=batch_share, learningOffset=0.1)
-    model = learner.setSeed(1).fit(documents)
+    learner = LDA(k=topics, optimizer="em", maxIter=updates, docConcentration=[_SMOOTHING], seed=1)
+    model = learner.fit(documents).toLocal()
     PipelineModel([vectorizer, model]).write().overwrite().save(f"{model_dir}/topics")
 
     strongest = (-model.topicsMatrix().toArray()).argsort(axis=0)[:leading].T
