@@ -142,6 +142,10 @@ def test_too_many_columns_fail_clearly(spark, set_conf):
     set_conf("spark.sql.pivotMaxValues", "2")
     with pytest.raises(ValueError, match="over 2 count columns"):
         pivot.column_names(frame(spark, CELLS, [("u", name, 1) for name in "abc"]))
+    cells = frame(spark, CELLS, [("u", name, 1) for name in ("a1", "a2", "b1")])
+    assert pivot.column_names(cells, ["b2"], sides="ba") == ["b1", "b2", "a1", "a2"]
+    with pytest.raises(ValueError, match="over 2 count columns"):
+        pivot.column_names(cells, ["a3"], sides="ba")
 
 
 def test_sessions_absorb_nested_and_touching_spans(spark):

@@ -68,7 +68,7 @@ def dated_cells(events: DataFrame) -> DatedCells:
 
 def wide_matrix(cells: DataFrame) -> DataFrame:
     """``uid``, sorted ``view_`` columns and sorted ``buy_`` columns. Reads the cells twice."""
-    return to_wide(cells, _views_first(column_names(cells)))
+    return to_wide(cells, column_names(cells, sides=(VIEW, BUY)))
 
 
 def sparse_matrix(cells: DataFrame) -> SparseMatrix:
@@ -87,8 +87,8 @@ def sparse_matrix(cells: DataFrame) -> SparseMatrix:
 
 def add_to_matrix(matrix: DataFrame, cells: DataFrame) -> DataFrame:
     """The matrix plus further counts. Reads the cells twice, but the far larger matrix once."""
-    names = column_names(cells, known=count_columns(matrix))
-    return to_wide(positive_cells(matrix).unionByName(cells), _views_first(names))
+    names = column_names(cells, known=count_columns(matrix), sides=(VIEW, BUY))
+    return to_wide(positive_cells(matrix).unionByName(cells), names)
 
 
 def adjust_matrix(matrix: DataFrame, changes: DataFrame) -> DataFrame:
@@ -157,7 +157,3 @@ def version_growth(matrices: Mapping[int, DataFrame]) -> DataFrame:
     numbers = F.posexplode(F.lit(sorted(matrices))).alias("step", "version")
     versions = sizes.sparkSession.range(1).select(numbers)
     return versions.join(sizes, "step", "left").drop("step").na.fill(0)
-
-
-def _views_first(names: list[str]) -> list[str]:
-    return sorted(names, key=lambda name: not name.startswith(VIEW))

@@ -34,17 +34,24 @@ def count_pivot(
     return to_wide(cells, values, key)
 
 
-def column_names(cells: DataFrame, known: Iterable[str] = ()) -> list[str]:
-    """The cells' column names and the known ones, sorted; at most ``spark.sql.pivotMaxValues``."""
+def column_names(
+    cells: DataFrame, known: Iterable[str] = (), sides: Sequence[str] = ("",)
+) -> list[str]:
+    """The cells' column names and the known ones, side by side and sorted within each.
+
+    A side is a prefix of names. Like a pivot, it may have ``spark.sql.pivotMaxValues`` columns.
+    """
     limit = int(cells.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = cells.select("column_name").distinct().orderBy("column_name").take(limit + 1)
-    names = sorted({*known, *(row.column_name for row in found)})
-    if len(names) > limit:
+    found = cells.select("column_name").distinct().orderBy("column_name")
+    names = sorted({*known, *(row.column_name for row in found.take(limit * len(sides) + 1))})
+    by_side = [[name for name in names if name.startswith(side)] for side in sides]
+    by_side.append([name for name in names if not name.startswith(tuple(sides))])
+    if len(names) > limit * len(sides) or max(map(len, by_side)) > limit:
         raise ValueError(
-            f"the wide table would have over {limit} count columns; "
+            f"the wide table would have over {limit} count columns of one kind; "
             "raise spark.sql.pivotMaxValues or keep the counts in long form"
         )
-    return names
+    return [name for side in by_side for name in side]
 
 
 def count_columns(wide: DataFrame, attributes: Sequence[str] = ("uid",)) -> list[str]:
