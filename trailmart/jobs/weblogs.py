@@ -32,10 +32,11 @@ def load_web_logs(
 
 
 def nest_web_logs(
-    spark: SparkSession, input_path: str, output_path: str, list_size: int = 100_000
+    spark: SparkSession, input_path: str, output_path: str, list_size: int | None = None
 ) -> None:
     """Pack log files into JSON history documents, one for each user and day.
 
-    A day of over ``list_size`` visits gets several documents.
+    A document is a single row. Where a crawler's day is too large for that, set ``list_size``: a
+    day of more visits then gets several documents.
     """
     write_histories(nest_visits(read_web_logs(spark, input_path), list_size), output_path)

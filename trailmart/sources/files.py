@@ -7,7 +7,6 @@ from pyspark.sql.types import StructType
 from trailmart import schemas
 from trailmart.functions.names import quoted
 from trailmart.plans.lineage import once
-from trailmart.sources.connectors import gathered_by
 
 
 def split_lines(lines: DataFrame, schema: str) -> DataFrame:
@@ -42,9 +41,12 @@ def read_histories(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_histories(documents: DataFrame, path: str) -> None:
-    """Replace ``path`` by JSON lines of uid and visits, in one folder per ``p_date``."""
-    by_day = gathered_by(documents.select("uid", "visits", "p_date"), "p_date")
-    by_day.write.partitionBy("p_date").json(path, mode="overwrite")
+    """Replace ``path`` by JSON lines of uid and visits, in one folder per ``p_date``.
+
+    Documents can be very large, so they are written by the tasks that built them.
+    """
+    lines = documents.select("uid", "visits", "p_date")
+    lines.write.partitionBy("p_date").json(path, mode="overwrite")
 
 
 def read_audience(spark: SparkSession, path: str, audience: str) -> DataFrame:
