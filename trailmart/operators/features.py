@@ -2,18 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.functions.times import DAY_NAMES, hour_of_day, weekday
 from trailmart.functions.vectors import densify
-from trailmart.operators.vocabulary import VOCABULARY_SIZE, build_vocabulary
+from trailmart.operators.vocabulary import VOCABULARY_SIZE, vocabulary_of_counts
 from trailmart.plans.joins import Lookup
-from trailmart.plans.lineage import materialize
+from trailmart.plans.lineage import materialize_as_table
 
 # First and last UTC hour of the parts of the day.
 DAY_PARTS = {"work": (9, 17), "evening": (18, 23)}
 
+_TIME_COUNTS = {
+    **{f"web_day_{name}": f"day = {day}" for day, name in enumerate(DAY_NAMES)},
+    **{f"web_hour_{hour}": f"hour = {hour}" for hour in range(24)},
+}
+
 
 def time_features(visits: DataFrame, keys: Sequence[str] = ("uid",)) -> DataFrame:
     """Visits per UTC weekday and hour, and the shares of working and evening hours.
@@ -21,15 +26,7 @@ def time_features(visits: DataFrame, keys: Sequence[str] = ("uid",)) -> DataFram
     Visits without a time count only towards the shares' denominator. All 33 columns come from one
     aggregation that is combined before the shuffle.
     """
-    ms = F.col("visit_ms")
-    shares = [
-        f"count_if(hour between {first} and {last}) / count(*) as web_fraction_{part}_hours"
-        for part, (first, last) in DAY_PARTS.items()
-    ]
-    days = [f"count_if(day = {day}) as web_day_{name}" for day, name in enumerate(DAY_NAMES)]
-    hours = [f"count_if(hour = {hour}) as web_hour_{hour}" for hour in range(24)]
-    timed = visits.select(*keys, weekday(ms).alias("day"), hour_of_day(ms).alias("hour"))
-    return timed.groupBy(*keys).agg(*map(F.expr, shares + days + hours))
+    return _time_counts(visits, keys).select(*keys, *_day_part_shares(), *_TIME_COUNTS)
 
 
 def time_feature_drift(visits: DataFrame, split_ms: int, period_ms: int) -> DataFrame:
@@ -94,15 +91,42 @@ def sparse_vectors(visits: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def user_features(
     visits: DataFrame, matrix: DataFrame, vocabulary_size: int = VOCABULARY_SIZE
 ) -> DataFrame:
-    """Time features, ``domain_features`` and all matrix columns of the users who have both."""
-    visits = materialize(visits.select("uid", "visit_ms", "domain"))
-    vectors = sparse_vectors(visits, build_vocabulary(visits, vocabulary_size))
-    # Vectors stay sparse through the joins; the placeholder fixes the dense column's position.
-    browsing = time_features(visits).join(vectors, "uid").withColumn("domain_features", F.lit(None))
-    dense = densify(F.col("indices"), F.col("counts"), F.col("vector_size"))
-    # Spark would size the matrix by its files, where its zeros take no room, and broadcast it.
-    return (
-        browsing.join(matrix.hint("merge"), "uid")
-        .withColumn("domain_features", dense.cast("array<double>"))
-        .drop("vector_size", "indices", "counts", "n_unknown")
+    """Time features, ``domain_features`` and all matrix columns of the users who have both.
+
+    The visits are read once, into counts per user and domain. The vocabulary takes two columns of
+    those, and one more aggregation makes all features.
+    """
+    links = materialize_as_table(_time_counts(visits, ["uid", "domain"]))
+    totals = links.groupBy("domain").agg(F.sum("n_visits").alias("n_visits"))
+    positions = Lookup(vocabulary_of_counts(totals, vocabulary_size), "domain")
+    entry = F.when(F.col("vector_index").isNotNull(), F.struct("vector_index", "n_visits"))
+    browsing = (
+        positions.join(links, "left", stored=True)
+        .groupBy("uid")
+        .agg(
+            *(F.expr(f"sum({name}) as {name}") for name in ("n_visits", *_TIME_COUNTS)),
+            F.sort_array(F.collect_list(entry)).alias("domain_features"),
+        )
+        .select("uid", *_day_part_shares(), *_TIME_COUNTS, "domain_features")
     )
+    # Vectors stay sparse through the join.
+    sparse = F.col("domain_features")
+    dense = densify(sparse["vector_index"], sparse["n_visits"], positions.n_rows)
+    # Spark would size the matrix by its files, where its zeros take no room, and broadcast it.
+    joined = browsing.join(matrix.hint("merge"), "uid")
+    return joined.withColumn("domain_features", dense.cast("array<double>"))
+
+
+def _time_counts(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    ms = F.col("visit_ms")
+    timed = visits.select(*keys, weekday(ms).alias("day"), hour_of_day(ms).alias("hour"))
+    counts = (F.expr(f"count_if({test}) as {name}") for name, test in _TIME_COUNTS.items())
+    return timed.groupBy(*keys).agg(F.count("*").alias("n_visits"), *counts)
+
+
+def _day_part_shares() -> list[Column]:
+    shares = []
+    for part, (first, last) in DAY_PARTS.items():
+        hours = " + ".join(f"web_hour_{hour}" for hour in range(first, last + 1))
+        shares.append(F.expr(f"({hours}) / n_visits as web_fraction_{part}_hours"))
+    return shares

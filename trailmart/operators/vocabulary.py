@@ -19,7 +19,12 @@ def most_visited(counts: DataFrame, size: int, measure: str = "n_visits") -> Dat
 
 def build_vocabulary(visits: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """``domain`` and ``vector_index`` of the most visited domains."""
-    return _top_by_name(_visit_counts(visits), size).select("domain", "vector_index")
+    return vocabulary_of_counts(_visit_counts(visits), size)
+
+
+def vocabulary_of_counts(counts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+    """The same from each domain's ``n_visits``."""
+    return _top_by_name(counts, size).select("domain", "vector_index")
 
 
 def top_domains(visits: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
