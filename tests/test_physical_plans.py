@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from tests.support import physical_plan
-from trailmart.operators import audiences, matrix, relevance
+from tests.support import MONDAY, frame, physical_plan
+from trailmart.operators import audiences, features, matrix, relevance
 from trailmart.operators.events import timed_events
 from trailmart.operators.weblogs import log_lines, log_visits
 from trailmart.queries import find_query
@@ -59,3 +59,33 @@ def test_an_update_scans_and_shuffles_the_stored_matrix_once(spark, awkward_dir,
     matrix.wide_matrix(cells).write.parquet(str(tmp_path / "matrix"))
     plan = physical_plan(matrix.add_to_matrix(spark.read.parquet(str(tmp_path / "matrix")), cells))
     assert plan.count("FileScan") == 1 and shuffles(plan) == 1
+
+
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch):
+    plans, kind = [], type(spark.range(0))
+
+    def noted(rows, checkpoint=kind.checkpoint):
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(kind, "checkpoint", noted)
+    return plans
+
+
+@pytest.mark.parametrize(
+    "name", ["audience_overlap", "shop_web_category_affinity", "item_recommendations"]
+)
+def test_small_products_need_no_python(spark, awkward_dir, checkpointed_plans, name):
+    last = physical_plan(find_query(name)(spark, awkward_dir))
+    assert not re.search("Python|Arrow|Pandas", "".join([*checkpointed_plans, last]))
+
+
+def test_features_store_counts_and_join_only_vocabulary_and_matrix(spark, checkpointed_plans):
+    rows = [("u", MONDAY + i, f"site{i % 3}") for i in range(300)]
+    visits = frame(spark, "uid string, visit_ms long, domain string", rows)
+    result = features.user_features(visits, frame(spark, "uid string, view_a long", [("u", 1)]))
+    assert spark.read.parquet(*result.inputFiles()).count() == 3
+    assert not any("visit_ms" in plan for plan in checkpointed_plans)
+    joins = re.findall(r"\w+Join \[(\w+)", physical_plan(result))
+    assert joins == ["uid", "domain"]

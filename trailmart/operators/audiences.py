@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from trailmart.functions.names import normalize_name
 from trailmart.functions.shop import is_buy
 from trailmart.plans.blocks import with_part
-from trailmart.plans.cooccurrence import Links, compare
 from trailmart.plans.joins import Lookup
 from trailmart.plans.lineage import materialize
 
@@ -50,20 +49,25 @@ def with_membership(rows: DataFrame, audience: Lookup) -> DataFrame:
 
 
 def overlap(membership: DataFrame) -> DataFrame:
-    """Sizes, common members and Jaccard index of every two audiences, disjoint ones included."""
-    # Only audiences with a common member meet in the comparison. So all of them get one extra
-    # member, whose id no real one can have, and it is taken off the counts again.
-    real = membership.select(F.concat(F.lit("+"), "uid").alias("uid"), "audience")
-    links = Links(real.union(membership.select(F.lit(""), "audience")), "audience")
+    """Sizes, common members and Jaccard index of every two audiences, disjoint ones included.
+
+    Audiences are few, so users are first counted by the combination that they belong to.
+    """
+    joined = membership.groupBy("uid").agg(F.sort_array(F.collect_set("audience")).alias("names"))
+    combinations = materialize(joined.groupBy("names").count())
+
+    def pairs(rows: DataFrame) -> DataFrame:
+        firsts = rows.withColumn("a", F.explode("names"))
+        return firsts.withColumn("b", F.explode("names")).where("a < b")
+
+    key = ["audience_a", "audience_b"]
+    shared = pairs(combinations).groupBy("a", "b").sum("count").toDF(*key, "n_both")
+    sizes = combinations.withColumn("name", F.explode("names")).groupBy("name").sum("count")
+    listed = sizes.toDF("name", "n").agg(F.collect_list(F.struct("name", "n")).alias("names"))
     return (
-        compare(links, links)
-        .where("a < b")
-        .selectExpr(
-            "a as audience_a",
-            "b as audience_b",
-            "n_a - 1 as n_a",
-            "n_b - 1 as n_b",
-            "n_shared - 1 as n_both",
-        )
+        pairs(listed)
+        .selectExpr("a.name as audience_a", "b.name as audience_b", "a.n as n_a", "b.n as n_b")
+        .join(shared, key, "left")
+        .withColumn("n_both", F.zeroifnull("n_both"))
         .withColumn("jaccard", F.expr("n_both / (n_a + n_b - n_both)"))
     )

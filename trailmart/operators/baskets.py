@@ -9,13 +9,10 @@ from pyspark.sql import functions as F
 
 from trailmart.functions.shop import is_buy
 from trailmart.operators.matrix import item_events
-from trailmart.plans.cooccurrence import Links, nearest_by_jaccard, shared_users
-from trailmart.plans.joins import shuffle_partitions
-from trailmart.plans.kernels import by_companions
-from trailmart.plans.lineage import materialize_with
-from trailmart.plans.scoring import best_unseen
-
-WEIGHTS_PER_TILE = 4_000_000
+from trailmart.plans.cooccurrence import nearest_by_jaccard
+from trailmart.plans.joins import Lookup, shuffle_partitions
+from trailmart.plans.lineage import materialize, materialize_with
+from trailmart.plans.ranking import top_per_group
 
 
 def item_neighbours(events: DataFrame, size: int = 10) -> DataFrame:
@@ -23,25 +20,38 @@ def item_neighbours(events: DataFrame, size: int = 10) -> DataFrame:
     return nearest_by_jaccard(item_events(events), "item", size)
 
 
-def also_bought(
-    events: DataFrame, size: int = 5, weights_per_tile: int = WEIGHTS_PER_TILE
-) -> DataFrame:
+def also_bought(events: DataFrame, size: int = 5) -> DataFrame:
     """For each buyer, the items they lack that were most often bought along with their own.
 
     Two items weigh as much as they have common buyers, and an item's score for a buyer sums its
-    weights with all that the buyer owns. That is a matrix product, computed block by block.
+    weights with all that the buyer owns.
     """
-    owned = Links(item_events(events).where(is_buy()), "item")
-    buyers = owned.rows.groupBy("uid").agg(F.collect_list("thing").alias("seen"))
-    items = (
-        shared_users(owned, owned)
-        .groupBy("a")
-        .agg(F.collect_list(F.struct("b", "n_shared")).alias("others"))
-        .selectExpr("a as item", "others.b as companions", "others.n_shared as weights")
+    return top_per_group(companion_scores(events), "uid", [F.desc("score"), "item"], size)
+
+
+def companion_scores(events: DataFrame) -> DataFrame:
+    """All positive scores of ``also_bought``: only the companions of owned items are looked at."""
+    bought = item_events(events).where(is_buy())
+    buyers = materialize(bought.groupBy("uid").agg(F.collect_set("item").alias("items")))
+    owned = buyers.withColumn("owned", F.explode("items"))
+    companions = (
+        owned.select("owned", F.explode("items").alias("item"))
+        .groupBy("owned", "item")
+        .agg(F.count("*").alias("weight"))
+        .groupBy("owned")
+        .agg(F.collect_list(F.struct("item", "weight")).alias("companions"))
+    )
+    # Where the lists can be broadcast, a buyer's scores then never leave their task.
+    by_buyer = owned.select("uid", "owned").repartition("uid")
+    return (
+        Lookup(companions, "owned")
+        .join(by_buyer, stored=True)
+        .select("uid", "owned", F.inline("companions"))
+        .groupBy("uid", "item")
+        .agg(F.sum("weight").alias("score"), F.expr("bool_or(item = owned) as is_owned"))
+        .where("not is_owned")
+        .drop("is_owned")
     )
-    tiles = ceil(owned.about_things**2 / weights_per_tile)
-    best = best_unseen(buyers, items, by_companions, size, n_users=owned.about_users, tiles=tiles)
-    return best.where("score > 0").withColumn("score", F.col("score").cast("bigint"))
 
 
 def frequent_item_sets(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from trailmart.functions.names import column_name, normalize_name
 from trailmart.operators.clients import SEGMENT, client_segments
 from trailmart.operators.dictionary import categories_by_domain
-from trailmart.plans.cooccurrence import Links, compare
 from trailmart.plans.lineage import materialize, materialize_with
 from trailmart.plans.pivot import add_cells, column_names, count_columns, positive_cells, to_wide
 
@@ -36,13 +35,13 @@ def client_mart(clients: DataFrame, cells: DataFrame, fill_missing: bool = False
     for the web: "never seen" differs from "seen elsewhere". ``fill_missing`` makes those 0 as well.
     """
     cells = materialize(cells)
-    return _assemble(clients, cells, column_names(cells), fill_missing)
+    return _assemble(clients, cells, column_names(cells, sides=SIDES), fill_missing)
 
 
 def add_to_mart(mart: DataFrame, clients: DataFrame, cells: DataFrame) -> DataFrame:
     """The mart with further counts added, over the present list of clients."""
     cells = materialize(cells)
-    names = column_names(cells, known=count_columns(mart, ATTRIBUTES))
+    names = column_names(cells, known=count_columns(mart, ATTRIBUTES), sides=SIDES)
     stored = positive_cells(mart, ATTRIBUTES).drop(*SEGMENT)
     return _assemble(clients, stored.unionByName(cells), names, fill_missing=False)
 
@@ -80,26 +79,33 @@ def segment_rollup(clients: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def category_affinity(cells: DataFrame) -> DataFrame:
-    """Lift between shop and web categories among the users who have both kinds."""
-    is_shop = F.col("column_name").startswith("shop_")
-    own_cells = Window.partitionBy("uid")
-    users = cells.select(
-        "uid",
-        "column_name",
-        (F.bool_or(is_shop).over(own_cells) & F.bool_or(~is_shop).over(own_cells)).alias("both"),
-        (F.col("column_name") == F.min("column_name").over(own_cells)).alias("is_first"),
+    """Lift between shop and web categories among the users who have both kinds.
+
+    Categories are few, so a user's pairs of them are listed and counted before the shuffle.
+    """
+    name = F.col("column_name")
+    lists = (
+        F.collect_list(F.when(name.startswith(f"{side}_"), F.substr(name, F.lit(len(side) + 2))))
+        for side in SIDES
     )
-    users, totals = materialize_with(users.where(F.col("both")), users=F.count_if("is_first"))
-    shop, web = (Links(users.where(side), "column_name") for side in (is_shop, ~is_shop))
-    expected = F.col("n_a").cast("double") * F.col("n_b")
-    return compare(shop, web).select(
-        F.regexp_replace("a", "^shop_", "").alias("shop_category"),
-        F.regexp_replace("b", "^web_", "").alias("web_category"),
-        F.col("n_shared").alias("n_both"),
-        F.col("n_a").alias("n_shop"),
-        F.col("n_b").alias("n_web"),
-        (F.col("n_shared") * float(totals["users"]) / expected).alias("lift"),
+    users = cells.groupBy("uid").agg(*lists).toDF("uid", *SIDES).drop("uid")
+    users, totals = materialize_with(users.where("size(shop) * size(web) > 0"), users=F.count("*"))
+
+    # A user is counted for a category in its pair with the first one of the other side.
+    pairs = (
+        users.select(F.posexplode("shop").alias("shop_place", "shop_category"), "web")
+        .select("*", F.posexplode("web").alias("web_place", "web_category"))
+        .groupBy("shop_category", "web_category")
+        .agg(
+            F.count("*").alias("n_both"),
+            F.expr("count_if(web_place = 0) as n_shop"),
+            F.expr("count_if(shop_place = 0) as n_web"),
+        )
     )
+    sizes = {f"n_{s}": F.sum(f"n_{s}").over(Window.partitionBy(f"{s}_category")) for s in SIDES}
+    expected = F.col("n_shop").cast("double") * F.col("n_web")
+    lift = F.col("n_both") * float(totals["users"]) / expected
+    return pairs.withColumns(sizes).withColumn("lift", lift)
 
 
 def _assemble(

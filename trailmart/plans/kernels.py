@@ -60,20 +60,6 @@ def by_taste(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
     return lambda users: tastes(users) @ item_tastes
 
 
-def by_companions(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
-    """Score by the summed ``weights`` of those of an item's ``companions`` that a user has seen."""
-    names = pc.unique(pc.list_flatten(items["companions"]))
-    item, companion = _positions(items["companions"], names)
-    weights = np.zeros((len(names), len(items)))
-    weights[companion, item] = pc.list_flatten(items["weights"]).to_numpy()
-
-    def score(users: pa.Table) -> np.ndarray:
-        used, seen = _indicator(users["seen"], names)
-        return seen @ weights[used]
-
-    return score
-
-
 def _positions(lists: pa.ChunkedArray, names: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Row and place in ``names`` of each element of the lists that is among the names."""
     rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())
