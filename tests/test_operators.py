@@ -6,13 +6,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import MINUTE, MONDAY, assert_rows, frame, record, rows_of
+from tests.support import MINUTE, MONDAY, assert_rows, frame, physical_plan, record, rows_of
 from trailmart import schemas
 from trailmart.operators import baskets, matrix, monitoring, ratings, sales, sessions, traffic
 from trailmart.operators.mart import client_mart
 from trailmart.operators.urls import with_domain
 from trailmart.plans.pivot import count_pivot, positive_cells
-from trailmart.sources.tables import read_table
 
 CELLS = "uid string, column_name string, n bigint"
 
@@ -99,7 +98,25 @@ def test_offset_gaps_within_and_between_blocks(spark):
     assert_rows(gaps, [(0, 3, 35, 27, 3, 24)])
 
 
-def test_recommendations_do_not_depend_on_the_tiles(spark, awkward_dir):
-    archive = read_table(spark, awkward_dir, "shop_archive")
-    tiled = baskets.also_bought(archive, weights_per_tile=20)
-    assert_rows(tiled, rows_of(baskets.also_bought(archive)))
+def test_a_repeated_offset_hides_no_gap(spark):
+    records = frame(spark, schemas.TOPIC_RECORD, [record(offset, None) for offset in (1, 1, 2, 4)])
+    assert_rows(monitoring.offset_gaps(records), [(0, 1, 4, 1, 1, 1)])
+
+
+def test_only_companions_are_scored_in_a_large_sparse_catalogue(spark):
+    # Buyer n owns the items n and n + 1 of a ring.
+    buys = spark.range(40_000).selectExpr(
+        "string(id div 2) uid", "'buy' event_type", "string((id + 1) div 2 % 20000) item_id"
+    )
+    scores = baskets.companion_scores(buys)
+    assert scores.count() == 40_000 and "Python" not in physical_plan(scores)
+    assert_rows(baskets.also_bought(buys).where("uid = '5'"), [("5", "4", 1, 1), ("5", "7", 1, 2)])
+
+
+def test_a_matrix_of_5001_items_has_both_sides(spark):
+    events = spark.range(10_002).selectExpr(
+        "'u' uid", "if(id % 2 = 0, 'view', 'buy') event_type", "string(id div 2) item_id"
+    )
+    wide = matrix.wide_matrix(matrix.count_cells(events))
+    assert wide.columns[5001:5003] == ["view_999", "buy_0"]
+    assert tuple(wide.collect()[0]) == ("u", *[1] * 10_002)

@@ -8,7 +8,10 @@ BUY = "buy"
 ROUTED_TYPES = (VIEW, BUY)
 
 _DECIMAL_NUMBER = r"^ *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+) *\z"
-_MONEY = "decimal(26,8)"
+
+# Twenty digits before the point leave a sum room for a million of the very largest prices.
+_DECIMALS = 12
+_MONEY = f"decimal({20 + _DECIMALS},{_DECIMALS})"
 
 
 def is_view() -> Column:
@@ -35,6 +38,18 @@ def price() -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast(_MONEY))
 
 
+def price_status() -> Column:
+    """What ``price`` makes of ``item_price``: ``exact``, or why it is null or not exact."""
+    text = F.col("item_price")
+    return (
+        F.when(text.isNull() | (F.trim(text) == ""), "missing")
+        .when(~text.rlike(_DECIMAL_NUMBER), "not_a_number")
+        .when(price().isNull(), "too_large")
+        .when(text.rlike(rf"\.[0-9]{{{_DECIMALS}}}0*[1-9]"), "rounded")
+        .otherwise("exact")
+    )
+
+
 def total(amount: Column | str) -> Column:
     """Aggregate: the sum of a column, 0 where it has no values."""
     return F.coalesce(F.sum(amount), F.lit(0))

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.functions.names import normalize_name
-from trailmart.functions.shop import is_buy, price
-from trailmart.functions.times import DAY_MS, HOUR_SECONDS, hour_of_day, period_number, utc_date
+from trailmart.functions.shop import is_buy, price, price_status
+from trailmart.functions.times import HOUR_MS, HOUR_SECONDS, period_number, utc_date
+from trailmart.plans.lineage import materialize
+from trailmart.plans.ranking import with_previous
 
 OFFSETS_PER_BLOCK = 100_000
 
@@ -26,27 +28,31 @@ def offset_gaps(records: DataFrame, block_size: int = OFFSETS_PER_BLOCK) -> Data
     return _join_up(_join_up(offsets, "topic_partition", "block"), "topic_partition")
 
 
-def sales_anomalies(events: DataFrame, history_days: int = 14, min_score: float = 3) -> DataFrame:
+def sales_anomalies(
+    events: DataFrame, history_days: int = 14, min_score: float = 3, max_outage_days: int = 90
+) -> DataFrame:
     """Each hour's purchases against the mean of the same hour on the shop's preceding days.
 
-    Every hour of a day with events has a row, so an outage shows as a negative ``score``. The score
-    is the distance in standard deviations of a Poisson count (on the square-root scale, which also
-    suits small counts). It is null for a day without history.
+    Every hour from the first event to the last has a row, so an outage shows as a negative
+    ``score``. Only a silence of over ``max_outage_days`` has none: it separates wrongly dated
+    events from the rest. The score is the distance in standard deviations of a Poisson count (on
+    the square-root scale, which also suits small counts). It is null for an hour without history.
     """
-    ms = F.col("timestamp")
-    timed = events.where(ms.isNotNull()).select(
-        period_number(ms, DAY_MS).alias("day"), F.when(is_buy(), hour_of_day(ms)).alias("buy_hour")
+    observed = materialize(
+        events.where("timestamp is not null")
+        .groupBy(period_number(F.col("timestamp"), HOUR_MS).alias("seen"))
+        .agg(F.count_if(is_buy()).alias("n"))
     )
-    by_hour = F.array(*[F.count_if(F.col("buy_hour") == hour) for hour in range(24)])
-    days = timed.groupBy("day").agg(by_hour.alias("by_hour"))
-    before = Window.partitionBy("hour").orderBy("day").rangeBetween(-history_days, -1)
+    since = f"if(seen - previous.seen <= {24 * max_outage_days}, previous.seen + 1, seen)"
+    hours = with_previous(observed, "previous").withColumn(
+        "hour", F.expr(f"explode(sequence({since}, seen))")
+    )
+    same_time = Window.partitionBy(F.pmod("hour", 24)).orderBy("hour")
+    before = same_time.rangeBetween(-24 * history_days, -1)
     return (
-        days.select("day", F.posexplode("by_hour").alias("hour", "purchases"))
-        .select(
-            (F.expr("day * 24 + hour") * HOUR_SECONDS).alias("start_ts"),
-            "purchases",
-            F.avg("purchases").over(before).alias("expected"),
-        )
+        hours.withColumn("purchases", F.expr("if(hour = seen, n, 0)"))
+        .withColumn("expected", F.avg("purchases").over(before))
+        .selectExpr(f"hour * {HOUR_SECONDS} as start_ts", "purchases", "expected")
         .withColumn("score", F.expr("2 * (sqrt(purchases + 3 / 8) - sqrt(expected + 3 / 8))"))
         .withColumn("is_unusual", F.coalesce(F.abs("score") >= min_score, F.lit(False)))
     )
@@ -82,11 +88,20 @@ def price_history(events: DataFrame) -> DataFrame:
     )
 
 
+def price_report(events: DataFrame) -> DataFrame:
+    """The purchases per ``status`` of their price, with an example: what revenue leaves out."""
+    return (
+        events.where(is_buy())
+        .groupBy(price_status().alias("status"))
+        .agg(F.count("*").alias("purchases"), F.min("item_price").alias("example"))
+    )
+
+
 def _join_up(ranges: DataFrame, *keys: str) -> DataFrame:
     """Merge each key's offset ranges into one, adding the gaps between them to those within."""
     previous_end = F.lag("last_offset").over(Window.partitionBy(*keys).orderBy("first_offset"))
     return (
-        ranges.withColumn("gap", F.zeroifnull(F.col("first_offset") - previous_end - 1))
+        ranges.withColumn("gap", F.greatest(F.col("first_offset") - previous_end - 1, F.lit(0)))
         .groupBy(*keys)
         .agg(
             F.min("first_offset").alias("first_offset"),

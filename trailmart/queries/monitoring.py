@@ -17,8 +17,8 @@ with steps as (
     select *, topic_offset - lag(topic_offset) over in_order - 1 as gap
     from shop_topic window in_order as (partition by topic_partition order by topic_offset))
 select topic_partition, min(topic_offset) as first_offset, max(topic_offset) as last_offset,
-       last_offset - first_offset + 1 - count(*) as n_missing, count(*) filter (gap > 0) as n_gaps,
-       coalesce(max(gap), 0) as longest_gap
+       last_offset - first_offset + 1 - count(distinct topic_offset) as n_missing,
+       count(*) filter (gap > 0) as n_gaps, greatest(max(gap), 0) as longest_gap
 from steps group by topic_partition"""
 
 
@@ -32,8 +32,8 @@ with sold as (
     select {sql.hour_start("timestamp")} as start_ts, {sql.PURCHASES} as n
     from shop_archive where timestamp is not null group by 1),
 calendar as (
-    select day * 86400 + unnest(range(24)) * 3600 as start_ts
-    from (select distinct floor(start_ts / 86400)::bigint as day from sold)),
+    select unnest(range(own, if(next - own <= 90 * 86400, next, own + 1), 3600)) as start_ts
+    from (select start_ts as own, lead(start_ts) over (order by start_ts) as next from sold)),
 hours as (select start_ts, coalesce(n, 0) as purchases from calendar natural left join sold),
 compared as (
     select *, (select avg(purchases) from hours e
@@ -61,3 +61,19 @@ spells as (
     from usual)
 select item, price::double as price, min(day) as first_day, max(day) as last_day, count(*) as n_days
 from spells group by item, price, spell"""
+
+
+def purchase_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many purchases have a price that is missing, unreadable, too large or rounded."""
+    return monitoring.price_report(read_table(spark, data_dir, "shop_archive"))
+
+
+PURCHASE_PRICE_AUDIT_SQL = f"""
+select case when coalesce(trim(item_price), '') = '' then 'missing'
+            when not regexp_full_match(trim(item_price), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
+            then 'not_a_number'
+            when {sql.PRICE} is null then 'too_large'
+            when length(rtrim(split_part(item_price, '.', 2), ' 0')) > 12 then 'rounded'
+            else 'exact' end as status,
+       count(*) as purchases, min(item_price) as example
+from shop_archive where event_type = 'buy' group by 1"""

@@ -40,7 +40,7 @@ AGE_CAT = """case when age < 25 then '18-24' when age < 35 then '25-34' when age
     when age < 55 then '45-54' when age >= 55 then '>=55' end"""
 
 PRICE = """case when regexp_full_match(trim(item_price), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
-    then trim(item_price)::decimal(26, 8) end"""
+    then try_cast(trim(item_price) as decimal(32, 12)) end"""
 
 PURCHASES = "count(*) filter (event_type = 'buy')"
 EXACT_REVENUE = f"coalesce(sum({PRICE}) filter (event_type = 'buy'), 0)"
