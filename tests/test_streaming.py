@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -37,10 +38,15 @@ from trailmart.sources.tables import read_table
 from trailmart.streaming import items, relevance, routing, sales, scoring, sessions
 from trailmart.streaming.schedule import AVAILABLE_NOW, Schedule
 from trailmart.streaming.state import FEW_PARTITIONS
-from trailmart.streaming.tables import DELETED, StreamTable
+from trailmart.streaming.tables import StreamTable
 
 TABLES = awkward_tables.build()
 
+READERS = {
+    items.start_view_matches: items.read_view_matches,
+    sessions.start_shop_sessions: sessions.read_shop_sessions,
+}
+
 
 class Feed:
     """Delivers rows to a stream file by file, with a restart for every file."""
@@ -49,6 +55,7 @@ class Feed:
         self.spark, self.folder, self.schema = spark, folder, schemas.TABLES[table]
         self.path = str(folder / "result")
         self.start = lambda stream, schedule: start(stream, *inputs, self.path, schedule)
+        self.reader, self.checkpoint = READERS.get(start), str(folder / "checkpoint")
         (folder / "input").mkdir()
 
     def deliver(self, rows):
@@ -58,7 +65,7 @@ class Feed:
 
     def run(self):
         stream = self.spark.readStream.schema(self.schema).parquet(str(self.folder / "input"))
-        started = self.start(stream, Schedule(str(self.folder / "checkpoint"), AVAILABLE_NOW))
+        started = self.start(stream, Schedule(self.checkpoint, AVAILABLE_NOW))
         await_streams(started)
         return started
 
@@ -79,6 +86,8 @@ class Feed:
         return self
 
     def result(self):
+        if self.reader:
+            return self.reader(self.spark, self.path)
         rows = StreamTable(self.spark, self.path).read()
         if rows.columns == ["key", "value"]:
             return sales.decode_hourly_messages(rows)
@@ -113,7 +122,7 @@ def test_segment_sales(spark, tmp_path, awkward_dir):
     assert_matches_sql(feed.result(), awkward_dir, definitions.SEGMENT_SALES_STREAM_SQL)
 
 
-def test_domain_ranking(spark, tmp_path, awkward_dir):
+def test_domain_ranking(spark, tmp_path, awkward_dir, join_strategy):
     listed = members(read_table(spark, awkward_dir, "audience_lists"))
     feed = Feed(spark, tmp_path, relevance.start_domain_relevance, listed, table="web_logs")
     feed.deliver_roughly(TABLES["web_logs"])
@@ -219,18 +228,73 @@ def test_jobs_follow_a_topic_dump_and_a_log_folder(spark, tmp_path):
     assert_rows(StreamTable(spark, str(tmp_path / "top")).read(), [("a.example", 1, 1, 1.0)])
 
 
-def test_compaction_keeps_the_rows_and_removes_only_its_own_folders(spark, tmp_path):
-    def change(table, batch_id, key, deleted=False):
-        rows = frame(spark, f"k string, v int, {DELETED} boolean", [(key, batch_id, deleted)])
-        table.upsert(rows, batch_id, ["k"])
+def test_a_small_batch_touches_little_state_and_writes_little(spark, tmp_path):
+    crowd = [record(i, message(f"u{i // 2}", ["view", "buy"][i % 2])) for i in range(100)]
+    streams = {"": sessions.start_shop_sessions, "views": items.start_view_matches}
+    for table, start in streams.items():
+        (tmp_path / start.__name__).mkdir()
+        feed = Feed(spark, tmp_path / start.__name__, start)
+        feed.deliver(crowd)
+        [state] = feed.deliver([record(100, message("u7"))]).lastProgress.stateOperators
+        assert state.numRowsTotal >= 50 and state.numRowsUpdated <= 2
+        assert "rocksdbPutCount" in state.customMetrics
+        written = spark.read.parquet(f"{feed.path}/{table}/00000001-00000001")
+        assert_rows(written.select("uid", "n_views"), [("u7", 2)])
+
+
+def test_a_domain_outside_the_reserve_takes_over_from_fallen_leaders(spark, tmp_path):
+    def lines(uid, site, n):
+        return [(uid, "1", f"http://{site}.example")] * n
+
+    def start(*arguments):
+        return relevance.start_domain_relevance(*arguments, size=1)
+
+    feed = Feed(spark, tmp_path, start, frame(spark, "uid string", [("m",)]), table="web_logs")
+    feed.deliver([line for n in range(1, 9) for line in lines("m", n, n)])
+    assert_rows(feed.result(), [("8.example", 8, 8, 8 / 36)])
+    feed.deliver(lines("other", 8, 99))
+    assert_rows(feed.result(), [("7.example", 7, 7, 7 / 36)])
+    written = spark.read.parquet(f"{feed.checkpoint}/traffic/00000001-00000001")
+    assert_rows(written.select("domain"), [("8.example",), (None,)])
+    feed.deliver([line for n in range(4, 8) for line in lines("other", n, 99)])
+    assert_rows(feed.result(), [("3.example", 3, 3, 3 / 36)])
+
+
+def test_a_new_checkpoint_cannot_take_over_a_table(spark, tmp_path):
+    feed = Feed(spark, tmp_path, sales.start_hourly_sales)
+    feed.deliver([record(0, message())])
+    feed.checkpoint = str(tmp_path / "another")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        feed.deliver([record(1, message(timestamp=MONDAY + HOUR))])
+
+
+@pytest.fixture
+def schedule(tmp_path):
+    (tmp_path / "metadata").write_text('{"id": "made up"}')
+    return Schedule(str(tmp_path))
+
 
-    change(StreamTable(spark, str(tmp_path)), 0, "from an earlier run")
-    table = StreamTable(spark, str(tmp_path), merge_every=2)
+def test_compaction_keeps_the_rows_and_removes_only_its_own_folders(spark, tmp_path, schedule):
+    def change(table, batch_id, key):
+        table.upsert(frame(spark, "k string, v int", [(key, batch_id)]), batch_id, ["k"])
+
+    change(StreamTable(spark, str(tmp_path), schedule), 0, "from an earlier run")
+    table = StreamTable(spark, str(tmp_path), schedule, merge_every=2)
     for batch_id, key in enumerate(["a", "b", "a", "b", None, None], start=1):
-        change(table, batch_id, key, deleted=batch_id == 4)
-    assert_rows(table.read(), [("from an earlier run", 0), ("a", 3), (None, 6)])
-    assert_rows(table.before(6), [("from an earlier run", 0), ("a", 3), (None, 5)])
+        change(table, batch_id, key)
+    assert_rows(table.read(), [("from an earlier run", 0), ("a", 3), ("b", 4), (None, 6)])
+    assert_rows(table.before(6), [("from an earlier run", 0), ("a", 3), ("b", 4), (None, 5)])
     spans = sorted(tuple(map(int, path.name.split("-"))) for path in tmp_path.glob("[0-9]*"))
     assert spans == [(0, 0), (0, 3), (4, 4), (4, 5), (5, 5), (6, 6)]
+    assert table.superseded() == [f"{tmp_path}/00000000-00000000"]
     with pytest.raises(RuntimeError, match="another checkpoint"):
         change(table, 0, "a")
+
+
+def test_the_folders_in_use_stay_few_over_many_restarts(spark, tmp_path, schedule):
+    for batch_id in range(40):
+        table = StreamTable(spark, str(tmp_path), schedule, merge_every=2)
+        table.replace(frame(spark, "v int", [(batch_id,)]), batch_id)
+    in_use = {str(path) for path in tmp_path.glob("[0-9]*")} - set(table.superseded())
+    assert sorted(int(path[-8:]) for path in in_use) == [36, 37, 38, 39]
+    assert_rows(table.read(), [(39,)])

@@ -11,6 +11,7 @@ from trailmart.sources.files import read_audience, split_lines
 from trailmart.sources.topic import stream_topic
 from trailmart.streaming import items, relevance, routing, sales, scoring, sessions
 from trailmart.streaming.schedule import EVERY_FIVE_SECONDS, Schedule
+from trailmart.streaming.tables import StreamTable
 
 TOPIC_STREAMS = {
     "hourly_sales": sales.start_hourly_sales,
@@ -101,6 +102,11 @@ def follow_histories(
     await_streams(scoring.start_gender_scoring(histories, model_path, output_path, schedule))
 
 
+def list_superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """List the folders of a stream's table that are no longer needed and may be expired."""
+    return StreamTable(spark, path).superseded()
+
+
 def await_streams(started: StreamingQuery | list[StreamingQuery]) -> None:
     """Wait until all streams have ended. If one fails, the others are stopped and it raises."""
     streams = started if isinstance(started, list) else [started]

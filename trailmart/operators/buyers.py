@@ -1,20 +1,22 @@
 """Buyers and what led them to buy: funnels, attribution, value and retention."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.functions.shop import is_buy, is_view, revenue
-from trailmart.functions.times import DAY_MS, HOUR_MS, period_number, utc_date, weekday
+from trailmart.functions.times import DAY_MS, HOUR_MS, utc_date, weekday
 from trailmart.operators.events import RECORD_KEY
 from trailmart.operators.matrix import item_events
 from trailmart.plans.joins import Lookup
 from trailmart.plans.lineage import materialize, materialize_with
 from trailmart.plans.ranking import running_total
-from trailmart.plans.timeline import as_of, buckets_reached, trailing_sum
+from trailmart.plans.timeline import as_of, buckets_reached, trailing_sum, with_running_sums
 
 ATTRIBUTION_WINDOW_MS = 7 * DAY_MS
 VIEW_WINDOW_MS = HOUR_MS
 
+BUY_INSTANT = ("uid", "item", "buy_ms")
+
 
 def conversion_funnel(events: DataFrame) -> DataFrame:
     """Per item: viewers, buyers, viewers who went on to buy, and how long they took on average."""
@@ -45,11 +47,7 @@ def attribute_purchases(
     events: DataFrame, visits: DataFrame, window_ms: int = ATTRIBUTION_WINDOW_MS
 ) -> DataFrame:
     """Purchases and revenue per last domain visited in the window before; null if there is none."""
-    purchases = materialize(
-        events.where(is_buy())
-        .groupBy("uid", F.col("timestamp").alias("ms"))
-        .agg(F.count("*").alias("purchases"), revenue().alias("revenue"))
-    )
+    purchases = _purchases_by_instant(events)
     touches = materialize(
         visits.where("visit_ms is not null")
         .groupBy("uid", F.col("visit_ms").alias("ms"))
@@ -67,82 +65,122 @@ def attribute_purchases(
     )
 
 
-def share_purchases(events: DataFrame, visits: DataFrame, days: int = 7) -> DataFrame:
-    """Purchases and revenue per domain, shared equally by the buyer's visits of the days before.
+def share_purchases(
+    events: DataFrame, visits: DataFrame, window_ms: int = ATTRIBUTION_WINDOW_MS
+) -> DataFrame:
+    """Purchases and revenue per domain, shared equally by the buyer's visits in the window before.
 
-    Unlike the last visit, this credits the sites that prepare a purchase. Purchases never meet
-    visits one by one: what a visit is worth follows from two windows over the user's daily totals.
+    Unlike the last visit, this credits the sites that prepare a purchase. Purchases without such a
+    visit go to the null domain, so all are counted once. Purchases never meet visits one by one:
+    one running sum tells how many visits share a purchase, and another what each visit is worth.
     """
+    purchases = _purchases_by_instant(events)
+    touches = visits.where("visit_ms is not null").withColumnRenamed("visit_ms", "ms")
+    touches = materialize(touches.groupBy("uid", "ms", "domain").agg(F.expr("count(*) n_visits")))
+    instants = touches.select("uid", "ms", "n_visits")
+
+    ms = F.col("ms")
+    opens, closes = F.try_subtract(ms, F.lit(window_ms)), F.try_add(ms, F.lit(1))
+    traceable = F.col("uid").isNotNull() & opens.isNotNull() & closes.isNotNull()
+
+    def at_both_ends(bought: DataFrame) -> DataFrame:
+        ends = F.posexplode(F.array(opens, closes)).alias("end", "edge")
+        edges = bought.select("*", ends).withColumn("sign", 1 - 2 * F.col("end"))
+        return edges.withColumnsRenamed({"ms": "bought_ms"}).withColumnsRenamed({"edge": "ms"})
+
+    def summed(changes: DataFrame, **amounts: str) -> DataFrame:
+        both = changes.unionByName(instants, allowMissingColumns=True)
+        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in both.columns[2:])
+        timeline = materialize(both.groupBy("uid", "ms").agg(*sums))
+        return with_running_sums(timeline, ["uid"], **amounts)
+
+    edges = at_both_ends(purchases.where(traceable))
+    shared = materialize(
+        edges.join(summed(edges.select("uid", "ms"), so_far="n_visits"), ["uid", "ms"])
+        .groupBy("uid", F.col("bought_ms").alias("ms"), "purchases", "revenue")
+        .agg(F.expr("-sum(sign * (so_far - n_visits)) as sharers"))
+    )
 
-    def day(ms: str) -> Column:
-        return period_number(F.col(ms), DAY_MS).alias("day")
-
-    stays = visits.where("visit_ms is not null").groupBy("uid", day("visit_ms"), "domain")
-    stays = materialize(stays.agg(F.count("*").alias("n_visits")))
-    sales = (
-        _known_purchases(events)
-        .groupBy("uid", day("timestamp"))
-        .agg(F.count("*").alias("purchases"), revenue().cast("double").alias("revenue"))
+    # In decimals, so that what a purchase adds is taken off again without a remainder.
+    changes = at_both_ends(shared.where("sharers > 0")).selectExpr(
+        "uid",
+        "ms",
+        "cast(sign * purchases / sharers as decimal(38, 24)) as purchases",
+        "cast(sign * double(revenue) / sharers as decimal(38, 14)) as revenue",
     )
-    browsed = stays.groupBy("uid", "day").agg(F.sum("n_visits").alias("n_visits"))
-
-    by_day = Window.partitionBy("uid").orderBy("day")
-    per_visit = [
-        F.sum(F.col(measure) / F.col("sharers")).over(by_day.rangeBetween(1, days)).alias(measure)
-        for measure in ("purchases", "revenue")
-    ]
-    worth = (
-        browsed.unionByName(sales, allowMissingColumns=True)
-        .withColumn("sharers", F.sum("n_visits").over(by_day.rangeBetween(-days, -1)))
-        .select("uid", "day", "n_visits", *per_visit)
-        .where("n_visits is not null and purchases is not null")
-        .drop("n_visits")
+    worth = summed(changes, part="purchases", value="revenue").where("n_visits > 0 and part > 0")
+    worth = worth.selectExpr("uid", "ms", "double(part) as part", "double(value) as value")
+    valued = Lookup(worth, "uid", "ms").join(touches, stored=True)
+    credited = valued.selectExpr(
+        "domain", "n_visits", "n_visits * part as purchases", "n_visits * value as revenue"
     )
-    credited = Lookup(worth, "uid", "day").join(stays, stored=True)
-    return credited.groupBy("domain").agg(
-        F.sum("n_visits").alias("n_visits"),
-        F.expr("sum(n_visits * purchases) as purchases"),
-        F.expr("sum(n_visits * revenue) as revenue"),
+    unshared = shared.where("sharers = 0").drop("sharers").union(purchases.where(~traceable))
+    return (
+        credited.union(unshared.selectExpr("null", "0", "purchases", "double(revenue)"))
+        .groupBy("domain")
+        .agg(*(F.sum(name).alias(name) for name in ("n_visits", "purchases", "revenue")))
     )
 
 
 def in_view_buckets(events: DataFrame, window_ms: int = VIEW_WINDOW_MS) -> DataFrame:
-    """Topic events placed in time buckets, such that a buy's bucket holds all views that match it.
+    """One aggregate of topic events, fit for a stream's state, that holds all matches.
 
-    Views of the same instant are merged and counted in ``views``; buys keep their record's place.
+    A row per user, item and time bucket has the instants of the bucket's ``buys`` and a histogram
+    of the ``views`` that can match them. Neither has more entries than the bucket and the window
+    have milliseconds, however often a sender repeats itself. Each buy record also gets a small row
+    of its own, with its place in the topic and its ``buy_ms``.
     """
-    record = [F.when(is_buy(), F.col(c)).alias(c) for c in RECORD_KEY]
-    merged = (
+    ms, own_row = F.col("timestamp"), F.col("own_row")
+    reach = F.when(is_view(), window_ms).otherwise(0)
+    placed = (
         item_events(events)
-        .where("timestamp is not null")
-        .groupBy("uid", "item", "timestamp", *record)
-        .agg(F.count_if(is_view()).alias("views"))
+        .where(ms.isNotNull())
+        .withColumn("bucket", buckets_reached(ms, reach, window_ms))
+        .withColumn("own_row", F.explode(F.array_distinct(F.array(F.lit(False), is_buy()))))
+    )
+    record = [F.when(own_row, F.col(name)).alias(name) for name in RECORD_KEY]
+    record.append(F.when(own_row, ms).alias("buy_ms"))
+    # With a bin for every millisecond the histogram is exact. Half of one absorbs its rounding.
+    view_offset = F.when(is_view(), ms - F.col("bucket") * window_ms + 0.5)
+    return placed.groupBy("uid", "item", "bucket", *record).agg(
+        F.histogram_numeric(view_offset, F.lit(2 * window_ms)).alias("views"),
+        F.collect_set(F.when(is_buy() & ~own_row, ms)).alias("buys"),
     )
-    reach = F.when(F.col("views") > 0, window_ms).otherwise(0)
-    return merged.withColumn("bucket", buckets_reached(F.col("timestamp"), reach, window_ms))
 
 
-def views_before_buys(bucketed: DataFrame, window_ms: int = VIEW_WINDOW_MS) -> DataFrame:
-    """Each buy whose user viewed the item in the window up to it, with the number of such views.
+def buy_records(bucketed: DataFrame) -> DataFrame:
+    """The buy records among the rows of ``in_view_buckets``."""
+    return bucketed.where("buy_ms is not null").select(*RECORD_KEY, *BUY_INSTANT)
 
-    Running sums replace the interval join, so pairs of views and buys are never formed. They run
-    over one row per instant, and the buys then look theirs up: a sender that is stuck repeating one
-    purchase overloads no task. The events are read twice.
+
+def viewed_instants(bucketed: DataFrame, window_ms: int = VIEW_WINDOW_MS) -> DataFrame:
+    """Each instant of a buy whose user viewed the item in the window up to it, with those views.
+
+    Running sums replace the interval join, so pairs of views and buys are never formed.
     """
-    instant = ("uid", "item", "bucket", "timestamp")
-    by_time = Window.partitionBy("uid", "item", "bucket").orderBy("timestamp")
-    view_ms = F.when(F.col("views") > 0, F.col("timestamp"))
-    matched = (
-        bucketed.groupBy(*instant)
-        .agg(F.sum("views").alias("views"), F.count("topic_offset").alias("buys"))
-        .withColumn("n_views", trailing_sum("views", by_time, window_ms + 1))
-        .withColumn("last_view_ms", F.max(view_ms).over(by_time))
-        .where("buys > 0 and n_views > 0")
-        .drop("views", "buys")
+    views = f"bucket * {window_ms} + floor(bin.x) as ms, bigint(bin.y) as n"
+    entries = f"transform(views, bin -> ({views})) || transform(buys, at -> (at as ms, 0L as n))"
+    by_time = Window.partitionBy("uid", "item", "bucket").orderBy("ms")
+    return (
+        bucketed.where("size(buys) > 0 and size(views) > 0")
+        .selectExpr("uid", "item", "bucket", f"inline({entries})")
+        .withColumn("n_views", trailing_sum("n", by_time, window_ms + 1))
+        .withColumn("last_view_ms", F.max(F.expr("if(n > 0, ms, null)")).over(by_time))
+        .where("n = 0 and n_views > 0")
+        .selectExpr("uid", "item", "ms as buy_ms", "n_views", "last_view_ms")
     )
-    buys = Lookup(matched, *instant).join(bucketed.where("topic_offset is not null"), stored=True)
-    buy_ms = F.col("timestamp").alias("buy_ms")
-    return buys.select(*RECORD_KEY, "uid", "item", buy_ms, "n_views", "last_view_ms")
+
+
+def match_buys(records: DataFrame, instants: DataFrame) -> DataFrame:
+    """The buy records that have views. Copies of one purchase are spread over several tasks."""
+    matched = Lookup(instants, *BUY_INSTANT).join(records, stored=True)
+    return matched.select(*RECORD_KEY, *BUY_INSTANT, "n_views", "last_view_ms")
+
+
+def views_before_buys(bucketed: DataFrame, window_ms: int = VIEW_WINDOW_MS) -> DataFrame:
+    """Each buy whose user viewed the item in the window up to it, with the number of such views."""
+    bucketed = materialize(bucketed)
+    return match_buys(buy_records(bucketed), viewed_instants(bucketed, window_ms))
 
 
 def buyer_value(events: DataFrame) -> DataFrame:
@@ -187,5 +225,13 @@ def cohort_retention(events: DataFrame) -> DataFrame:
     )
 
 
+def _purchases_by_instant(events: DataFrame) -> DataFrame:
+    return materialize(
+        events.where(is_buy())
+        .groupBy("uid", F.col("timestamp").alias("ms"))
+        .agg(F.count("*").alias("purchases"), revenue().alias("revenue"))
+    )
+
+
 def _known_purchases(events: DataFrame) -> DataFrame:
     return events.where(is_buy()).where("uid is not null and timestamp is not null")

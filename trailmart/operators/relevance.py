@@ -27,10 +27,17 @@ def member_traffic(lines: DataFrame, audience: Lookup) -> DataFrame:
     return _per_domain(audience.replace_key(lines.select("uid", "domain")))
 
 
-def rank_domains(traffic: DataFrame, size: int = RANKING_SIZE) -> DataFrame:
-    """Rank per-domain counts; relevance is null if the members have no traffic at all."""
-    traffic, totals = materialize_with(traffic, members=F.sum("n_member_rows"))
-    relevance = _relevance(F.lit(totals["members"]).cast("bigint"))
+def rank_domains(
+    traffic: DataFrame, size: int = RANKING_SIZE, member_total: int | None = None
+) -> DataFrame:
+    """Rank per-domain counts; relevance is null if the members have no traffic at all.
+
+    Pass the total of the members' lines where the counts are not those of all domains.
+    """
+    if member_total is None:
+        traffic, totals = materialize_with(traffic, members=F.sum("n_member_rows"))
+        member_total = totals["members"]
+    relevance = _relevance(F.lit(member_total).cast("bigint"))
     return traffic.withColumn("relevance", relevance).orderBy(*_rank_order()).limit(size)
 
 

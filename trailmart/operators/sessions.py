@@ -51,12 +51,11 @@ def shop_spans(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
             F.count_if(is_view()).alias("n_views"),
             F.count_if(is_buy()).alias("purchases"),
         )
-        .drop("period")
     )
 
 
 def shop_sessions(spans: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Join spans into sessions. A session is a span too, so a stored one can take in events."""
+    """Join spans into sessions; one with views but no purchase is ``abandoned``."""
     return (
         with_session_start(spans, ["uid"], gap_ms)
         .groupBy("uid", F.col("session_ms").alias("start_ms"))

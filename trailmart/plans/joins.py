@@ -24,6 +24,7 @@ _SALT = "_salt"
 _ROW_BYTES, _FIELD_BYTES = 16, 8
 _KEY_SAMPLE_SHARE = 0.02
 _PIECES_PER_PARTITION = 16
+_PIECES_PER_STREAM_KEY = 16
 
 
 class Lookup:
@@ -60,6 +61,14 @@ class Lookup:
         salted, pieces = self._salt(facts if stored else materialize(facts))
         return self._join_salted(salted, pieces, self.table, how)
 
+    def join_stream(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """``join`` for a stream, whose hot keys can't be known beforehand: all keys are salted."""
+        if self.fits_broadcast:
+            return self.join(facts, how)
+        pieces = F.lit(min(shuffle_partitions(facts.sparkSession), _PIECES_PER_STREAM_KEY))
+        salted = facts.withColumn(_SALT, F.pmod(F.hash(*map(quoted, facts.columns)), pieces))
+        return self._join_salted(salted, pieces, self.table, how)
+
     def join_counted(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join raw rows, merging equal ones before any shuffle.
 

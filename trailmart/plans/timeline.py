@@ -5,16 +5,12 @@ by key and time bucket, and only what a bucket needs from its past is carried ov
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trailmart.functions.times import HOUR_MS, period_number
 
-_MAX_SCAN_RANGES = 64
-
 
 def buckets_reached(ms: Column, reach_ms: int | Column, bucket_ms: int) -> Column:
     """Generator of the time's own bucket and of the later ones that start within ``reach_ms``.
@@ -88,17 +84,27 @@ def as_of(
     )
 
 
-def near_any(spans: DataFrame, start: str, end: str, period: int, slack: int = 0) -> Column:
-    """A condition on ``start`` and ``end`` that holds for all rows within ``slack`` of any span.
+def with_running_sums(
+    rows: DataFrame, keys: Sequence[str], bucket_ms: int = HOUR_MS, **amounts: str
+) -> DataFrame:
+    """Add under each keyword the sum of that column over the key's rows up to this one's ``ms``.
 
-    It is made of a few literal ranges, one per period in which a span starts, so that a scan can
-    skip the files of all other times. If the spans are too scattered for that, it is simply true.
+    Rows are unique in key and ``ms``, neither of which is null, and are read twice. Each bucket is
+    summed by itself, starting from the total of the buckets before it.
     """
-    by_period = spans.groupBy(period_number(F.col(start), period)).agg(F.min(start), F.max(end))
-    ranges = by_period.take(_MAX_SCAN_RANGES + 1)
-    if len(ranges) > _MAX_SCAN_RANGES:
-        return F.lit(True)
-    overlaps = (
-        (F.col(end) >= first - slack) & (F.col(start) <= last + slack) for _, first, last in ranges
+    bucketed = rows.withColumn("_bucket", period_number(F.col("ms"), bucket_ms))
+    earlier = (
+        Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carried_in = (
+        bucketed.groupBy(*keys, "_bucket")
+        .agg(*(F.sum(name).alias(name) for name in amounts.values()))
+        .withColumns({name: F.sum(name).over(earlier) for name in amounts.values()})
+    )
+    until_now = Window.partitionBy(*keys, "_bucket").orderBy(F.asc_nulls_first("ms"))
+    return (
+        bucketed.unionByName(carried_in, allowMissingColumns=True)
+        .withColumns({total: F.sum(name).over(until_now) for total, name in amounts.items()})
+        .where("ms is not null")
+        .drop("_bucket")
     )
-    return reduce(or_, overlaps, F.lit(False))

@@ -73,7 +73,7 @@ select domain, count(*) as purchases, {sql.REVENUE} as revenue from credited gro
 
 
 def shared_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases and revenue per web domain, shared by all visits of the seven days before."""
+    """Purchases and revenue per web domain, shared by all visits of the 168 hours before."""
     archive, documents = read_tables(spark, data_dir, "shop_archive", "web_histories")
     return buyers.share_purchases(archive, site_visits(documents))
 
@@ -86,8 +86,8 @@ buys as (
     from shop_archive where event_type = 'buy'),
 touches as (
     select domain, visit, price, 1 / count(*) over (partition by buy) as part
-    from buys join visits using (uid)
-    where {sql.utc("timestamp")}::date - {sql.utc("ms")}::date between 1 and 7)
+    from buys b left join visits v
+    on b.uid = v.uid and ms between timestamp - 168 * 3600000 and timestamp)
 select domain, count(distinct visit) as n_visits, sum(part) as purchases,
        sum(part * price) as revenue
 from touches group by domain"""

@@ -137,7 +137,8 @@ group by 1, 2 qualify place <= 10"""
 
 def view_to_buy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase matched with the buyer's views of that item in the hour before."""
-    return _follow_topic(spark, data_dir, items.start_view_matches)
+    folder = _drain(items.start_view_matches, stream_table(spark, data_dir, "shop_topic"))
+    return items.read_view_matches(spark, folder)
 
 
 VIEW_TO_BUY_STREAM_SQL = f"""
@@ -152,7 +153,8 @@ group by all"""
 
 def shop_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shop sessions, showing which ended in a purchase and which were abandoned."""
-    return _follow_topic(spark, data_dir, sessions.start_shop_sessions)
+    folder = _drain(sessions.start_shop_sessions, stream_table(spark, data_dir, "shop_topic"))
+    return sessions.read_shop_sessions(spark, folder)
 
 
 SHOP_SESSIONS_STREAM_SQL = f"""

@@ -1,27 +1,22 @@
 """Live figures on users and items from a stream of topic records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailmart.functions.names import normalize_name
-from trailmart.functions.shop import ROUTED_TYPES, VIEW
+from trailmart.functions.shop import BUY, VIEW
 from trailmart.functions.times import utc_date
-from trailmart.operators.buyers import in_view_buckets, views_before_buys
-from trailmart.operators.events import RECORD_KEY, parse_records, timed_events
+from trailmart.operators import buyers
+from trailmart.operators.events import parse_records, timed_events
 from trailmart.operators.matrix import item_events
-from trailmart.plans.joins import Lookup
 from trailmart.plans.lineage import materialize
 from trailmart.plans.ranking import top_per_group
-from trailmart.plans.timeline import near_any
 from trailmart.sources.connectors import Location
 from trailmart.streaming.schedule import Schedule
 from trailmart.streaming.state import large_state
 from trailmart.streaming.tables import StreamTable, publish_updates
 
-_VIEW_BUCKET = ("uid", "item", "bucket")
-_VIEW_BUCKETS_PER_DAY = 24
-
 
 def start_item_counts(records: DataFrame, target: Location, schedule: Schedule) -> StreamingQuery:
     """Keep the users-by-items matrix in long form; a batch upserts only the cells it touches."""
@@ -51,7 +46,7 @@ def start_trending_items(
         )
         .agg(F.count("*").alias("n_views"))
     )
-    table = StreamTable(records.sparkSession, path)
+    table = StreamTable(records.sparkSession, path, schedule)
 
     def refresh(contenders: DataFrame, batch_id: int) -> None:
         listed = table.before(batch_id)
@@ -67,25 +62,24 @@ def start_trending_items(
 def start_view_matches(records: DataFrame, path: str, schedule: Schedule) -> StreamingQuery:
     """Keep, for each purchase, the buyer's views of that item in the hour before.
 
-    Either side may arrive first, and at any time. Past events are kept beside the checkpoint, and
-    a batch works out again just the buckets of user, item and hour that it touches. A join of two
-    streams would instead emit every pair of a view and a purchase.
+    Either side may arrive first, and at any time. Spark's state holds the instants of each user,
+    item and hour, and a batch works out again just those that it touches. A join of two streams
+    would instead emit every pair of a view and a purchase. Read the result with
+    ``read_view_matches``.
     """
-    past = StreamTable(records.sparkSession, f"{schedule.checkpoint}/events", cluster_by="bucket")
-    matches = StreamTable(records.sparkSession, path)
+    spark = records.sparkSession
+    buys, views = (StreamTable(spark, f"{path}/{name}", schedule) for name in ("buys", "views"))
 
-    def match(events: DataFrame, batch_id: int) -> None:
-        arrived = materialize(in_view_buckets(events))
-        past.append(arrived, batch_id)
-        earlier = past.before(batch_id, lambda stored: _in_same_buckets(stored, arrived))
-        affected = arrived if earlier is None else arrived.unionByName(earlier)
-        matches.upsert(views_before_buys(affected), batch_id, RECORD_KEY)
+    def match(changed: DataFrame, batch_id: int) -> None:
+        changed = materialize(changed)
+        views.upsert(buyers.viewed_instants(changed), batch_id, buyers.BUY_INSTANT)
+        buys.append(buyers.buy_records(changed), batch_id)
 
-    return schedule.each_batch(timed_events(records, *ROUTED_TYPES).drop("value"), match)
+    with large_state(spark):
+        return schedule.each_batch(buyers.in_view_buckets(timed_events(records, VIEW, BUY)), match)
 
 
-def _in_same_buckets(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored events that share a bucket with a new one. Files of other days are not read."""
-    same_days = stored.where(near_any(arrived, "bucket", "bucket", _VIEW_BUCKETS_PER_DAY))
-    touched = Lookup(arrived.select(*_VIEW_BUCKET).distinct(), *_VIEW_BUCKET)
-    return touched.join(same_days, "semi", stored=True)
+def read_view_matches(spark: SparkSession, path: str) -> DataFrame:
+    """Each matched purchase. Copies share their stored views, so a late view rewrites one row."""
+    buys, views = (StreamTable(spark, f"{path}/{name}").read() for name in ("buys", "views"))
+    return buyers.match_buys(buys, views)

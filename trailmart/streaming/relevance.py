@@ -1,28 +1,65 @@
 """A domain ranking that follows a stream of log rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailmart.operators.audiences import member_lookup
-from trailmart.operators.relevance import RANKING_SIZE, member_traffic, rank_domains
+from trailmart.operators.relevance import RANKING_SIZE, rank_domains
 from trailmart.operators.weblogs import log_lines
+from trailmart.plans.lineage import materialize
 from trailmart.streaming.schedule import Schedule
+from trailmart.streaming.state import large_state
 from trailmart.streaming.tables import StreamTable
 
+_LEADERS_PER_PLACE = 5
+_COUNTS = ("n_member_rows", "n_rows")
+
+# Orders domains as relevance does, whatever the total. The row of the total comes first.
+_STRENGTH = "if(domain is null, double('inf'), pow(n_member_rows, 2) / n_rows)"
+
 
 def start_domain_relevance(
     logs: DataFrame, members: DataFrame, path: str, schedule: Schedule, size: int = RANKING_SIZE
 ) -> StreamingQuery:
     """Replace the published ranking after each batch, without reading old logs again.
 
-    Two counts per domain, kept beside the checkpoint, are all that relevance needs of the past.
+    Spark's state holds two counts per domain, and their totals under the null domain. A batch
+    upserts the counts that it changed and ranks them with a reserve of leaders. All counts are read
+    only when so many leaders have fallen that the others can't fill the ranking.
     """
-    audience = member_lookup(members)
-    traffic = StreamTable(logs.sparkSession, f"{schedule.checkpoint}/traffic")
-    ranking = StreamTable(logs.sparkSession, path)
+    spark = logs.sparkSession
+    flagged = member_lookup(members).join_stream(log_lines(logs), "left")
+    counts = flagged.rollup("domain").agg(
+        F.count("is_member").alias("n_member_rows"), F.count("*").alias("n_rows")
+    )
+    traffic = StreamTable(spark, f"{schedule.checkpoint}/traffic", schedule)
+    reserve = StreamTable(spark, f"{schedule.checkpoint}/leaders", schedule)
+    ranking = StreamTable(spark, path, schedule)
+
+    def best(rows: DataFrame) -> DataFrame:
+        in_order = rows.orderBy(F.expr(_STRENGTH).desc(), "domain")
+        return materialize(in_order.limit(1 + size * _LEADERS_PER_PLACE))
+
+    def rank(changed: DataFrame, batch_id: int) -> None:
+        changed, earlier = materialize(changed), reserve.before(batch_id)
+        traffic.upsert(changed, batch_id, ["domain"])
+        leaders = best(changed if earlier is None else _sure_leaders(changed, earlier))
+        if leaders.count() <= size:
+            leaders = best(traffic.read())
+        reserve.replace(leaders, batch_id)
+        total = leaders.agg(F.zeroifnull(F.max("n_member_rows"))).first()[0]
+        ranking.replace(rank_domains(leaders.where("domain is not null"), size, total), batch_id)
+
+    with large_state(spark):
+        return schedule.each_batch(counts, rank)
 
-    def rank(lines: DataFrame, batch_id: int) -> None:
-        traffic.add(member_traffic(lines, audience), batch_id, ["domain"])
-        ranking.replace(rank_domains(traffic.read(), size), batch_id)
 
-    return schedule.each_batch(log_lines(logs).select("uid", "domain"), rank)
+def _sure_leaders(changed: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Those that stand where the last leader stood or higher; all unchanged others are lower."""
+    last = earlier.select(F.expr(_STRENGTH), "domain").orderBy(1, F.desc("domain")).first()
+    if last is None:
+        return changed
+    both = changed.unionByName(earlier).groupBy("domain")
+    strength, latest = F.expr(_STRENGTH), both.agg(*(F.max(name).alias(name) for name in _COUNTS))
+    return latest.where((strength > last[0]) | (strength == last[0]) & (F.col("domain") <= last[1]))

@@ -86,7 +86,7 @@ def start_deduplicated_hourly_sales(
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
     )
-    totals = StreamTable(records.sparkSession, path)
+    totals = StreamTable(records.sparkSession, path, schedule)
 
     def add(events: DataFrame, batch_id: int) -> None:
         hours = events.groupBy(hour_start(F.col("timestamp")).alias("start_ts")).agg(
@@ -105,7 +105,7 @@ def start_segment_sales(
     records: DataFrame, clients: DataFrame, path: str, schedule: Schedule
 ) -> StreamingQuery:
     """Keep daily purchases and revenue per client segment, as it was when the purchase arrived."""
-    totals = StreamTable(records.sparkSession, path)
+    totals = StreamTable(records.sparkSession, path, schedule)
 
     def add(events: DataFrame, batch_id: int) -> None:
         totals.add(sales.segment_sales(events, clients), batch_id, sales.SEGMENT_KEY)

@@ -1,11 +1,14 @@
 """When a stream runs its batches and where it remembers its progress."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from trailmart.sources.filesystem import Folder
+
 EVERY_FIVE_SECONDS = "5 seconds"
 AVAILABLE_NOW = "available-now"
 
@@ -34,6 +37,10 @@ class Schedule:
         """Start a stream that hands each batch's new or changed rows to ``handle``."""
         return self.start(rows.writeStream.outputMode("update").foreachBatch(handle))
 
+    def stream_id(self, spark: SparkSession) -> str:
+        """The id that Spark gave the stream at its first start, and keeps with the checkpoint."""
+        return json.loads(Folder(spark, self.checkpoint).read_text("metadata"))["id"]
+
     def branch(self, name: str) -> "Schedule":
         """The schedule for one of several streams that belong to one job."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")

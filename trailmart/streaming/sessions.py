@@ -1,58 +1,28 @@
 """Shop sessions from a stream of topic records."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from trailmart.functions.times import DAY_MS
 from trailmart.operators.events import timed_events
 from trailmart.operators.sessions import SESSION_GAP_MS, shop_sessions, shop_spans
-from trailmart.plans.joins import Lookup
-from trailmart.plans.lineage import materialize
-from trailmart.plans.timeline import near_any
 from trailmart.streaming.schedule import Schedule
-from trailmart.streaming.tables import DELETED, StreamTable
-
-_KEY = ["uid", "start_ms"]
+from trailmart.streaming.state import large_state
+from trailmart.streaming.tables import StreamTable, publish_updates
 
 
 def start_shop_sessions(
     records: DataFrame, path: str, schedule: Schedule, gap_ms: int = SESSION_GAP_MS
 ) -> StreamingQuery:
-    """Keep a table of all shop sessions, open ones included; a late event may join two into one.
-
-    Spark's session windows need a watermark or else emit every session in every batch. Here the
-    table itself is the state: a batch is merged with the stored sessions that it can reach, the
-    outcome is upserted, and the sessions that it swallowed are deleted.
-    """
-    table = StreamTable(records.sparkSession, path, cluster_by="end_ms")
-
-    def merge(events: DataFrame, batch_id: int) -> None:
-        spans = materialize(shop_spans(events, gap_ms))
-        reopened = table.before(batch_id, lambda stored: _within_reach(stored, spans, gap_ms))
-        table.upsert(_changes(spans, reopened, gap_ms), batch_id, _KEY)
-
-    events = timed_events(records).select("uid", "event_type", "timestamp")
-    return schedule.each_batch(events, merge)
-
-
-def _within_reach(stored: DataFrame, spans: DataFrame, gap_ms: int) -> DataFrame:
-    """The stored sessions that the spans may extend. Files of other days are not read.
+    """Keep each user's activity per period of the gap's length, for ``read_shop_sessions``.
 
-    A session's end only moves on and is kept when it is deleted, so its later versions qualify too.
+    Spark's session windows need a watermark or else emit every session in every batch. These spans
+    are a plain aggregate in Spark's state, and a batch upserts only those that it touches.
     """
-    reach = spans.groupBy("uid").agg(
-        (F.min("start_ms") - gap_ms).alias("since"), (F.max("end_ms") + gap_ms).alias("until")
-    )
-    same_days = stored.where(near_any(spans, "start_ms", "end_ms", DAY_MS, slack=gap_ms))
-    same_users = Lookup(reach, "uid").join(same_days, stored=True)
-    return same_users.where("end_ms >= since and start_ms <= until").drop("since", "until")
+    spans = shop_spans(timed_events(records), gap_ms)
+    with large_state(records.sparkSession):
+        return publish_updates(spans, ["uid", "period"], path, schedule)
 
 
-def _changes(spans: DataFrame, reopened: DataFrame | None, gap_ms: int) -> DataFrame:
-    if reopened is None:
-        return shop_sessions(spans, gap_ms).withColumn(DELETED, F.lit(False))
-    reopened = materialize(reopened)
-    sessions = shop_sessions(spans.union(reopened.select(*spans.columns)), gap_ms)
-    swallowed = reopened.join(sessions, _KEY, "anti").withColumn(DELETED, F.lit(True))
-    return sessions.withColumn(DELETED, F.lit(False)).unionByName(swallowed)
+def read_shop_sessions(spark: SparkSession, path: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """All sessions so far, open ones included; a late event may have joined two into one."""
+    return shop_sessions(StreamTable(spark, path).read(), gap_ms)

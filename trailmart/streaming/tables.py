@@ -18,13 +18,11 @@ from trailmart.sources.versions import EIGHT_DIGITS, complete_folders, write_com
 from trailmart.streaming.schedule import Schedule
 
 MERGE_EVERY = 16
-DELETED = "_deleted"
 
 _BATCH = "_batch"
-_KEY_FILE = "_key.json"
+_OWNER_FILE = "_owner.json"
 _KEYED_STORES = ("kafka", "cassandra", "elasticsearch")
-
-Narrowing = Callable[[DataFrame], DataFrame]
+_DOCUMENT_ID = "document_id"
 
 
 class _Part(NamedTuple):
@@ -39,62 +37,54 @@ class _Part(NamedTuple):
 
 
 class StreamTable:
-    """A table that takes every batch of one stream exactly once.
+    """A result table that takes every batch of one stream exactly once.
 
     Each batch becomes a folder named by its number, so a replayed batch finds its work done,
     readers see whole batches only, and an upsert costs what the batch costs. Every ``merge_every``
-    folders of the same span are merged into one. Their number, and how often a row is rewritten,
-    thus grow only with the logarithm of the stream's age. Merged folders are sorted by the column
-    ``cluster_by``, which lets a filter on it skip most files.
+    folders of the same span are merged into one, so a reader never needs many.
+
+    Writers pass their ``schedule``. Batch numbers start again with each new checkpoint, so the
+    table notes which stream it belongs to and refuses all others.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        cluster_by: str | None = None,
+        schedule: Schedule | None = None,
         merge_every: int = MERGE_EVERY,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._cluster_by = cluster_by
+        self._schedule = schedule
         self._merge_every = merge_every
+        self._parts = self._list_parts()
         self._removers: dict[_Part, Callable[[], None]] = {}
 
     def read(self) -> DataFrame:
         """The table's current rows."""
+        self._parts = self._list_parts()
         rows = self.before(math.inf)
         if rows is None:
             raise FileNotFoundError(f"no batch has been written to {self._folder.path} yet")
         return rows
 
-    def before(self, batch_id: float, narrow: Narrowing = lambda rows: rows) -> DataFrame | None:
-        """The rows as a batch found them, also when it is replayed; None before the first one.
-
-        ``narrow`` picks rows ahead of the shuffle that finds each key's latest version. Where it
-        keeps one version of a row it must keep the later ones too.
-        """
+    def before(self, batch_id: float) -> DataFrame | None:
+        """The rows as a batch found them, also when it is replayed; None before the first one."""
         parts = self._parts_before(batch_id)
-        if not parts:
-            return None
-        rows = narrow(self._scan(parts))
-        if len(parts) > 1:
-            rows = self._latest_versions(rows)
-        return _without_deleted(rows).drop(_BATCH, DELETED)
+        return self._latest_versions(parts).drop(_BATCH) if parts else None
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows."""
         self.upsert(rows, batch_id, key=())
 
     def upsert(self, rows: DataFrame, batch_id: int, key: Sequence[str]) -> None:
-        """Insert or replace rows by key. Rows with a true ``_deleted`` column remove their key."""
-        if not self._parts_before(math.inf):
-            self._folder.write_text(_KEY_FILE, json.dumps(list(key)))
-        self._commit(_Part(batch_id, batch_id), rows)
+        """Insert or replace rows by key."""
+        self._commit(_Part(batch_id, batch_id), rows, key)
         self._merge_before(batch_id)
 
     def add(self, amounts: DataFrame, batch_id: int, key: Sequence[str]) -> None:
-        """Add the batch's amounts, which are all columns but the key, to the running totals."""
+        """Add the batch's amounts, which are all columns but the key, to a few running totals."""
         totals = self.before(batch_id)
         if totals is not None:
             sums = [F.sum(name).alias(name) for name in amounts.columns if name not in key]
@@ -105,20 +95,35 @@ class StreamTable:
         """Make the rows the whole table."""
         self._commit(_Part(0, batch_id), rows)
 
-    def _commit(self, part: _Part, rows: DataFrame) -> None:
-        latest = max((stored.last for stored in self._parts_before(math.inf)), default=-1)
-        if latest > part.last:
+    def superseded(self) -> list[str]:
+        """The folders that nobody has needed for ``merge_every`` batches.
+
+        A run removes those that it made itself. What earlier runs left is for the table's owner to
+        expire, which is safe while the stream runs.
+        """
+        return [f"{self._folder.path}/{part.name}" for part in self._superseded()]
+
+    def _commit(self, part: _Part, rows: DataFrame, key: Sequence[str] = ()) -> None:
+        latest = max((stored.last for stored in self._parts), default=-1)
+        owner = {"stream": self._schedule.stream_id(self._spark), "key": list(key)}
+        if not self._parts:
+            self._folder.write_text(_OWNER_FILE, json.dumps(owner))
+        elif latest > part.last or self._owner() != owner:
             raise RuntimeError(f"{self._folder.path} was written under another checkpoint")
+
         if latest == part.last:
             # The rows are stored already, but Spark saves its state only when they are computed.
             rows.write.format("noop").mode("append").save()
-        else:
-            self._store(part, rows.withColumn(_BATCH, F.lit(part.last)))
-            self._remove_superseded(part.last - self._merge_every)
+            return
+        self._store(part, rows.withColumn(_BATCH, F.lit(part.last)))
+        for old in self._removers.keys() & self._superseded():
+            self._removers.pop(old)()
+            self._parts.remove(old)
 
     def _store(self, part: _Part, rows: DataFrame) -> None:
         self._removers[part] = self._folder.claim(part.name)
         write_complete(rows, f"{self._folder.path}/{part.name}")
+        self._parts.add(part)
 
     def _merge_before(self, batch_id: int) -> None:
         """Merge the earlier folders that are due. The running batch may still be replayed."""
@@ -127,37 +132,32 @@ class StreamTable:
             span *= self._merge_every
         merged = _Part(batch_id - span, batch_id - 1)
         parts = [part for part in self._parts_before(batch_id) if part.first >= merged.first]
-        if len(parts) < 2:
-            return
-        rows = self._latest_versions(self._scan(parts))
-        if merged.first == 0:
-            rows = _without_deleted(rows)
-        self._store(merged, rows.orderBy(self._cluster_by) if self._cluster_by else rows)
-
-    def _remove_superseded(self, batch_id: int) -> None:
-        """Remove the folders that this run made and that nobody has needed since that batch."""
-        old = [part for part in self._removers if part.last < batch_id]
-        in_use = self._parts_before(batch_id) if old else []
-        for part in old:
-            if part not in in_use:
-                self._removers.pop(part)()
+        if len(parts) > 1:
+            self._store(merged, self._latest_versions(parts))
+
+    def _superseded(self) -> list[_Part]:
+        horizon = max((part.last for part in self._parts), default=0) - self._merge_every
+        in_use = self._parts_before(horizon)
+        return sorted(part for part in self._parts if part.last < horizon and part not in in_use)
+
+    def _list_parts(self) -> set[_Part]:
+        names = complete_folders(self._folder, f"{EIGHT_DIGITS}-{EIGHT_DIGITS}")
+        return {_Part(*map(int, name.split("-"))) for name in names}
 
     def _parts_before(self, batch_id: float) -> list[_Part]:
         """The fewest complete folders that hold all earlier batches."""
-        names = complete_folders(self._folder, f"{EIGHT_DIGITS}-{EIGHT_DIGITS}")
-        complete = (_Part(*map(int, name.split("-"))) for name in names)
         chosen = []
-        for part in sorted(complete, key=lambda part: (-part.last, part.first)):
+        for part in sorted(self._parts, key=lambda part: (-part.last, part.first)):
             if part.last < (chosen[-1].first if chosen else batch_id):
                 chosen.append(part)
         return chosen
 
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        return self._spark.read.parquet(*[f"{self._folder.path}/{part.name}" for part in parts])
+    def _owner(self) -> dict:
+        return json.loads(self._folder.read_text(_OWNER_FILE))
 
-    def _latest_versions(self, rows: DataFrame) -> DataFrame:
-        key = json.loads(self._folder.read_text(_KEY_FILE))
-        if not key:
+    def _latest_versions(self, parts: Sequence[_Part]) -> DataFrame:
+        rows = self._spark.read.parquet(*[f"{self._folder.path}/{part.name}" for part in parts])
+        if len(parts) == 1 or not (key := self._owner()["key"]):
             return rows
         age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(_BATCH)))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
@@ -169,20 +169,20 @@ def publish_updates(
     """Publish the rows that each batch changed, to a ``StreamTable``, a topic or a keyed store.
 
     Rows hold totals, not increments. A store may get a batch twice after a restart, which is
-    harmless where the last write of a key wins. A topic gets each row as a keyed JSON message.
+    harmless where the last write of a key wins. A topic gets each row as a keyed JSON message, and
+    a search index as a document whose id is the key.
     """
     target = Endpoint.of(target)
     if target.format == "parquet":
-        table = StreamTable(rows.sparkSession, target.path)
+        table = StreamTable(rows.sparkSession, target.path, schedule)
         return schedule.each_batch(rows, lambda batch, batch_id: table.upsert(batch, batch_id, key))
     if target.format not in _KEYED_STORES:
         raise ValueError(f"updates go to parquet, {', '.join(_KEYED_STORES)}; not {target.format}")
+    name = F.col(key[0]) if len(key) == 1 else F.to_json(F.struct(*key))
+    store = replace(target, mode="append")
     if target.format == "kafka" and rows.columns != ["key", "value"]:
-        name = F.col(key[0]) if len(key) == 1 else F.to_json(F.struct(*key))
         rows = rows.select(*keyed_message(name, *rows.columns))
-    store = replace(target, mode="append")
+    elif target.format == "elasticsearch":
+        rows = rows.withColumn(_DOCUMENT_ID, name.cast("string"))
+        store = store.with_options({"es.mapping.id": _DOCUMENT_ID})
     return schedule.each_batch(rows, lambda batch, _: connectors.write(batch, store))
-
-
-def _without_deleted(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(DELETED)) if DELETED in rows.columns else rows
