@@ -22,7 +22,7 @@ from trailmart.operators.matrix import (
 from trailmart.plans.lineage import materialize
 from trailmart.sources.connectors import Location
 from trailmart.sources.routed import read_routed
-from trailmart.sources.topic import from_offsets, next_offsets, parse_offsets, read_topic
+from trailmart.sources.topic import next_offsets, parse_offsets, read_topic
 from trailmart.sources.versions import VersionedTable
 
 UNDATED = 0
@@ -62,7 +62,7 @@ def store_repaired_matrix(
 ) -> int:
     """Merge topic records into a stored matrix, late ones for days that it already covers too."""
     seed, revisions = VersionedTable(spark, matrix_dir), VersionedTable(spark, output_dir)
-    return merge_topic(seed, revisions, read_topic(spark, topic))
+    return merge_topic(seed, revisions, topic)
 
 
 def build_matrix(versions: VersionedTable, events: DataFrame) -> int:
@@ -103,7 +103,7 @@ def roll_matrix(versions: VersionedTable, events: DataFrame, last_day: date, day
     return window[1]
 
 
-def merge_topic(seed: VersionedTable, revisions: VersionedTable, records: DataFrame) -> int:
+def merge_topic(seed: VersionedTable, revisions: VersionedTable, topic: Location) -> int:
     """Store the matrix plus all records that it doesn't hold yet, and return the current revision.
 
     The first revision starts from the latest version of ``seed``. Progress is kept as topic offsets
@@ -112,7 +112,7 @@ def merge_topic(seed: VersionedTable, revisions: VersionedTable, records: DataFr
     current = revisions.latest() or 0
     merged = parse_offsets(revisions.notes(current)["offsets"]) if current else {}
     events = materialize(
-        parse_records(from_offsets(records, merged)).select(
+        parse_records(read_topic(seed.spark, topic, merged)).select(
             "topic_partition", "topic_offset", "uid", "event_type", "item_id"
         )
     )

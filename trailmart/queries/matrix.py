@@ -12,7 +12,7 @@ from trailmart.operators.events import parse_records
 from trailmart.plans.lineage import scratch_folder
 from trailmart.plans.pivot import positive_cells, side_by_side
 from trailmart.queries import sql
-from trailmart.sources.tables import read_table, read_tables
+from trailmart.sources.tables import read_table, read_tables, table_path
 from trailmart.sources.versions import VersionedTable
 
 WEEKLY_RUNS = (20241201, 20241208, 20241215)
@@ -58,7 +58,7 @@ def users_items_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, records = read_tables(spark, data_dir, "shop_archive", "shop_topic")
     seed, revisions = _new_store(spark), _new_store(spark)
     version = build_matrix(seed, archive)
-    merge_topic(seed, revisions, records)
+    merge_topic(seed, revisions, table_path(data_dir, "shop_topic"))
 
     is_new = F.coalesce(day_key(F.col("timestamp")) > version, F.lit(False))
     gains = (

@@ -3,9 +3,11 @@
 import json
 import re
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaClass
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmart.schemas import TOPIC_RECORD
@@ -15,6 +17,7 @@ from trailmart.sources.connectors import Endpoint, Location
 EARLIEST = "earliest"
 
 _KAFKA_EARLIEST = -2
+_KAFKA_BYTES = "org.apache.kafka.common.serialization.ByteArrayDeserializer"
 # Kafka gives one task per partition; with this, a partition that holds much more gets several.
 _KAFKA_DEFAULTS = {"maxRecordsPerPartition": 2_000_000}
 
@@ -46,16 +49,18 @@ def read_topic(
     offsets: Offsets = EARLIEST,
     partitions: int | None = None,
 ) -> DataFrame:
-    """The topic's records from the given offsets on, as a batch.
+    """The topic's records from the given offsets on, as a batch; earlier ones are not fetched.
 
-    Kafka can only seek when it is given a position for every partition. If the topic's number of
-    ``partitions`` is not passed, earlier records are fetched and then filtered out.
+    Kafka seeks only when it is given a position for every partition. Unless their number is passed
+    as ``partitions``, the broker is asked for it.
     """
     first = parse_offsets(offsets)
     source = Endpoint.of(source)
     if source.format == "kafka":
-        start = kafka_start(source.options.get("subscribe"), first, partitions)
-        source = source.with_options({"startingOffsets": start})
+        topic = source.options.get("subscribe")
+        if topic and first and not partitions:
+            partitions = _count_partitions(spark, source, topic)
+        source = source.with_options({"startingOffsets": kafka_start(topic, first, partitions)})
     return from_offsets(_records(spark, source, streaming=False), first)
 
 
@@ -65,19 +70,26 @@ def stream_topic(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def kafka_start(topic: str | None, first: Mapping[int, int], partitions: int | None) -> str:
-    """The value of Kafka's ``startingOffsets`` option."""
-    if not (topic and first and partitions):
+    """The value of Kafka's ``startingOffsets``; without a count, the last partition is named."""
+    if not (topic and first):
         return EARLIEST
-    return json.dumps({topic: {p: first.get(p, _KAFKA_EARLIEST) for p in range(partitions)}})
+    numbers = range(partitions or max(first) + 1)
+    return json.dumps({topic: {number: first.get(number, _KAFKA_EARLIEST) for number in numbers}})
 
 
 def from_offsets(records: DataFrame, first: Mapping[int, int]) -> DataFrame:
-    """The records at or after their partition's first offset."""
+    """The records at or after their partition's first offset; a scan skips the files before."""
     if not first:
         return records
-    starts = F.create_map(*[F.lit(n).cast("bigint") for pair in first.items() for n in pair])
-    start = F.try_element_at(starts, F.col("topic_partition"))
-    return records.where(start.isNull() | (F.col("topic_offset") >= start))
+    partition, offset = F.col("topic_partition"), F.col("topic_offset")
+    ranges = [(partition == number) & (offset >= start) for number, start in first.items()]
+    return records.where(_any_of([*ranges, ~partition.isin(*first)]))
+
+
+def before_offsets(records: DataFrame, ends: Mapping[int, int]) -> DataFrame:
+    """The records before their partition's end; partitions without one have none."""
+    partition, offset = F.col("topic_partition"), F.col("topic_offset")
+    return records.where(_any_of([(partition == p) & (offset < end) for p, end in ends.items()]))
 
 
 def next_offsets(records: DataFrame, first: Mapping[int, int]) -> dict[int, int]:
@@ -86,6 +98,27 @@ def next_offsets(records: DataFrame, first: Mapping[int, int]) -> dict[int, int]
     return {**first, **{partition: offset + 1 for partition, offset in last.collect()}}
 
 
+def _any_of(conditions: list[Column]) -> Column:
+    """A balanced tree, which the planner can walk even for thousands of partitions."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:])
+
+
+def _count_partitions(spark: SparkSession, source: Endpoint, topic: str) -> int | None:
+    """Asks through the client that comes with the connector; None where there is no such client."""
+    client = spark._jvm.org.apache.kafka.clients.consumer.KafkaConsumer
+    if not isinstance(client, JavaClass):
+        return None
+    settings = {f"{part}.deserializer": _KAFKA_BYTES for part in ("key", "value")}
+    for key, value in source.resolved_options().items():
+        if key.startswith("kafka."):
+            settings[key.removeprefix("kafka.")] = value
+    with closing(client(settings)) as consumer:
+        return len(consumer.partitionsFor(topic))
+
+
 def _records(spark: SparkSession, source: Endpoint, streaming: bool) -> DataFrame:
     if source.format != "kafka":
         return connectors.read(spark, replace(source, schema=TOPIC_RECORD), streaming)
