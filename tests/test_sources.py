@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 from tests import stand_ins
 from tests.support import MONDAY, assert_rows, frame, message, physical_plan, record, rows_of
 from trailmart import schemas
+from trailmart.jobs.ledger import read_ledger, route_new_events
+from trailmart.jobs.matrix import store_repaired_matrix
 from trailmart.jobs.routing import route_events
 from trailmart.jobs.streams import follow_topic
 from trailmart.jobs.transfer import copy_table, publish_client_activity
 from trailmart.sources import connectors, jdbc, routed
 from trailmart.sources.connectors import Endpoint
 from trailmart.sources.files import read_web_logs
+from trailmart.sources.filesystem import Folder
 from trailmart.sources.routed import read_routed
-from trailmart.sources.topic import kafka_start, parse_offsets, stream_topic
+from trailmart.sources.topic import kafka_start, parse_offsets, read_topic, stream_topic
 from trailmart.sources.versions import VersionedTable
 from trailmart.streaming.sales import start_hourly_sales, start_sliding_category_sales
 from trailmart.streaming.schedule import Schedule
@@ -76,7 +79,7 @@ def test_offset_settings():
     for setting in ["latest", "the earliest", "", "-2", "1.5", True, '{"a": 1}', "{", {0: None}]:
         with pytest.raises(ValueError):
             parse_offsets(setting)
-    assert kafka_start("shop", {1: 5}, None) == "earliest"
+    assert json.loads(kafka_start("shop", {1: 5}, None)) == {"shop": {"0": -2, "1": 5}}
 
 
 def test_only_complete_eight_digit_folders_are_versions(spark, tmp_path):
@@ -247,3 +250,63 @@ def test_a_folder_result_takes_a_configured_folder_but_no_topic(spark, tmp_path,
     target = {"format": "parquet", "path": str(tmp_path / "out")}
     follow_topic(spark, dump, target, *settings)
     assert_rows(StreamTable(spark, target["path"]).read().select("item", "place"), [("lamp", 1)])
+
+
+def test_offsets_reach_the_scan_of_a_dump(spark, dump, set_conf):
+    set_conf("spark.sql.maxMetadataStringLength", "1000")
+    pushed = physical_plan(read_topic(spark, dump, {0: 100, 2: 7})).partition("PushedFilters")[2]
+    assert "And(EqualTo(topic_partition,0),GreaterThanOrEqual(topic_offset,100))" in pushed
+    assert "And(EqualTo(topic_partition,2),GreaterThanOrEqual(topic_offset,7))" in pushed
+
+
+def test_routing_and_repair_seek_without_further_settings(spark, tmp_path, broker):
+    topic = {"format": "kafka", "options": BROKER | {"subscribe": "shop"}}
+    matrix, repaired, out, ledger = (str(tmp_path / name) for name in "mrol")
+    VersionedTable(spark, matrix).write(1, frame(spark, "uid string", []))
+    for job in (
+        lambda: store_repaired_matrix(spark, topic, matrix, repaired),
+        lambda: route_new_events(spark, topic, out, ledger),
+        lambda: route_events(spark, topic, out, '{"0": 3}', "append"),
+    ):
+        job()
+        job()
+        start = stand_ins.noted(broker, "options")[-1]["startingoffsets"]
+        assert json.loads(start) == {"shop": {"0": 3}}
+
+
+def test_a_search_index_gets_each_update_under_its_key(spark, tmp_path, dump):
+    index = tmp_path / "index"
+    stand_ins.register(spark, "org.elasticsearch.spark.sql", "unused int", [], index)
+    target = {"format": "elasticsearch", "path": "counts"}
+    follow_topic(spark, dump, target, str(tmp_path / "checkpoint"), "item_counts", "available-now")
+    assert stand_ins.noted(index, "options")[-1]["es.mapping.id"] == "document_id"
+    [document] = stand_ins.noted(index, "written")
+    assert json.loads(document[-1]) == {"uid": "u", "column_name": "view_lamp"}
+
+
+@pytest.mark.parametrize(
+    "owner, step, n_before",
+    [(Folder, "write_text", 0), (Folder, "move_files", 1), (VersionedTable, "write", 0)],
+)
+def test_a_stopped_scheduled_run_loses_and_doubles_nothing(
+    spark, tmp_path, dump, monkeypatch, owner, step, n_before
+):
+    def arrive(*records):
+        frame(spark, schemas.TOPIC_RECORD, records).write.parquet(dump, mode="append")
+
+    def stopping(*arguments, calls=iter(range(n_before)), proceed=getattr(owner, step)):
+        if next(calls, None) is None:
+            raise InterruptedError
+        proceed(*arguments)
+
+    out, ledger = str(tmp_path / "out"), str(tmp_path / "ledger")
+    arrive(record(4, message("a", "buy")), record(5, "broken"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(owner, step, stopping)
+        route_new_events(spark, dump, out, ledger)
+    arrive(record(0, message("b"), partition=1))
+    assert [route_new_events(spark, dump, out, ledger) for _ in range(2)] == [1, 2]
+    filed = read_routed(spark, out).select("uid", "event_type")
+    assert_rows(filed, [("u", "view"), ("a", "buy"), ("b", "view")])
+    entries = read_ledger(spark, ledger).drop("run_number")
+    assert_rows(entries, [(0, 0, 5, 3, 1, 1), (1, 0, 0, 1, 1, 0)])

@@ -18,6 +18,7 @@ from trailmart.jobs import (
     campaigns,
     chain,
     features,
+    ledger,
     mart,
     matrix,
     ratings,
@@ -40,12 +41,15 @@ JOBS = {
     "refresh_client_mart": mart.refresh_client_mart,
     "client_segments": mart.publish_client_segments,
     "filter": routing.route_events,
+    "filter_new": ledger.route_new_events,
+    "routing_ledger": ledger.read_ledger,
     "audit_topic": routing.audit_topic,
     "users_items": matrix.store_matrix,
     "users_items_sparse": matrix.store_sparse_matrix,
     "users_items_window": matrix.store_rolling_matrix,
     "users_items_repair": matrix.store_repaired_matrix,
     "user_features": features.store_user_features,
+    "screen_features": features.store_feature_screening,
     "vocabulary": features.store_vocabulary,
     "domain_vectors": features.store_domain_vectors,
     "topic_to_features": chain.topic_to_features,
@@ -55,6 +59,7 @@ JOBS = {
     "follow_segment_sales": streams.follow_segment_sales,
     "follow_web_logs": streams.follow_web_logs,
     "follow_histories": streams.follow_histories,
+    "superseded_folders": streams.list_superseded_folders,
     "query": reports.run_query,
 }
 

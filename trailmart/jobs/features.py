@@ -3,12 +3,15 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailmart.functions.urls import STRICT
+from trailmart.operators.audiences import CAR_OWNERS, members
 from trailmart.operators.features import sparse_vectors, user_features
 from trailmart.operators.histories import site_visits
+from trailmart.operators.screening import screen_features
 from trailmart.operators.vocabulary import VOCABULARY_SIZE, build_vocabulary
-from trailmart.sources.files import read_histories
+from trailmart.sources.files import read_audience, read_histories
 from trailmart.sources.versions import VersionedTable
 
 
@@ -47,6 +50,25 @@ def store_domain_vectors(
     vectors.write.parquet(output_path, mode="overwrite")
 
 
+def store_feature_screening(
+    spark: SparkSession,
+    features_path: str,
+    audience_path: str,
+    output_dir: str,
+    audience: str = CAR_OWNERS,
+) -> DataFrame:
+    """Score every stored feature by how well it alone tells an audience from other users.
+
+    Each run publishes a new numbered version of the report, which takes the place of the last.
+    Returns it with the most telling features first.
+    """
+    listed = members(read_audience(spark, audience_path, audience), audience)
+    reports = VersionedTable(spark, output_dir)
+    report = screen_features(spark.read.parquet(features_path), listed)
+    reports.write((reports.latest() or 0) + 1, report)
+    return reports.read().orderBy(F.abs(F.col("auc") - 0.5).desc(), "feature")
+
+
 def _read_matrix(spark: SparkSession, path: str) -> DataFrame:
     named = re.fullmatch(r"(.+)/([0-9]{8})/*", path)
     if not named:

@@ -1,10 +1,13 @@
 """Batch queries on the shop topic."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmart.jobs.ledger import read_ledger, route_new_events
 from trailmart.jobs.routing import audit_topic, route_events
-from trailmart.operators import events
+from trailmart.operators import discovery, events
 from trailmart.plans.lineage import scratch_folder
 from trailmart.queries import sql
 from trailmart.sources.routed import read_routed
@@ -47,6 +50,34 @@ select event_type, p_date, count(*) as n_events, count(distinct uid) as n_users,
 from routed_events where topic_partition <> 0 or topic_offset >= 100 group by 1, 2"""
 
 
+def route_events_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route the topic as it stood on three days and then in full, and return the runs' ledger."""
+    topic, folder = table_path(data_dir, "shop_topic"), scratch_folder(spark, "scheduled")
+    for until in (date(2024, 12, 26), date(2024, 12, 30), date(2025, 1, 3), None):
+        route_new_events(spark, topic, f"{folder}/routed", f"{folder}/ledger", until)
+    return read_ledger(spark, f"{folder}/ledger")
+
+
+ROUTE_EVENTS_INCREMENTAL_JOB_SQL = f"""
+with {sql.TOPIC_EVENTS},
+reached as (
+    select *, min(epoch_us(append_time))
+              over (partition by topic_partition order by topic_offset desc) as due
+    from topic_events)
+select 1 + (due >= epoch_us(timestamp '2024-12-26'))::int
+         + (due >= epoch_us(timestamp '2024-12-30'))::int
+         + (due >= epoch_us(timestamp '2025-01-03'))::int as run_number,
+       topic_partition, min(topic_offset) as first_offset, max(topic_offset) as last_offset,
+       count(*) as n_records, count(*) filter (event_type = 'view') as n_views,
+       {sql.PURCHASES} as n_buys
+from reached group by 1, 2"""
+
+
+def topic_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and JSON type in the topic's messages, to see what the declared schema drops."""
+    return discovery.discover_schema(read_table(spark, data_dir, "shop_topic"))
+
+
 def topic_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every message, quarantine the broken ones and count them per partition."""
     quarantine = scratch_folder(spark, "quarantine")

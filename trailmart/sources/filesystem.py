@@ -39,6 +39,17 @@ class Folder:
         finally:
             stream.close()
 
+    def move_files(self, subfolder: str, glob: str, target: "Folder") -> None:
+        """Move a subfolder's matching files to the same places in the target folder."""
+        self._fs.mkdirs(target._child(subfolder))
+        depth = len(f"{subfolder}/{glob}".split("/"))
+        for status in self._fs.globStatus(self._child(f"{subfolder}/{glob}")) or []:
+            source = status.getPath()
+            place = target._child("/".join(source.toString().split("/")[-depth:]))
+            self._fs.mkdirs(place.getParent())
+            if self._fs.exists(place) or not self._fs.rename(source, place):
+                raise OSError(f"can't move {source.toString()} to {place.toString()}")
+
     def claim(self, name: str) -> Callable[[], None]:
         """Make a subfolder, and return the function that removes it again.
 

@@ -31,7 +31,7 @@ def write_routed(
     By default no folder is written if one of them exists.
     """
     folder = Folder(events.sparkSession, path)
-    _check_target(folder, mode, types)
+    check_target(folder, mode, types)
     # One snapshot serves all folders, because a topic keeps growing. It precedes the shuffle: a
     # lost shuffle file would be rebuilt with newer records, which only some days would then get.
     snapshot = materialize(events)
@@ -58,7 +58,8 @@ def read_routed(spark: SparkSession, path: str, types: Sequence[str] = ROUTED_TY
     return reduce(DataFrame.unionByName, by_type)
 
 
-def _check_target(folder: Folder, mode: str, types: Sequence[str]) -> None:
+def check_target(folder: Folder, mode: str, types: Sequence[str]) -> None:
+    """Refuse a write that would fail halfway, or whose files readers would not see."""
     if mode not in MODES:
         raise ValueError(f"unknown save mode {mode!r}; use one of {', '.join(MODES)}")
     if not types or not all(kind.isidentifier() for kind in types):
