@@ -109,10 +109,12 @@ def test_sample_conversations_keep_the_budget_without_python(spark):
     assert "Python" not in plan and plan.count("Exchange hashpartitioning") == 1
 
 
-def test_a_huge_conversation_is_spread_over_tasks(spark, set_conf):
+@pytest.mark.parametrize("turn", ["id", "id * 1000000", "0", "cast(null as int)"])
+def test_a_huge_conversation_is_laid_out_in_even_segments(spark, set_conf, turn):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    turns = spark.range(20_000).selectExpr("1 conv_id", "id turn", "'user' role", "'hi' text")
-    windows = chat_windows(turns)
+    turns = spark.range(20_000).selectExpr("1 conv_id", f"{turn} turn", "'user' role", "'hi' text")
+    windows = chat_windows(turns, Budget(10**6, history_turns=2, segment_turns=500), F.lit(1))
+    assert_rows(windows["segment", "n_tokens"], [(0, 500), *((i, 502) for i in range(1, 40))])
     assert windows.groupBy(F.spark_partition_id()).count().count() == 4
 
 

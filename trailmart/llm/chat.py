@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.llm.documents import store, text_or_empty
+from trailmart.plans.joins import Lookup
 
 ROLE_START, ROLE_END, TURN_END = "<|", "|>\n", "</s>\n"
 
@@ -25,7 +26,7 @@ _TOKEN_PATTERN = r"[\p{L}\p{N}]{1,4}|\S"
 class Budget:
     """The tokens of a window, and how much of the windows before it may be repeated as history.
 
-    A conversation is laid out in segments of about ``segment_turns`` turns, each of which starts a
+    A conversation is laid out in segments of ``segment_turns`` turns, each of which starts a
     new window. So no task holds a conversation of unbounded length.
     """
 
@@ -59,7 +60,7 @@ def chat_windows(
     rows = turns.select(
         "conv_id", "turn", role.alias("role"), text.alias("text"), tokens.alias("tokens")
     )
-    segments = _gathered(_in_segments(rows, budget.segment_turns))
+    segments = _gathered(_in_segments(rows, budget))
     windows = segments.withColumn("spans", _spans(budget)).select(
         "conv_id", "segment", F.posexplode_outer(_windows()).alias("window", "content")
     )
@@ -146,39 +147,53 @@ def _written(role: Column, text: Column) -> Column:
     return F.concat(F.lit(ROLE_START), role, F.lit(ROLE_END), text, F.lit(TURN_END))
 
 
-def _in_segments(rows: DataFrame, segment_turns: int) -> DataFrame:
-    """Each row in its own ``segment``, and again in the later segments that may repeat it.
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.col("role") != "system", F.col("role"), F.col("text")]
 
-    Segments are made of blocks of turn numbers, by prefix sums of the blocks' sizes. Only
-    conversations of several segments get a route, so the table of routes is usually tiny.
+
+def _in_segments(rows: DataFrame, budget: Budget) -> DataFrame:
+    """Each row in its ``home`` segment, and again in each later ``segment`` that may repeat it.
+
+    Most conversations are one segment. Only the turns of the others have to be numbered.
     """
-    block = F.floor(F.col("turn") / max(segment_turns // 2, 1))
-    blocks = rows.groupBy("conv_id", block.alias("block")).agg(
-        F.count("*").alias("size"), F.min("turn").alias("first_turn")
-    )
-    conversation = Window.partitionBy("conv_id")
-    in_order = conversation.orderBy(F.asc_nulls_last("block"))
-    before = F.sum("size").over(in_order) - F.col("size")
-    routes = blocks.withColumn("home", F.floor(before / segment_turns)).select(
-        "conv_id",
-        "block",
-        "home",
-        F.lead("home").over(in_order).alias("following"),
-        F.max("home").over(conversation).alias("last"),
-        F.min("first_turn").over(conversation).alias("opening_turn"),
-    )
-    routes = store(routes.where("last > 0")).select(F.struct("*").alias("route"))
-
-    route = F.col("route")
-    same = F.col("conv_id").eqNullSafe(route["conv_id"]) & block.eqNullSafe(route["block"])
-    home = F.zeroifnull(route["home"])
-    opens = (F.col("role") == "system") & F.col("turn").eqNullSafe(route["opening_turn"])
-    targets = F.when(route.isNotNull() & opens, F.sequence(F.lit(0), route["last"])).otherwise(
-        F.array_distinct(F.array(home, F.coalesce(route["following"], home)))
+    keyed = rows.withColumn("key", F.xxhash64("conv_id"))
+    long = Lookup(keyed.groupBy("key").count().where(F.col("count") > budget.segment_turns), "key")
+    short = long.join(keyed, "left_anti", stored=True).selectExpr(
+        *rows.columns, "0L as home", "true as may_open", "0L as segment"
     )
-    return rows.join(routes, same, "left").select(
-        *rows.columns, home.alias("home"), opens.alias("opens"), F.explode(targets).alias("segment")
+    if not long.n_rows:
+        return short
+
+    def segment_of(position: Column) -> Column:
+        return F.floor(F.least(position, F.col("n_turns") - 1) / budget.segment_turns)
+
+    position = F.col("position")
+    is_pinned = (position == 0) & (F.col("role") == "system")
+    reach = F.when(is_pinned, F.col("n_turns")).otherwise(position + budget.history_turns)
+    home = segment_of(position)
+    segments = F.explode(F.sequence(home, segment_of(reach)))
+    numbered = _numbered(long.join(keyed, "left_semi", stored=True))
+    return short.union(numbered.select(*rows.columns, home, position == 0, segments))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add each turn's ``position`` among its conversation's ``n_turns``, by a distributed sort."""
+    serial = F.monotonically_increasing_id()
+    # With a stored serial number, even copies of one row can be split between the sort's ranges.
+    in_order = store(rows.withColumn("serial", serial)).orderBy("conv_id", *_turn_order(), "serial")
+    piece = F.struct("conv_id", F.spark_partition_id().alias("range"))
+    in_order = store(in_order.withColumns({"serial": serial, "piece": piece}))
+
+    pieces = in_order.groupBy("piece").agg(F.min("serial").alias("first"), F.count("*").alias("n"))
+    conversation = Window.partitionBy("piece.conv_id")
+    before = F.sum("n").over(conversation.orderBy("first")) - F.col("n")
+    shifts = pieces.select(
+        "piece",
+        (before - F.col("first")).alias("shift"),
+        F.sum("n").over(conversation).alias("n_turns"),
     )
+    shifted = Lookup(shifts, "piece").join(in_order, stored=True)
+    return shifted.withColumn("position", F.col("serial") + F.col("shift"))
 
 
 def _gathered(rows: DataFrame) -> DataFrame:
@@ -187,10 +202,7 @@ def _gathered(rows: DataFrame) -> DataFrame:
     The first ``n_pinned`` of them (none or one) are the system turn, and the first ``n_borrowed``
     belong to earlier segments.
     """
-    system = F.col("role") == "system"
-    order = Window.partitionBy("conv_id", "segment").orderBy(
-        F.asc_nulls_last("turn"), ~system, "role", "text"
-    )
+    order = Window.partitionBy("conv_id", "segment").orderBy(*_turn_order())
     so_far = F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0))
     placed = rows.withColumns(
         {"place": F.row_number().over(order), "before": so_far - F.col("tokens")}
@@ -202,14 +214,12 @@ def _gathered(rows: DataFrame) -> DataFrame:
         (F.col("role") == "assistant").alias("is_target"),
         _written(escape(F.col("role")), escape(F.col("text"))).alias("written"),
     )
-    pinned = (F.col("place") == 1) & system & ((F.col("segment") == 0) | F.col("opens"))
-    segments = placed.groupBy("conv_id", "segment").agg(
+    pinned = (F.col("place") == 1) & (F.col("role") == "system") & F.col("may_open")
+    return placed.groupBy("conv_id", "segment").agg(
         F.sort_array(F.collect_list(turn)).alias("turns"),
         F.count_if(pinned).cast("int").alias("n_pinned"),
         F.count_if(F.col("home") < F.col("segment")).cast("int").alias("n_borrowed"),
-        F.count("*").alias("size"),
     )
-    return segments.where("n_borrowed < size")
 
 
 def _spans(budget: Budget) -> Column:
