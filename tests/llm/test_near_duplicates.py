@@ -71,21 +71,9 @@ def test_families_around_the_threshold_are_exact_across_blocks(spark, join_strat
     assert_groups(spark, texts + texts[:30], block_size=12)
 
 
-def test_a_chain_too_long_for_blocks_is_confirmed_by_band(spark, monkeypatch):
-    calls, links = [], linking.Linker.links
-
-    def counted(*args, **options):
-        calls.append(args)
-        return links(*args, **options)
-
-    monkeypatch.setattr(linking.Linker, "links", counted)
-    words = prose("chain", 3000)
-    starts = [10 * i + 3 * (i // 50) for i in range(200)]
-    assert_groups(spark, [text_of(words[i : i + 104]) for i in starts], block_size=4)
-    assert len(calls) == 3
-
-
-def test_a_large_family_costs_about_one_link_per_member(spark, monkeypatch):
+@pytest.fixture
+def searched(monkeypatch) -> list[int]:
+    """How many rows went into the tiles of each search."""
     sizes, search = [], linking.Linker._search
 
     def measured(*args, **options):
@@ -94,11 +82,30 @@ def test_a_large_family_costs_about_one_link_per_member(spark, monkeypatch):
         return trees
 
     monkeypatch.setattr(linking.Linker, "_search", measured)
+    return sizes
+
+
+def test_a_chain_too_long_for_blocks_is_regrouped_without_loss(spark, searched):
+    words = prose("chain", 5000)
+    starts = [10 * i + 3 * (i // 50) for i in range(400)]
+    assert_groups(spark, [text_of(words[i : i + 94]) for i in starts], block_size=4)
+    assert sum(searched) < 400 * 400 / 4 / 2
+
+
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, searched):
+    own = [prose(i, 13 + i % 20) for i in range(900)]
+    texts = [text_of(prose("template", 100), words) for words in own]
+    texts += [text_of(prose("template", 100)[i:], own[i]) for i in range(15, 35)]
+    assert_groups(spark, texts, block_size=4)
+    assert sum(searched) < 50 * 900
+
+
+def test_a_large_family_costs_about_one_link_per_member(spark, searched):
     rng = random.Random(2)
     docs = frame(spark, TEXTS, [(i, edited(prose("base", 200), 1, rng)) for i in range(2000)])
     groups = near_duplicate_groups(docs, block_size=100)
     assert_rows(groups.groupBy("group_id").count(), [(0, 2000)])
-    assert sum(sizes) < 33 * 2000 and sizes[-1] < 1.2 * 2000
+    assert sum(searched) < 33 * 2000 and searched[-1] < 1.2 * 2000
 
 
 def test_one_row_of_each_group_stays(spark):

@@ -28,6 +28,7 @@ from trailmart.plans.joins import Lookup
 PairTest = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
 
 _ANCHORS = 8
+_MAX_REST_BLOCKS = 16
 _TILES_PER_BATCH = 256
 _TREES = "group long, blocks long, node long, root long"
 
@@ -40,16 +41,13 @@ class Linker:
     test: PairTest
 
     def links(
-        self,
-        members: DataFrame,
-        regroup: Callable[[DataFrame], DataFrame] | None = None,
-        max_blocks: int = 0,
+        self, members: DataFrame, regroup: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
         """Edges ``(a, b)`` with the same components as all linked pairs within the groups.
 
         The members are rows of ``group``, ``node``, the group's ``size`` and its number of
-        ``blocks``. Step 2 is quadratic in the blocks outside the core. With more than
-        ``max_blocks`` of those, ``regroup`` is asked for smaller groups that keep the same links.
+        ``blocks``. Step 2 is quadratic in the blocks outside the core. The nodes of groups with
+        many of those go to ``regroup``, for smaller groups that keep all their links.
         """
         number, total = F.xxhash64("group", "node"), F.col("blocks")
         is_anchor = (total > 1) & (F.pmod(F.xxhash64(number), "size") < _ANCHORS)
@@ -61,9 +59,9 @@ class Linker:
         if divided.isEmpty() or (unsettled := store(_with_cores(divided))).isEmpty():
             return links
         in_core, rest = F.col("in_core"), F.col("rest")
-        if regroup and not (tangled := unsettled.where(rest > max_blocks)).isEmpty():
-            links = links.union(self.links(regroup(tangled.select("group", "node"))))
-            unsettled = unsettled.where(rest <= max_blocks)
+        if regroup and not (crowded := unsettled.where(rest > _MAX_REST_BLOCKS)).isEmpty():
+            links = links.union(self.links(regroup(crowded.select("node").distinct())))
+            unsettled = unsettled.where(rest <= _MAX_REST_BLOCKS)
 
         block = F.when(in_core, rest + F.pmod(number, total - rest)).otherwise(F.pmod(number, rest))
         partners = F.array_remove(_numbers_below(F.when(in_core, rest).otherwise(total)), block)

@@ -6,9 +6,13 @@
    and the others are joined into clusters.
 3. Only the texts of clustered nodes are fetched. Within each cluster, links are confirmed on the
    full sets, and the confirmed links give the groups.
+
+Pages of one template crowd into the same buckets without being alike. Where too many do, they are
+regrouped by their rarest shingles, which loses no link and leaves the template out.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -16,17 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailmart.llm.batches import map_texts, offsets_of, readable, spread, utf8
+from trailmart.llm.batches import lists, map_texts, offsets_of, readable, spread, utf8
 from trailmart.llm.documents import KEY, identity, store, with_findings, working_name
 from trailmart.llm.linking import Linker
-from trailmart.llm.sketches import (
-    BANDS,
-    SKETCH_TYPE,
-    Similarity,
-    odd_bits,
-    shingle_sets,
-    sketch_texts,
-)
+from trailmart.llm.sketches import SKETCH_TYPE, Similarity, odd_bits, shingle_sets, sketch_texts
 from trailmart.plans.components import connected_components
 from trailmart.plans.joins import Lookup
 
@@ -56,9 +53,8 @@ def near_duplicate_groups(
     sketched = store(sketched.select(*KEY, "weight", "made.*"))
     nodes = store(_distinct_sets(sketched))
 
-    by_sketch = Linker(nodes.select("node", "sketch"), partial(_sketch_test, similarity))
-    clusters = connected_components(by_sketch.links(_shared_buckets(nodes, block_size)))
-    groups = connected_components(_confirmed_links(docs, nodes, clusters, similarity, block_size))
+    search = _Search(docs, nodes, similarity, block_size)
+    groups = search.confirmed(search.clusters())
 
     group = F.coalesce("component", "node").alias("group")
     grouped = nodes.join(groups, "node", "left").where("component is not null or copies > 1")
@@ -106,42 +102,80 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
     return sets.withColumn("node", F.monotonically_increasing_id())
 
 
-def _shared_buckets(nodes: DataFrame, block_size: int) -> DataFrame:
-    """The members of buckets with several nodes. Of buckets with the same members one is enough."""
-    banded = nodes.select(F.explode("bands").alias("group"), "node")
-    buckets = banded.groupBy("group").agg(
-        F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members")
-    )
-    shared = buckets.where("size > 1").groupBy("size", "members").agg(F.min("group").alias("group"))
-    shared = shared.select("group", "size", F.ceil(F.col("size") / block_size).alias("blocks"))
-    return Lookup(shared, "group").join(banded, stored=True)
+@dataclass(frozen=True)
+class _Search:
+    """The steps from distinct sets to their components, as rows of ``node`` and ``component``."""
 
+    docs: DataFrame
+    nodes: DataFrame
+    similarity: Similarity
+    block_size: int
 
-def _confirmed_links(
-    docs: DataFrame, nodes: DataFrame, clusters: DataFrame, similarity: Similarity, block_size: int
-) -> DataFrame:
-    clustered = store(
-        nodes.join(clusters, "node").selectExpr(
-            "first.doc_id", "first.text_hash", "component as group", "node", "weight", "sketch"
+    def clusters(self) -> DataFrame:
+        """What the pairs connect that share a band and have close sketches."""
+        banded = self.nodes.selectExpr("explode(bands) as group", "node", "1 as weight")
+        linker = Linker(self.nodes.select("node", "sketch"), partial(_sketch_test, self.similarity))
+        links = linker.links(
+            self._in_blocks(banded), lambda crowd: self._by_rare_shingle(self._texts(crowd))
         )
-    )
-    fetched = with_findings(docs.select("doc_id", "text"), clustered, "of").where("of is not null")
-    texts = fetched.select("of.node", "of.sketch", readable("text").alias("text"))
-    by_text = Linker(store(texts.dropDuplicates(["node"])), partial(_exact_test, similarity))
-
-    def in_blocks(members: DataFrame) -> DataFrame:
-        blocks = F.least(F.ceil(F.sum("weight") / block_size), F.count("*"))
-        sizes = members.groupBy("group").agg(F.count("*").alias("size"), blocks.alias("blocks"))
-        groups = Lookup(sizes.where("size > 1"), "group")
+        return connected_components(links)
+
+    def confirmed(self, clusters: DataFrame) -> DataFrame:
+        """What the pairs within the clusters connect whose full sets are alike."""
+        texts = self._texts(clusters.withColumnRenamed("component", "group"))
+        linker = Linker(texts["node", "sketch", "text"], partial(_exact_test, self.similarity))
+        links = linker.links(
+            self._in_blocks(texts), lambda crowd: self._by_rare_shingle(texts.join(crowd, "node"))
+        )
+        return connected_components(links)
+
+    def _texts(self, wanted: DataFrame) -> DataFrame:
+        """Rows of distinct nodes, stored with each one's ``weight``, ``sketch`` and ``text``."""
+        columns = [*wanted.columns, "weight", "sketch", "first.doc_id", "first.text_hash"]
+        known = store(self.nodes.join(wanted, "node").select(columns))
+        found = with_findings(self.docs["doc_id", "text"], known, "of").where("of is not null")
+        return store(found.select("of.*", readable("text").alias("text")).dropDuplicates(["node"]))
+
+    def _in_blocks(self, members: DataFrame, needed: Column | None = None) -> DataFrame:
+        """The members of groups with several nodes. Of groups with the same ones, one is enough."""
+        sizes = members.groupBy("group").agg(
+            F.count("*").alias("size"),
+            F.least(F.ceil(F.sum("weight") / self.block_size), F.count("*")).alias("blocks"),
+            F.bit_xor(F.xxhash64("node")).alias("members"),
+            (F.lit(True) if needed is None else needed).alias("needed"),
+        )
+        shared = sizes.where("size > 1 and needed").groupBy("size", "blocks", "members")
+        groups = Lookup(shared.agg(F.min("group").alias("group")).drop("members"), "group")
         return groups.join(members.select("group", "node"), stored=True)
 
-    def by_band(members: DataFrame) -> DataFrame:
-        banded = members.join(nodes, "node").withColumn("band", F.explode("bands"))
-        group = F.xxhash64("group", "band").alias("group")
-        return in_blocks(store(banded.select(group, "node", "weight")))
+    def _by_rare_shingle(self, texts: DataFrame) -> DataFrame:
+        """Groups in which every two alike texts meet: the prefix filter of Xiao et al. (2008).
+
+        With shingles ordered from rare to common, the first that two alike sets share comes early
+        in both, and earlier still in the smaller one.
+        """
+        split = partial(_shingle_lists, self.similarity)
+        sets = texts.select("node", "weight", map_texts(lambda: split, "array<long>", "text"))
+        held = store(
+            sets.toDF("node", "weight", "shingles").selectExpr(
+                "node", "weight", "size(shingles) as n", "explode(shingles) as group"
+            )
+        )
+        common = Lookup(held.groupBy("group").count().where("count > 1"), "group")
+
+        # Unshared shingles are the rarest, so counting from the common end needs only the others.
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "group")
+        onwards = F.row_number().over(commonest_first).cast("long")
+        percent = self.similarity.min_percent
+        prefixes = common.join(held, stored=True).withColumn("onwards", onwards)
+        prefixes = store(prefixes.where(f"100 * onwards >= {percent}L * n"))
+        may_be_smaller = F.expr(f"{100 + percent} * onwards >= {2 * percent}L * n")
+        return self._in_blocks(prefixes, F.bool_or(may_be_smaller))
+
 
-    # With more blocks than bands outside its core, a cluster's texts travel less if sent by band.
-    return by_text.links(in_blocks(clustered), by_band, max_blocks=BANDS)
+def _shingle_lists(similarity: Similarity, texts: pa.Array) -> pa.Array:
+    shingles, offsets = shingle_sets(texts, similarity.shingle_words)
+    return lists(offsets, shingles.view(np.int64))
 
 
 def _sketch_test(similarity: Similarity, tile: pa.RecordBatch) -> Callable:
