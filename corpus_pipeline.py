@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trailmart.llm.bpe import BytePairCodec
 from trailmart.llm.decontamination import decontaminate
-from trailmart.llm.documents import store, text_or_empty
+from trailmart.llm.documents import WORD_PATTERN, store, text_or_empty
 from trailmart.llm.language import keep_identified, learn_profiles
 from trailmart.llm.lines import drop_repeated_lines
 from trailmart.llm.near_duplicates import drop_near_duplicates
@@ -27,8 +27,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each long line that three or more documents share only in the last of them."""
-    return _remeasured(drop_repeated_lines(docs, with_counts=False))
+    """Keep each long line that three or more documents share only in the last of them.
+
+    A document that is left without a word goes.
+    """
+    thinned = drop_repeated_lines(docs, with_counts=False)
+    return _remeasured(thinned.where(F.col("text").rlike(WORD_PATTERN)))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

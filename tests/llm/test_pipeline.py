@@ -1,7 +1,7 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import prose, read_texts, text_of, write_corpus
+from tests.llm.corpus import ODD_TEXTS, prose, read_texts, text_of, write_corpus
 from tests.support import assert_rows, rows_of
 from trailmart.llm.bpe import BytePairCodec
 from trailmart.llm.documents import store
@@ -11,6 +11,7 @@ from trailmart.llm.queries import ENCODING_RANKS, read_corpus_table
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     footer, item = text_of(prose("footer", 40)), prose("item", 15)
     texts = {
+        0: footer,
         1: text_of(prose(1, 100)),
         2: "12345 !!!",
         3: f"{text_of(prose(3, 60))}\n{footer}",
@@ -24,7 +25,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     docs = original = read_corpus_table(spark, data_dir)
 
     # Document 4 becomes a copy of 1 only once it has lost its footer.
-    survivors = [{1, 3, 4, 5, 6, 7}, {1, 3, 4, 5, 6, 7}, {1, 3, 5, 6, 7}, {1, 3, 5, 7}]
+    survivors = [{0, 1, 3, 4, 5, 6, 7}, {1, 3, 4, 5, 6, 7}, {1, 3, 5, 6, 7}, {1, 3, 5, 7}]
     for (_, stage), ids in zip(corpus_pipeline.STAGES[:-1], survivors, strict=True):
         docs = store(stage(spark, docs, data_dir))
         assert docs.dtypes == original.dtypes
@@ -40,11 +41,14 @@ def test_a_whole_run(spark, corpus_dir):
     result = corpus_pipeline.run(spark, corpus_dir)
     rows = rows_of(result.selectExpr("doc_id", "token_ids", "lossless"))
     assert len(rows) >= 0.5 * len(read_texts(corpus_dir))
-    assert len({tuple(ids) for _, ids, _ in rows if ids}) == sum(bool(ids) for _, ids, _ in rows)
+    assert len({tuple(ids) for _, ids, _ in rows if ids}) == len(rows)
     assert all(lossless for _, _, lossless in rows)
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:], ids=lambda v: str(v)[:15])
 def test_later_stages_take_awkward_rows_too(spark, awkward_corpus, name, stage):
     docs = read_corpus_table(spark, awkward_corpus).selectExpr("*", "1 as trip", "2 as original")
-    assert (0,) in rows_of(store(stage(spark, docs, awkward_corpus)).select("doc_id"))
+    kept = {row.doc_id for row in store(stage(spark, docs, awkward_corpus)).collect()}
+    without_words, very_long = set(range(5)), len(ODD_TEXTS)
+    assert kept & without_words == (set() if name == "line_dedup" else without_words)
+    assert very_long in kept
