@@ -6,10 +6,13 @@ are treated alike. Operators that add columns replace those of the same name and
 """
 
 import uuid
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailmart.plans.bloom import KEYS_PER_WORD, with_possible_match
+from trailmart.plans.joins import broadcast_limit
 from trailmart.plans.lineage import materialize_as_table
 
 KEY = ("doc_id", "text_hash")
@@ -17,6 +20,7 @@ KEY = ("doc_id", "text_hash")
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+_FILTER_ROW_BYTES = 32
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -61,6 +65,20 @@ def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     return docs.join(findings.select(F.struct("*").alias(name)), same, "left")
 
 
+def texts_with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
+    """``doc_id``, ``text`` and the struct ``name`` of just the documents that have findings.
+
+    As long as a Bloom filter of their keys is below the broadcast threshold, it keeps most other
+    texts out of the shuffle.
+    """
+    texts, n_keys = docs.select(*identity(), "text"), findings.count()
+    affordable = broadcast_limit(docs.sparkSession) // _FILTER_ROW_BYTES
+    n_words = min(affordable, ceil(n_keys / KEYS_PER_WORD.start))
+    if n_keys < n_words * KEYS_PER_WORD.stop:
+        texts = with_possible_match(texts, findings, F.xxhash64(*KEY), n_words, name).where(name)
+    return with_findings(texts["doc_id", "text"], findings, name).where(F.col(name).isNotNull())
+
+
 def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     """Add each field of the struct as a column."""
     name = working_name()

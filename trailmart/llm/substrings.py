@@ -3,13 +3,16 @@
 Shuffling every window of words would move many times the corpus. Instead:
 
 1. Recompression gives each window an anchor, a high-level symbol that every occurrence of the
-   window has. A dozen or so windows in a row share one. An anchor that occurs once clears them all.
-2. The windows of shared anchors are verified by 128-bit fingerprints of their words, and those that
-   occur once are cleared too.
-3. The words of all other windows are cut out.
-
-Both counts are combined before their shuffle and keep only what occurs once, so a passage in a
-third of all documents ends as one row per window and is never joined to anything.
+   window has. A stretch of a dozen or so windows in a row shares one.
+2. Stretches are counted by their anchor and their words. One that occurs twice is repeated as a
+   whole, which settles copies and the inside of long repeats. One whose anchor occurs nowhere else
+   is cleared as a whole.
+3. That leaves the edges of repeats, where different stretches share an anchor. Only their windows
+   are counted one by one, by 128-bit fingerprints, and those that occur once are cleared too.
+4. The words of all windows that are not cleared are cut out.
+
+Counts are combined before their shuffle and only what occurs once is sent back to its document. So
+a passage in a third of all documents becomes a few rows, and is never joined to anything.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,15 +20,25 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.llm.batches import changes, covered, map_texts, readable, slices, structs
-from trailmart.llm.documents import KEY, identity, store, with_fields, with_findings, working_name
+from trailmart.llm.documents import (
+    KEY,
+    identity,
+    store,
+    texts_with_findings,
+    with_fields,
+    with_findings,
+    working_name,
+)
 from trailmart.llm.recompression import MAX_WINDOW, window_anchors
 from trailmart.llm.words import MULTIPLIERS, SPANS, Words, fingerprints
+from trailmart.plans.joins import pieces_per_key
 
 _SLICE_BYTES = 1 << 18
+_EDGES = ("first", "end")
 _RESULT = f"struct<text: string, n_words: long, n_removed: long, removed_spans: {SPANS}>"
 
 
@@ -41,77 +54,108 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     if not 1 <= window <= MAX_WINDOW:
         raise ValueError(f"the window must have 1 to {MAX_WINDOW} words")
-    name, texts = working_name(), docs.select("doc_id", "text")
-    cleared = F.col(name)["cleared"]
-
-    by_anchor = store(_cleared(texts, partial(_anchors, window), ["anchor"]))
-    suspects = with_findings(texts, by_anchor, name)
-    by_window = _cleared(suspects, partial(_suspects, window), ["high", "low"], cleared)
-    both = by_anchor.union(by_window).groupBy(*KEY)
-    findings = store(both.agg(F.flatten(F.collect_list("cleared")).alias("cleared")))
+    by_stretch = store(_judge_stretches(docs, window))
+    both = by_stretch.select(*KEY, "cleared").union(_judge_windows(docs, by_stretch, window))
+    findings = store(both.groupBy(*KEY).agg(F.flatten(F.collect_list("cleared")).alias("cleared")))
 
-    result = map_texts(lambda: partial(_cut, window), _RESULT, "text", cleared)
+    name = working_name()
+    result = map_texts(lambda: partial(_cut, window), _RESULT, "text", F.col(name)["cleared"])
     docs = with_findings(docs, findings, name).withColumn(name, result)
     text = F.coalesce(F.col(name)["text"], F.col("text"))
     return with_fields(docs, F.col(name).withField("text", text)).drop(name)
 
 
-def _cleared(docs: DataFrame, emit: Callable, keys: list[str], *others: Column) -> DataFrame:
-    """Per document, the ranges of window starts whose keys ``emit`` gives only once in all."""
+def _judge_stretches(docs: DataFrame, window: int) -> DataFrame:
+    """Per document, the window starts that are ``cleared`` and those that are ``doubtful``.
+
+    A repeated stretch may be what repeats a doubtful window, so one occurrence of each that shares
+    its anchor is listed among the ``witnesses``.
+    """
+    stretches = _distinct(docs, partial(_stretches, window), ["anchor", "words"])
+    stretches = store(stretches.drop("words"))
+    # An anchor frequent enough to be split is shared anyway.
+    pieces = pieces_per_key(stretches, F.col("anchor"))
+    alike = Window.partitionBy("anchor", F.pmod(F.hash(*KEY, "first"), pieces))
+    marked = stretches.withColumn("shared", (pieces > 1) | (F.count("*").over(alike) > 1))
+    return _ranges_by_document(
+        marked,
+        cleared="not shared and n = 1",
+        doubtful="shared and n = 1",
+        witnesses="shared and n > 1",
+    )
+
+
+def _judge_windows(docs: DataFrame, by_stretch: DataFrame, window: int) -> DataFrame:
+    """Per document, the doubtful window starts that are ``cleared`` after all."""
+    wanted = by_stretch.where("size(doubtful) + size(witnesses) > 0").drop("cleared")
+    texts, ranges = texts_with_findings(docs, wanted, "of"), ("of.doubtful", "of.witnesses")
+    windows = _distinct(texts, partial(_windows, window), ["high", "low"], *ranges)
+    return _ranges_by_document(windows.where("n = 1"), cleared="true")
+
+
+def _distinct(docs: DataFrame, emit: Callable, keys: list[str], *others: str) -> DataFrame:
+    """For each key that ``emit`` gives, its count ``n`` and one of its ranges of window starts."""
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"], _SLICE_BYTES):
                 doc_id, text_hash, texts, *rest = batch[rows].columns
                 words = Words(texts)
-                firsts, ends, *hashes = emit(words, *rest)
+                firsts, ends, *numbers = emit(words, *rest)
                 text = words.text_of(firsts)
                 places = (np.int32(place - words.bounds[text]) for place in (firsts, ends))
                 columns = [doc_id.take(text), text_hash.take(text), *places]
-                columns += [values.view(np.int64) for values in hashes]
-                yield pa.record_batch(columns, [*KEY, "first", "end", *keys])
+                columns += [values.view(np.int64) for values in numbers]
+                yield pa.record_batch(columns, [*KEY, "first", "end", "n", *keys])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    fields = [f"doc_id {id_type}, text_hash long, first int, end int", *(f"{k} long" for k in keys)]
-    extras = (column.alias(f"_{i}") for i, column in enumerate(others))
-    found = docs.select(*identity(), readable("text").alias("text"), *extras)
-    found = found.mapInArrow(occurrences, ", ".join(fields))
-    place = [F.min(column).alias(column) for column in (*KEY, "first", "end")]
-    single = found.groupBy(*keys).agg(F.count("*").alias("n"), *place).where("n = 1")
-
-    # The ranges are disjoint, so touching ones merge by dropping the places that are start and end.
-    firsts, ends = F.collect_list("first"), F.collect_list("end")
-    merged = F.arrays_zip(
-        F.sort_array(F.array_except(firsts, ends)), F.sort_array(F.array_except(ends, firsts))
-    )
-    return single.repartition(*KEY).groupBy(*KEY).agg(merged.cast(SPANS).alias("cleared"))
+    fields = f"doc_id {id_type}, text_hash long, first int, end int, n long"
+    found = docs.select(*identity(), readable("text").alias("text"), *others)
+    found = found.mapInArrow(occurrences, ", ".join([fields, *(f"{key} long" for key in keys)]))
+    place = [F.first(column).alias(column) for column in (*KEY, "first", "end")]
+    return found.groupBy(*keys).agg(F.sum("n").alias("n"), *place)
+
+
+def _ranges_by_document(ranges: DataFrame, **conditions: str) -> DataFrame:
+    """Under each keyword, a document's ranges that meet the condition; touching ones merge."""
+
+    def merged(condition: str) -> Column:
+        firsts, ends = (F.expr(f"collect_list({e}) filter (where {condition})") for e in _EDGES)
+        outer = (F.sort_array(F.array_except(a, b)) for a, b in ((firsts, ends), (ends, firsts)))
+        return F.arrays_zip(*outer).cast(SPANS)
+
+    lists = (merged(condition).alias(name) for name, condition in conditions.items())
+    return ranges.repartition(*KEY).groupBy(*KEY).agg(*lists)
 
 
-def _window_starts(words: Words, window: int, cleared: pa.ListArray | None = None) -> np.ndarray:
-    """The words at which a window starts that ends in the same text and is not cleared."""
+def _window_starts(words: Words, window: int) -> np.ndarray:
+    """Flags for the words at which a window starts that ends in the same text."""
     firsts = words.bounds[:-1]
-    starts = covered(firsts, np.maximum(words.bounds[1:] - window + 1, firsts), len(words))
-    return np.flatnonzero(starts if cleared is None else starts & ~words.flags(cleared))
+    return covered(firsts, np.maximum(words.bounds[1:] - window + 1, firsts), len(words))
 
 
-def _anchors(window: int, words: Words) -> tuple[np.ndarray, ...]:
-    """Each stretch of consecutive windows that have one anchor, and the anchor's key."""
-    numbers, keys = window_anchors(words.hashes(), window)
-    starts = _window_starts(words, window)
-    stretches = changes(numbers[starts])
-    firsts = starts[stretches]
-    return firsts, firsts + np.diff(stretches, append=len(starts)), keys[numbers[firsts]]
+def _stretches(window: int, words: Words) -> tuple[np.ndarray, ...]:
+    hashes, starts = words.hashes(), np.flatnonzero(_window_starts(words, window))
+    numbers, keys = window_anchors(hashes, window)
+    turns = changes(numbers[starts])
+    firsts = starts[turns]
+    ends = firsts + np.diff(turns, append=len(starts))
+    content = fingerprints(hashes, firsts, ends + window - 1, MULTIPLIERS[2])
+    return firsts, ends, np.ones_like(firsts), keys[numbers[firsts]], content
 
 
-def _suspects(window: int, words: Words, cleared: pa.ListArray) -> tuple[np.ndarray, ...]:
-    starts, hashes = _window_starts(words, window, cleared), words.hashes()
+def _windows(
+    window: int, words: Words, doubtful: pa.ListArray, witnesses: pa.ListArray
+) -> tuple[np.ndarray, ...]:
+    counts = words.flags(doubtful) + 2 * words.flags(witnesses)
+    hashes, starts = words.hashes(), np.flatnonzero(counts)
     halves = (fingerprints(hashes, starts, starts + window, base) for base in MULTIPLIERS[::2])
-    return starts, starts + 1, *halves
+    return starts, starts + 1, counts[starts], *halves
 
 
 def _cut(window: int, texts: pa.Array, cleared: pa.ListArray) -> pa.Array:
     words = Words(texts)
-    starts = _window_starts(words, window, cleared)
+    starts = np.flatnonzero(_window_starts(words, window) & ~words.flags(cleared))
     repeated = covered(starts, starts + window, len(words))
     return structs(
         text=words.without(repeated),
