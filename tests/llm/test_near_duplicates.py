@@ -1,5 +1,5 @@
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +8,7 @@ import pytest
 from tests.llm.corpus import TEXTS, lower_ascii, prose, read_texts, text_of, words_of
 from tests.support import assert_rows, frame
 from trailmart.llm import linking
+from trailmart.llm.components import connected_components
 from trailmart.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from trailmart.llm.queries import near_duplicate_components
 from trailmart.llm.sketches import Similarity, estimated_similarity, odd_bits, sketch_texts
@@ -59,6 +60,13 @@ def test_sketches_estimate_high_similarities_and_miss_no_pair(shared, error):
     assert all(set(a["bands"]) & set(b["bands"]) for a, b in zip(made[::2], made[1::2]))
 
 
+def test_long_paths_and_loops_become_components(spark):
+    shuffled = random.Random(0).sample(range(0, 600, 2), 300)
+    links = [*pairwise(shuffled), *pairwise(range(1, 600, 2)), (1, 599), (3, 1), (701, 700)]
+    expected = [(node, node % 2) for node in range(600)] + [(700, 700), (701, 700)]
+    assert_rows(connected_components(frame(spark, "a long, b long", links)), expected)
+
+
 def test_the_threshold_is_exact(spark):
     texts = [text_of(prose(i, n + 4)) for i in range(40) for n in (100, 79 + i % 2)]
     assert_groups(spark, texts)

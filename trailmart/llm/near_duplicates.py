@@ -21,10 +21,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.llm.batches import lists, map_texts, offsets_of, readable, spread, utf8
-from trailmart.llm.documents import KEY, identity, store, with_findings, working_name
+from trailmart.llm.components import connected_components
+from trailmart.llm.documents import (
+    KEY,
+    identity,
+    store,
+    texts_with_findings,
+    with_findings,
+    working_name,
+)
 from trailmart.llm.linking import Linker
 from trailmart.llm.sketches import SKETCH_TYPE, Similarity, odd_bits, shingle_sets, sketch_texts
-from trailmart.plans.components import connected_components
 from trailmart.plans.joins import Lookup
 
 # In a block of texts, a long one counts as one document for every so many bytes.
@@ -133,7 +140,7 @@ class _Search:
         """Rows of distinct nodes, stored with each one's ``weight``, ``sketch`` and ``text``."""
         columns = [*wanted.columns, "weight", "sketch", "first.doc_id", "first.text_hash"]
         known = store(self.nodes.join(wanted, "node").select(columns))
-        found = with_findings(self.docs["doc_id", "text"], known, "of").where("of is not null")
+        found = texts_with_findings(self.docs, known, "of")
         return store(found.select("of.*", readable("text").alias("text")).dropDuplicates(["node"]))
 
     def _in_blocks(self, members: DataFrame, needed: Column | None = None) -> DataFrame:
