@@ -123,7 +123,9 @@ def test_previous_row_across_ranges(spark, set_conf, n_rows):
     assert_rows(linked.selectExpr("key", "v", "before.key as k0", "before.v as v0"), expected)
 
 
-def test_wide_form_keeps_any_name(spark, tmp_path):
+@pytest.mark.parametrize("per_scan", [4, 1000])
+def test_wide_form_keeps_any_name(spark, tmp_path, monkeypatch, per_scan):
+    monkeypatch.setattr(pivot, "_COLUMNS_PER_SCAN", per_scan)
     names = ["a.b", "`x`", "it's", 'q"', "${v}", "c0", "n", "ü (1), 2%", "back\\slash"]
     cells = [(f"u{i % 2}", name, i + 1) for i, name in enumerate(names)]
     pivot.to_wide(frame(spark, CELLS, cells), names).write.parquet(str(tmp_path / "wide"))

@@ -10,9 +10,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailmart.functions.names import quoted
 from trailmart.functions.vectors import densify, literal_array
 from trailmart.plans.lineage import materialize
 
+_COLUMNS_PER_SCAN = 1000
+
 
 def count_pivot(
     rows: DataFrame,
@@ -106,9 +109,14 @@ def to_cells(wide: DataFrame, attributes: Sequence[str] = ("uid",)) -> DataFrame
 
     All columns but ``attributes`` are counts, wherever they stand, and their names are never
     parsed. Exploding one array is about three times as fast as ``unpivot``, which plans a
-    projection per column.
+    projection per column. A very wide table is scanned in groups of columns: Spark's planning
+    time grows with the square of a scan's width, and a reader's memory with the width.
     """
     names = count_columns(wide, attributes)
+    if len(names) > _COLUMNS_PER_SCAN:
+        starts = range(0, len(names), _COLUMNS_PER_SCAN)
+        groups = ([*attributes, *map(quoted, names[i : i + _COLUMNS_PER_SCAN])] for i in starts)
+        return reduce(DataFrame.union, (to_cells(wide.select(g), attributes) for g in groups))
     counts = F.expr(f"array(* except ({', '.join(attributes)}))").cast("array<bigint>")
     # Packed in a step of its own, the row is narrow enough for whole-stage code generation.
     packed = wide.select(*attributes, counts.alias("_counts"))
