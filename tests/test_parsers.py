@@ -6,12 +6,14 @@ All of the text, broken or not, is made up for these tests.
 import json
 import random
 import re
+from collections import Counter
 from urllib.parse import unquote_plus
 
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of, topic
+from tests.support import assert_rows, frame, rows_of, topic
 from trailmart.functions.urls import decoded_domain, decoded_host
+from trailmart.operators.discovery import discover_schema, fields_of
 from trailmart.operators.events import parse_records
 from trailmart.schemas import EVENT_FIELDS
 
@@ -95,3 +97,12 @@ def test_hosts_are_found_as_python_finds_them(spark):
     read = rows_of(urls.select(url, decoded_host(url), decoded_domain(url)))
     assert [row for row in read if row[1] != host_by_python(row[0])] == []
     assert [row for row in read if row[2] != row[1].removeprefix("www.")] == []
+
+
+def test_a_message_and_its_shape_have_the_same_fields(spark):
+    rng = random.Random(3)
+    values = [random_message(rng) for _ in range(20_000)]
+    counts = Counter(field for value in values for field in fields_of(value))
+    n_objects = counts.pop((None, "object"))
+    found = discover_schema(topic(spark, values)).select("path", "json_type", "n_records", "share")
+    assert_rows(found, [(*field, n, n / n_objects) for field, n in counts.items()])
