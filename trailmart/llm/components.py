@@ -8,30 +8,31 @@ number of edges never grows, and no step gathers a node's neighbours in one plac
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmart.llm.documents import store
+from trailmart.llm.documents import sized_for, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Rows ``(node, component)`` for links ``(a, b)``; a component is named by its least node."""
-    edges = _distinct_edges(links.withColumn("moved", F.lit(True)))
+    n_links = links.count()
+    edges = _distinct_edges(links.withColumn("moved", F.lit(True)), n_links)
     while not edges.where("moved").isEmpty():
-        edges = _distinct_edges(_moved_to_parents(edges.where("high <> low")))
+        edges = _distinct_edges(_moved_to_parents(edges.where("high <> low"), n_links), n_links)
     centres = edges.select("low", "low").distinct()
     return edges.select("high", "low").union(centres).toDF("node", "component")
 
 
-def _distinct_edges(links: DataFrame) -> DataFrame:
+def _distinct_edges(links: DataFrame, n_links: int) -> DataFrame:
     ends = [F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")]
-    return store(links.groupBy(ends).agg(F.bool_or("moved").alias("moved")))
+    return store(sized_for(links.groupBy(ends).agg(F.bool_or("moved").alias("moved")), n_links))
 
 
-def _moved_to_parents(edges: DataFrame) -> DataFrame:
+def _moved_to_parents(edges: DataFrame, n_links: int) -> DataFrame:
     """An edge to a parent moves on to the grandparent, and any other to the parents of its ends.
 
     A node's parent is its least smaller neighbour. The parents are stored first, which lets
     adaptive execution split the join of a large star.
     """
-    parents = store(edges.groupBy("high").agg(F.min("low").alias("parent")))
+    parents = store(sized_for(edges.groupBy("high").agg(F.min("low").alias("parent")), n_links))
     return (
         edges.join(parents, "high")
         .join(parents.toDF("low", "parent_of_low"), "low", "left")

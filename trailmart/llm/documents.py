@@ -21,6 +21,7 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _FILTER_ROW_BYTES = 32
+_ROWS_PER_FILE = 250_000
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -53,6 +54,15 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLE_FILES, before)
 
 
+def sized_for(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Narrow, evenly spread rows in no more tasks than so many of them need, but one per core.
+
+    Every task writes a file. For a small table, hundreds of files cost more than computing it.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, ceil(n_rows / _ROWS_PER_FILE)))
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Add the struct ``name``: each document's row of the stored findings, or null.
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.llm.batches import changes
-from trailmart.llm.documents import store
+from trailmart.llm.documents import sized_for, store
 from trailmart.plans.joins import Lookup
 
 # Given a tile, a function from one row's number and those of others to whether each is linked.
@@ -90,7 +90,9 @@ def _edges(trees: DataFrame) -> DataFrame:
 
 def _with_cores(trees: DataFrame) -> DataFrame:
     """The members of the groups that aren't all ``in_core``; ``rest`` blocks are for the others."""
-    members = store(trees.groupBy("group", "blocks", "node").agg(F.min("root").alias("root")))
+    n_rows = trees.count()
+    members = trees.groupBy("group", "blocks", "node").agg(F.min("root").alias("root"))
+    members = store(sized_for(members, n_rows))
     families = members.groupBy("group", "blocks", "root").count()
     core_share = F.max("count") / F.sum("count")
     groups = families.groupBy("group", "blocks").agg(
@@ -98,7 +100,7 @@ def _with_cores(trees: DataFrame) -> DataFrame:
         F.ceil(F.col("blocks") * core_share).alias("core_blocks"),
         F.ceil(F.col("blocks") * (1 - core_share)).alias("rest"),
     )
-    unsettled = Lookup(groups.where("rest > 0").drop("blocks"), "group")
+    unsettled = Lookup(sized_for(groups.where("rest > 0").drop("blocks"), n_rows), "group")
     return unsettled.join(members, stored=True).selectExpr(
         "group", "node", "root = core as in_core", "rest", "rest + core_blocks as blocks"
     )

@@ -25,6 +25,7 @@ from trailmart.llm.components import connected_components
 from trailmart.llm.documents import (
     KEY,
     identity,
+    sized_for,
     store,
     texts_with_findings,
     with_findings,
@@ -58,15 +59,16 @@ def near_duplicate_groups(
     weight = F.ceil(F.octet_length("text") / _BYTES_PER_MEMBER).alias("weight")
     sketched = docs.select(*identity(), weight, sketch.alias("made"))
     sketched = store(sketched.select(*KEY, "weight", "made.*"))
-    nodes = store(_distinct_sets(sketched))
+    compact = partial(sized_for, n_rows=sketched.count())
+    nodes = store(compact(_distinct_sets(sketched)))
 
     search = _Search(docs, nodes, similarity, block_size)
     groups = search.confirmed(search.clusters())
 
     group = F.coalesce("component", "node").alias("group")
     grouped = nodes.join(groups, "node", "left").where("component is not null or copies > 1")
-    grouped = store(grouped.select("digest", "first", group))
-    heads = Lookup(grouped.groupBy("group").agg(F.min("first").alias("head")), "group")
+    grouped = store(compact(grouped.select("digest", "first", group)))
+    heads = Lookup(compact(grouped.groupBy("group").agg(F.min("first").alias("head"))), "group")
     head_of_set = Lookup(heads.join(grouped, stored=True).select("digest", "head"), "digest")
     rows = head_of_set.join(sketched.select(*KEY, "n_shingles", "digest"), "left", stored=True)
     head = F.coalesce("head", _in_order())
@@ -139,7 +141,8 @@ class _Search:
     def _texts(self, wanted: DataFrame) -> DataFrame:
         """Rows of distinct nodes, stored with each one's ``weight``, ``sketch`` and ``text``."""
         columns = [*wanted.columns, "weight", "sketch", "first.doc_id", "first.text_hash"]
-        known = store(self.nodes.join(wanted, "node").select(columns))
+        known = self.nodes.join(wanted, "node").select(columns)
+        known = store(sized_for(known, self.nodes.count()))
         found = texts_with_findings(self.docs, known, "of")
         return store(found.select("of.*", readable("text").alias("text")).dropDuplicates(["node"]))
 
