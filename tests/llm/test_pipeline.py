@@ -45,8 +45,9 @@ def test_a_whole_run(spark, corpus_dir):
     assert all(lossless for _, _, lossless in rows)
 
 
-@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:], ids=lambda v: str(v)[:15])
-def test_later_stages_take_awkward_rows_too(spark, awkward_corpus, name, stage):
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[1:]])
+def test_later_stages_take_awkward_rows_too(spark, awkward_corpus, name):
+    stage = dict(corpus_pipeline.STAGES)[name]
     docs = read_corpus_table(spark, awkward_corpus).selectExpr("*", "1 as trip", "2 as original")
     kept = {row.doc_id for row in store(stage(spark, docs, awkward_corpus)).collect()}
     without_words, very_long = set(range(5)), len(ODD_TEXTS)
