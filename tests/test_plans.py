@@ -133,6 +133,10 @@ def test_wide_form_keeps_any_name(spark, tmp_path, monkeypatch, per_scan):
     assert wide.columns == ["uid", *names]
     assert_rows(wide, [("u0", 1, 0, 3, 0, 5, 0, 7, 0, 9), ("u1", 0, 2, 0, 4, 0, 6, 0, 8, 0)])
     assert_rows(pivot.positive_cells(wide), cells)
+    groups = pivot.read_column_groups(spark, str(tmp_path / "wide"))
+    assert max(len(group.columns) for group in groups) <= 1 + per_scan
+    assert pivot.count_columns(groups) == names
+    assert_rows(pivot.positive_cells(groups), cells)
 
 
 def test_cells_are_found_wherever_uid_stands(spark):

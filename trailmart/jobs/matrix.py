@@ -79,7 +79,7 @@ def update_matrix(versions: VersionedTable, events: DataFrame) -> int:
     cells, last_day = dated_cells(events.where(F.col("p_date") > latest))
     if last_day is None:
         return latest
-    versions.write(last_day, add_to_matrix(versions.read(latest), cells))
+    versions.write(last_day, add_to_matrix(versions.read_column_groups(latest), cells))
     return last_day
 
 
@@ -98,7 +98,7 @@ def roll_matrix(versions: VersionedTable, events: DataFrame, last_day: date, day
         old, new = _within(versions.notes(latest)["window"]), _within(window)
         entering = count_cells(events.where(new & ~old))
         leaving = count_cells(events.where(old & ~new)).withColumn("n", -F.col("n"))
-        matrix = adjust_matrix(versions.read(latest), entering.union(leaving))
+        matrix = adjust_matrix(versions.read_column_groups(latest), entering.union(leaving))
     versions.write(window[1], matrix, {"window": window})
     return window[1]
 
@@ -119,7 +119,7 @@ def merge_topic(seed: VersionedTable, revisions: VersionedTable, topic: Location
     reached = next_offsets(events, merged)
     if current and reached == merged:
         return current
-    before = revisions.read(current) if current else seed.read()
+    before = revisions.read_column_groups(current) if current else seed.read_column_groups()
     matrix = add_to_matrix(before, count_cells(events))
     revisions.write(current + 1, matrix, {"offsets": reached})
     return current + 1

@@ -12,6 +12,7 @@ from trailmart.functions.shop import BUY, VIEW, is_view_or_buy
 from trailmart.plans.joins import Lookup
 from trailmart.plans.lineage import materialize, materialize_with
 from trailmart.plans.pivot import (
+    Wide,
     add_cells,
     column_names,
     count_columns,
@@ -85,18 +86,18 @@ def sparse_matrix(cells: DataFrame) -> SparseMatrix:
     return SparseMatrix(columns.table, rows)
 
 
-def add_to_matrix(matrix: DataFrame, cells: DataFrame) -> DataFrame:
+def add_to_matrix(matrix: Wide, cells: DataFrame) -> DataFrame:
     """The matrix plus further counts. Reads the cells twice, but the far larger matrix once."""
     names = column_names(cells, known=count_columns(matrix), sides=(VIEW, BUY))
     return to_wide(positive_cells(matrix).unionByName(cells), names)
 
 
-def adjust_matrix(matrix: DataFrame, changes: DataFrame) -> DataFrame:
+def adjust_matrix(matrix: Wide, changes: DataFrame) -> DataFrame:
     """The matrix plus signed counts; users and columns come and go with their counts."""
     return wide_matrix(materialize(add_cells(positive_cells(matrix), changes)))
 
 
-def column_totals(matrix: DataFrame) -> DataFrame:
+def column_totals(matrix: Wide) -> DataFrame:
     """Sum, greatest value and number of non-zero and zero cells of each count column."""
     return (
         to_cells(matrix)

@@ -7,13 +7,16 @@ tables with different columns merge by a plain union. The wide form exists only
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from trailmart.functions.names import quoted
 from trailmart.functions.vectors import densify, literal_array
 from trailmart.plans.lineage import materialize
 
+# A wide table, whole or as groups of its count columns that each have all its attributes.
+Wide = DataFrame | list[DataFrame]
+
 _COLUMNS_PER_SCAN = 1000
 
 
@@ -57,9 +60,27 @@ def column_names(
     return [name for side in by_side for name in side]
 
 
-def count_columns(wide: DataFrame, attributes: Sequence[str] = ("uid",)) -> list[str]:
+def read_column_groups(
+    spark: SparkSession, path: str, attributes: Sequence[str] = ("uid",)
+) -> list[DataFrame]:
+    """A wide Parquet table as several scans, each of which knows only a group of the columns.
+
+    Spark's planning time grows with the square of a table's width, even where few columns are
+    selected, and a reader's memory with the width of its scan.
+    """
+    whole = spark.read.parquet(path)
+    shared = [field for field in whole.schema if field.name in attributes]
+    counts = [field for field in whole.schema if field.name not in attributes]
+    if len(counts) <= _COLUMNS_PER_SCAN:
+        return [whole]
+    groups = (counts[i : i + _COLUMNS_PER_SCAN] for i in range(0, len(counts), _COLUMNS_PER_SCAN))
+    return [spark.read.schema(StructType(shared + group)).parquet(path) for group in groups]
+
+
+def count_columns(wide: Wide, attributes: Sequence[str] = ("uid",)) -> list[str]:
     """The names of a wide table's count columns, wherever its attributes stand."""
-    return [name for name in wide.columns if name not in attributes]
+    groups = wide if isinstance(wide, list) else [wide]
+    return [name for group in groups for name in group.columns if name not in attributes]
 
 
 def add_cells(*tables: DataFrame) -> DataFrame:
@@ -104,19 +125,16 @@ def to_wide(cells: DataFrame, names: Sequence[str], key: str = "uid") -> DataFra
     return dense.selectExpr("uid", *columns).toDF(key, *names)
 
 
-def to_cells(wide: DataFrame, attributes: Sequence[str] = ("uid",)) -> DataFrame:
+def to_cells(wide: Wide, attributes: Sequence[str] = ("uid",)) -> DataFrame:
     """Every cell of a wide table, zeros and nulls included.
 
     All columns but ``attributes`` are counts, wherever they stand, and their names are never
     parsed. Exploding one array is about three times as fast as ``unpivot``, which plans a
-    projection per column. A very wide table is scanned in groups of columns: Spark's planning
-    time grows with the square of a scan's width, and a reader's memory with the width.
+    projection per column.
     """
+    if isinstance(wide, list):
+        return reduce(DataFrame.union, (to_cells(group, attributes) for group in wide))
     names = count_columns(wide, attributes)
-    if len(names) > _COLUMNS_PER_SCAN:
-        starts = range(0, len(names), _COLUMNS_PER_SCAN)
-        groups = ([*attributes, *map(quoted, names[i : i + _COLUMNS_PER_SCAN])] for i in starts)
-        return reduce(DataFrame.union, (to_cells(wide.select(g), attributes) for g in groups))
     counts = F.expr(f"array(* except ({', '.join(attributes)}))").cast("array<bigint>")
     # Packed in a step of its own, the row is narrow enough for whole-stage code generation.
     packed = wide.select(*attributes, counts.alias("_counts"))
@@ -125,6 +143,6 @@ def to_cells(wide: DataFrame, attributes: Sequence[str] = ("uid",)) -> DataFrame
     return exploded.select(*attributes, name.alias("column_name"), "n")
 
 
-def positive_cells(wide: DataFrame, attributes: Sequence[str] = ("uid",)) -> DataFrame:
+def positive_cells(wide: Wide, attributes: Sequence[str] = ("uid",)) -> DataFrame:
     """The cells of a wide table that hold a count."""
     return to_cells(wide, attributes).where("n > 0")

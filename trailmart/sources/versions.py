@@ -5,6 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailmart.plans.pivot import read_column_groups
 from trailmart.sources.filesystem import Folder
 
 EIGHT_DIGITS = "[0-9]" * 8
@@ -59,6 +60,11 @@ class VersionedTable:
         version = self.require_latest() if version is None else version
         return self.spark.read.parquet(self.path(version))
 
+    def read_column_groups(self, version: int | None = None) -> list[DataFrame]:
+        """Like ``read``, for a matrix that is to be taken apart into its cells."""
+        version = self.require_latest() if version is None else version
+        return read_column_groups(self.spark, self.path(version))
+
     def write(self, version: int, rows: DataFrame, notes: dict[str, Any] | None = None) -> None:
         """Store a version. Its notes are written first, so a complete version always has them."""
         if notes is not None:
