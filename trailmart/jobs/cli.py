@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from trailmart.jobs import (
     campaigns,
     chain,
+    compaction,
+    erasure,
     features,
     ledger,
     mart,
@@ -43,6 +45,7 @@ JOBS = {
     "filter": routing.route_events,
     "filter_new": ledger.route_new_events,
     "routing_ledger": ledger.read_ledger,
+    "compact_routed": compaction.compact_routed,
     "audit_topic": routing.audit_topic,
     "users_items": matrix.store_matrix,
     "users_items_sparse": matrix.store_sparse_matrix,
@@ -53,6 +56,7 @@ JOBS = {
     "vocabulary": features.store_vocabulary,
     "domain_vectors": features.store_domain_vectors,
     "topic_to_features": chain.topic_to_features,
+    "erase_users": erasure.erase_users,
     "copy_table": transfer.copy_table,
     "client_activity": transfer.publish_client_activity,
     "follow_topic": streams.follow_topic,

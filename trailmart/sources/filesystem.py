@@ -1,5 +1,6 @@
 """Small file operations through Hadoop, alike on local disks, HDFS and object stores."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -11,13 +12,27 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._hadoop_path(self.path).getFileSystem(configuration)
+        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._hadoop_path(self.path).getFileSystem(self._configuration)
 
     def contains(self, name: str) -> bool:
         """Whether the relative path exists."""
         return self._fs.exists(self._child(name))
 
+    def subfolders(self) -> list[str]:
+        """Names of the subfolders in order, without those that Spark's readers take as hidden."""
+        found = self._fs.globStatus(self._child("[^_.]*")) or []
+        return sorted(status.getPath().getName() for status in found if status.isDirectory())
+
+    def require_outside(self, path: str) -> None:
+        """Refuse to be ``path`` or lie within it, where readers would take output for input."""
+        own, other = (
+            f"{place.getFileSystem(self._configuration).makeQualified(place)}".rstrip("/") + "/"
+            for place in map(self._hadoop_path, (self.path, path))
+        )
+        if own.startswith(other):
+            raise ValueError(f"the output {self.path} must lie outside the input {path}")
+
     def subfolders_holding(self, folder_glob: str, name: str) -> list[str]:
         """Names of the subfolders that match the glob and hold an entry called ``name``."""
         found = self._fs.globStatus(self._child(f"{folder_glob}/{name}")) or []
@@ -50,6 +65,20 @@ class Folder:
             if self._fs.exists(place) or not self._fs.rename(source, place):
                 raise OSError(f"can't move {source.toString()} to {place.toString()}")
 
+    def publish(self, name: str, write: Callable[[str], None]) -> str:
+        """Make a subfolder by ``write`` unless it exists, and return its path.
+
+        It is written under a hidden name and then renamed. Where renaming is atomic, a stopped run
+        thus leaves nothing that readers see or that a rerun takes for finished.
+        """
+        if not self.contains(name):
+            draft, place = f"_draft-{uuid.uuid4().hex}", self._child(name)
+            write(f"{self.path}/{draft}")
+            self._fs.mkdirs(place.getParent())
+            if self.contains(name) or not self._fs.rename(self._child(draft), place):
+                raise OSError(f"can't publish {self.path}/{name}")
+        return f"{self.path}/{name}"
+
     def claim(self, name: str) -> Callable[[], None]:
         """Make a subfolder, and return the function that removes it again.
 

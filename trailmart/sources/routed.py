@@ -58,6 +58,21 @@ def read_routed(spark: SparkSession, path: str, types: Sequence[str] = ROUTED_TY
     return reduce(DataFrame.unionByName, by_type)
 
 
+def stored_types(spark: SparkSession, path: str) -> list[str]:
+    """All event types that have a folder, not only views and buys."""
+    types = Folder(spark, path).subfolders()
+    if not types or not all(kind.isidentifier() for kind in types):
+        raise FileNotFoundError(f"{path} is no folder of routed event types")
+    return types
+
+
+def read_routed_lines(spark: SparkSession, type_folder: str) -> DataFrame:
+    """The unparsed lines of one type's folder: ``value`` and ``p_date``."""
+    lines = spark.read.text(type_folder)
+    day = F.col("p_date") if "p_date" in lines.columns else F.lit(None)
+    return lines.withColumn("p_date", day.cast("int"))
+
+
 def check_target(folder: Folder, mode: str, types: Sequence[str]) -> None:
     """Refuse a write that would fail halfway, or whose files readers would not see."""
     if mode not in MODES:
