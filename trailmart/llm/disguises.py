@@ -7,7 +7,13 @@ import re
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase, digits
 
-from trailmart.llm.entities import GIVEN_NAMES, KEY_PREFIX, iban_remainder, luhn_remainder
+from trailmart.llm.entities import (
+    GIVEN_NAMES,
+    KEY_PREFIX,
+    WEB_TOKEN_PREFIX,
+    iban_remainder,
+    luhn_remainder,
+)
 
 # After each so many collisions a format counts as crowded, and its values get roomier.
 ATTEMPTS_PER_WIDTH = 8
@@ -47,7 +53,7 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
             host = _Dice(key, f"domain {domain}").scramble(host)
             return f"{dice.scramble(local + 'a' * extra)}@{host}.{top_level}"
         case "secret":
-            prefix = re.match(f"{KEY_PREFIX}?", value)[0]
+            prefix = re.match(f"(?:{KEY_PREFIX}|{WEB_TOKEN_PREFIX})?", value)[0]
             return prefix + dice.scramble(value.removeprefix(prefix) + "0" * extra)
         case "phone":
             first = "0" if value[0] == "0" else dice.choose("23456789")

@@ -37,21 +37,37 @@ TITLES = {
 # How the access keys of widely used services begin.
 KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|glpat-|xox[abprs]-|[sr]k_(?:live|test)_|sk-)"
 
-_GENDER = {name: gender for gender, names in GIVEN_NAMES.items() for name in names}
+# How a JSON web token begins: an opening brace and a quote in Base64.
+WEB_TOKEN_PREFIX = "eyJ"
+
+_GENDER = {
+    **{name: gender for gender, names in GIVEN_NAMES.items() for name in names},
+    # Accented spellings are recognised, but never drawn as surrogates.
+    **dict.fromkeys(["amélie", "lucía", "maría", "sofía"], "female"),
+    **dict.fromkeys(["françois", "josé", "nicolás"], "male"),
+}
 _GIVEN = "|".join(name.capitalize() for name in _GENDER)
 _TITLE = "|".join(TITLES)
-_NAME_PART = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][a-zß-öø-ÿа-яё]+"
+_LATIN = [chr(point) for point in range(0x180)]
+_UPPER, _LOWER = ("".join(filter(case, _LATIN)) for case in (str.isupper, str.islower))
+_NAME_PART = rf"[{_UPPER}А-ЯЁ][{_LOWER}а-яё]+"
 _NAME = rf"(?:O')?{_NAME_PART}(?:-?{_NAME_PART})?\b"
+_MIDDLE_NAMES = rf"(?:(?:{_GIVEN}) |[A-Z]\. ){{0,3}}"
+_PARTICLE = r"(?:(?:van(?: de[nr]?)?|von(?: der)?|de(?: la)?|del|d[aiu]) )?"
 _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)"
 
 _PERSON = re.compile(
-    rf"\b(?P<title>{_TITLE})\.? (?:(?:{_TITLE})\.? )?(?:(?P<titled>{_NAME}) )?(?P<last>{_NAME})"
-    rf"|\b(?P<given>{_GIVEN}) (?:[A-Z]\. )?(?!(?P=given)\b)(?P<family>{_NAME})"
+    rf"\b(?P<title>{_TITLE})\.? (?:(?:{_TITLE})\.? )?(?:(?P<titled>{_NAME}) )?"
+    rf"{_MIDDLE_NAMES}{_PARTICLE}(?P<last>{_NAME})"
+    rf"|\b(?P<given>{_GIVEN}) {_MIDDLE_NAMES}(?!(?P=given)\b)(?P<family>{_NAME})"
 )
 
 # In the order in which they claim overlapping text. The last group of a match is the mention.
 _FORMATS = {
     "secret": rf"""\b({KEY_PREFIX}(?=[a-z_-]{{0,200}}[A-Z0-9])[A-Za-z0-9_-]{{16,}})"""
+    rf"|(?<![\w-])({WEB_TOKEN_PREFIX}[\w-]{{8,}}\.[\w-]{{8,}}\.[\w-]{{8,}})"
+    r"|\bBearer (?=\S{0,200}[0-9])([\w.~+/-]{15,}\w)"
+    r"|://[^\s:/@]{1,64}:([^\s/@]{1,200})@"
     rf"""|{_SECRET_NAME}["']? ?(?:[=:] ?["']|=|[=:] ?(?=\S{{0,200}}[0-9]))([^\s"',;&]{{6,}})""",
     "email": r"(?<![\w.%+-])([\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})\b",
     "iban": r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b",
@@ -66,7 +82,10 @@ _FORMATS = {
 _PATTERNS = {kind: re.compile(pattern) for kind, pattern in _FORMATS.items()}
 
 # Every line with a mention has one of these; a linear-time engine finds such lines first.
-_CUE = rf"[0-9@]|:[A-Fa-f]*:|{KEY_PREFIX}|{_SECRET_NAME}|(?:{_TITLE}|{_GIVEN})\.? [^a-z]"
+_CUE = (
+    rf"[0-9@]|:[A-Fa-f]*:|{KEY_PREFIX}|{WEB_TOKEN_PREFIX}|{_SECRET_NAME}"
+    rf"|(?:{_TITLE})\.? |(?:{_GIVEN}) [^a-z]"
+)
 
 _PHONE_DIGITS = 10
 
@@ -113,8 +132,12 @@ def _candidates(text: str, ranges: list[tuple[int, int]]) -> Iterator[Mention]:
 
     for kind, pattern in _PATTERNS.items():
         for match in matches(pattern):
-            if value := _value(kind, match[match.lastindex]):
-                yield Mention(*match.span(match.lastindex), kind, value)
+            start, written = match.start(match.lastindex), match[match.lastindex]
+            # A currency or an amount after an account number looks like more of its groups.
+            while kind == "iban" and " " in written and not _value(kind, written):
+                written = written.rpartition(" ")[0]
+            if value := _value(kind, written):
+                yield Mention(start, start + len(written), kind, value)
 
     kinds = {}
     for match in matches(_PERSON):
@@ -122,6 +145,9 @@ def _candidates(text: str, ranges: list[tuple[int, int]]) -> Iterator[Mention]:
             gender = _GENDER.get(given.lower()) or TITLES[match["title"]]
             kinds.setdefault(given, f"{gender}_name")
         kinds.setdefault(match["last"] or match["family"], "family_name")
+        for middle in match[0].split():
+            if gender := _GENDER.get(middle.lower()):
+                kinds.setdefault(middle, f"{gender}_name")
     for match in re.finditer(rf"\b{_NAME}", text) if kinds else ():
         if kind := kinds.get(match[0]):
             yield Mention(*match.span(), kind, _value(kind, match[0]))
