@@ -7,13 +7,8 @@ import re
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase, digits
 
-from trailmart.llm.entities import (
-    GIVEN_NAMES,
-    KEY_PREFIX,
-    WEB_TOKEN_PREFIX,
-    iban_remainder,
-    luhn_remainder,
-)
+from trailmart.llm.entities import KEY_PREFIX, WEB_TOKEN_PREFIX, iban_remainder, luhn_remainder
+from trailmart.llm.people import GIVEN_NAMES, name_forms, script_of
 
 # After each so many collisions a format counts as crowded, and its values get roomier.
 ATTEMPTS_PER_WIDTH = 8
@@ -37,7 +32,7 @@ _NAME_PARTS = {
         "female_name": ("на", "лия", "слава"),
         "male_name": ("мир", "дий", "слав"),
         "neutral_name": ("ша", "ня"),
-        "family_name": ("ров", "лев", "нин"),
+        "family_name": ("ров", "лев", "нин", "вский", "нский", "цкий", "нко", "вич"),
     },
 }
 
@@ -83,7 +78,8 @@ def write_like(kind: str, written: str, value: str, surrogate: str) -> str:
         swaps = dict(zip(places, surrogate))
         return "".join(swaps.get(i, c) for i, c in enumerate(written)) + surrogate[len(value) :]
     if kind.endswith("_name"):
-        return surrogate.title() + written[len(value) :]
+        form = name_forms(kind, value).index(written.lower())
+        surrogate = name_forms(kind, surrogate)[form].title()
     return surrogate.upper() if kind != "secret" and written.isupper() else surrogate
 
 
@@ -119,19 +115,18 @@ def _neighbours(character: str) -> list[str]:
     return [c for c in block if all(trait(c) == trait(character) for trait in traits)]
 
 
-def _script(name: str) -> str:
-    return "cyrillic" if name[0] in _CYRILLIC else "latin"
-
-
 def _name(dice: _Dice, kind: str, value: str, attempt: int) -> str:
     """A real given name while there may be one left, else an invented name."""
-    script, gender = _script(value), kind.removesuffix("_name")
+    script, gender = script_of(value), kind.removesuffix("_name")
     if gender in GIVEN_NAMES and attempt < ATTEMPTS_PER_WIDTH // 2:
-        return dice.choose([name for name in GIVEN_NAMES[gender] if _script(name) == script])
+        return dice.choose([name for name in GIVEN_NAMES[gender] if script_of(name) == script])
     parts, n_syllables = _NAME_PARTS[script], 2 + attempt // (ATTEMPTS_PER_WIDTH // 2)
+    # Only an ending that inflects as the real name does can show its gender and case.
+    n_forms = len(name_forms(kind, value))
+    endings = [ending for ending in parts[kind] if len(name_forms(kind, ending)) == n_forms]
 
     def invent() -> str:
         sounds = [parts["consonants"], parts["vowels"]] * n_syllables
-        return "".join(map(dice.choose, [*sounds, parts[kind]]))
+        return "".join(map(dice.choose, [*sounds, endings]))
 
     return "-".join(invent() for _ in value.split("-"))

@@ -1,7 +1,7 @@
 """Detecting personal data and secrets in a text, each under a value that its spellings share.
 
-Numbers are found by their format and check digits. People are found by a title or a common given
-name; once a text has named someone, the bare parts of that name count as mentions too.
+Numbers are found by their format and check digits, secrets by their prefix or what precedes them,
+and names as ``trailmart.llm.people`` describes.
 """
 
 import ipaddress
@@ -14,25 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from trailmart.llm.batches import offsets_of
-
-# Common given names that are not also everyday words, by gender.
-GIVEN_NAMES = {
-    "female": """alice amelie anna barbara camille carmen charlotte claudia elena elizabeth emily
-        emma hannah helen isabel jane jennifer jessica julia katharina laura linda lisa lucia
-        margaret maria marie mary monika nathalie olivia patricia sabine sarah sofia sophie susan
-        ursula анна екатерина елена ирина мария наталья ольга светлана татьяна юлия""".split(),
-    "male": """alejandro andreas antonio carlos charles daniel david francois george hans henry
-        jacques james javier john jorge jose joseph juan klaus louis manuel matthew michael miguel
-        nicolas paul pedro peter philippe pierre richard robert stefan steven thomas william
-        александр алексей андрей владимир дмитрий иван михаил николай павел сергей""".split(),
-}
-
-# Forms of address, and the gender that each implies.
-TITLES = {
-    **dict.fromkeys(["Mrs", "Ms", "Frau", "Mme", "Madame", "Sra", "Señora", "Госпожа"], "female"),
-    **dict.fromkeys(["Mr", "Herr", "Herrn", "Monsieur", "Sr", "Señor", "Господин"], "male"),
-    **dict.fromkeys(["Dr", "Prof"], "neutral"),
-}
+from trailmart.llm.people import PERSON_CUE, name_mentions
 
 # How the access keys of widely used services begin.
 KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|glpat-|xox[abprs]-|[sr]k_(?:live|test)_|sk-)"
@@ -40,27 +22,12 @@ KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|glpat-|xox[abprs]-|[sr]k_(?:live|tes
 # How a JSON web token begins: an opening brace and a quote in Base64.
 WEB_TOKEN_PREFIX = "eyJ"
 
-_GENDER = {
-    **{name: gender for gender, names in GIVEN_NAMES.items() for name in names},
-    # Accented spellings are recognised, but never drawn as surrogates.
-    **dict.fromkeys(["amélie", "lucía", "maría", "sofía"], "female"),
-    **dict.fromkeys(["françois", "josé", "nicolás"], "male"),
-}
-_GIVEN = "|".join(name.capitalize() for name in _GENDER)
-_TITLE = "|".join(TITLES)
-_LATIN = [chr(point) for point in range(0x180)]
-_UPPER, _LOWER = ("".join(filter(case, _LATIN)) for case in (str.isupper, str.islower))
-_NAME_PART = rf"[{_UPPER}А-ЯЁ][{_LOWER}а-яё]+"
-_NAME = rf"(?:O')?{_NAME_PART}(?:-?{_NAME_PART})?\b"
-_MIDDLE_NAMES = rf"(?:(?:{_GIVEN}) |[A-Z]\. ){{0,3}}"
-_PARTICLE = r"(?:(?:van(?: de[nr]?)?|von(?: der)?|de(?: la)?|del|d[aiu]) )?"
 _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)"
 
-_PERSON = re.compile(
-    rf"\b(?P<title>{_TITLE})\.? (?:(?:{_TITLE})\.? )?(?:(?P<titled>{_NAME}) )?"
-    rf"{_MIDDLE_NAMES}{_PARTICLE}(?P<last>{_NAME})"
-    rf"|\b(?P<given>{_GIVEN}) {_MIDDLE_NAMES}(?!(?P=given)\b)(?P<family>{_NAME})"
-)
+# An armoured private key and its lines of Base64, whose line breaks may be escaped as in JSON.
+_KEY_LABEL = "PRIVATE KEY(?: BLOCK)?-----"
+_KEY_BLOCK = re.compile(rf"{_KEY_LABEL}(?=(?:\s|\\[rn])+[\w+/]{{32}})([\w+/=\s\\]*)-----END")
+_KEY_LINE = re.compile(r"(?<!\\)[A-Za-z0-9][A-Za-z0-9+/]+")
 
 # In the order in which they claim overlapping text. The last group of a match is the mention.
 _FORMATS = {
@@ -82,9 +49,8 @@ _FORMATS = {
 _PATTERNS = {kind: re.compile(pattern) for kind, pattern in _FORMATS.items()}
 
 # Every line with a mention has one of these; a linear-time engine finds such lines first.
-_CUE = (
-    rf"[0-9@]|:[A-Fa-f]*:|{KEY_PREFIX}|{WEB_TOKEN_PREFIX}|{_SECRET_NAME}"
-    rf"|(?:{_TITLE})\.? |(?:{_GIVEN}) [^a-z]"
+_CUE = "|".join(
+    ["[0-9@]|:[A-Fa-f]*:", KEY_PREFIX, WEB_TOKEN_PREFIX, _SECRET_NAME, _KEY_LABEL, PERSON_CUE]
 )
 
 _PHONE_DIGITS = 10
@@ -130,6 +96,11 @@ def _candidates(text: str, ranges: list[tuple[int, int]]) -> Iterator[Mention]:
     def matches(pattern: re.Pattern) -> Iterator[re.Match]:
         return (match for first, end in ranges for match in pattern.finditer(text, first, end))
 
+    for block in _KEY_BLOCK.finditer(text):
+        for line in _KEY_LINE.finditer(text, *block.span(1)):
+            yield Mention(*line.span(), "secret", line[0])
+
+    emails = set()
     for kind, pattern in _PATTERNS.items():
         for match in matches(pattern):
             start, written = match.start(match.lastindex), match[match.lastindex]
@@ -138,19 +109,9 @@ def _candidates(text: str, ranges: list[tuple[int, int]]) -> Iterator[Mention]:
                 written = written.rpartition(" ")[0]
             if value := _value(kind, written):
                 yield Mention(start, start + len(written), kind, value)
-
-    kinds = {}
-    for match in matches(_PERSON):
-        if given := match["titled"] or match["given"]:
-            gender = _GENDER.get(given.lower()) or TITLES[match["title"]]
-            kinds.setdefault(given, f"{gender}_name")
-        kinds.setdefault(match["last"] or match["family"], "family_name")
-        for middle in match[0].split():
-            if gender := _GENDER.get(middle.lower()):
-                kinds.setdefault(middle, f"{gender}_name")
-    for match in re.finditer(rf"\b{_NAME}", text) if kinds else ():
-        if kind := kinds.get(match[0]):
-            yield Mention(*match.span(), kind, _value(kind, match[0]))
+            if kind == "email":
+                emails.add(value)
+    yield from map(Mention._make, name_mentions(text, ranges, emails))
 
 
 def _disjoint(candidates: Iterator[Mention], length: int) -> list[Mention]:
@@ -183,7 +144,4 @@ def _value(kind: str, written: str) -> str | None:
                 return None
         case "phone" | "ssn":
             return digits[-_PHONE_DIGITS:]
-        case "family_name":
-            # Russian family names add a letter for women.
-            return re.sub(r"(?<=ов|ев|ин)а$", "", written.lower())
     return written.lower()

@@ -33,9 +33,9 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace each entity in ``text`` by its surrogate, and add ``n_replaced`` and ``replaced``.
 
     Entities are people, e-mail and IP addresses, phone, card, account and social security numbers,
-    passwords and access keys. ``replaced`` has the kind of each surrogate and its characters in the
-    new text. The same key and corpus give the same result. Keep the key secret: it confirms
-    guesses. The scratch folder holds the real values, and is as sensitive as the input.
+    passwords, access keys and private keys. ``replaced`` has the kind of each surrogate and its
+    characters in the new text. The same key and corpus give the same result. Keep the key secret:
+    it confirms guesses. The scratch folder holds the real values, and is as sensitive as the input.
 
     Every row stays. Null and empty texts, and texts without entities, are unchanged; repeated rows
     are changed alike.
