@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import TEXTS, lower_ascii, prose, read_texts, text_of, words_of
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, physical_plan
 from trailmart.llm import linking
 from trailmart.llm.components import connected_components
 from trailmart.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -124,6 +124,16 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(kept, [rows[1], *rows[4:]])
 
 
+def test_only_repeated_rows_are_shuffled_and_each_task_sends_one(spark):
+    others = [(i, text_of(prose(i, 30))) for i in range(1, 21)]
+    repeated = (None, text_of(prose("repeated", 30)))
+    kept = drop_near_duplicates(frame(spark, TEXTS, [*others, *[repeated] * 10]))
+    assert_rows(kept.select("*"), [*others, repeated])
+    single, repeats = physical_plan(kept).split("Window [")
+    assert "Union" in single and "hashpartitioning" not in single
+    assert "Partial" in repeats.split("hashpartitioning")[1]
+
+
 def test_an_unreachable_threshold_is_refused():
     with pytest.raises(ValueError, match="31 to 100"):
         Similarity(min_percent=10)

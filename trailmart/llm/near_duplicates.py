@@ -78,17 +78,20 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each of the ``near_duplicate_groups``; no column is added."""
+    """One row of each of the ``near_duplicate_groups``; no column is added.
+
+    Of rows that agree in id and text, each task passes on one, and only those rows are shuffled.
+    """
     groups = near_duplicate_groups(docs, similarity).groupBy(*KEY, "kept").count()
     findings, name = store(groups.where("not kept or count > 1")), working_name()
-    stays = F.coalesce(F.col(name)["kept"], F.lit(True))
-    kept = with_findings(docs, findings, name).where(stays).drop(name)
-    if findings.where("kept").isEmpty():
-        return kept
+    single = with_findings(docs, findings, name).where(F.col(name).isNull()).drop(name)
+    if (repeated := findings.where("kept")).isEmpty():
+        return single
+    rows = with_findings(docs, store(repeated), name).where(F.col(name).isNotNull()).drop(name)
     # Rows that agree in id and text may differ elsewhere; the same one stays on every run.
     repeats = Window.partitionBy("doc_id", F.xxhash64("text"))
     place = F.row_number().over(repeats.orderBy(F.xxhash64(F.struct("*").cast("string"))))
-    return kept.withColumn(name, place).where(F.col(name) == 1).drop(name)
+    return single.union(rows.withColumn(name, place).where(F.col(name) == 1).drop(name))
 
 
 def _in_order() -> Column:
