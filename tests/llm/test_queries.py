@@ -1,6 +1,8 @@
 """The corpus queries equal their SQL, and all operators put up with the same awkward input."""
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import BENCHMARK, TEXTS, prose, text_of
@@ -73,6 +75,39 @@ def test_megabyte_texts_and_broken_utf8(spark, operator):
     assert rows_of(result.select("doc_id", F.hash("*")))[-1][0] == 2 and result.count() == 3
 
 
+def lose_executor_after(step, spark):
+    """The step, followed by the loss of all shuffle output and cached blocks."""
+
+    def step_and_loss(*args, **kwargs):
+        result, context = step(*args, **kwargs), spark.sparkContext._jsc
+        context.env().mapOutputTracker().removeOutputsOnExecutor("driver")
+        for cached in context.getPersistentRDDs():
+            context.env().blockManager().removeRdd(cached)
+        return result
+
+    return step_and_loss
+
+
+@pytest.mark.parametrize(
+    "name",
+    "surrogates decontaminate quality token_counts near_duplicates lines passages".split(),
+)
+def test_failed_tasks_and_lost_executor_state_change_nothing(spark, monkeypatch, name):
+    def fail_midway_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("a deliberate failure")
+
+    texts = [text_of(prose(i % 4, 90 + i // 8), [f"made.up{i % 2}@a.example"]) for i in range(20)]
+    docs = frame(spark, TEXTS, list(enumerate(texts * 2)))
+    expected = rows_of(OPERATORS[name](docs))
+    for owner, step in ((DataFrameWriter, "parquet"), (type(docs), "checkpoint")):
+        monkeypatch.setattr(owner, step, lose_executor_after(getattr(owner, step), spark))
+    result = OPERATORS[name](docs.mapInArrow(fail_midway_once, docs.schema))
+    assert rows_of(result) == expected
+
+
 @pytest.mark.parametrize(
     "query",
     [queries.benchmark_contamination, queries.predicted_languages, queries.encoded_documents],
