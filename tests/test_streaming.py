@@ -137,6 +137,21 @@ def test_routing_with_one_folder_replayed(spark, tmp_path, awkward_dir):
     assert_matches_sql(routed, awkward_dir, ROUTE_EVENTS_JOB_SQL)
 
 
+def test_routing_gathers_late_days_and_splits_the_current_one(spark, tmp_path, set_conf):
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    # Enough partitions for the two days to hash apart; days that share one are split together.
+    set_conf("spark.sql.shuffle.partitions", "31")
+    feed = Feed(spark, tmp_path, routing.start_routing)
+    times = [MONDAY] + [MONDAY + 48 * HOUR + i for i in range(3000)]
+    for partition in range(4):
+        rows = [record(i, message(f"u{i}", timestamp=ms), partition) for i, ms in enumerate(times)]
+        pq.write_table(arrow_table(feed.schema, rows), tmp_path / "input" / f"{partition}.parquet")
+    feed.run()
+    files = Counter(path.parent.name for path in Path(feed.path).glob("view/*/*.json"))
+    assert files["p_date=20241202"] == 1 and files["p_date=20241204"] > 1
+    assert read_routed(spark, feed.path, ["view"]).count() == 4 * len(times)
+
+
 def test_documents_score_alike_in_any_batch(spark, tmp_path, awkward_dir):
     histories, model = read_table(spark, awkward_dir, "web_histories"), str(tmp_path / "model")
     clients = read_table(spark, awkward_dir, "client_profiles")

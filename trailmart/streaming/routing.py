@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trailmart.functions.shop import ROUTED_TYPES
 from trailmart.operators.events import routed_events
+from trailmart.sources.connectors import gathered_by
 from trailmart.sources.routed import as_filed
 from trailmart.streaming.schedule import Schedule
 
@@ -21,7 +22,10 @@ def start_routing_type(
 
     Each folder has its own stream, progress and commit log. A stop after one folder was written and
     before the other was therefore doubles nothing, and readers never see an unfinished batch.
+
+    A batch is gathered by day, so that not every task writes a file for each day with late events.
+    Adaptive execution splits the current day among many tasks, with any day in its partition.
     """
-    events = as_filed(routed_events(records, [event_type]))
+    events = gathered_by(as_filed(routed_events(records, [event_type])), "p_date")
     writer = events.writeStream.format("json").partitionBy("p_date")
     return schedule.branch(event_type).start(writer.option("path", f"{path}/{event_type}"))
