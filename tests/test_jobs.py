@@ -4,9 +4,21 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import DAY, HOUR, MONDAY, assert_rows, frame, message, record, rows_of, topic
+from tests.support import (
+    DAY,
+    HOUR,
+    MONDAY,
+    assert_rows,
+    frame,
+    message,
+    physical_plan,
+    record,
+    rows_of,
+    topic,
+)
 from trailmart import schemas
 from trailmart.jobs import features, matrix
 from trailmart.jobs.chain import topic_to_features
@@ -16,6 +28,7 @@ from trailmart.jobs.ratings import write_rating_histogram
 from trailmart.jobs.relevance import write_domain_ranking
 from trailmart.jobs.routing import audit_topic, route_events
 from trailmart.jobs.weblogs import load_web_logs, nest_web_logs
+from trailmart.plans import pivot, wide_files
 from trailmart.sources import jdbc
 from trailmart.sources.files import read_histories
 from trailmart.sources.routed import read_routed
@@ -359,3 +372,47 @@ def test_unreadable_settings_are_named(spark, setting):
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["queries"])
     assert "web_sessions: Browsing sessions" in capsys.readouterr().out
+
+
+def test_zeros_do_not_shorten_the_row_groups_of_a_wide_matrix(spark, out, set_conf):
+    set_conf("parquet.block.size", str(1 << 20))
+    events = spark.range(1200).selectExpr(
+        "string(id) uid", "'view' event_type", "string(1000 + id) item_id", "20241202 p_date"
+    )
+    versions = VersionedTable(spark, out)
+    matrix.build_matrix(versions, events)
+    matrix.update_matrix(versions, events.withColumn("p_date", events.p_date + 1))
+    assert versions.versions() == [20241202, 20241203]
+    for n, version in enumerate(versions.versions(), 1):
+        files = Path(versions.path(version)).glob("*.parquet")
+        assert max(pq.read_metadata(file).num_row_groups for file in files) == 1
+        cells = pivot.positive_cells(versions.read_column_groups(version))
+        assert_rows(cells, [(str(i), f"view_{1000 + i}", n) for i in range(1200)])
+
+
+@pytest.mark.parametrize("n_users", [0, 7])
+def test_a_table_written_by_column_equals_one_written_by_row(
+    spark, out, set_conf, monkeypatch, n_users
+):
+    monkeypatch.setattr(pivot, "_MOST_COLUMNS_BY_ROW", 1)
+    monkeypatch.setattr(wide_files, "_USERS_PER_FILE", 3)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    names = ["a.b", "`x`", "it's", "n", "ü (1), 2%", "back\\slash", "unused"]
+    rows = [(f"ü{i}", name, 1 << 8 * i) for i in range(n_users) for name in [*names[i:6], "other"]]
+    cells = frame(spark, "uid string, column_name string, n bigint", rows * 2)
+    versions = VersionedTable(spark, out)
+    versions.write(1, pivot.to_wide(cells, names))
+    for _ in range(2):
+        versions.write(2, pivot.to_storable(cells, names))
+    assert versions.read().schema == versions.read(1).schema and versions.latest() == 2
+    expected = rows_of(versions.read(1))
+    assert rows_of(versions.read(2)) == rows_of(pq.read_table(versions.path(2))) == expected
+    sizes = [pq.read_metadata(file).num_rows for file in Path(versions.path(2)).glob("*.parquet")]
+    assert sum(sizes) == n_users and max(sizes) <= 4
+
+    monkeypatch.setattr(pivot, "_COLUMNS_PER_SCAN", 4)
+    for most_bytes, by_column in ((1 << 20, True), (1, False)):
+        monkeypatch.setattr(pivot, "_MOST_BYTES_AT_ONCE", most_bytes)
+        found = pivot.positive_cells(versions.read_column_groups(2))
+        assert ("MapInArrow" in physical_plan(found)) == by_column
+        assert_rows(found, [(uid, name, 2 * n) for uid, name, n in rows if name in names])

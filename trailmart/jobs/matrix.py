@@ -20,6 +20,7 @@ from trailmart.operators.matrix import (
     wide_matrix,
 )
 from trailmart.plans.lineage import materialize
+from trailmart.plans.pivot import to_storable
 from trailmart.sources.connectors import Location
 from trailmart.sources.routed import read_routed
 from trailmart.sources.topic import next_offsets, parse_offsets, read_topic
@@ -69,7 +70,7 @@ def build_matrix(versions: VersionedTable, events: DataFrame) -> int:
     """Store the matrix of all events under their last day, or as version 0 if none has a day."""
     cells, last_day = dated_cells(events)
     version = UNDATED if last_day is None else last_day
-    versions.write(version, wide_matrix(cells))
+    versions.write(version, wide_matrix(cells, to_storable))
     return version
 
 
@@ -79,7 +80,7 @@ def update_matrix(versions: VersionedTable, events: DataFrame) -> int:
     cells, last_day = dated_cells(events.where(F.col("p_date") > latest))
     if last_day is None:
         return latest
-    versions.write(last_day, add_to_matrix(versions.read_column_groups(latest), cells))
+    versions.write(last_day, add_to_matrix(versions.read_column_groups(latest), cells, to_storable))
     return last_day
 
 
@@ -93,12 +94,13 @@ def roll_matrix(versions: VersionedTable, events: DataFrame, last_day: date, day
     if latest is not None and latest >= window[1]:
         return latest
     if latest is None:
-        matrix = wide_matrix(materialize(count_cells(events.where(_within(window)))))
+        matrix = wide_matrix(materialize(count_cells(events.where(_within(window)))), to_storable)
     else:
         old, new = _within(versions.notes(latest)["window"]), _within(window)
         entering = count_cells(events.where(new & ~old))
         leaving = count_cells(events.where(old & ~new)).withColumn("n", -F.col("n"))
-        matrix = adjust_matrix(versions.read_column_groups(latest), entering.union(leaving))
+        changes = entering.union(leaving)
+        matrix = adjust_matrix(versions.read_column_groups(latest), changes, to_storable)
     versions.write(window[1], matrix, {"window": window})
     return window[1]
 
@@ -120,7 +122,7 @@ def merge_topic(seed: VersionedTable, revisions: VersionedTable, topic: Location
     if current and reached == merged:
         return current
     before = revisions.read_column_groups(current) if current else seed.read_column_groups()
-    matrix = add_to_matrix(before, count_cells(events))
+    matrix = add_to_matrix(before, count_cells(events), to_storable)
     revisions.write(current + 1, matrix, {"offsets": reached})
     return current + 1
 

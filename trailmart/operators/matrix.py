@@ -1,8 +1,8 @@
 """The users-by-items matrix: how often each user viewed and bought each item."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ from trailmart.plans.pivot import (
 )
 from trailmart.plans.ranking import numbered
 
+Table = TypeVar("Table")
+
+# Lays cells out under the given column names: ``to_wide``, or ``to_storable`` for writing.
+Layout = Callable[[DataFrame, Sequence[str]], Table]
+
 
 class DatedCells(NamedTuple):
     """Materialized cells and the last day of the events behind them, if any had a day."""
@@ -67,9 +72,9 @@ def dated_cells(events: DataFrame) -> DatedCells:
     return DatedCells(counted.where("column_name is not null").drop("p_date"), seen["last_day"])
 
 
-def wide_matrix(cells: DataFrame) -> DataFrame:
+def wide_matrix(cells: DataFrame, layout: Layout[Table] = to_wide) -> Table:
     """``uid``, sorted ``view_`` columns and sorted ``buy_`` columns. Reads the cells twice."""
-    return to_wide(cells, column_names(cells, sides=(VIEW, BUY)))
+    return layout(cells, column_names(cells, sides=(VIEW, BUY)))
 
 
 def sparse_matrix(cells: DataFrame) -> SparseMatrix:
@@ -86,15 +91,15 @@ def sparse_matrix(cells: DataFrame) -> SparseMatrix:
     return SparseMatrix(columns.table, rows)
 
 
-def add_to_matrix(matrix: Wide, cells: DataFrame) -> DataFrame:
+def add_to_matrix(matrix: Wide, cells: DataFrame, layout: Layout[Table] = to_wide) -> Table:
     """The matrix plus further counts. Reads the cells twice, but the far larger matrix once."""
     names = column_names(cells, known=count_columns(matrix), sides=(VIEW, BUY))
-    return to_wide(positive_cells(matrix).unionByName(cells), names)
+    return layout(positive_cells(matrix).unionByName(cells), names)
 
 
-def adjust_matrix(matrix: Wide, changes: DataFrame) -> DataFrame:
+def adjust_matrix(matrix: Wide, changes: DataFrame, layout: Layout[Table] = to_wide) -> Table:
     """The matrix plus signed counts; users and columns come and go with their counts."""
-    return wide_matrix(materialize(add_cells(positive_cells(matrix), changes)))
+    return wide_matrix(materialize(add_cells(positive_cells(matrix), changes)), layout)
 
 
 def column_totals(matrix: Wide) -> DataFrame:

@@ -9,15 +9,26 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from trailmart.functions.vectors import densify, literal_array
 from trailmart.plans.lineage import materialize
+from trailmart.plans.wide_files import ParquetFiles, as_parquet_files, positive_cells_in
 
 # A wide table, whole or as groups of its count columns that each have all its attributes.
 Wide = DataFrame | list[DataFrame]
 
 _COLUMNS_PER_SCAN = 1000
+_MOST_COLUMNS_BY_ROW = 1000
+_MOST_BYTES_AT_ONCE = 64 << 20
+
+
+class _GroupsWithFiles(list):
+    """The column groups of a table whose ``files`` are each small enough for a task to hold."""
+
+    def __init__(self, groups: Iterable[DataFrame], files: ParquetFiles):
+        super().__init__(groups)
+        self.files = files
 
 
 def count_pivot(
@@ -74,7 +85,17 @@ def read_column_groups(
     if len(counts) <= _COLUMNS_PER_SCAN:
         return [whole]
     groups = (counts[i : i + _COLUMNS_PER_SCAN] for i in range(0, len(counts), _COLUMNS_PER_SCAN))
-    return [spark.read.schema(StructType(shared + group)).parquet(path) for group in groups]
+    scans = [spark.read.schema(StructType(shared + group)).parquet(path) for group in groups]
+
+    files = spark.read.format("binaryFile").load(path)
+    is_plain_matrix = (
+        [(field.name, field.dataType) for field in shared] == [("uid", StringType())]
+        and all(isinstance(field.dataType, LongType) for field in counts)
+        and set(files.columns).isdisjoint(whole.columns)
+    )
+    if is_plain_matrix and files.where(F.col("length") > _MOST_BYTES_AT_ONCE).isEmpty():
+        return _GroupsWithFiles(scans, ParquetFiles(files.select("content")))
+    return scans
 
 
 def count_columns(wide: Wide, attributes: Sequence[str] = ("uid",)) -> list[str]:
@@ -106,25 +127,19 @@ def to_wide(cells: DataFrame, names: Sequence[str], key: str = "uid") -> DataFra
     cells move, once. They may be the union of a few count tables and are then added up. Each of
     those has at most one cell per user and column, so no user is hot.
     """
-    one_row_per_name = cells.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(literal_array(names, "string")).alias("position", "column_name")
-    )
-    entry = F.when(F.col("position").isNotNull(), F.struct("position", "n"))
-    sparse = (
-        cells.join(F.broadcast(one_row_per_name), "column_name", "left")
-        .select("uid", "position", "n")
-        .repartition("uid")
-        .groupBy("uid", "position")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("uid")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select("uid", "entries.position", "entries.n")
-    )
+    sparse = _sparse_rows(cells, names)
     dense = sparse.select("uid", densify(F.col("position"), F.col("n"), len(names)).alias("counts"))
     columns = [f"get(counts, {position})" for position in range(len(names))]
     return dense.selectExpr("uid", *columns).toDF(key, *names)
 
 
+def to_storable(cells: DataFrame, names: Sequence[str]) -> DataFrame | ParquetFiles:
+    """The table of ``to_wide``, in the form that is quicker to write at its width."""
+    if len(names) <= _MOST_COLUMNS_BY_ROW:
+        return to_wide(cells, names)
+    return as_parquet_files(_sparse_rows(cells, names), names)
+
+
 def to_cells(wide: Wide, attributes: Sequence[str] = ("uid",)) -> DataFrame:
     """Every cell of a wide table, zeros and nulls included.
 
@@ -145,4 +160,24 @@ def to_cells(wide: Wide, attributes: Sequence[str] = ("uid",)) -> DataFrame:
 
 def positive_cells(wide: Wide, attributes: Sequence[str] = ("uid",)) -> DataFrame:
     """The cells of a wide table that hold a count."""
+    if isinstance(wide, _GroupsWithFiles):
+        return positive_cells_in(wide.files, count_columns(wide))
     return to_cells(wide, attributes).where("n > 0")
+
+
+def _sparse_rows(cells: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per uid, the ascending list ``position`` of its cells among the names, and their ``n``."""
+    one_row_per_name = cells.sparkSession.range(1, numPartitions=1).select(
+        F.posexplode(literal_array(names, "string")).alias("position", "column_name")
+    )
+    entry = F.when(F.col("position").isNotNull(), F.struct("position", "n"))
+    return (
+        cells.join(F.broadcast(one_row_per_name), "column_name", "left")
+        .select("uid", "position", "n")
+        .repartition("uid")
+        .groupBy("uid", "position")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("uid")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select("uid", "entries.position", "entries.n")
+    )

@@ -65,6 +65,14 @@ class Folder:
             if self._fs.exists(place) or not self._fs.rename(source, place):
                 raise OSError(f"can't move {source.toString()} to {place.toString()}")
 
+    def change_endings(self, old: str, new: str) -> None:
+        """Give the files whose names end in ``old`` the ending ``new`` instead."""
+        for status in self._fs.listStatus(self._hadoop_path(self.path)):
+            source = status.getPath()
+            place = self._child(source.getName().removesuffix(old) + new)
+            if source.getName().endswith(old) and not self._fs.rename(source, place):
+                raise OSError(f"can't move {source.toString()} to {place.toString()}")
+
     def publish(self, name: str, write: Callable[[str], None]) -> str:
         """Make a subfolder by ``write`` unless it exists, and return its path.
 

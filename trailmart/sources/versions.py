@@ -6,12 +6,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmart.plans.pivot import read_column_groups
+from trailmart.plans.wide_files import ParquetFiles
 from trailmart.sources.filesystem import Folder
 
 EIGHT_DIGITS = "[0-9]" * 8
 
 _COMPLETE = "_SUCCESS"
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_PARQUET_END = "PAR1"
 
 
 def write_complete(rows: DataFrame, path: str) -> None:
@@ -19,6 +21,21 @@ def write_complete(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").option(_WRITE_MARKER, "true").parquet(path)
 
 
+def write_files_complete(files: ParquetFiles, path: str) -> None:
+    """``write_complete`` for files that are encoded already.
+
+    Spark has no binary sink, but its text sink copies bytes as they are, to any file system and
+    safely under retried tasks. Each file goes through it as one line that ends as Parquet does.
+    """
+    body = f"substring(content, 1, length(content) - {len(_PARQUET_END)})"
+    writer = files.rows.selectExpr(f"string({body}) as value").write.mode("overwrite")
+    writer = writer.option(_WRITE_MARKER, "false").option("maxRecordsPerFile", 1)
+    writer.text(path, compression="none", lineSep=_PARQUET_END)
+    folder = Folder(files.rows.sparkSession, path)
+    folder.change_endings(".txt", ".parquet")
+    folder.write_text(_COMPLETE, "")
+
+
 def complete_folders(parent: Folder, glob: str) -> list[str]:
     """Names of the subfolders that match the glob and were written to the end."""
     return parent.subfolders_holding(glob, _COMPLETE)
@@ -65,11 +82,14 @@ class VersionedTable:
         version = self.require_latest() if version is None else version
         return read_column_groups(self.spark, self.path(version))
 
-    def write(self, version: int, rows: DataFrame, notes: dict[str, Any] | None = None) -> None:
+    def write(
+        self, version: int, rows: DataFrame | ParquetFiles, notes: dict[str, Any] | None = None
+    ) -> None:
         """Store a version. Its notes are written first, so a complete version always has them."""
         if notes is not None:
             self._folder.write_text(_notes_file(version), json.dumps(notes))
-        write_complete(rows, self.path(version))
+        write = write_files_complete if isinstance(rows, ParquetFiles) else write_complete
+        write(rows, self.path(version))
 
     def notes(self, version: int) -> dict[str, Any]:
         """What was noted with the version, such as the input that it already covers."""
