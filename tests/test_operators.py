@@ -113,6 +113,19 @@ def test_only_companions_are_scored_in_a_large_sparse_catalogue(spark):
     assert_rows(baskets.also_bought(buys).where("uid = '5'"), [("5", "4", 1, 1), ("5", "7", 1, 2)])
 
 
+def test_scores_are_summed_in_bounded_shards_and_never_shuffled(spark, monkeypatch, join_strategy):
+    monkeypatch.setattr(baskets, "_SCORES_PER_SHARD", range(100, 200), raising=False)
+    # Buyer n owns nine of ten items: all but n modulo 10.
+    buys = spark.range(2000).where("id div 10 % 10 <> id % 10")
+    scores = baskets.companion_scores(
+        buys.selectExpr("string(id div 10) uid", "'buy' event_type", "string(id % 10) item_id")
+    )
+    above, expansion, _ = physical_plan(scores).partition("Generate inline")
+    assert expansion and "Exchange" not in above
+    assert scores.rdd.getNumPartitions() == 10
+    assert_rows(scores, [(str(n), str(n % 10), 9 * 160) for n in range(200)])
+
+
 def test_a_matrix_of_5001_items_has_both_sides(spark):
     events = spark.range(10_002).selectExpr(
         "'u' uid", "if(id % 2 = 0, 'view', 'buy') event_type", "string(id div 2) item_id"

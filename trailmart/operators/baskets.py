@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from trailmart.functions.shop import is_buy
 from trailmart.operators.matrix import item_events
+from trailmart.plans.blocks import part_of, shard_count
 from trailmart.plans.cooccurrence import nearest_by_jaccard
-from trailmart.plans.joins import Lookup, shuffle_partitions
-from trailmart.plans.lineage import materialize, materialize_with
+from trailmart.plans.joins import shuffle_partitions
+from trailmart.plans.lineage import materialize_with
 from trailmart.plans.ranking import top_per_group
 
+_SCORES_PER_SHARD = range(50_000, 400_000)
+
 
 def item_neighbours(events: DataFrame, size: int = 10) -> DataFrame:
     """Each item's most similar items by the users who viewed or bought them."""
@@ -30,27 +33,42 @@ def also_bought(events: DataFrame, size: int = 5) -> DataFrame:
 
 
 def companion_scores(events: DataFrame) -> DataFrame:
-    """All positive scores of ``also_bought``: only the companions of owned items are looked at."""
-    bought = item_events(events).where(is_buy())
-    buyers = materialize(bought.groupBy("uid").agg(F.collect_set("item").alias("items")))
+    """All positive scores of ``also_bought``: only the companions of owned items are looked at.
+
+    Scores far outnumber purchases, so they never leave the task that makes them. The buyers are cut
+    into shards whose scores fit in memory, and each shard is sent the lists that it needs, once.
+    """
+    spark, bought = events.sparkSession, item_events(events).where(is_buy())
+    buyers, counted = materialize_with(
+        bought.groupBy("uid").agg(F.collect_set("item").alias("items")), buyers=F.count("*")
+    )
     owned = buyers.withColumn("owned", F.explode("items"))
-    companions = (
+    companions, measured = materialize_with(
         owned.select("owned", F.explode("items").alias("item"))
         .groupBy("owned", "item")
         .agg(F.count("*").alias("weight"))
         .groupBy("owned")
-        .agg(F.collect_list(F.struct("item", "weight")).alias("companions"))
+        .agg(
+            F.collect_list(F.struct("item", "weight")).alias("companions"),
+            F.max("weight").alias("n_owners"),
+        ),
+        items=F.count("*"),
+        terms=F.sum(F.col("n_owners") * F.array_size("companions")),
     )
-    # Where the lists can be broadcast, a buyer's scores then never leave their task.
-    by_buyer = owned.select("uid", "owned").repartition("uid")
+    most_scores = min(measured["terms"] or 0, counted["buyers"] * measured["items"])
+    shards = shard_count(spark, most_scores, _SCORES_PER_SHARD)
+
+    owners = owned.select(part_of("uid", shards).cast("int").alias("shard"), "uid", "owned")
+    needed = owners.drop("uid").distinct().repartition(shuffle_partitions(spark), "owned")
+    lists = needed.join(companions, "owned").repartitionById(shards, "shard")
     return (
-        Lookup(companions, "owned")
-        .join(by_buyer, stored=True)
-        .select("uid", "owned", F.inline("companions"))
-        .groupBy("uid", "item")
+        owners.repartitionById(shards, "shard")
+        .join(lists.hint("merge"), ["shard", "owned"])
+        .select("shard", "uid", "owned", F.inline("companions"))
+        .groupBy("shard", "uid", "item")
         .agg(F.sum("weight").alias("score"), F.expr("bool_or(item = owned) as is_owned"))
         .where("not is_owned")
-        .drop("is_owned")
+        .select("uid", "item", "score")
     )
 
 
