@@ -6,12 +6,16 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import LDA
+from pyspark.ml.linalg import Vectors
 
 from tests import awkward_tables, planted_tables
 from tests.support import DAY, MONDAY, assert_rows, frame, rows_of, run_sql, sample_dir
 from trailmart.functions.demographics import AGE_BANDS
 from trailmart.models.evaluation import area_under_roc, read_quality
+from trailmart.models.topic_fit import fit_topics
 from trailmart.models.topics import browsing_topics
+from trailmart.plans.lineage import materialize
 from trailmart.queries import models, sql, streams
 
 CUTOFF_MS = MONDAY + 14 * DAY
@@ -191,6 +195,32 @@ def test_topics_are_fitted_to_every_user(spark, model_dir):
     assert np.allclose(per_domain.sum(axis=1), [8] * 1000)
 
 
+def test_topics_equal_those_of_mllib(spark):
+    counts = [{(i * j) % 30: 1.0 + j for j in range(i % 5)} for i in range(1500)]
+    vectors = spark.sparkContext.parallelize([(Vectors.sparse(30, own),) for own in counts], 2)
+    documents = materialize(vectors.toDF(["features"]))
+    expected = LDA(k=3, optimizer="em", maxIter=7, docConcentration=[1.1], seed=1).fit(documents)
+    fitted = fit_topics(documents, n_domains=30, topics=3, updates=7)
+    assert np.allclose(fitted.topicsMatrix().toArray(), expected.topicsMatrix().toArray(), 1e-9, 0)
+
+
+def test_updates_of_the_topics_shuffle_no_users(spark, model_dir):
+    visits = spark.range(8000).selectExpr("string(id) as uid", "'site' || id % 10 as domain")
+    context = spark.sparkContext._jsc.sc()
+
+    def shuffled_so_far() -> int:
+        context.listenerBus().waitUntilEmpty(30_000)
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def shuffled_by(updates: int) -> int:
+        before = shuffled_so_far()
+        browsing_topics(visits, model_dir, topics=2, updates=updates)
+        return shuffled_so_far() - before
+
+    one_double_per_user = 8 * 8000
+    assert shuffled_by(5) - shuffled_by(1) < one_double_per_user
+
+
 def test_streamed_gender_scores_separate_held_out_users(spark, planted_dir):
     scores = streams.gender_scoring_stream(spark, planted_dir).toPandas()
     known = scores.merge(run_sql(planted_dir, "from client_profiles").to_pandas())

@@ -1,20 +1,17 @@
 """Interest topics: latent Dirichlet allocation over the users' domain count vectors."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.models.browsing import summarize_browsing
+from trailmart.models.topic_fit import fit_topics
 from trailmart.plans.joins import shuffle_partitions
 from trailmart.plans.lineage import materialize
 
 _RESULT = "uid string, topic int, weight double, leading_domains array<string>"
 
-# Just above 1, the least that the optimizer allows: a user may well have a single interest.
-_SMOOTHING = 1.1
-
 # A domain counts once per doubling of its visits, or a crawler would get a topic of its own.
 _DAMPED_DOMAINS = (
     "flatten(zip_with(domains, counts, (domain, n) -> array_repeat(domain, 1 + int(log2(n)))))"
@@ -38,8 +35,7 @@ def browsing_topics(
     spread = damped.repartition(shuffle_partitions(visits.sparkSession), "uid")
     documents = materialize(vectorizer.transform(spread).select("uid", "features"))
 
-    learner = LDA(k=topics, optimizer="em", maxIter=updates, docConcentration=[_SMOOTHING], seed=1)
-    model = learner.fit(documents).toLocal()
+    model = fit_topics(documents, len(browsing.vocabulary), topics, updates)
     PipelineModel([vectorizer, model]).write().overwrite().save(f"{model_dir}/topics")
 
     strongest = (-model.topicsMatrix().toArray()).argsort(axis=0)[:leading].T
