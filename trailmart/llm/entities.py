@@ -6,6 +6,7 @@ and names as ``trailmart.llm.people`` describes.
 
 import ipaddress
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,6 +30,17 @@ _KEY_LABEL = "PRIVATE KEY(?: BLOCK)?-----"
 _KEY_BLOCK = re.compile(rf"{_KEY_LABEL}(?=(?:\s|\\[rn])+[\w+/]{{32}})([\w+/=\s\\]*)-----END")
 _KEY_LINE = re.compile(r"(?<!\\)[A-Za-z0-9][A-Za-z0-9+/]+")
 
+_NUMBERS = {
+    "iban": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+    "ipv4": r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}",
+    "ipv6": r"[0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){1,6}:[0-9A-Fa-f]{1,4}",
+    "card": r"[2-6][0-9]{12,18}|[2-6][0-9]{3}(?:[ -][0-9]{4}){3}"
+    r"|3[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5}",
+    "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
+    "phone": r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}"
+    r"|\+[1-9](?:[ .()-]{0,2}[0-9]){7,14}|0[1-9](?:[ .][0-9]{2}){4}|0[0-9]{2,4}[ /][0-9]{6,8}",
+}
+
 # In the order in which they claim overlapping text. The last group of a match is the mention.
 _FORMATS = {
     "secret": rf"""\b({KEY_PREFIX}(?=[a-z_-]{{0,200}}[A-Z0-9])[A-Za-z0-9_-]{{16,}})"""
@@ -37,21 +49,28 @@ _FORMATS = {
     r"|://[^\s:/@]{1,64}:([^\s/@]{1,200})@"
     rf"""|{_SECRET_NAME}["']? ?(?:[=:] ?["']|=|[=:] ?(?=\S{{0,200}}[0-9]))([^\s"',;&]{{6,}})""",
     "email": r"(?<![\w.%+-])([\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})\b",
-    "iban": r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b",
-    "ipv4": r"(?<!\w)(?<![0-9]\.)((?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\w|\.[0-9])",
-    "ipv6": r"(?<![\w:])([0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){1,6}:[0-9A-Fa-f]{1,4})(?![\w:])",
-    "card": r"(?<![\w+])(?<![0-9]\.)([2-6][0-9]{12,18}|[2-6][0-9]{3}(?:[ -][0-9]{4}){3}"
-    r"|3[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5})\b",
-    "ssn": r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?!\w|-[0-9])",
-    "phone": r"(?<![\w+])((?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}"
-    r"|\+[1-9](?:[ .()-]{0,2}[0-9]){7,14}|0[1-9](?:[ .][0-9]{2}){4}|0[0-9]{2,4}[ /][0-9]{6,8})\b",
+    "iban": rf"\b({_NUMBERS['iban']})\b",
+    "ipv4": rf"(?<!\w)(?<![0-9]\.)({_NUMBERS['ipv4']})(?!\w|\.[0-9])",
+    "ipv6": rf"(?<![\w:])({_NUMBERS['ipv6']})(?![\w:])",
+    "card": rf"(?<![\w+])(?<![0-9]\.)({_NUMBERS['card']})\b",
+    "ssn": rf"(?<![\w-])({_NUMBERS['ssn']})(?!\w|-[0-9])",
+    "phone": rf"(?<![\w+])({_NUMBERS['phone']})\b",
 }
 _PATTERNS = {kind: re.compile(pattern) for kind, pattern in _FORMATS.items()}
 
-# Every line with a mention has one of these; a linear-time engine finds such lines first.
-_CUE = "|".join(
-    ["[0-9@]|:[A-Fa-f]*:", KEY_PREFIX, WEB_TOKEN_PREFIX, _SECRET_NAME, _KEY_LABEL, PERSON_CUE]
-)
+# Every line with a mention has the cue of its kind. A linear-time engine finds such lines first,
+# and the far slower patterns see no others. So a cue must be rare in prose, as a digit is not.
+_CUES = {
+    "secret": rf"{KEY_PREFIX}[A-Za-z0-9_-]{{16}}|{WEB_TOKEN_PREFIX}|Bearer |://[^ /@]+@"
+    rf"""|(?:{_SECRET_NAME}|(?i:key))["']? ?[=:]|{_KEY_LABEL}""",
+    "email": r"[^ ]@[^ @]+\.",
+    **_NUMBERS,
+    "person": PERSON_CUE,
+}
+_ANY_CUE = "|".join(_CUES.values())
+
+# By kind, the start and end of each line of a text that has this kind's cue.
+_Ranges = dict[str, list[tuple[int, int]]]
 
 _PHONE_DIGITS = 10
 
@@ -67,17 +86,9 @@ class Mention(NamedTuple):
 
 def find_mentions(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
     """The number, the text and the ordered, disjoint mentions of each text that has any."""
-    lines = pc.split_pattern(texts, "\n")
-    flat = lines.flatten()
-    cued = np.flatnonzero(pc.match_substring_regex(flat, _CUE).to_numpy(zero_copy_only=False))
-    line_starts = offsets_of(pc.utf8_length(flat).to_numpy() + 1)
-    first_lines = offsets_of(lines.value_lengths().to_numpy())
-    bounds = np.searchsorted(cued, first_lines)
-    for row in np.flatnonzero(np.diff(bounds)).tolist():
-        own, origin = cued[bounds[row] : bounds[row + 1]], line_starts[first_lines[row]]
-        ranges = zip((line_starts[own] - origin).tolist(), (line_starts[own + 1] - origin).tolist())
+    for row, ranges in sorted(_cued_lines(texts).items()):
         text = texts[row].as_py()
-        if mentions := _disjoint(_candidates(text, list(ranges)), len(text)):
+        if mentions := _disjoint(_candidates(text, ranges), len(text)):
             yield row, text, mentions
 
 
@@ -92,17 +103,38 @@ def iban_remainder(iban: str) -> int:
     return int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97
 
 
-def _candidates(text: str, ranges: list[tuple[int, int]]) -> Iterator[Mention]:
-    def matches(pattern: re.Pattern) -> Iterator[re.Match]:
-        return (match for first, end in ranges for match in pattern.finditer(text, first, end))
+def _cued_lines(texts: pa.Array) -> dict[int, _Ranges]:
+    """The lines with cues, by the number of their text."""
+    rows = _matching(texts, _ANY_CUE)
+    if not len(rows):
+        return {}
+    lines = pc.split_pattern(texts.take(rows), "\n")
+    flat, owners = lines.flatten(), lines.value_parent_indices().to_numpy()
+    offsets = offsets_of(pc.utf8_length(flat).to_numpy() + 1)
+    origins = offsets[lines.offsets.to_numpy()[owners]]
+    places = np.column_stack([rows[owners], offsets[:-1] - origins, offsets[1:] - origins])
+    cued = defaultdict(lambda: {kind: [] for kind in _CUES})
+    for kind, cue in _CUES.items():
+        for row, first, end in places[_matching(flat, cue)].tolist():
+            cued[row][kind].append((first, end))
+    return cued
+
+
+def _matching(texts: pa.Array, cue: str) -> np.ndarray:
+    return np.flatnonzero(pc.match_substring_regex(texts, cue).to_numpy(zero_copy_only=False))
+
+
+def _candidates(text: str, ranges: _Ranges) -> Iterator[Mention]:
+    def matches(kind: str) -> Iterator[re.Match]:
+        return (match for line in ranges[kind] for match in _PATTERNS[kind].finditer(text, *line))
 
     for block in _KEY_BLOCK.finditer(text):
         for line in _KEY_LINE.finditer(text, *block.span(1)):
             yield Mention(*line.span(), "secret", line[0])
 
     emails = set()
-    for kind, pattern in _PATTERNS.items():
-        for match in matches(pattern):
+    for kind in _PATTERNS:
+        for match in matches(kind):
             start, written = match.start(match.lastindex), match[match.lastindex]
             # A currency or an amount after an account number looks like more of its groups.
             while kind == "iban" and " " in written and not _value(kind, written):
@@ -111,7 +143,7 @@ def _candidates(text: str, ranges: list[tuple[int, int]]) -> Iterator[Mention]:
                 yield Mention(start, start + len(written), kind, value)
             if kind == "email":
                 emails.add(value)
-    yield from map(Mention._make, name_mentions(text, ranges, emails))
+    yield from map(Mention._make, name_mentions(text, ranges["person"], emails))
 
 
 def _disjoint(candidates: Iterator[Mention], length: int) -> list[Mention]:
